@@ -1,0 +1,48 @@
+"""Points of interest delivered as one folder per layer."""
+
+import logging
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landloom.sources.shapefiles import layer_of, read_shapefile_folders
+from landloom.storage import Folder
+
+LOG = logging.getLogger(__name__)
+
+# Shapefile records are numbered from here on, after the fids that text layers bring along.
+FIRST_SHAPEFILE_FID = 2**48
+
+
+def read_poi_folders(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read `<layer>/*.csv` (fid, etiqueta, wkt) and `<layer>/*.shp` as one table of features.
+
+    A garbled text row has no usable shape and shows in the layer report. An unreadable shapefile
+    layer is logged and skipped. Neither stops the other layers.
+    """
+    folder, layers = Folder(spark, path), []
+    if folder.names("*/*.csv"):
+        rows = spark.read.csv(
+            folder.path_of("*/*.csv"),
+            "fid bigint, etiqueta string, wkt string",
+            header=True,
+            escape='"',
+            encoding=encoding,
+        )
+        layer = f"{layer_of('_metadata.file_path')} AS layer"
+        layers.append(rows.selectExpr("fid", layer, "etiqueta", "if(fid IS NULL, NULL, wkt) AS wkt"))
+    if folder.names("*/*.shp"):
+        features, failures = read_shapefile_folders(spark, path)
+        for failure in failures.toLocalIterator():
+            LOG.warning("Skipping layer %s: %s", failure.layer, failure.error)
+        layers.append(
+            features.selectExpr(
+                f"{FIRST_SHAPEFILE_FID} + feature_no AS fid",
+                "layer",
+                "coalesce(attributes['ETIQUETA'], attributes['etiqueta']) AS etiqueta",
+                "wkt",
+            )
+        )
+    if not layers:
+        raise FileNotFoundError(f"No layer folder with .csv or .shp files in {path}")
+    return reduce(DataFrame.unionByName, layers)
