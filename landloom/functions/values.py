@@ -66,9 +66,9 @@ def number(text: str) -> str:
     return f"if({spelled}, {finite(f'try_cast({text} AS double)')}, NULL)"
 
 
-def category_or_placeholder(name: str) -> Column:
+def category_or_placeholder(name: str) -> str:
     """A category as text, with a placeholder named after the column where it is null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(f"{name}_{ABSENT}"))
+    return f"coalesce(string({name}), '{name}_{ABSENT}')"
 
 
 def with_expressions(frame: DataFrame, expressions: dict[str, str]) -> DataFrame:

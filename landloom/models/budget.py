@@ -1,0 +1,56 @@
+"""Ceilings on model sizes, for runs that have to finish sooner than the tuned sizes allow."""
+
+from dataclasses import dataclass, field, fields, replace
+
+from landloom.models.base import Learner
+from landloom.models.search import Range
+
+
+@dataclass(frozen=True)
+class Budget:
+    """Upper limits by setting name. They shrink models, never the data that these learn from."""
+
+    limits: dict[str, float] = field(default_factory=dict)
+
+    def limit(self, name: str, value):
+        """Bring one setting within the budget; learners inside it are limited as well."""
+        if isinstance(value, Learner):
+            return self.apply(value)
+        if isinstance(value, tuple):
+            return tuple(self.limit(name, item) for item in value)
+        return value if value is None or name not in self.limits else min(value, self.limits[name])
+
+    def apply(self, learner: Learner) -> Learner:
+        """A copy of the learner within the budget."""
+        settings = {f.name: self.limit(f.name, getattr(learner, f.name)) for f in fields(learner)}
+        return replace(learner, **settings)
+
+    def narrow(self, space: dict[str, Range]) -> dict[str, Range]:
+        """A search space within the budget; a range that lies wholly above it moves below it."""
+        narrowed = {}
+        for name, values in space.items():
+            high = self.limit(name, values.high)
+            third = max(high // 3, 1) if values.is_whole else high / 3
+            narrowed[name] = replace(values, low=values.low if values.low < high else third, high=high)
+        return narrowed
+
+    def without(self, *names: str) -> "Budget":
+        """The same budget with some settings left free."""
+        return Budget({name: limit for name, limit in self.limits.items() if name not in names})
+
+
+BUDGETS = {
+    "full": Budget(),
+    "medium": Budget({"trees": 100, "depth": 12, "rounds": 95, "patience": 19, "iterations": 50}),
+    "quick": Budget(
+        {
+            "trees": 20,
+            "depth": 7,
+            "rounds": 20,
+            "learning_rate": 0.05,
+            "bags": 2,
+            "iterations": 30,
+            "trials": 12,
+        }
+    ),
+}

@@ -1,6 +1,7 @@
 """Count the targets in a box around each point without listing point-target pairs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,28 @@ MAX_SLABS = 1024
 SLAB_BLOCKS = 5
 
 
-def box_counts(
-    points: DataFrame, targets: DataFrame, km: float, limits: BlockLimits = BlockLimits()
-) -> DataFrame:
-    """Count exactly the targets of each layer within `km` of each located point.
+@dataclass(frozen=True)
+class SiteIndex:
+    """The distinct positions of some layers, each weighted by the number of targets on it."""
 
-    `points` has id, lon and lat; `targets` has layer, lon and lat. The result has id, layer and
-    inside, for the counts above zero.
-    """
-    box = Box(km)
-    sites = targets.groupBy("layer", "lon", "lat").agg(F.count("*").alias("weight"))
-    sites = box.spread(materialize(sites), "layer", "weight")
-    return count_in_rectangles(box.around(points), sites, TILE, ["id"], limits)
+    sites: DataFrame
+
+    @classmethod
+    def build(cls, targets: DataFrame) -> "SiteIndex":
+        """Index rows of layer, lon and lat."""
+        sites = located(targets).groupBy("layer", "lon", "lat").agg(F.expr("count(*) AS weight"))
+        return cls(materialize(sites))
+
+    def count_near(
+        self, points: DataFrame, km: float, limits: BlockLimits = BlockLimits()
+    ) -> DataFrame:
+        """Count exactly the targets of each layer within `km` of each point (id, lon, lat).
+
+        The result has id, layer and inside, for the counts above zero.
+        """
+        box = Box(km)
+        sites = box.spread(self.sites, "layer", "weight")
+        return count_in_rectangles(box.around(points), sites, TILE, ["id"], limits)
 
 
 def count_in_rectangles(

@@ -137,7 +137,6 @@ class Indicators:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add `indicators`, a sparse vector in which an unseen value leaves its column all 0."""
-        original = frame.columns
         places = [f"_{name}_place" for name in self.sizes]
         vectors = [f"_{name}_vector" for name in self.sizes]
         unseen = {place: max(size, 1) for place, size in zip(places, self.sizes.values())}
@@ -148,7 +147,8 @@ class Indicators:
         encoder = OneHotEncoder(inputCols=places, outputCols=vectors, dropLast=True).fit(last)
         assembler = VectorAssembler(inputCols=vectors, outputCol="indicators")
         encoded = assembler.transform(encoder.transform(frame.fillna(unseen)))
-        return encoded.select(*original, "indicators").withMetadata("indicators", {})
+        width = {"ml_attr": {"num_attrs": sum(unseen.values())}}
+        return encoded.drop(*places, *vectors).withMetadata("indicators", width)
 
     def save(self, folder: Folder) -> None:
         """Keep the indicators for later plots."""

@@ -6,6 +6,7 @@ point in the box, so it cannot be the nearest. Spark applies the rule to ever sm
 the segments left in a cell fit one task, and the task carries on with it in memory.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -31,37 +32,42 @@ SLACK = 1 + 1e-9
 DIRECT_DISTANCES = 12_000
 
 
-def nearest(
-    points: DataFrame, segments: DataFrame, limits: BlockLimits = BlockLimits()
-) -> DataFrame:
-    """Find the nearest segment of every layer for each located point.
-
-    `points` has id, lon and lat. `segments` has layer, x1, y1, x2, y2 and `feature`, a value of
-    any orderable type; the smallest feature wins a tie. The result has id, layer, feature and
-    dist2, the squared planar distance.
-    """
-    points = located(points).select("id", "lon", "lat")
-    segments = materialize(_distinct_segments(segments))
-    schema = StructType(
-        [
-            StructField("id", points.schema["id"].dataType),
-            StructField("layer", segments.schema["layer"].dataType),
-            StructField("feature", segments.schema["feature"].dataType),
-            StructField("dist2", DoubleType()),
-        ]
-    )
-    size = segments.count()
-    if size == 0:
-        return points.sparkSession.createDataFrame([], schema)
-    if size <= limits.items:
-        return search_broadcast(points, segments.toArrow(), _search_block, schema, limits)
-
-    cells = _divide_into_cells(points, segments, limits)
-    found = cells.apply(_search_block, schema)
-    if not cells.splits_items:
-        return found
-    best = found.groupBy("id", "layer").agg(F.min(F.struct("dist2", "feature")).alias("best"))
-    return best.select("id", "layer", "best.feature", "best.dist2")
+@dataclass(frozen=True)
+class SegmentIndex:
+    """The distinct segments of some layers, ready to be searched by any number of point tables."""
+
+    segments: DataFrame
+    size: int
+
+    @classmethod
+    def build(cls, segments: DataFrame) -> "SegmentIndex":
+        """Index rows of layer, x1, y1, x2, y2 and `feature`, a plain value or a flat struct.
+
+        A point is a segment of length zero. The smallest feature wins a tie.
+        """
+        distinct = materialize(_distinct_segments(segments))
+        return cls(distinct, distinct.count())
+
+    def nearest(self, points: DataFrame, limits: BlockLimits = BlockLimits()) -> DataFrame:
+        """Find the nearest segment of every layer for each located point (id, lon, lat).
+
+        The result has id, layer, feature and dist2, the squared planar distance.
+        """
+        points = located(points).select("id", "lon", "lat")
+        fields = [points.schema["id"], *self.segments.select("layer", "feature").schema]
+        schema = StructType([StructField(field.name, field.dataType) for field in fields])
+        schema = schema.add("dist2", DoubleType())
+        if self.size == 0:
+            return points.sparkSession.createDataFrame([], schema)
+        if self.size <= limits.items:
+            return search_broadcast(points, self.segments.toArrow(), _search_block, schema, limits)
+
+        cells = _divide_into_cells(points, self.segments, limits)
+        found = cells.apply(_search_block, schema)
+        if not cells.splits_items:
+            return found
+        best = found.groupBy("id", "layer").agg(F.expr("min(struct(dist2, feature)) AS best"))
+        return best.select("id", "layer", "best.feature", "best.dist2")
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:

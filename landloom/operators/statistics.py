@@ -63,12 +63,13 @@ def missing_counts(frame: DataFrame) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Summary:
-    """Statistics of a column's non-missing values; all None if it has none."""
+    """Statistics of a column's non-missing values, None if it has none, and how many it lacks."""
 
     mean: float | None = None
     deviation: float | None = None
     low: float | None = None
     high: float | None = None
+    missing: int = 0
 
     def imputed(self, value: str) -> str:
         """The value, or the mean where it is missing."""
@@ -92,8 +93,8 @@ class Statistics(dict[str, Summary]):
         """Summarize the columns in one pass."""
         columns = list(columns)
         found = {
-            row.place: Summary(row.mean_val, row.std_val, row.min_val, row.max_val)
-            for row in _profile_by_place(frame, columns).collect()
+            place: Summary(*values, missing=nulls + nonfinite)
+            for place, _, nulls, nonfinite, *values in _profile_by_place(frame, columns).collect()
         }
         return cls({name: found.get(place, Summary()) for place, name in enumerate(columns)})
 

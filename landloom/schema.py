@@ -17,6 +17,8 @@ SHAPE_COLUMNS = ["geom_r1", "geom_r2", "geom_r3", "geom_r4"]
 MEASURES = [*BAND_COLUMNS, "area", *SHAPE_COLUMNS, "contructionyear", "maxbuildingfloor"]
 NUMERIC_COLUMNS = ["x", "y", *MEASURES]
 CATEGORY_COLUMNS = ["cadastralqualityid", "codigo_municipio"]
+# The text features that a plot gets from its position.
+GEO_CATEGORIES = ["noise", "postal_code", "metro_zone", "air_zone"]
 
 # The land use that most plots have, and how much of it is kept when classes are balanced.
 MAJORITY_CLASS = "RESIDENTIAL"

@@ -1,6 +1,6 @@
 """Session settings, and a way to keep a cluster busy with independent Spark actions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -28,11 +29,22 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
-    """Call `action` on each argument from a few threads, so that their Spark jobs overlap."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+def iterate_concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> Iterator:
+    """Call `action` on each argument from a few threads, so that their Spark jobs overlap.
+
+    Results come in order, as they get ready. Closing the iterator drops the calls not yet begun.
+    """
+    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), a) for a in arguments]
-        return [future.result() for future in futures]
+        yield from (future.result() for future in futures)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+    """All results of `iterate_concurrently`."""
+    return list(iterate_concurrently(spark, action, arguments))
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable) -> list:

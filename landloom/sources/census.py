@@ -69,19 +69,19 @@ def clean_census(sheet: DataFrame) -> DataFrame:
 
 
 def patch_from_donors(
-    census: DataFrame, rules: tuple[DonorRule, ...] = (WHOLE_ROW_GAP, MARITAL_GAP)
+    rows: DataFrame, census: DataFrame, rules: tuple[DonorRule, ...] = (WHOLE_ROW_GAP, MARITAL_GAP)
 ) -> DataFrame:
-    """Apply donor rules to the cleaned census; `donor` names the code that was copied from."""
+    """Fill rows of figures from donors in the cleaned census; `donor` names the code copied from."""
     wanted = F.col("codigo_postal").isin([rule.donor for rule in rules])
     donors = {row.codigo_postal: row for row in census.where(wanted).collect()}
-    census = census.withColumn("donor", F.lit(None).cast("bigint"))
+    rows = rows.withColumn("donor", F.lit(None).cast("bigint"))
     for rule in (rule for rule in rules if rule.donor in donors):
         applies = f"codigo_postal = {rule.target}"
         if rule.only_if_incomplete:
             applies += f" AND ({' OR '.join(f'{name} IS NULL' for name in rule.figures)})"
         copied = {name: double(donors[rule.donor][name]) for name in rule.figures}
         copied["donor"] = f"{rule.donor}L"
-        census = with_expressions(
-            census, {name: f"if({applies}, {value}, {name})" for name, value in copied.items()}
+        rows = with_expressions(
+            rows, {name: f"if({applies}, {value}, {name})" for name, value in copied.items()}
         )
-    return census
+    return rows

@@ -1,14 +1,17 @@
 """The input tables of a job, read from one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from landloom.schema import NEW_PLOTS_SCHEMA, PLOT_LINES_SCHEMA
 from landloom.sources.bus_feeds import read_bus_feeds
 from landloom.sources.census import read_census_sheet
 from landloom.sources.plot_files import read_plot_files
 from landloom.sources.poi_folders import read_poi_folders
 from landloom.storage import Folder
 
+DATASETS = {"train": "plots", "test": "new_plots"}
+STREAM_SCHEMAS = {"plot_lines": PLOT_LINES_SCHEMA, "new_plots": NEW_PLOTS_SCHEMA}
+
 # Tables that may also come as their suppliers send them: where to look and how to read them.
 RAW_FORMS = {
     "plot_lines": ("plot_files", read_plot_files),
@@ -38,15 +41,22 @@ class Tables:
                 return read(self.spark, self.folder.path_of(entry))
         return self.spark.read.parquet(self.folder.path_of(f"{name}.parquet"))
 
-    def stream(self, name: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """Read a Parquet table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(STREAM_SCHEMAS[name])
         # A delivery counts however old its files are.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         # The braces make the path a pattern, which may match a single file as well as a folder.
         return reader.parquet(self.folder.path_of(f"{{{name}}}.parquet"))
 
     def all_plots(self, *columns: str) -> DataFrame:
         """Labelled and unlabelled plots together, told apart by `dataset` 'train' or 'test'."""
-        train = self["plots"].select(F.lit("train").alias("dataset"), "id", *columns)
-        return train.union(self["new_plots"].select(F.lit("test"), "id", *columns))
+        train, test = (
+            self[name].selectExpr(f"'{dataset}' AS dataset", "id", *columns)
+            for dataset, name in DATASETS.items()
+        )
+        return train.union(test)
+
+    def all_positions(self) -> DataFrame:
+        """The lon and lat of all plots. Both tables may use an id, so `id` is (dataset, id)."""
+        return self.all_plots("lon", "lat").selectExpr("struct(dataset, id) AS id", "lon", "lat")

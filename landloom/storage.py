@@ -111,9 +111,17 @@ class Folder:
         file_system, path = self._locate(pattern)
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or [])
 
-    def has_table(self, name: str) -> bool:
-        """Tell whether a table was written to the end; a half-written one does not count."""
-        return self.exists(f"{name}/_SUCCESS")
+    def _finished_at(self, name: str) -> int | None:
+        file_system, path = self._locate(f"{name}/_SUCCESS")
+        if not file_system.exists(path):
+            return None
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def has_table(self, name: str, newer_than: str | None = None) -> bool:
+        """Tell whether a table was written to the end, and after the one that it is made from."""
+        finished = self._finished_at(name)
+        source = self._finished_at(newer_than) if newer_than else None
+        return finished is not None and finished >= (source or 0)
 
     def write_table(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
