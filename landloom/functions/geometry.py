@@ -59,7 +59,10 @@ def _is_kind(kinds: Sequence[str]) -> str:
 
 
 def parse_shapes(features: DataFrame, kinds: Sequence[str], projected: bool) -> DataFrame:
-    """Read the `wkt` column into `kind` and `parts`; `problem` says why a shape is unusable."""
+    """Read the `wkt` column into `kind` and `parts`.
+
+    `problem` says why a shape is unusable, and only such a shape keeps its text.
+    """
     in_range = f"forall({VERTICES}, v -> {_IN_PROJECTED_RANGE})" if projected else "true"
     problem = f"""CASE
         WHEN wkt IS NULL OR {trimmed("wkt")} = '' THEN 'missing'
@@ -77,7 +80,8 @@ def parse_shapes(features: DataFrame, kinds: Sequence[str], projected: bool) ->
     END"""
     shapes = evaluate_once(features, kind=_kind("wkt"))
     shapes = evaluate_once(shapes, parts=f"if(kind IS NULL, NULL, {_parts('wkt')})")
-    return evaluate_once(shapes, problem=problem)
+    shapes = evaluate_once(shapes, problem=problem)
+    return shapes.selectExpr("* EXCEPT (wkt)", "if(problem IS NULL, NULL, wkt) AS wkt")
 
 
 def edges(path: str) -> str:
@@ -129,7 +133,8 @@ def anchor(kind: str, parts: str) -> str:
         {_ring_moments(parts)},
         named_struct('area', 0D, 'gross', 0D, 'x', 0D, 'y', 0D),
         (m, r) -> named_struct(
-            'area', m.area + r.area, 'gross', m.gross + abs(r.area), 'x', m.x + r.x, 'y', m.y + r.y),
+            'area', m.area + r.area, 'gross', m.gross + abs(r.area),
+            'x', m.x + r.x, 'y', m.y + r.y),
         m -> if(abs(m.area) <= 1e-14 * m.gross, NULL,
             named_struct('x', m.x / m.area, 'y', m.y / m.area)))"""
     return f"if({kind} = 'MULTIPOLYGON', {centroid}, {vertex_mean})"

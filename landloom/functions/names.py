@@ -1,10 +1,17 @@
-"""Column names that every file format and model accepts."""
+"""Column names that every file format and model accepts, and choices by name."""
 
 import re
 import unicodedata
 from collections.abc import Iterable
 
 
+def choose(options: dict, name: str, what: str):
+    """Look a name up, and list the valid ones if it is unknown."""
+    if name not in options:
+        raise ValueError(f"Unknown {what} {name!r}; choose from {', '.join(options)}")
+    return options[name]
+
+
 def plain_names(names: Iterable[str], prefix: str = "") -> dict[str, str]:
     """Map names to distinct lower-case ASCII identifiers, whatever order they come in.
 

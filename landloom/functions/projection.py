@@ -36,8 +36,9 @@ def _series(coefficients: tuple[float, ...], term: str) -> str:
 
 def path_to_degrees(path: str) -> str:
     """Convert an array of (x, y) vertices in metres to (x, y) as longitude and latitude."""
+    radius = double(_RADIUS)
     steps = (
-        f"'xi', v.y / {double(_RADIUS)}, 'eta', (v.x - {double(FALSE_EASTING)}) / {double(_RADIUS)}",
+        f"'xi', v.y / {radius}, 'eta', (v.x - {double(FALSE_EASTING)}) / {radius}",
         f"'xi', v.xi - {_series(_TO_SPHERE, 'sin({k} * v.xi) * cosh({k} * v.eta)')}, "
         f"'eta', v.eta - {_series(_TO_SPHERE, 'cos({k} * v.xi) * sinh({k} * v.eta)')}",
         "'east', atan2(sinh(v.eta), cos(v.xi)), 'chi', asin(sin(v.xi) / cosh(v.eta))",

@@ -25,11 +25,17 @@ def spectral_indices(overflow: float | None = None) -> dict[str, str]:
     """
 
     def ratio(top: str, bottom: str) -> str:
-        return f"if({bottom} = 0 AND {top} > 0, {double(overflow)}, try_divide({top}, {bottom}))"
+        quotient = f"try_divide({top}, {bottom})"
+        if overflow is None:
+            return quotient
+        return f"if({bottom} = 0 AND {top} > 0, {double(overflow)}, {quotient})"
 
     def contrast(first: str, second: str) -> str:
         return ratio(f"{first} - {second}", f"{first} + {second}")
 
+    def square(value: str) -> str:
+        return f"({value}) * ({value})"
+
     def root(function: str, value: str) -> str:
         return f"if({value} >= 0, {function}({value}), NULL)"
 
@@ -41,12 +47,12 @@ def spectral_indices(overflow: float | None = None) -> dict[str, str]:
         "exgr": "(2 * g - r - b) - 1.4D * r - g",
         "ndvi": contrast("nir", "r"),
         "savi": ratio("1.5D * (nir - r)", "nir + r + 0.5D"),
-        "msavi": f"(2 * nir + 1 - {root('sqrt', 'pow(2 * nir + 1, 2) - 8 * (nir - r)')}) / 2",
+        "msavi": f"(2 * nir + 1 - {root('sqrt', square('2 * nir + 1') + ' - 8 * (nir - r)')}) / 2",
         "gndvi": contrast("nir", "g"),
         "osavi": ratio("1.16D * (nir - r)", "nir + r + 0.16D"),
         "gci": f"{ratio('nir', 'g + 0.001D')} - 1",
         "ndwi": contrast("g", "nir"),
-        "bai": ratio("1D", "pow(0.01D - r, 2) + pow(0.06D - nir, 2)"),
+        "bai": ratio("1D", f"{square('0.01D - r')} + {square('0.06D - nir')}"),
         "npcri": contrast("r", "b"),
         "avi": root("cbrt", "nir * (1 - r) * (nir - r)"),
         "si": root("cbrt", "(1 - r) * (1 - g) * (1 - b)"),

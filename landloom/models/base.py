@@ -15,8 +15,7 @@ from landloom.schema import MAJORITY_CLASS
 from landloom.session import map_concurrently
 from landloom.storage import Folder, materialize
 
-# Every task of a tree fit sends a histogram per node, so a task should hold a fair number of rows.
-FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 250_000
 
 
@@ -28,20 +27,17 @@ class Examples:
     labels: Labels
 
     @classmethod
-    def store(cls, rows: DataFrame, classes: list[str] | None = None) -> "Examples":
+    def store(cls, rows: DataFrame, labels: Labels) -> "Examples":
         """Store the rows in an order fixed by their ids, which makes every fit repeatable.
 
-        `classes` may name more classes than occur, so that several fits share their codes.
+        `labels` may name classes without a row, so that several fits share their codes.
         """
-        counts = Labels.fit(rows).counts
-        size = sum(counts.values())
+        size = sum(labels.counts.values())
         if size == 0:
             raise ValueError("There is no labelled plot to learn from")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, 1 + size // FEWEST_ROWS_PER_TASK), size // MOST_ROWS_PER_TASK)
-        ordered = rows.select("id", "clase", "features").repartition(tasks, "id")
-        labels = Labels({name: counts.get(name, 0) for name in classes or counts})
-        return cls(materialize(ordered.sortWithinPartitions("id")), labels)
+        return cls(materialize(rows.repartition(tasks, "id").sortWithinPartitions("id")), labels)
 
     @property
     def spark(self) -> SparkSession:
@@ -70,13 +66,13 @@ class Examples:
         return Examples(self.rows.where(~is_majority | drawn), labels)
 
     def labelled(self, balanced: bool = False) -> DataFrame:
-        """The rows with Spark ML's `label`, and a `weight` that can make all classes count alike."""
+        """The rows with Spark ML's `label`, and a `weight` that evens the classes if `balanced`."""
         counts = self.labels.counts.values()
-        share = self.size / sum(count > 0 for count in counts)
-        weights = ", ".join(double(share / max(count, 1) if balanced else 1) for count in counts)
+        even_size = self.size / sum(count > 0 for count in counts)
+        weights = ", ".join(double(even_size / max(n, 1) if balanced else 1) for n in counts)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(self.classes, 2)}}
         label = self.labels.code().cast("double").alias("label", metadata=nominal)
-        return self.rows.select("*", label).selectExpr("*", f"array({weights})[int(label)] AS weight")
+        return self.rows.select("*", label).selectExpr("*", f"array({weights})[int(label)] weight")
 
     def with_features(self, features: Column) -> "Examples":
         """The same examples, described by other features."""

@@ -10,77 +10,82 @@ hardly move from one round to the next, so little is lost by sharing them within
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import constant, evaluate_once
+from landloom.functions.names import choose
+from landloom.functions.values import double
 from landloom.models.base import Classifier, Examples, Learner
-from landloom.models.forests import DEEPEST_TREE
+from landloom.models.trees import (
+    DEEPEST_TREE,
+    Trees,
+    grow_trees,
+    load_trees,
+    save_trees,
+    with_leaf_numbers,
+)
 from landloom.operators.metrics import macro_scores
 from landloom.operators.ranking import random_fraction
 from landloom.schema import KEPT_PERCENT
 from landloom.session import map_concurrently
-from landloom.storage import Folder, materialize
+from landloom.storage import Folder, RollingTable
 
 # A stage has as many rounds as add up to this learning rate, but no more than so many trees.
-STAGE_RATE = 0.5
-MOST_TREES_PER_STAGE = 64
+STAGE_RATE = 1.0
+MOST_TREES_PER_STAGE = 100
 # Newton steps are unreliable where the loss is nearly flat, so they are limited to this size.
-LARGEST_STEP = 4.0
-
-MONITORS = ("log_loss", "macro_f2")
-
-
-def _initial_scores(present: list[bool]) -> str:
-    scores = ("0D" if is_present else "double('-inf')" for is_present in present)
-    return f"array({', '.join(scores)}) AS _scores"
-
-
-def _with_softmax(rows: DataFrame, output: str) -> DataFrame:
-    rows = evaluate_once(rows, _odds="transform(_scores, score -> exp(score - array_max(_scores)))")
-    shares = "aggregate(_odds, 0D, (a, b) -> a + b, total -> transform(_odds, odds -> odds / total))"
-    return rows.selectExpr("* EXCEPT (_odds)", f"{shares} AS {output}")
+LARGEST_STEP = 3.0
+# A task is worth starting for this many rows times trees.
+FEWEST_VISITS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
 class Stage:
     """The trees of some rounds, and what each leaf of each tree adds to each class's score."""
 
-    trees: RandomForestClassificationModel
+    trees: Trees
     steps: list[list[list[float]]]
 
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Add the steps to the rows' `_scores`."""
-        steps = constant(self.steps, "array<array<array<double>>>")
-        rows = _with_leaves(self.trees, rows).withColumn("_steps", steps)
-        scores = """aggregate(
-            array_compact(zip_with(_steps, _leaves, (tree, leaf) -> get(tree, int(leaf)))),
-            cast(_scores AS array<double>),
-            (scores, step) -> zip_with(scores, step, (score, change) -> score + change))"""
-        return rows.selectExpr("* EXCEPT (_scores, _steps, _leaves)", f"{scores} AS _scores")
 
+def _advance(rows: DataFrame, stages: list[Stage], column: str) -> DataFrame:
+    """Move a column of class probabilities by the steps of the leaves that each row reaches."""
+    steps = [np.array(tree) for stage in stages for tree in stage.steps]
 
-def _with_leaves(trees: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
-    routed = trees.transform(rows).drop("_class", "_probability")
-    return routed.withColumn("_leaves", vector_to_array("_leaves"))
+    @F.arrow_udf("array<double>")
+    def advance(probabilities: pa.Array, leaves: pa.Array) -> pa.Array:
+        classes = steps[0].shape[1]
+        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, len(steps))
+        with np.errstate(divide="ignore"):
+            scores = np.log(probabilities.flatten().to_numpy().reshape(-1, classes))
+        for tree, leaf in zip(steps, reached.T):
+            scores += tree.take(leaf, axis=0)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        shares = odds / odds.sum(axis=1, keepdims=True)
+        return pa.FixedSizeListArray.from_arrays(shares.ravel(), classes)
+
+    leaves = [f"_leaves_{number}" for number in range(len(stages))]
+    for stage, name in zip(stages, leaves):
+        rows = with_leaf_numbers(stage.trees, rows, name)
+    return rows.withColumn(column, advance(column, F.concat(*leaves))).drop(*leaves)
+
+
+def _listed(values: list[float], name: str) -> str:
+    return f"array({', '.join(map(double, values))}) AS {name}"
 
 
 @dataclass(frozen=True)
 class BoostedModel(Classifier):
-    """Fitted stages. A class that is not `present` in training keeps probability 0."""
+    """The classes' `priors`, which are 0 for a class absent from training, and fitted stages."""
 
     stages: list[Stage]
-    present: list[bool]
+    priors: list[float]
     rounds_run: int
 
     def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
-        """Add the softmax of the summed steps."""
-        rows = rows.selectExpr("*", _initial_scores(self.present))
-        for stage in self.stages:
-            rows = stage.advance(rows)
-        return _with_softmax(rows, output).drop("_scores")
+        """Add the class probabilities."""
+        return _advance(rows.selectExpr("*", _listed(self.priors, output)), self.stages, output)
 
     def summary(self) -> dict[str, float]:
         """How many rounds were run, and how many of them the model keeps."""
@@ -89,32 +94,52 @@ class BoostedModel(Classifier):
 
     def _write(self, folder: Folder) -> dict:
         def save(number: int) -> None:
-            self.stages[number].trees.write().overwrite().save(folder.path_of(f"stage_{number}"))
+            save_trees(self.stages[number].trees, folder, f"stage_{number}")
 
         map_concurrently(folder.spark, save, range(len(self.stages)))
         steps = [stage.steps for stage in self.stages]
-        return {"steps": steps, "present": self.present, "rounds_run": self.rounds_run}
+        return {"steps": steps, "priors": self.priors, "rounds_run": self.rounds_run}
 
     @classmethod
     def _read(cls, folder: Folder, saved: dict) -> "BoostedModel":
         steps = saved.pop("steps")
-        paths = [folder.path_of(f"stage_{number}") for number in range(len(steps))]
-        trees = map_concurrently(folder.spark, RandomForestClassificationModel.load, paths)
-        return cls(list(map(Stage, trees, steps)), **saved)
+
+        def load(number: int) -> Stage:
+            return Stage(load_trees(folder, f"stage_{number}"), steps[number])
+
+        return cls(map_concurrently(folder.spark, load, range(len(steps))), **saved)
+
+
+def _log_likelihood(rows: DataFrame) -> float:
+    mean = "sum(weight * ln(greatest(p[int(label)], 1e-15D))) / sum(weight)"
+    return rows.selectExpr(f"coalesce({mean}, 0D)").first()[0]
+
+
+def _macro_f2(rows: DataFrame) -> float:
+    most_probable = "double(array_position(p, array_max(p)) - 1)"
+    return macro_scores(rows.selectExpr("label AS clase", f"{most_probable} AS predicted"))["f2"]
+
+
+# Scores of the validation rows; higher is better.
+MONITORS = {"log_loss": _log_likelihood, "macro_f2": _macro_f2}
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Gradient-boosted trees that stop after `patience` rounds without a better validation score."""
+    """Gradient-boosted trees.
+
+    They stop after `patience` rounds in which the validation score has not risen by `tolerance`.
+    """
 
     rounds: int = 2732
     learning_rate: float = 0.0268
     leaves: int = 59
-    depth: int = DEEPEST_TREE
     feature_share: float = 1 / 3
     row_share: float = 0.73
+    depth: int = DEEPEST_TREE
     l2_penalty: float = 1.0
     patience: int | None = 300
+    tolerance: float = 0.001
     validation_share: float = 0.1
     monitor: str = "log_loss"
     balanced: bool = True
@@ -122,74 +147,66 @@ class BoostedTrees(Learner):
     seed: int = 100
 
     def __post_init__(self):
-        if self.monitor not in MONITORS:
-            raise ValueError(f"Unknown monitor {self.monitor!r}; choose from {MONITORS}")
+        choose(MONITORS, self.monitor, "monitor")
+        if self.rounds < 1 or self.learning_rate <= 0:
+            raise ValueError("Boosting needs at least one round and a positive learning rate")
 
     def fit(self, examples: Examples) -> BoostedModel:
-        """Train the model, and cut it back to the stage that validated best."""
+        """Train the model, and cut it back to the last stage that improved it."""
         kept = examples.thinned(self.kept_percent, self.seed)
         present = [count > 0 for count in kept.labels.counts.values()]
+        priors = [is_present / sum(present) for is_present in present]
         stops_early = self.patience is not None and self.patience < self.rounds
         stops_early = stops_early and kept.size * self.validation_share >= kept.classes
-        validates = random_fraction(self.seed, "id", "clase") < self.validation_share * stops_early
+        validates = random_fraction(self.seed, "id", "label") < self.validation_share * stops_early
         rows = kept.labelled(self.balanced).withColumn("validates", validates)
-        rows = rows.selectExpr("label", "weight", "validates", "features", _initial_scores(present))
+        rows = rows.selectExpr("label", "weight", "validates", "features", _listed(priors, "p"))
 
         per_stage = min(max(round(STAGE_RATE / self.learning_rate), 1), MOST_TREES_PER_STAGE)
         stages, rounds_run, best_score, best_stages = [], 0, -math.inf, 0
-        while rounds_run < self.rounds:
-            trees = min(per_stage, self.rounds - rounds_run)
-            stages.append(self._fit_stage(rows.where("NOT validates"), kept.classes, trees, rounds_run))
-            rounds_run += trees
-            if stops_early or rounds_run < self.rounds:
-                rows = materialize(stages[-1].advance(rows))
-            score = self._validate(rows.where("validates")) if stops_early else rounds_run
-            if score > best_score:
-                best_score, best_stages = score, len(stages)
-            elif rounds_run - best_stages * per_stage >= self.patience:
-                break
-        return BoostedModel(stages[:best_stages], present, rounds_run)
-
-    def _fit_stage(self, rows: DataFrame, classes: int, trees: int, first_round: int) -> Stage:
-        rows = _with_softmax(rows, "p")
-        focus = "weight * greatest(1 - p[int(label)], 1e-6D) AS focus"
-        forest = RandomForestClassifier(
-            weightCol="focus",
-            leafCol="_leaves",
-            predictionCol="_class",
-            probabilityCol="_probability",
-            rawPredictionCol="",
-            numTrees=trees,
-            maxDepth=min(self.depth, self.leaves.bit_length(), DEEPEST_TREE),
+        with RollingTable(kept.spark) as progress:
+            while rounds_run < self.rounds:
+                trees = min(per_stage, self.rounds - rounds_run)
+                stages.append(self._fit_stage(rows.where("NOT validates"), kept, trees, rounds_run))
+                rounds_run += trees
+                if stops_early or rounds_run < self.rounds:
+                    rows = progress.replace(_advance(rows, stages[-1:], "p"))
+                score = MONITORS[self.monitor](rows.where("validates")) if stops_early else math.inf
+                if score >= best_score + self.tolerance:
+                    best_score, best_stages = score, len(stages)
+                elif rounds_run - best_stages * per_stage >= self.patience:
+                    break
+        return BoostedModel(stages[:best_stages], priors, rounds_run)
+
+    def _fit_stage(self, rows: DataFrame, kept: Examples, trees: int, first_round: int) -> Stage:
+        focus = "weight * greatest(1 - p[int(label)], 1e-6D) AS weight"
+        grown = grow_trees(
+            rows.selectExpr("label", focus, "features"),
+            1 + kept.size * trees // FEWEST_VISITS_PER_TASK,
+            trees,
+            min(self.depth, self.leaves.bit_length()),
+            self.feature_share,
             # Leaves that each hold this share of a tree's rows cannot outnumber `leaves`.
             minWeightFractionPerNode=min(self.row_share / self.leaves, 0.49),
-            featureSubsetStrategy=str(float(self.feature_share)),
             subsamplingRate=self.row_share,
             bootstrap=False,
             seed=self.seed * 10_000 + first_round,
-        ).fit(rows.selectExpr("label", focus, "features"))
+        )
 
-        def newton_step(code: int) -> str:
-            gradient = f"sum(weight * (double(label = {code}) - p[{code}]))"
-            curvature = f"sum(weight * p[{code}] * (1 - p[{code}])) + {self.l2_penalty}D + 1e-12D"
-            step = f"least(greatest({gradient} / ({curvature}), {-LARGEST_STEP}D), {LARGEST_STEP}D)"
-            return f"round({self.learning_rate}D * {step}, 6)"
+        def sums(term: str) -> Column:
+            totals = (f"sum(weight * {term.format(code=code)})" for code in range(kept.classes))
+            return F.expr(f"array({', '.join(totals)})")
 
         leaves = (
-            _with_leaves(forest, rows)
-            .selectExpr("label", "weight", "p", "posexplode(_leaves) AS (tree, leaf)")
+            with_leaf_numbers(grown, rows, "leaves")
+            .selectExpr("label", "weight", "p", "posexplode(leaves) AS (tree, leaf)")
             .groupBy("tree", "leaf")
-            .agg(F.expr(f"array({', '.join(map(newton_step, range(classes)))})"))
+            .agg(sums("(double(label = {code}) - p[{code}])"), sums("p[{code}] * (1 - p[{code}])"))
         )
         steps = [[] for _ in range(trees)]
-        for tree, _, step in sorted(leaves.collect()):
-            steps[tree].append(step)
-        return Stage(forest, steps)
-
-    def _validate(self, rows: DataFrame) -> float:
-        """Score the validation rows; higher is better."""
-        if self.monitor == "macro_f2":
-            best = "double(array_position(_scores, array_max(_scores)) - 1)"
-            return macro_scores(rows.selectExpr("label AS clase", f"{best} AS predicted"))["f2"]
-        likelihood = "sum(weight * ln(greatest(p[int(label)], 1e-15D))) / sum(weight)"
-        return _with_softmax(rows, "p").selectExpr(f"coalesce({likelihood}, 0D)").first()[0]
+        for tree, _, gradient, curvature in sorted(leaves.collect()):
+            step = np.divide(gradient, np.add(curvature, self.l2_penalty + 1e-12))
+            step = self.learning_rate * step.clip(-LARGEST_STEP, LARGEST_STEP)
+            # Rounding hides the order in which tasks added up, so that a fit can be repeated.
+            steps[tree].append(step.round(6).tolist())
+        return Stage(grown, steps)

@@ -3,7 +3,9 @@
 from dataclasses import dataclass, field, fields, replace
 
 from landloom.models.base import Learner
+from landloom.models.boosting import BoostedTrees
 from landloom.models.search import Range
+from landloom.models.stacking import Stack
 
 
 @dataclass(frozen=True)
@@ -13,15 +15,22 @@ class Budget:
     limits: dict[str, float] = field(default_factory=dict)
 
     def limit(self, name: str, value):
-        """Bring one setting within the budget; learners inside it are limited as well."""
+        """Bring one setting within the budget; a learner is limited in all of its own."""
         if isinstance(value, Learner):
             return self.apply(value)
-        if isinstance(value, tuple):
-            return tuple(self.limit(name, item) for item in value)
-        return value if value is None or name not in self.limits else min(value, self.limits[name])
+        return min(value, self.limits[name]) if name in self.limits else value
 
     def apply(self, learner: Learner) -> Learner:
-        """A copy of the learner within the budget."""
+        """A copy of the learner within the budget.
+
+        Boosting makes up for lost rounds with a higher learning rate. A stack keeps its final
+        model as it is, since that is fitted only once.
+        """
+        if isinstance(learner, Stack):
+            return replace(learner, base=tuple(map(self.apply, learner.base)))
+        if isinstance(learner, BoostedTrees):
+            haste = learner.rounds / self.limit("rounds", learner.rounds)
+            learner = replace(learner, learning_rate=learner.learning_rate * haste)
         settings = {f.name: self.limit(f.name, getattr(learner, f.name)) for f in fields(learner)}
         return replace(learner, **settings)
 
@@ -29,28 +38,16 @@ class Budget:
         """A search space within the budget; a range that lies wholly above it moves below it."""
         narrowed = {}
         for name, values in space.items():
-            high = self.limit(name, values.high)
-            third = max(high // 3, 1) if values.is_whole else high / 3
-            narrowed[name] = replace(values, low=values.low if values.low < high else third, high=high)
+            low, high = values.low, self.limit(name, values.high)
+            if low >= high:
+                low = max(high // 3, 1) if values.is_whole else high / 3
+            narrowed[name] = replace(values, low=low, high=high)
         return narrowed
 
-    def without(self, *names: str) -> "Budget":
-        """The same budget with some settings left free."""
-        return Budget({name: limit for name, limit in self.limits.items() if name not in names})
-
-
-BUDGETS = {
-    "full": Budget(),
-    "medium": Budget({"trees": 100, "depth": 12, "rounds": 95, "patience": 19, "iterations": 50}),
-    "quick": Budget(
-        {
-            "trees": 20,
-            "depth": 7,
-            "rounds": 20,
-            "learning_rate": 0.05,
-            "bags": 2,
-            "iterations": 30,
-            "trials": 12,
-        }
-    ),
-}
+
+FULL = Budget()
+MEDIUM = Budget({"trees": 100, "depth": 12, "rounds": 100, "learning_rate": 0.1, "trials": 20})
+QUICK = Budget(
+    {"trees": 24, "depth": 8, "rounds": 16, "learning_rate": 0.125, "bags": 2, "trials": 12}
+)
+BUDGETS = {"full": FULL, "medium": MEDIUM, "quick": QUICK}

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import fields, replace
 
+from landloom.functions.names import choose
 from landloom.models.bagging import BaggedBoosting
 from landloom.models.base import Learner
 from landloom.models.boosting import BoostedTrees
-from landloom.models.forests import DEEPEST_TREE, BalancedForest, ExtraTrees, RandomForest
+from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
 from landloom.models.logistic import Logistic
 from landloom.models.search import Range
 from landloom.models.stacking import Stack
@@ -15,7 +16,7 @@ from landloom.operators.sampling import FOLDS
 BASE_MODELS = {
     "boosted": BoostedTrees(),
     "deep_boosted": BoostedTrees(
-        rounds=500, learning_rate=0.22, leaves=4096, feature_share=0.1, row_share=1.0, patience=None
+        rounds=500, learning_rate=0.22, leaves=1000, feature_share=0.1, row_share=1.0, patience=None
     ),
     "bagged_boosted": BaggedBoosting(
         feature_share=1.0,
@@ -27,20 +28,11 @@ BASE_MODELS = {
 }
 
 
-def _boosted_final(rounds: int, rate: float, leaves: int, features: float, rows: float):
-    return BoostedTrees(
-        rounds, rate, leaves, feature_share=features, row_share=rows, patience=None, balanced=False, seed=200
-    )
+def _final(rounds: int, rate: float, leaves: int, features: float, rows: float) -> BoostedTrees:
+    return BoostedTrees(rounds, rate, leaves, features, rows, patience=None, balanced=False, seed=7)
 
 
-FINAL_MODELS = {"boosted": _boosted_final(161, 0.0083, 51, 0.91, 0.98), "logistic": Logistic()}
-
-
-def choose(options: dict, name: str, what: str):
-    """Look a name up, and list the valid ones if it is unknown."""
-    if name not in options:
-        raise ValueError(f"Unknown {what} {name!r}; choose from {', '.join(options)}")
-    return options[name]
+FINAL_MODELS = {"boosted": _final(161, 0.0083, 51, 0.91, 0.98), "logistic": Logistic()}
 
 
 def _base(*names: str) -> tuple[Learner, ...]:
@@ -55,12 +47,12 @@ _FOUR = ("boosted", "deep_boosted", "random_forest", "extra_trees")
 
 # The final designs. Each has its own tuned rounds, learning rate, leaves and shares.
 STACKS = {
-    "four": Stack(_base(*_FOUR), _boosted_final(257, 0.0058, 17, 0.66, 0.51)),
-    "four_bagged": Stack(_base(*_FOUR, "bagged_boosted"), _boosted_final(108, 0.0106, 21, 0.27, 0.84)),
-    "four_balanced": Stack(_base(*_FOUR, "balanced_forest"), _boosted_final(121, 0.0109, 18, 0.79, 0.95)),
+    "four": Stack(_base(*_FOUR), _final(257, 0.0058, 17, 0.66, 0.51)),
+    "four_bagged": Stack(_base(*_FOUR, "bagged_boosted"), _final(108, 0.0106, 21, 0.27, 0.84)),
+    "four_balanced": Stack(_base(*_FOUR, "balanced_forest"), _final(121, 0.0109, 18, 0.79, 0.95)),
     "full": Stack(_base(*BASE_MODELS), FINAL_MODELS["boosted"]),
     "full_unweighted": Stack(
-        tuple(map(_unweighted, _base(*BASE_MODELS))), _boosted_final(111, 0.0107, 57, 0.59, 0.52)
+        tuple(map(_unweighted, _base(*BASE_MODELS))), _final(111, 0.0107, 57, 0.59, 0.52)
     ),
 }
 
@@ -69,7 +61,7 @@ MODELS = BASE_MODELS | {"logistic": Logistic(), "bagged_boosting": BaggedBoostin
 _SHARE = Range(0.1, 1.0)
 _FOREST_SPACE = {
     "trees": Range(800, 3500),
-    "depth": Range(6, DEEPEST_TREE),
+    "depth": Range(6, 50),
     "feature_share": _SHARE,
     "row_share": Range(0.1, 0.9999),
 }
@@ -85,7 +77,7 @@ BASE_MODEL_SPACES = {
     "deep_boosted": {
         "rounds": Range(500, 2500),
         "learning_rate": Range(0.08, 1.0, log=True),
-        "depth": Range(6, 13),
+        "depth": Range(6, 24),
         "feature_share": _SHARE,
         "row_share": _SHARE,
     },

@@ -1,5 +1,6 @@
 """Feature vectors for the models, from a plot's own columns or from a prepared matrix."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.plot_features import quality_grades
+from landloom.functions.values import finite
 from landloom.operators.encoding import Indicators, TargetMeans
 from landloom.operators.statistics import Statistics
 from landloom.schema import GEO_CATEGORIES, NUMERIC_COLUMNS
@@ -27,12 +29,16 @@ def _numeric_columns(matrix: DataFrame) -> list[str]:
     return [name for name, kind in matrix.dtypes if kind == "double"]
 
 
-class Features:
+class Features(ABC):
     """A fitted way to turn rows into id, any `kept` columns and the vector `features`."""
 
+    @abstractmethod
     def transform(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Describe any rows."""
-        raise NotImplementedError
+
+    @abstractmethod
+    def save(self, folder: Folder) -> None:
+        """Keep what was fitted."""
 
     def transform_training(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Describe the very rows that the features were fitted on."""
@@ -50,16 +56,10 @@ class RegisterFeatures(Features):
         """Fit the means and deviations."""
         return cls(Statistics.fit(_with_quality(plots), [*NUMERIC_COLUMNS, "quality"]))
 
-    @classmethod
-    def prepare(cls, training: DataFrame, scored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Describe both sides of a fold with the statistics of its training side."""
-        fitted = cls.fit(training)
-        kept = [name for name in ("clase", "fold", "eval_weight") if name in scored.columns]
-        return fitted.transform(training, "clase"), fitted.transform(scored, *kept)
-
     def transform(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Describe plots, which may also be a stream."""
-        values = [f"coalesce({s.standardized(name)}, 0D)" for name, s in self.statistics.items()]
+        scaled = [summary.standardized(finite(name)) for name, summary in self.statistics.items()]
+        values = [f"coalesce({value}, 0D)" for value in scaled]
         return _vectors(_with_quality(rows), values, kept)
 
     def save(self, folder: Folder) -> None:
@@ -124,8 +124,9 @@ class OneHotFeatures(Features):
         """Describe rows by sparse vectors."""
         parts = _vectors(self.encoder.transform(rows), self.numeric, (*kept, "indicators"))
         parts = parts.withMetadata("features", {"ml_attr": {"num_attrs": len(self.numeric)}})
-        joined = VectorAssembler(inputCols=["features", "indicators"], outputCol="joined")
-        return joined.transform(parts).select("id", *kept, F.col("joined").alias("features", metadata={}))
+        assembler = VectorAssembler(inputCols=["features", "indicators"], outputCol="joined")
+        joined = F.col("joined").alias("features", metadata={})
+        return assembler.transform(parts).select("id", *kept, joined)
 
     def save(self, folder: Folder) -> None:
         """Keep the column order and the indicators."""

@@ -1,106 +1,91 @@
-"""Random, extremely randomized and balanced forests on Spark ML's distributed trees."""
+"""Random, extremely randomized and balanced forests on Spark ML's distributed trees.
+
+A forest is fitted as several *groves* side by side. Each grove is one Spark ML fit over all its
+rows, and has random draws of its own.
+"""
 
 import math
-from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import constant, double
 from landloom.models.base import Classifier, Examples, Learner, Vote
-from landloom.operators.ranking import random_fraction
+from landloom.models.trees import Trees, grow_trees, load_trees, save_trees, with_class_shares
+from landloom.operators.ranking import random_key
 from landloom.schema import KEPT_PERCENT, MAJORITY_CLASS
 from landloom.session import map_concurrently
-from landloom.storage import Folder
-
-# Spark ML grows no tree deeper than this; a larger depth means "as deep as possible".
-DEEPEST_TREE = 30
-# Leaves take more rows as the data grows, so that a model stays small enough to ship to tasks.
-MOST_LEAVES = 4096
-# A forest is fitted as groves of this many trees, side by side.
-TREES_PER_GROVE = 25
-
-# Extremely randomized trees draw this many split points per feature from so many quantiles.
-RANDOM_SPLITS = 7
-SPLIT_QUANTILES = 99
-
-
-def _binned(cuts: list[list[float]]) -> Column:
-    """Replace each feature by the number of its split points that lie below it."""
-    return array_to_vector(
-        F.zip_with(
-            vector_to_array("features"),
-            constant(cuts, "array<array<double>>"),
-            lambda value, points: F.size(F.filter(points, lambda p: p < value)).cast("double"),
-        )
-    )
+from landloom.storage import Folder, cached
+
+TREES_PER_GROVE = 50
+FEWEST_ROWS_PER_TASK = 20_000
+# A grove of extremely randomized trees has this many random split points in each feature.
+RANDOM_SPLITS = 11
 
 
 @dataclass(frozen=True)
 class Grove(Classifier):
-    """A fitted Spark ML forest, with the split points that it was limited to, if any."""
+    """The trees of one Spark ML fit."""
 
-    model: RandomForestClassificationModel
+    trees: Trees
     classes: int
-    cuts: list[list[float]] | None = None
 
     def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the trees' mean class probabilities."""
-        inputs = _binned(self.cuts) if self.cuts else F.col("features")
-        scored = self.model.transform(rows.withColumn("_inputs", inputs))
-        probabilities = F.slice(vector_to_array("_probability"), 1, self.classes)
-        return scored.withColumn(output, probabilities).drop("_inputs", "_probability", "_class")
+        scored = with_class_shares(self.trees, rows, output)
+        # Spark ML knows no fewer than two classes.
+        return scored if self.classes > 1 else scored.withColumn(output, F.slice(output, 1, 1))
 
     def _write(self, folder: Folder) -> dict:
-        self.model.write().overwrite().save(folder.path_of("trees"))
-        return {"classes": self.classes, "cuts": self.cuts}
+        save_trees(self.trees, folder, "trees")
+        return {"classes": self.classes}
 
     @classmethod
     def _read(cls, folder: Folder, saved: dict) -> "Grove":
-        return cls(RandomForestClassificationModel.load(folder.path_of("trees")), **saved)
+        return cls(load_trees(folder, "trees"), **saved)
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """Settings that all forests have. Shares are of features per split and of rows per tree."""
+    """Settings that all forests have.
+
+    The shares are of features per split and of rows per tree. A leaf needs one in `leaves` of the
+    rows, so a model stays small enough to ship to tasks however large the data grows.
+    """
 
     trees: int
     depth: int
     feature_share: float
     row_share: float
+    leaves: int = 400
     kept_percent: int = KEPT_PERCENT
     seed: int = 42
 
-    @abstractmethod
-    def fit(self, examples: Examples) -> Vote:
-        """Train the forest."""
-
-    def _fit_groves(self, examples: Examples, fit_grove) -> Vote:
+    def _fit_groves(self, examples: Examples, grow: Callable[[int, int], Trees]) -> Vote:
         groves = math.ceil(self.trees / TREES_PER_GROVE)
         sizes = [(self.trees + number) // groves for number in range(groves)]
-        members = map_concurrently(
-            examples.spark, lambda number: fit_grove(sizes[number], self.seed + number), range(groves)
-        )
+
+        def fit_grove(number: int) -> Grove:
+            return Grove(grow(sizes[number], self.seed + number), examples.classes)
+
+        members = map_concurrently(examples.spark, fit_grove, range(groves))
         return Vote(members, sizes, examples.classes)
 
-    def _grow(self, rows: DataFrame, size: int, trees: int, seed: int, rate: float = 1.0):
-        return RandomForestClassifier(
-            featuresCol="_inputs",
-            weightCol="weight",
-            probabilityCol="_probability",
-            predictionCol="_class",
-            rawPredictionCol="",
-            numTrees=trees,
-            maxDepth=min(self.depth, DEEPEST_TREE),
-            minInstancesPerNode=math.ceil(size / MOST_LEAVES),
-            featureSubsetStrategy=str(float(self.feature_share)),
+    def _grow(self, rows: DataFrame, size: int, trees: int, seed: int, rate: float = 1.0) -> Trees:
+        return grow_trees(
+            rows,
+            1 + size // FEWEST_ROWS_PER_TASK,
+            trees,
+            self.depth,
+            self.feature_share,
+            minInstancesPerNode=math.ceil(size / self.leaves),
             subsamplingRate=self.row_share * rate,
             seed=seed,
-        ).fit(rows.selectExpr("label", "weight", "features AS _inputs"))
+        )
 
 
 @dataclass(frozen=True)
@@ -116,15 +101,31 @@ class RandomForest(Forest):
     def fit(self, examples: Examples) -> Vote:
         """Train the forest."""
         kept = examples.thinned(self.kept_percent, self.seed)
-        rows = kept.labelled(self.balanced)
-        return self._fit_groves(
-            kept, lambda trees, seed: Grove(self._grow(rows, kept.size, trees, seed), kept.classes)
-        )
+        with cached(kept.labelled(self.balanced)) as rows:
+            return self._fit_groves(kept, lambda *grove: self._grow(rows, kept.size, *grove))
+
+
+def _snapped(levels: np.ndarray) -> Column:
+    """Move each feature to the nearest of its levels, which are given as sorted columns."""
+    borders = (levels[1:] + levels[:-1]) / 2
+
+    @F.arrow_udf("array<double>")
+    def snap(features: pa.Array) -> pa.Array:
+        values = features.flatten().to_numpy().reshape(-1, levels.shape[1])
+        places = sum((values > border for border in borders), np.zeros(values.shape, np.int8))
+        snapped = np.take_along_axis(levels, places, axis=0)
+        return pa.FixedSizeListArray.from_arrays(snapped.ravel(), levels.shape[1])
+
+    return array_to_vector(snap(vector_to_array("features")))
 
 
 @dataclass(frozen=True)
 class ExtraTrees(Forest):
-    """A forest that may split only at a few random points, drawn anew for every grove."""
+    """A forest that may split only at a few random points, drawn anew for every grove.
+
+    A grove learns from features that are rounded to the values of a few random rows. Spark splits
+    halfway between such values, so the fitted trees apply to unrounded features as they are.
+    """
 
     trees: int = 300
     depth: int = 120
@@ -135,23 +136,24 @@ class ExtraTrees(Forest):
     def fit(self, examples: Examples) -> Vote:
         """Train the forest."""
         kept = examples.thinned(self.kept_percent, self.seed)
-        levels = ", ".join(double(n / (SPLIT_QUANTILES + 1)) for n in range(1, SPLIT_QUANTILES + 1))
-        values = kept.rows.select(F.posexplode(vector_to_array("features")))
-        sketches = values.groupBy("pos").agg(F.expr(f"percentile_approx(col, array({levels}), 1000)"))
-        quantiles = [points for _, points in sorted(sketches.collect())]
 
-        def fit_grove(trees: int, seed: int) -> Grove:
-            random = np.random.default_rng(seed)
-            cuts = [random.choice(points, RANDOM_SPLITS).tolist() for points in quantiles]
-            rows = kept.with_features(_binned(cuts)).labelled(self.balanced)
-            return Grove(self._grow(rows, kept.size, trees, seed), kept.classes, cuts)
+        def grow(trees: int, seed: int) -> Trees:
+            drawn = rows.orderBy(random_key(seed, "id", "label")).take(RANDOM_SPLITS + 1)
+            levels = np.sort([row.features.toArray() for row in drawn], axis=0)
+            with cached(rows.withColumn("features", _snapped(levels))) as rounded:
+                return self._grow(rounded, kept.size, trees, seed)
 
-        return self._fit_groves(kept, fit_grove)
+        with cached(kept.labelled(self.balanced)) as rows:
+            return self._fit_groves(kept, grow)
 
 
 @dataclass(frozen=True)
 class BalancedForest(Forest):
-    """A forest in which every tree draws its own undersample of the majority class."""
+    """A forest in which every tree draws its own undersample of the majority class.
+
+    A grove draws twice the share of the majority class and lists all other rows twice. Each of its
+    trees then samples these rows at half the usual rate.
+    """
 
     trees: int = 309
     depth: int = 34
@@ -159,17 +161,14 @@ class BalancedForest(Forest):
     row_share: float = 0.77
 
     def fit(self, examples: Examples) -> Vote:
-        """Train the forest.
-
-        Each tree samples all rows at the majority's rate. The other classes are repeated just
-        often enough to make up for that, so one fit gives every tree a draw of its own.
-        """
-        rate = self.kept_percent / 100
-        repeats = F.floor(random_fraction(self.seed, "id") + 1 / rate).cast("int")
-        repeats = F.when(F.col("clase") == MAJORITY_CLASS, 1).otherwise(repeats)
-        rows = examples.labelled().select("*", F.explode(F.array_repeat(F.lit(0), repeats)))
-        size = math.ceil(examples.size - (1 - rate) * examples.labels.counts.get(MAJORITY_CLASS, 0))
-        return self._fit_groves(
-            examples,
-            lambda trees, seed: Grove(self._grow(rows, size, trees, seed, rate), examples.classes),
-        )
+        """Train the forest."""
+        factor = 2 if self.kept_percent <= 50 else 1
+        copies = f"explode(array_repeat(0, if(clase = '{MAJORITY_CLASS}', 1, {factor})))"
+        majority = examples.labels.counts.get(MAJORITY_CLASS, 0)
+        size = examples.size - majority * (100 - self.kept_percent) // 100
+
+        def grow(trees: int, seed: int) -> Trees:
+            rows = examples.thinned(self.kept_percent * factor, seed).labelled()
+            return self._grow(rows.selectExpr("*", copies), size, trees, seed, 1 / factor)
+
+        return self._fit_groves(examples, grow)

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from landloom.functions.names import choose
 from landloom.models.base import Classifier, Examples, Learner
-from landloom.models.catalog import choose
 from landloom.models.features import FEATURE_SETS, Features
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import with_most_probable
@@ -23,9 +23,10 @@ class LandUseModel:
     classifier: Classifier
 
     def predict(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """Give id, the `kept` columns, the `predicted` class and its probability as `confidence`."""
+        """Give id, the `kept` columns, the `predicted` class and its probability, `confidence`."""
         scored = self.classifier.predict(self.features.transform(rows, *kept))
-        return with_most_probable(scored, self.labels).select("id", *kept, "predicted", "confidence")
+        named = with_most_probable(scored, self.labels)
+        return named.select("id", *kept, "predicted", "confidence")
 
     def save(self, folder: Folder) -> None:
         """Save all parts."""
@@ -42,7 +43,8 @@ class LandUseModel:
         """Load a saved model."""
         feature_set = folder.read_document("feature_set")
         features = FEATURE_SETS[feature_set].load(folder / "features")
-        return cls(feature_set, features, Labels.load(folder), Classifier.load(folder / "classifier"))
+        classifier = Classifier.load(folder / "classifier")
+        return cls(feature_set, features, Labels.load(folder), classifier)
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,12 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, feature_set: str) -> "TrainingSet":
         """Fit the named feature set and describe the rows with it."""
-        features = choose(FEATURE_SETS, feature_set, "encoder").fit(rows)
-        return cls(feature_set, features, Examples.store(features.transform_training(rows, "clase")))
+        kind = choose(FEATURE_SETS, feature_set, "encoder")
+        features, labels = run_concurrently(
+            rows.sparkSession, lambda: kind.fit(rows), lambda: Labels.fit(rows)
+        )
+        examples = Examples.store(features.transform_training(rows, "clase"), labels)
+        return cls(feature_set, features, examples)
 
     def model(self, classifier: Classifier) -> LandUseModel:
         """Complete a classifier that was fitted on these examples."""

@@ -8,14 +8,10 @@ from dataclasses import dataclass
 from itertools import batched, product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
-
-from landloom.models.base import Examples, Learner
-from landloom.models.stacking import Preparation
-from landloom.operators.metrics import macro_scores, with_most_probable
-from landloom.operators.sampling import FOLDS, with_eval_weights, with_folds
-from landloom.session import iterate_concurrently, map_concurrently
-from landloom.storage import Folder, materialize
+from landloom.models.base import Learner
+from landloom.models.folds import Fold
+from landloom.session import iterate_concurrently
+from landloom.storage import Folder
 
 # The first wave of trials is random; each later one is drawn around the best trials before it.
 WAVE = 10
@@ -40,44 +36,12 @@ class Range:
         """Draw uniformly, or around `near` with a deviation of `spread` times the range."""
         scale, unscale = (math.log, math.exp) if self.log else (float, float)
         low, high = scale(self.low), scale(self.high)
-        drawn = rng.uniform(low, high) if near is None else rng.gauss(scale(near), spread * (high - low))
+        deviation = spread * (high - low)
+        drawn = rng.uniform(low, high) if near is None else rng.gauss(scale(near), deviation)
         value = min(max(unscale(drawn), self.low), self.high)
         return round(value) if self.is_whole else float(value)
 
 
-@dataclass(frozen=True)
-class Fold:
-    """Examples to learn from, and the rows that score the result."""
-
-    training: Examples
-    scored: DataFrame
-
-    def scores(self, learner: Learner) -> dict[str, float]:
-        """Fit the learner and measure it."""
-        predictions = learner.fit(self.training).predict(self.scored)
-        return macro_scores(with_most_probable(predictions, self.training.labels), "eval_weight")
-
-
-def cross_validation_folds(
-    rows: DataFrame,
-    thin_majority: bool,
-    folds: int = FOLDS,
-    prepare: Preparation = lambda training, scored: (training, scored),
-) -> list[Fold]:
-    """Store stratified folds once for many fits; `thin_majority` applies to the scored rows."""
-    dealt = materialize(with_folds(rows, folds))
-    weighted = with_eval_weights(dealt, folds) if thin_majority else dealt.selectExpr("*", "1 AS eval_weight")
-
-    def store(fold: int) -> Fold:
-        training, scored = prepare(
-            dealt.where(f"fold != {fold}"), weighted.where(f"fold = {fold} AND eval_weight > 0")
-        )
-        scored = materialize(scored.select("clase", "features", "eval_weight"))
-        return Fold(Examples.store(training), scored)
-
-    return map_concurrently(rows.sparkSession, store, range(folds))
-
-
 def best_trial(trials: list[dict]) -> dict:
     """The first trial with the highest score."""
     return max(trials, key=lambda trial: trial["score"])
@@ -123,9 +87,8 @@ def search(
         wave = [_propose(space, number, earlier, seed) for number in numbers]
         with closing(iterate_concurrently(log.spark, score, product(wave, folds))) as results:
             for number, settings, scores in zip(numbers, wave, batched(results, len(folds))):
-                trials.append(
-                    {"trial": number, "settings": settings, "fold_scores": list(scores), "score": fmean(scores)}
-                )
+                scored = {"fold_scores": list(scores), "score": fmean(scores)}
+                trials.append({"trial": number, "settings": settings} | scored)
                 log.write_document("best_settings", best_trial(trials))
                 log.write_document(f"trial_{number:04}", trials[-1])
                 if is_finished():

@@ -1,6 +1,6 @@
 """Stacks: a final model learns from the out-of-fold class probabilities of base models."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.models.base import Classifier, Examples, Learner, load_members, save_members
-from landloom.operators.sampling import FOLDS, with_folds
+from landloom.models.folds import Fold, folds_of_examples
+from landloom.operators.sampling import FOLDS
 from landloom.session import map_concurrently, run_concurrently
 from landloom.storage import Folder, materialize
 
-# Turns the rows to learn from and the rows to score into rows with `features`.
-Preparation = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def vote_column(place: int) -> str:
     """Name the column that holds the probabilities of the base model at that place."""
@@ -37,22 +35,15 @@ def _final_features(places: Sequence[int], passthrough: bool) -> Column:
     return array_to_vector(F.concat(*map(vote_column, places), *own))
 
 
-def out_of_fold_votes(
-    rows: DataFrame,
-    learners: Sequence[Learner],
-    classes: list[str],
-    folds: int = FOLDS,
-    prepare: Preparation = lambda training, scored: (training, scored),
-) -> DataFrame:
-    """Add `fold`, and for each learner the probabilities of its fit on the other folds."""
-    dealt = materialize(with_folds(rows, folds))
+def out_of_fold_votes(folds: list[Fold], learners: Sequence[Learner], *kept: str) -> DataFrame:
+    """Give id, clase, fold, the `kept` columns and each learner's votes from the other folds."""
+    columns = ["id", "clase", "fold", *kept, *map(vote_column, range(len(learners)))]
 
-    def score_fold(fold: int) -> DataFrame:
-        training, scored = prepare(dealt.where(f"fold != {fold}"), dealt.where(f"fold = {fold}"))
-        models = _fit_all(learners, Examples.store(training, classes))
-        return materialize(_with_votes(scored, models))
+    def score(fold: Fold) -> DataFrame:
+        voted = _with_votes(fold.scored, _fit_all(learners, fold.training))
+        return materialize(voted.selectExpr(*columns))
 
-    return reduce(DataFrame.unionByName, map_concurrently(rows.sparkSession, score_fold, range(folds)))
+    return reduce(DataFrame.union, map_concurrently(folds[0].training.spark, score, folds))
 
 
 @dataclass(frozen=True)
@@ -65,19 +56,25 @@ class BaseLayer:
 
     learners: list[Learner]
     models: list[Classifier]
-    votes: DataFrame
-    classes: list[str]
+    votes: Examples
 
     @classmethod
-    def fit(cls, examples: Examples, learners: Sequence[Learner], folds: int = FOLDS) -> "BaseLayer":
-        """Fit each distinct learner once per fold and once on everything."""
-        learners, classes = list(dict.fromkeys(learners)), examples.labels.names
-        models, votes = run_concurrently(
-            examples.spark,
-            lambda: _fit_all(learners, examples),
-            lambda: out_of_fold_votes(examples.rows, learners, classes, folds),
-        )
-        return cls(learners, models, votes, classes)
+    def fit(cls, examples: Examples, stacks: Sequence["Stack"]) -> "BaseLayer":
+        """Fit each distinct base learner of the stacks once per fold and once on everything."""
+        if len({stack.folds for stack in stacks}) != 1:
+            raise ValueError("Stacks can share their base models only if they share their folds")
+        learners = list(dict.fromkeys(learner for stack in stacks for learner in stack.base))
+        kept = ["features"] if any(stack.passthrough for stack in stacks) else []
+
+        def vote() -> DataFrame:
+            return out_of_fold_votes(folds_of_examples(examples, stacks[0].folds), learners, *kept)
+
+        models, votes = run_concurrently(examples.spark, lambda: _fit_all(learners, examples), vote)
+        return cls(learners, models, Examples(votes, examples.labels))
+
+    def with_votes(self, rows: DataFrame) -> DataFrame:
+        """Add the votes of the fully fitted models to other rows."""
+        return _with_votes(rows, self.models)
 
 
 @dataclass(frozen=True)
@@ -125,15 +122,20 @@ class Stack(Learner):
 
     def fit(self, examples: Examples) -> StackModel:
         """Train the base models and then the final model."""
-        return self.complete(BaseLayer.fit(examples, self.base, self.folds))
+        return self.complete(BaseLayer.fit(examples, [self]))
 
-    def final_rows(self, layer: BaseLayer) -> DataFrame:
-        """The layer's rows, with the final model's inputs as their `features`."""
+    def final_inputs(self, layer: BaseLayer, voted: DataFrame) -> DataFrame:
+        """Turn rows with a layer's votes into id, clase and the final model's `features`."""
         places = [layer.learners.index(learner) for learner in self.base]
-        return layer.votes.withColumn("features", _final_features(places, self.passthrough))
+        features = _final_features(places, self.passthrough)
+        return voted.select("id", "clase", features.alias("features"))
+
+    def final_examples(self, layer: BaseLayer) -> Examples:
+        """What the final model learns from."""
+        return Examples.store(self.final_inputs(layer, layer.votes.rows), layer.votes.labels)
 
     def complete(self, layer: BaseLayer) -> StackModel:
         """Train the final model on a layer that holds this stack's base models."""
-        final = self.final.fit(Examples.store(self.final_rows(layer), layer.classes))
+        final = self.final.fit(self.final_examples(layer))
         base = [layer.models[layer.learners.index(learner)] for learner in self.base]
         return StackModel(base, final, self.passthrough)

@@ -1,8 +1,9 @@
-"""Cogroup two tables so that no task holds more than a fixed number of rows of either.
+"""Bring two tables together so that no task holds more than a fixed number of rows of either.
 
-The spatial operators bring *probes* (the rows that ask) together with *items* (the rows that are
-searched) under a key such as a map tile. A group that is too large on either side is salted into
-blocks, and a vectorized search runs on each block without ever listing probe-item pairs.
+The spatial operators match *probes* (the rows that ask) with *items* (the rows that are searched).
+Items that are measured to fit one block are broadcast. Otherwise both sides are cogrouped under a
+key such as a map tile, and a group that is too large on either side is salted into blocks. A
+vectorized search then answers each block's probes without ever listing probe-item pairs.
 """
 
 import math
@@ -11,16 +12,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landloom.storage import materialize
+from landloom.storage import BROADCAST_BYTES, broadcast_if_small, materialize, total_bytes
 
-Search = Callable[[pa.Table, pa.Table], pa.Table]
+# Takes probes and items, and gives new columns by name, each with one value per probe.
+Search = Callable[[pa.Table, pa.Table], dict[str, pa.Array | np.ndarray]]
 
-BROADCAST_GROUPS = 1_000_000
-SMALLEST_PROBE_BLOCK = 2_000
+SMALLEST_BLOCK = 2_000
+ROWS_PER_TASK = 100_000
+ANSWERS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -30,22 +35,84 @@ class BlockLimits:
     probes: int = 100_000
     items: int = 500_000
 
+    def for_layers(self, layers: int) -> "BlockLimits":
+        """Take fewer probes at a time if each gets an answer from many layers."""
+        return replace(self, probes=min(self.probes, 1 + ANSWERS_PER_BLOCK // max(layers, 1)))
+
 
 def arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
-    """Take columns of a block as numpy arrays."""
+    """Take columns of a block as numpy arrays, with NaN for a null number."""
     return [table[name].to_numpy() for name in names]
 
 
+def _answering(
+    search: Search, probes: DataFrame, kept: Sequence[str], added: str
+) -> tuple[Callable[[pa.Table, pa.Table], pa.Table], StructType]:
+    """A function that gives a block's `kept` columns and the search's `added` ones; its schema."""
+    types = dict(probes.dtypes)
+    schema = StructType.fromDDL(", ".join([*[f"{name} {types[name]}" for name in kept], added]))
+    arrow_schema, kept = to_arrow_schema(schema), list(kept)
+
+    def answer(block, items):
+        columns = {name: block[name] for name in kept} | search(block, items)
+        return pa.table(columns).cast(arrow_schema)
+
+    return answer, schema
+
+
+@dataclass(frozen=True)
+class Items:
+    """Stored items of some layers. They are also `shared` with all tasks if they fit one block."""
+
+    rows: DataFrame
+    limits: BlockLimits
+    shared: Broadcast | None
+
+    @classmethod
+    def store(cls, rows: DataFrame, limits: BlockLimits) -> "Items":
+        """Compute and measure the items, which need a `layer`."""
+        rows = materialize(rows)
+        measures = "count(*)", total_bytes(rows), "hll_sketch_estimate(hll_sketch_agg(layer))"
+        count, size, layers = rows.selectExpr(*measures).first()
+        fits = count <= limits.items and size <= BROADCAST_BYTES
+        shared = rows.sparkSession.sparkContext.broadcast(rows.toArrow()) if fits else None
+        return cls(rows, limits.for_layers(layers), shared)
+
+    def search_shared(
+        self, probes: DataFrame, search: Search, kept: Sequence[str], added: str
+    ) -> DataFrame:
+        """Run `search` against the shared items, leaving the probes where they are."""
+        answer, schema = _answering(search, probes, kept, added)
+        shared, block_rows = self.shared, self.limits.probes
+
+        def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _gather(batches, block_rows):
+                yield from answer(block, shared.value).to_batches()
+
+        return probes.mapInArrow(search_partition, schema)
+
+
+def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(pending).combine_chunks()
+            pending, size = [], 0
+    if size:
+        yield pa.Table.from_batches(pending).combine_chunks()
+
+
 @dataclass(frozen=True)
 class BlockJoin:
-    """Probes and items with the measured sizes of the groups that have both."""
+    """Probes and items, with the measured sizes of all groups that have a probe."""
 
     probes: DataFrame
     items: DataFrame
     keys: list[str]
     limits: BlockLimits
     sizes: DataFrame
-    groups: int
     probe_rows: int
     item_rows: int
     most_items: int
@@ -54,12 +121,13 @@ class BlockJoin:
     def measure(
         cls, probes: DataFrame, items: DataFrame, keys: Sequence[str], limits: BlockLimits
     ) -> "BlockJoin":
-        """Count both sides by key. Probes need an `id`, by which they are salted."""
+        """Count both sides by their non-null keys. Probes need an `id` to be salted by."""
         sides = probes.selectExpr(*keys, "true AS asks").union(items.selectExpr(*keys, "false"))
         counts = F.expr("count_if(asks) AS _probes"), F.expr("count_if(NOT asks) AS _items")
-        sizes = materialize(sides.groupBy(*keys).agg(*counts).where("_probes > 0 AND _items > 0"))
-        totals = sizes.selectExpr("count(*)", "sum(_probes)", "sum(_items)", "max(_items)").first()
-        return cls(probes, items, list(keys), limits, sizes, *[total or 0 for total in totals])
+        sizes = materialize(sides.groupBy(*keys).agg(*counts).where("_probes > 0"))
+        totals = sizes.selectExpr(total_bytes(sizes), "sum(_probes)", "sum(_items)", "max(_items)")
+        size, *rows = (total or 0 for total in totals.first())
+        return cls(probes, items, list(keys), limits, broadcast_if_small(sizes, size), *rows)
 
     @property
     def splits_items(self) -> bool:
@@ -68,74 +136,52 @@ class BlockJoin:
 
     def uncrowded(self) -> "BlockJoin":
         """Keep the groups whose items fit one block."""
-        sizes = self.sizes.where(F.col("_items") <= self.limits.items)
+        sizes = self.sizes.where(f"_items <= {self.limits.items}")
         return replace(self, sizes=sizes, most_items=min(self.most_items, self.limits.items))
 
     def crowded(self) -> "BlockJoin":
         """Keep the groups whose items do not fit one block."""
-        return replace(self, sizes=self.sizes.where(F.col("_items") > self.limits.items))
-
-    def per_group(self, table: DataFrame) -> DataFrame:
-        """Broadcast a table of one narrow row per group, if the groups are few enough."""
-        return F.broadcast(table) if self.groups <= BROADCAST_GROUPS else table
+        return replace(self, sizes=self.sizes.where(f"_items > {self.limits.items}"))
 
     def sides(self) -> tuple[DataFrame, DataFrame]:
         """The probes and the items of the groups that are kept."""
-        kept = self.per_group(self.sizes.select(*self.keys))
+        kept = self.sizes.select(*self.keys)
         return self.probes.join(kept, self.keys, "semi"), self.items.join(kept, self.keys, "semi")
 
-    def apply(self, search: Search, schema: StructType | str) -> DataFrame:
-        """Run `search` on every block of probes with every block of items of the same group."""
+    def apply(self, search: Search, kept: Sequence[str], added: str) -> DataFrame:
+        """Run `search` on every block of probes with every block of items of the same group.
+
+        The result has the probes' `kept` columns and the `added` ones. The probes of a group
+        without items meet one empty block.
+        """
         cores = self.probes.sparkSession.sparkContext.defaultParallelism
-        per_block = min(self.limits.probes, max(self.probe_rows / cores, SMALLEST_PROBE_BLOCK))
+        per_block = min(self.limits.probes, max(self.probe_rows / cores, SMALLEST_BLOCK))
         rows = self.probe_rows + self.item_rows
-        tasks = max(min(cores, 1 + rows // SMALLEST_PROBE_BLOCK), rows // BlockLimits.probes)
+        tasks = max(min(cores, 1 + rows // SMALLEST_BLOCK), rows // ROWS_PER_TASK)
         blocks = self.sizes.selectExpr(
             *self.keys,
             f"ceil(_probes / {math.ceil(per_block)}) AS _probe_blocks",
-            f"ceil(_items / {self.limits.items}) AS _item_blocks",
+            f"greatest(ceil(_items / {self.limits.items}), 1) AS _item_blocks",
         )
 
-        def deal(side: DataFrame, salt: Column, own: str, other: str):
-            block_no = F.expr("_probe_block * _item_blocks + _item_block")
+        def deal(side: DataFrame, salt: Sequence[str], own: str, other: str) -> GroupedData:
             return (
-                side.join(self.per_group(blocks), self.keys)
-                .withColumn(own, F.pmod(salt, F.col(f"{own}s")))
-                .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-                .select(*[F.col(name).alias(name) for name in side.columns], block_no.alias("_block"))
-                .withColumn("_task", F.pmod(F.hash(*self.keys) + F.col("_block"), tasks).cast("int"))
+                side.join(blocks, self.keys)
+                .selectExpr(
+                    "*",
+                    f"pmod(xxhash64({', '.join(salt)}), {own}s) AS {own}",
+                    f"explode(sequence(0, {other}s - 1)) AS {other}",
+                )
+                # Fresh aliases keep two sides that come from one table apart.
+                .selectExpr(
+                    *[f"{name} AS {name}" for name in side.columns],
+                    "_probe_block * _item_blocks + _item_block AS _block",
+                )
+                .selectExpr("*", f"int(pmod(hash({', '.join(self.keys)}) + _block, {tasks})) _task")
                 .repartitionById(tasks, "_task")
                 .groupBy("_task", "_block", *self.keys)
             )
 
-        probes = deal(self.probes, F.xxhash64("id"), "_probe_block", "_item_block")
-        items = deal(self.items, F.xxhash64(*self.items.columns), "_item_block", "_probe_block")
-        return probes.cogroup(items).applyInArrow(lambda left, right: search(left, right), schema)
-
-
-def search_broadcast(
-    probes: DataFrame, items: pa.Table, search: Search, schema: StructType, limits: BlockLimits
-) -> DataFrame:
-    """Run `search` against items that fit one block, leaving the probes where they are."""
-    if items.num_rows > limits.items:
-        raise ValueError(f"{items.num_rows} items do not fit a block of {limits.items}")
-    shared = probes.sparkSession.sparkContext.broadcast(items)
-    block_rows = limits.probes
-
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _gather(batches, block_rows):
-            yield from search(block, shared.value).to_batches()
-
-    return probes.mapInArrow(search_partition, schema)
-
-
-def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            yield pa.Table.from_batches(pending)
-            pending, size = [], 0
-    if size:
-        yield pa.Table.from_batches(pending)
+        probes = deal(self.probes, ["id"], "_probe_block", "_item_block")
+        items = deal(self.items, self.items.columns, "_item_block", "_probe_block")
+        return probes.cogroup(items).applyInArrow(*_answering(search, self.probes, kept, added))

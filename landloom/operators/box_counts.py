@@ -1,17 +1,16 @@
 """Count the targets in a box around each point without listing point-target pairs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from landloom.functions.values import IS_LOCATED, double
-from landloom.operators.blocks import BlockJoin, BlockLimits, arrays
+from landloom.functions.values import IS_LOCATED, double, located
+from landloom.operators.blocks import BlockJoin, BlockLimits, Items, arrays
 from landloom.operators.boxes import KM_PER_DEGREE, SIDES, TILE, Box
 from landloom.operators.rectangles import count_inside
 from landloom.storage import lookup_table, materialize
@@ -21,76 +20,68 @@ MAX_SLABS = 1024
 # Slabs send a rectangle to five blocks, so they only pay off for groups of more blocks than that.
 SLAB_BLOCKS = 5
 
+_COUNTS = "counts array<bigint>"
+
 
-@dataclass(frozen=True)
 class SiteIndex:
     """The distinct positions of some layers, each weighted by the number of targets on it."""
 
-    sites: DataFrame
-
-    @classmethod
-    def build(cls, targets: DataFrame) -> "SiteIndex":
-        """Index rows of layer, lon and lat."""
-        sites = located(targets).groupBy("layer", "lon", "lat").agg(F.expr("count(*) AS weight"))
-        return cls(materialize(sites))
+    def __init__(self, targets: DataFrame, layers: int, limits: BlockLimits = BlockLimits()):
+        """Index rows of lon, lat and `layer`, a number from 0 that is less than `layers`."""
+        positions = located(targets).selectExpr("layer", "lon AS x", "lat AS y")
+        sites = positions.groupBy("layer", "x", "y").agg(F.expr("count(*) AS weight"))
+        self._sites, self._layers = Items.store(sites, limits), layers
 
-    def count_near(
-        self, points: DataFrame, km: float, limits: BlockLimits = BlockLimits()
-    ) -> DataFrame:
-        """Count exactly the targets of each layer within `km` of each point (id, lon, lat).
+    def count_near(self, points: DataFrame, km: float) -> DataFrame:
+        """Add `counts`, the exact number of each layer's targets within `km` of each point.
 
-        The result has id, layer and inside, for the counts above zero.
+        `points` are distinct rows with id, lon and lat. One that is not located has nothing near.
         """
-        box = Box(km)
-        sites = box.spread(self.sites, "layer", "weight")
-        return count_in_rectangles(box.around(points), sites, TILE, ["id"], limits)
+        box, sites, layers = Box(km), self._sites, self._layers
+        if sites.shared:
+            count = partial(_count_block, layers)
+            return sites.search_shared(box.around(points), count, points.columns, _COUNTS)
+        positions = sites.rows.withColumnsRenamed({"x": "lon", "y": "lat"})
+        spread = box.spread(positions, "layer", "weight")
+        tiles = BlockJoin.measure(box.around(points), spread, TILE, sites.limits)
+        return count_in_rectangles(tiles, layers, points.columns)
 
 
-def count_in_rectangles(
-    rectangles: DataFrame,
-    sites: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    limits: BlockLimits,
-) -> DataFrame:
-    """Add up, by layer, the weights of the sites (x, y) in each rectangle with the same keys.
+def count_in_rectangles(groups: BlockJoin, layers: int, kept: Sequence[str]) -> DataFrame:
+    """Add up, by layer, the weights of the sites (x, y) in each rectangle of the same group.
 
-    The result has the rectangles' `identity` columns, layer and inside.
+    The result has `counts` and the rectangles' `kept` columns, which have to tell them apart.
     """
-    identity = list(identity)
-    fields = [*rectangles.select(identity).schema, sites.schema["layer"]]
-    schema = StructType([StructField(field.name, field.dataType) for field in fields])
-    groups = BlockJoin.measure(rectangles, sites, keys, limits)
-    in_pieces = groups.splits_items
-    if groups.most_items > SLAB_BLOCKS * limits.items:
-        groups = _cut_into_slabs(groups)
-    counts = groups.apply(
-        lambda probes, items: _count_block(probes, items, identity),
-        schema.add("inside", LongType()),
-    )
-    if in_pieces:
-        counts = counts.groupBy(*identity, "layer").agg(F.sum("inside").alias("inside"))
-    return counts
-
-
-def _count_block(rectangles: pa.Table, sites: pa.Table, identity: list[str]) -> pa.Table:
+    count = partial(_count_block, layers)
+    counted = groups.uncrowded().apply(count, kept, _COUNTS)
+    if not groups.splits_items:
+        return counted
+    row = f"struct({', '.join(kept)}) AS row"
+    rectangles = groups.probes.selectExpr("id", *groups.keys, *SIDES, row)
+    crowded = replace(groups.crowded(), probes=rectangles)
+    if groups.most_items > SLAB_BLOCKS * groups.limits.items:
+        crowded = _cut_into_slabs(crowded)
+    sums = f"array({', '.join(f'sum(counts[{layer}])' for layer in range(layers))}) AS counts"
+    merged = crowded.apply(count, ["row"], _COUNTS).groupBy("row").agg(F.expr(sums))
+    return counted.union(merged.select("row.*", "counts"))
+
+
+def _count_block(layers: int, rectangles: pa.Table, sites: pa.Table) -> dict[str, pa.Array]:
     sides = arrays(rectangles, *SIDES)
-    counts = []
-    for layer in pc.unique(sites["layer"]):
-        members = sites.filter(pc.equal(sites["layer"], layer))
-        inside = count_inside(*arrays(members, "x", "y", "weight"), *sides)
-        hits = np.flatnonzero(inside)
-        found = rectangles.select(identity).take(hits)
-        found = found.append_column("layer", pa.repeat(layer, len(hits)))
-        counts.append(found.append_column("inside", pa.array(inside[hits])))
-    return pa.concat_tables(counts)
+    layer_of, *columns = arrays(sites, "layer", "x", "y", "weight")
+    counts = np.zeros((rectangles.num_rows, layers), np.int64)
+    for layer in np.unique(layer_of):
+        members = np.flatnonzero(layer_of == layer)
+        counts[:, layer] = count_inside(*[column[members] for column in columns], *sides)
+    offsets = np.arange(rectangles.num_rows + 1, dtype=np.int32) * layers
+    return {"counts": pa.ListArray.from_arrays(offsets, counts.ravel())}
 
 
 def _slab_cuts(groups: BlockJoin) -> DataFrame:
-    """Quantiles of x and of y that cut each crowded group into slabs of about half a block."""
+    """Quantiles of x and of y that cut each group into slabs of about half a block."""
     levels = f"array({', '.join(double(i / MAX_SLABS) for i in range(1, MAX_SLABS))})"
     stride = f"greatest(floor({MAX_SLABS * groups.limits.items}L / (2 * sites)), 1)"
-    _, sites = groups.crowded().sides()
+    _, sites = groups.sides()
     quantiles = sites.groupBy(*groups.keys).agg(
         F.count("*").alias("sites"),
         *[F.expr(f"percentile_approx({axis}, {levels}) AS {axis}") for axis in "xy"],
@@ -100,7 +91,7 @@ def _slab_cuts(groups: BlockJoin) -> DataFrame:
 
 
 def _slab(value: str, cuts: str) -> str:
-    """The number of cuts at or below a value, by binary search; 0 where there are no cuts."""
+    """The number of cuts at or below a value, by binary search."""
     steps = ", ".join(str(MAX_SLABS >> shift) for shift in range(1, MAX_SLABS.bit_length()))
     advance = f"if(get({cuts}, passed + step - 1) <= {value}, passed + step, passed)"
     return f"aggregate(array({steps}), 0, (passed, step) -> {advance})"
@@ -115,24 +106,23 @@ def _cut_into_slabs(groups: BlockJoin) -> BlockJoin:
     """
     keys, cuts = groups.keys, _slab_cuts(groups)
     sites = (
-        groups.items.join(cuts, keys, "left")
+        groups.items.join(cuts, keys)
         .selectExpr("*", f"{_slab('x', 'x_cuts')} AS i", f"{_slab('y', 'y_cuts')} AS j")
         .selectExpr(
             *keys,
             "layer",
             "weight",
             """stack(3,
-                true, 'column', i, x, y,
-                x_cuts IS NOT NULL, 'row', j, double(i), y,
-                x_cuts IS NOT NULL, 'grid', 0, double(i), double(j)
-            ) AS (needed, sheet, slab, x, y)""",
+                'column', i, x, y,
+                'row', j, double(i), y,
+                'grid', 0, double(i), double(j)
+            ) AS (sheet, slab, x, y)""",
         )
-        .where("needed")
         .groupBy(*keys, "sheet", "slab", "layer", "x", "y")
         .agg(F.sum("weight").alias("weight"))
     )
     rectangles = (
-        groups.probes.join(cuts, keys, "left")
+        groups.probes.join(cuts, keys)
         .selectExpr(
             *groups.probes.columns,
             f"{_slab('west', 'x_cuts')} AS i0",

@@ -1,27 +1,28 @@
 """Medians over a box around each point, without listing any point's neighbours."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import finite, located
+from landloom.functions.values import IS_LOCATED, double, finite, located
 from landloom.operators.blocks import BlockJoin, BlockLimits, arrays
 from landloom.operators.box_counts import count_in_rectangles
 from landloom.operators.boxes import KM_PER_DEGREE, SIDES, TILE, Box
-from landloom.operators.ranking import ordered_rank
-from landloom.operators.rectangles import count_inside, select_inside
+from landloom.operators.ranking import ordered_rank, random_fraction
+from landloom.operators.rectangles import count_inside, median_inside, select_inside
 from landloom.storage import lookup_table, materialize
 
 LIMITS = BlockLimits(probes=250_000, items=1_000_000)
 # Each round over a crowded tile narrows the range of values by this factor.
 NARROWING = 8
-# A square kilometre with more values than this is summarized by as many quantiles.
-SUMMARY_SIZE = 512
+# With this many values from a cell, a median's rank is off by less than 1% on average.
+CELL_SAMPLE = 4096
 
-_GROUP = [*TILE, "variable"]
+_RUN = [*TILE, "variable", "run"]
 
 
 def box_medians(
@@ -31,154 +32,146 @@ def box_medians(
     km: float,
     limits: BlockLimits = LIMITS,
 ) -> DataFrame:
-    """Take the exact median of each variable over the neighbours within `km` of each point.
+    """Add the number of `neighbours` within `km` of each point, and their exact medians.
 
-    Both frames have id, lon and lat. Missing values are skipped, and an even number of values
-    gives the mean of the middle two. The result has id, `<variable>_median` and
-    `<variable>_count`, for the points that have any value nearby.
+    Both frames have a unique id, lon and lat. Each variable gives `<variable>_median`, which skips
+    missing values and takes the mean of the middle two if their number is even.
     """
-    box = Box(km)
-    values = _values(neighbours, variables)
-    return _widen(_medians(_boxes(box, points, variables), values, box, limits), variables)
+    box, kept = Box(km), points.columns
+    values = box.spread(neighbours, "hash(id) AS tie", *[f"{finite(v)} AS {v}" for v in variables])
+    tiles = BlockJoin.measure(box.around(points), values, TILE, limits)
+    added = f"neighbours bigint, {_median_columns(variables)}"
+    medians = tiles.uncrowded().apply(partial(_exact_block, variables), kept, added)
+    if not tiles.splits_items:
+        return medians
+
+    boxes, values = tiles.crowded().sides()
+    sites = values.groupBy(*TILE, "x", "y").agg(F.expr("0 AS layer"), F.expr("count(*) AS weight"))
+    sites = BlockJoin.measure(boxes, materialize(sites), TILE, limits)
+    counts = count_in_rectangles(sites, 1, kept).selectExpr(*kept, "counts[0] AS neighbours")
+    crowded = _crowded_medians(boxes, values, variables, tiles.most_items, limits)
+    return medians.unionByName(counts.join(crowded, "id", "left"))
 
 
 def approximate_box_medians(
-    points: DataFrame,
-    variables: Sequence[str],
-    km: float,
-    summary_size: int = SUMMARY_SIZE,
-    limits: BlockLimits = LIMITS,
+    points: DataFrame, variables: Sequence[str], km: float, cell_sample: int = CELL_SAMPLE
 ) -> DataFrame:
-    """Estimate `box_medians` of the points among themselves, at a cost that density cannot raise.
+    """Estimate the medians of the points among themselves, at a cost that density cannot raise.
 
-    The values of each dense square kilometre are sorted and cut into `summary_size` equal runs.
-    The middle value of a run stands for it, with the run's length as its weight. Sparse areas stay
-    exact, and an estimate always lies among the true neighbours' values.
+    The map is divided into cells of `km` a side. Of a cell that has many more than `cell_sample`
+    values of a variable, a random one in n stands for n of them. Sparse areas stay exact, and an
+    estimate always lies among the values of the true neighbours.
     """
-    box = Box(km)
-    cell = ["cell_lon", "cell_lat", "variable"]
-    values = _values(points, variables).selectExpr(
-        "*", *[f"floor({axis} * {scale}) AS cell_{axis}" for axis, scale in KM_PER_DEGREE.items()]
+    box, kept = Box(km), points.columns
+    cell = {f"cell_{axis}": f"floor({axis} / {double(box.reach(axis))})" for axis in KM_PER_DEGREE}
+    values = located(points).selectExpr(
+        "id",
+        "lon",
+        "lat",
+        *[f"{sql} AS {name}" for name, sql in cell.items()],
+        *[f"{finite(name)} AS {name}" for name in variables],
     )
-    boxes = _boxes(box, points, variables)
-    dense = lookup_table(values.groupBy(*cell).count().where(F.col("count") > summary_size))
-    if dense.isEmpty():
-        return _widen(_medians(boxes, values, box, limits), variables)
-
-    summaries = (
-        ordered_rank(values.join(dense, cell, "semi"), cell, ["value", "tie"])
-        .withColumn("run", F.ceil(F.col("group_rows") / summary_size))
-        .withColumn("weight", F.expr("least(run, group_rows - (rank - rank % run))"))
-        .where("rank % run = weight DIV 2")
-        .select(values.columns)
-    )
-    summarized = values.join(dense, cell, "anti").unionByName(materialize(summaries))
-    medians = materialize(_medians(boxes, summarized, box, limits))
-    # A box may graze a dense cell and miss its summary; those that found nothing look again.
-    empty = materialize(boxes.join(medians, ["id", "variable"], "anti"))
-    if not empty.isEmpty():
-        medians = medians.unionByName(_medians(empty, values, box, limits))
-    return _widen(medians, variables)
-
-
-def _boxes(box: Box, points: DataFrame, variables: Sequence[str]) -> DataFrame:
-    return box.around(points, f"explode(sequence(0, {len(variables) - 1})) AS variable")
-
-
-def _values(neighbours: DataFrame, variables: Sequence[str]) -> DataFrame:
-    values = f"posexplode(array({', '.join(map(finite, variables))})) AS (variable, value)"
-    rows = located(neighbours).selectExpr("lon", "lat", "hash(id) AS tie", "1L AS weight", values)
-    return rows.where("value IS NOT NULL")
-
-
-def _widen(medians: DataFrame, variables: Sequence[str]) -> DataFrame:
-    columns = []
-    for number, name in enumerate(variables):
-        columns.append(f"max(if(variable = {number}, median, NULL)) AS {name}_median")
-        columns.append(f"max(if(variable = {number}, size, 0)) AS {name}_count")
-    return medians.groupBy("id").agg(*map(F.expr, columns))
-
-
-def _medians(boxes: DataFrame, values: DataFrame, box: Box, limits: BlockLimits) -> DataFrame:
-    values = box.spread(values, "variable", "value", "weight", "tie")
-    tiles = BlockJoin.measure(boxes, values, _GROUP, limits)
-    schema = "id string, variable int, size bigint, median double"
-    medians = tiles.uncrowded().apply(_median_block, schema)
-    return medians.unionByName(_crowded_medians(tiles)) if tiles.splits_items else medians
-
-
-def _crowded_medians(tiles: BlockJoin) -> DataFrame:
-    """Find medians in tiles whose values do not fit one task.
+    weights = [f"greatest(count({name}) DIV {cell_sample}, 1) {name}_weight" for name in variables]
+    weights = lookup_table(values.groupBy(*cell).agg(*map(F.expr, weights)))
+    drawn = [f"if(draw * {name}_weight < 1, {name}, NULL) AS {name}" for name in variables]
+    sample = box.spread(
+        values.join(weights, list(cell)).withColumn("draw", random_fraction(0, "id")),
+        *drawn,
+        *[f"{name}_weight" for name in variables],
+    ).dropna("all", subset=list(variables))
+    tiles = BlockJoin.measure(box.around(points), sample, TILE, LIMITS)
+    if tiles.splits_items:
+        return box_medians(points, points, variables, km).drop("neighbours")
+
+    estimates = tiles.apply(partial(_sampled_block, variables), kept, _median_columns(variables))
+    estimates = materialize(estimates)
+    # A box may graze a dense cell and miss its sample, so those that found nothing look again.
+    is_open = f"{IS_LOCATED} AND ({' OR '.join(f'{name}_median IS NULL' for name in variables)})"
+    if estimates.where(is_open).isEmpty():
+        return estimates
+    exact = box_medians(estimates.where(is_open).select(kept), points, variables, km)
+    return estimates.where(f"NOT ({is_open})").unionByName(exact.drop("neighbours"))
+
+
+def _median_columns(variables: Sequence[str]) -> str:
+    return ", ".join(f"{name}_median double" for name in variables)
+
+
+def _crowded_medians(
+    boxes: DataFrame, values: DataFrame, variables: Sequence[str], most: int, limits: BlockLimits
+) -> DataFrame:
+    """Find the medians, by id, in tiles of up to `most` neighbours, which do not fit one task.
 
     Such a tile is cut by value into runs of one block each. Distributed box counts tell each box
     which range of runs holds its middle value, until one run is left and a task can select in it.
     """
-    boxes, values = tiles.crowded().sides()
-    limits = tiles.limits
-    values = materialize(ordered_rank(values, _GROUP, ["value", "tie"]))
+    listed = f"posexplode(array({', '.join(variables)})) AS (variable, value)"
+    values = values.selectExpr(*TILE, "x", "y", "tie", listed).where("value IS NOT NULL")
+    values = materialize(ordered_rank(values, [*TILE, "variable"], ["value", "tie"]))
+    each_variable = f"explode(sequence(0, {len(variables) - 1})) AS variable"
+    boxes = boxes.selectExpr("id", *TILE, *SIDES, "0L AS run", each_variable)
+
     span = limits.items
-    while span < tiles.most_items:
+    while span < most:
         span *= NARROWING
-
-    keys = [*_GROUP, "run"]
-    boxes = boxes.withColumn("run", F.lit(0).cast("bigint"))
     while span > limits.items:
-        sites = values.groupBy(
-            *_GROUP,
-            F.expr(f"rank DIV {span}").alias("run"),
-            F.expr(f"rank DIV {span // NARROWING}").alias("layer"),
-            "x",
-            "y",
-        ).agg(F.sum("weight").alias("weight"))
-        counts = count_in_rectangles(boxes, materialize(sites), keys, boxes.columns, limits)
-        boxes = materialize(_narrow(counts))
+        run, layer = f"rank DIV {span} AS run", f"rank % {span} DIV {span // NARROWING} AS layer"
+        sites = values.selectExpr("*", run, layer).groupBy(*_RUN, "layer", "x", "y")
+        sites = materialize(sites.agg(F.expr("count(*) AS weight")))
+        runs = BlockJoin.measure(boxes, sites, _RUN, limits)
+        boxes = materialize(_narrow(count_in_rectangles(runs, NARROWING, boxes.columns)))
         span //= NARROWING
 
-    values = values.selectExpr(*_GROUP, f"rank DIV {span} AS run", "x", "y", "weight", "value")
-    boxes = boxes.withColumn("place", F.explode("places")).drop("places")
-    middles = BlockJoin.measure(boxes, values, keys, limits).apply(
-        _select_block, "id string, variable int, size bigint, value double"
-    )
-    return middles.groupBy("id", "variable", "size").agg(F.avg("value").alias("median"))
+    values = values.selectExpr(*TILE, "variable", f"rank DIV {span} AS run", "x", "y", "value")
+    boxes = boxes.selectExpr("id", *_RUN, *SIDES, "explode(places) AS place")
+    runs = BlockJoin.measure(boxes, values, _RUN, limits)
+    middles = runs.apply(_select_block, ["id", "variable"], "value double")
+    medians = [
+        f"avg(value) FILTER (WHERE variable = {number}) AS {name}_median"
+        for number, name in enumerate(variables)
+    ]
+    return middles.groupBy("id").agg(*map(F.expr, medians))
 
 
-def _narrow(counts: DataFrame) -> DataFrame:
-    """Move each box into the shorter runs that hold its middle places, and renumber these."""
-    run = Window.partitionBy("id", "variable", "run")
-    if "places" not in counts.columns:
-        counts = counts.withColumn("size", F.sum("inside").over(run)).withColumn(
-            "places", F.expr("sequence((size - 1) DIV 2, size DIV 2)")
-        )
-    places = "filter(transform(places, p -> p - before), p -> p >= 0 AND p < inside)"
+def _narrow(counted: DataFrame) -> DataFrame:
+    """Move each box into the shorter runs that hold its middle `places`, and renumber these."""
+
+    def before(layer: int) -> str:
+        return f"({' + '.join(['0L', *[f'counts[{earlier}]' for earlier in range(layer)]])})"
+
+    if "places" not in counted.columns:
+        size = before(NARROWING)
+        counted = counted.selectExpr("*", f"sequence(({size} - 1) DIV 2, {size} DIV 2) AS places")
+    layers = ", ".join(f"{n}, {before(n)}, counts[{n}]" for n in range(NARROWING))
+    places = "filter(transform(places, p -> p - before), p -> p >= 0 AND p < inside) AS places"
     return (
-        counts.withColumn("before", F.sum("inside").over(run.orderBy("layer")) - F.col("inside"))
-        .selectExpr("id", *_GROUP, *SIDES, "size", "layer AS run", f"{places} AS places")
-        .where("cardinality(places) > 0")
+        counted.selectExpr("*", f"stack({NARROWING}, {layers}) AS (layer, before, inside)")
+        .where("inside > 0 AND before <= array_max(places) AND before + inside > places[0]")
+        .selectExpr("id", *TILE, "variable", *SIDES, f"run * {NARROWING} + layer AS run", places)
     )
 
 
-def _points(values: pa.Table) -> tuple:
-    x, y, weights = arrays(values, "x", "y", "weight")
-    return x, y, weights if weights.max() > 1 else None
-
-
-def _median_block(boxes: pa.Table, values: pa.Table) -> pa.Table:
-    points, numbers = _points(values), values["value"].to_numpy()
-    size = count_inside(*points, *arrays(boxes, *SIDES))
-    boxes, size = boxes.filter(size > 0), size[size > 0]
-    median = np.full(len(size), numbers[0])
-    if numbers.min() < numbers.max():
-        even = np.flatnonzero(size % 2 == 0)
-        places = np.concatenate([size // 2, size[even] // 2 - 1])
-        sides = [np.concatenate([side, side[even]]) for side in arrays(boxes, *SIDES)]
-        median, lower = np.split(select_inside(*points, numbers, places, *sides), [len(size)])
-        median[even] = median[even] / 2 + lower / 2
-    return pa.table(
-        {"id": boxes["id"], "variable": boxes["variable"], "size": size, "median": median}
-    )
+def _median(boxes: pa.Table, values: pa.Table, name: str, weights: np.ndarray) -> pa.Array:
+    x, y, numbers = arrays(values, "x", "y", name)
+    medians = median_inside(x, y, weights, numbers, *arrays(boxes, *SIDES))
+    return pa.array(medians, mask=np.isnan(medians))
+
+
+def _exact_block(variables: Sequence[str], boxes: pa.Table, values: pa.Table) -> dict:
+    ones = np.ones(values.num_rows, np.int64)
+    neighbours = count_inside(*arrays(values, "x", "y"), ones, *arrays(boxes, *SIDES))
+    medians = {f"{name}_median": _median(boxes, values, name, ones) for name in variables}
+    return {"neighbours": neighbours} | medians
+
+
+def _sampled_block(variables: Sequence[str], boxes: pa.Table, values: pa.Table) -> dict:
+    return {
+        f"{name}_median": _median(boxes, values, name, *arrays(values, f"{name}_weight"))
+        for name in variables
+    }
 
 
-def _select_block(boxes: pa.Table, values: pa.Table) -> pa.Table:
-    numbers = values["value"].to_numpy()
-    chosen = select_inside(*_points(values), numbers, *arrays(boxes, "place", *SIDES))
-    return boxes.select(["id", "variable", "size"]).append_column("value", [chosen])
+def _select_block(boxes: pa.Table, values: pa.Table) -> dict:
+    x, y, numbers = arrays(values, "x", "y", "value")
+    ones = np.ones(values.num_rows, np.int64)
+    return {"value": select_inside(x, y, ones, numbers, *arrays(boxes, "place", *SIDES))}

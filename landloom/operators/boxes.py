@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from landloom.functions.values import double, located
+from landloom.functions.values import IS_LOCATED, double, located
 
 # Kilometres per degree at the register's latitude.
 KM_PER_DEGREE = {"lon": 85, "lat": 111}
@@ -13,6 +13,9 @@ TILE_KM = 20
 TILE = ["tile_lon", "tile_lat"]
 SIDES = ["west", "east", "south", "north"]
 
+# Positions beyond this many degrees share the outermost tiles, and unlocated points lie beyond.
+_FARTHEST = 1e6
+_NO_TILE = 2**62
 # Moving a double by this share of its size gives the next one (Rump and others, 2009).
 _ONE_STEP = 2.0**-53 * (1 + 2.0**-52)
 
@@ -23,35 +26,37 @@ class Box:
 
     km: float
 
-    def _reach(self, axis: str) -> float:
+    def reach(self, axis: str) -> float:
+        """Half the box's length along an axis, in degrees."""
         return self.km / KM_PER_DEGREE[axis]
 
     def _tile(self, axis: str, shift: float = 0.0) -> str:
         size = max(TILE_KM, 2 * self.km) / KM_PER_DEGREE[axis]
-        return f"floor(least(greatest({axis} + {double(shift)}, -1e6), 1e6) / {double(size)})"
+        place = f"least(greatest({axis} + {double(shift)}, -{_FARTHEST}D), {_FARTHEST}D)"
+        return f"floor({place} / {double(size)})"
 
     def _side(self, axis: str, direction: int) -> str:
         """The outermost double within reach; a plain sum may round to one just beyond it."""
-        reach = self._reach(axis)
+        reach = self.reach(axis)
         side = f"({axis} + {double(direction * reach)})"
         inward = f"{side} - {double(direction * _ONE_STEP)} * abs({side})"
         return f"if(abs({side} - {axis}) > {double(reach)}, {inward}, {side})"
 
-    def around(self, points: DataFrame, *columns: str) -> DataFrame:
-        """One row per located point, with its id, its tile and the sides of its box."""
+    def around(self, points: DataFrame) -> DataFrame:
+        """Add each point's tile and the sides of its box, which are null if it is not located."""
         sides = [self._side(axis, direction) for axis in KM_PER_DEGREE for direction in (-1, 1)]
-        return located(points).selectExpr(
-            "id",
-            *[f"{self._tile(axis)} AS tile_{axis}" for axis in KM_PER_DEGREE],
-            *[f"{side} AS {name}" for side, name in zip(sides, SIDES)],
-            *columns,
+        tiles = map(self._tile, KM_PER_DEGREE)
+        return points.selectExpr(
+            "*",
+            *[f"if({IS_LOCATED}, {tile}, {_NO_TILE}) AS {name}" for tile, name in zip(tiles, TILE)],
+            *[f"if({IS_LOCATED}, {side}, NULL) AS {name}" for side, name in zip(sides, SIDES)],
         )
 
     def spread(self, targets: DataFrame, *columns: str) -> DataFrame:
         """Copy each located target, as x and y, to the few tiles whose boxes can hold it."""
         targets = located(targets)
         for axis in KM_PER_DEGREE:
-            margin = self._reach(axis) + 1e-9
+            margin = self.reach(axis) + 1e-9
             tiles = f"sequence({self._tile(axis, -margin)}, {self._tile(axis, margin)})"
             targets = targets.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
         return targets.selectExpr(*TILE, "lon AS x", "lat AS y", *columns)

@@ -1,23 +1,30 @@
 """Location clusters: k-means over standardized latitude and longitude."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import IS_LOCATED, constant, evaluate_once, located
+from landloom.functions.values import IS_LOCATED, constant, located
 from landloom.operators.statistics import Statistics
 from landloom.storage import Folder, materialize
 
 CLUSTER_COLUMNS = ["lat_z", "lon_z", "cluster_no", "centre_lat_z", "centre_lon_z", "centroid_dist"]
 
-# The fit has converged when no centre moves by more than this many standard deviations.
-TOLERANCE = 0.004
+# The fit is done when every centre is within this many deviations of the mean of its plots.
+TOLERANCE = 0.015
 # Far-off placeholder positions use up the first rounds of seeding, so there are a few more.
 SEEDING_ROUNDS = 4
-POSITIONS_PER_TASK = 2_000_000
+# More plots than this are first counted on a grid, whose size does not grow with them.
+GRIDDED_ABOVE = 50_000
+GRID_STEP = 0.004
+FEWEST_CELLS_PER_CLUSTER = 20
+POSITIONS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,47 +39,59 @@ class LocationClusters:
         cls, plots: DataFrame, clusters: int = 100, max_iterations: int = 1000, seed: int = 42
     ) -> "LocationClusters":
         """Cluster the located plots; with fewer positions than clusters, each is a centre."""
-        plots = located(plots)
-        scaling = Statistics.fit(plots, ["lat", "lon"])
-        positions = materialize(scaling.standardize(plots.groupBy("lat", "lon").count()))
-        size = positions.count()
+        plots = located(plots).select("lat", "lon")
+        scaling = Statistics.fit(plots, plots.columns)
+        on_grid = scaling["lat"].present > GRIDDED_ABOVE
+        positions, size = _count_positions(scaling.standardize(plots), on_grid)
+        if on_grid and size < FEWEST_CELLS_PER_CLUSTER * clusters:
+            positions, size = _count_positions(scaling.standardize(plots), on_grid=False)
         if size <= clusters:
             return cls(scaling, sorted([row.lat, row.lon] for row in positions.collect()))
+
         cores = plots.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, 1 + size // 25_000), size // POSITIONS_PER_TASK)
         weighted = (
-            positions.repartition(tasks, "lat", "lon")
+            positions.repartition(min(cores, 1 + size // POSITIONS_PER_TASK), "lat", "lon")
             .sortWithinPartitions("lat", "lon")
             .select(array_to_vector(F.array("lat", "lon")).alias("features"), "count")
         )
         model = KMeans(
             k=clusters,
             maxIter=max_iterations,
-            tol=TOLERANCE,
+            tol=TOLERANCE / 2,
             initSteps=SEEDING_ROUNDS,
             weightCol="count",
             seed=seed,
         ).fit(weighted)
-        return cls(scaling, sorted(centre.tolist() for centre in model.clusterCenters()))
+        fitted = cls(scaling, sorted(centre.tolist() for centre in model.clusterCenters()))
+        return fitted._settled(plots, max_iterations - model.summary.numIter)
+
+    def _settled(self, plots: DataFrame, iterations: int) -> "LocationClusters":
+        """Go on with the plots themselves until the centres are at their means; one pass mostly."""
+        for _ in range(iterations):
+            means = list(self.centres)
+            members = self.assign(plots).groupBy("cluster_no")
+            for number, *mean in members.agg(F.avg("lat_z"), F.avg("lon_z")).collect():
+                means[number] = mean
+            if max(map(math.dist, means, self.centres)) <= TOLERANCE:
+                break
+            self = replace(self, centres=means)
+        return self
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the nearest centre, the lowest number on ties; all null without a position."""
-        scaled = {
-            f"{axis}_z": F.expr(f"if({IS_LOCATED}, {summary.standardized(axis)}, NULL)")
+        scaled = [
+            f"if({IS_LOCATED}, {summary.standardized(axis)}, NULL) AS {axis}_z"
             for axis, summary in self.scaling.items()
-        }
-        dist2 = "(lat_z - c[0]) * (lat_z - c[0]) + (lon_z - c[1]) * (lon_z - c[1])"
-        centres = constant(self.centres, "array<array<double>>")
-        rows = points.withColumns(scaled | {"_centres": centres})
-        rows = rows.withColumn("_dist2", F.expr(f"transform(_centres, c -> {dist2})"))
-        rows = evaluate_once(
-            rows,
-            cluster_no="int(array_position(_dist2, array_min(_dist2)) - 1)",
-            centroid_dist="sqrt(array_min(_dist2))",
+        ]
+        rows = points.selectExpr("*", *scaled)
+        rows = rows.withColumn("cluster_no", _nearest_centre(self.centres)("lat_z", "lon_z"))
+        centre = F.get(constant(self.centres, "array<array<double>>"), F.col("cluster_no"))
+        return rows.withColumn("_centre", centre).selectExpr(
+            "* EXCEPT (_centre)",
+            "_centre[0] AS centre_lat_z",
+            "_centre[1] AS centre_lon_z",
+            "hypot(lat_z - _centre[0], lon_z - _centre[1]) AS centroid_dist",
         )
-        centre = F.get(centres, F.col("cluster_no"))
-        rows = rows.withColumns({"centre_lat_z": centre[0], "centre_lon_z": centre[1]})
-        return rows.select(*points.columns, *CLUSTER_COLUMNS)
 
     def save(self, folder: Folder) -> None:
         """Keep the scaling and the centres for later plots."""
@@ -84,3 +103,28 @@ class LocationClusters:
         """Read saved clusters."""
         centres = folder.read_document("cluster_centres")
         return cls(Statistics.load(folder, "position_scaling"), centres)
+
+
+def _count_positions(scaled: DataFrame, on_grid: bool) -> tuple[DataFrame, int]:
+    """The number of plots at each position or grid point, and the number of those."""
+    if on_grid:
+        snapped = [f"rint({a} / {GRID_STEP}D) * {GRID_STEP}D AS {a}" for a in ("lat", "lon")]
+        scaled = scaled.selectExpr(*snapped)
+    positions = materialize(scaled.groupBy("lat", "lon").count())
+    return positions, positions.count()
+
+
+def _nearest_centre(centres: list[list[float]]):
+    """An Arrow function that numbers the first of the centres closest to a scaled position."""
+
+    @F.arrow_udf("int")
+    def nearest_centre(lat_z: pa.Array, lon_z: pa.Array) -> pa.Array:
+        north, east = (axis.to_numpy(zero_copy_only=False) for axis in (lat_z, lon_z))
+        nearest, least = np.zeros(len(north), np.int32), np.full(len(north), np.inf)
+        for number, (lat, lon) in enumerate(centres):
+            dist2 = (north - lat) ** 2 + (east - lon) ** 2
+            np.putmask(nearest, dist2 < least, number)
+            np.minimum(least, dist2, out=least)
+        return pa.array(nearest, mask=np.isnan(north))
+
+    return nearest_centre

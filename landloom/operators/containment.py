@@ -1,35 +1,31 @@
 """Point-in-polygon join by ray casting over an equi-join, entirely in Spark SQL.
 
-Every polygon is cut into horizontal strips a few edges high. A point meets only the strips that
-lie over it, and tests only their edges. Each polygon gets a grid that suits its own size, so a
-large area over many small ones neither multiplies the index nor crowds a cell.
+Every ring is cut into horizontal strips a few edges high. A point meets only the strips that lie
+over it, and tests only their edges. Each ring gets a grid that suits its own size, so a large area
+over many small ones neither multiplies the index nor crowds a cell.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import edges, total
 from landloom.functions.values import constant, located
-from landloom.storage import lookup_table
+from landloom.storage import broadcast_if_small, materialize, total_bytes
 
 _GRID = ["cell_width", "cell_height"]
 _CELL = [*_GRID, "cell_x", "cell_y"]
+_EDGE_BYTES = 48
 
-# Positive if the point lies to the left of edge e.
-_TURN = "((e.x2 - e.x1) * (lat - e.y1) - (e.y2 - e.y1) * (lon - e.x1))"
+# Positive if the point lies to the left of the edge.
+_TURN = "((x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1))"
 _ON_EDGE = (
-    "lat >= least(e.y1, e.y2) AND lat <= greatest(e.y1, e.y2) AND "
-    f"lon >= least(e.x1, e.x2) AND lon <= greatest(e.x1, e.x2) AND {_TURN} = 0"
+    "(lat >= least(y1, y2) AND lat <= greatest(y1, y2) AND "
+    f"lon >= least(x1, x2) AND lon <= greatest(x1, x2) AND {_TURN} = 0)"
 )
-_CROSSES_RAY = f"(e.y1 > lat) != (e.y2 > lat) AND ({_TURN} > 0) = (e.y2 > e.y1)"
-_INSIDE, _ON_RING, _OUTSIDE = -1, 0, 1
-
-
-def _side(ring: str) -> str:
-    step = f"CASE WHEN {_ON_EDGE} THEN {_ON_RING} WHEN {_CROSSES_RAY} THEN -side ELSE side END"
-    return f"aggregate({ring}, {_OUTSIDE}, (side, e) -> {step})"
+_CROSSES_RAY = f"((y1 > lat) != (y2 > lat) AND ({_TURN} > 0) = (y2 > y1))"
+# A ring's hash cancels out unless the ray crosses it an odd number of times, so only the outline's
+# hash is left if the point is inside the outline and in no hole.
+_CONTAINED = "bit_xor(xxhash64(ring_no)) = xxhash64(0) AND NOT bool_or(on_edge)"
 
 
 def _grid_step(length: str) -> str:
@@ -37,76 +33,73 @@ def _grid_step(length: str) -> str:
     return f"pow(8, ceil(log(8, least(greatest({length}, 1e-6), 1e307))))"
 
 
-@dataclass(frozen=True)
-class PolygonIndex:
-    """Polygon strips by grid cell, ready to be joined with any number of point tables."""
-
-    strips: DataFrame
-    grids: list[dict]
-    attributes: list[str]
-
-    @classmethod
-    def build(cls, shapes: DataFrame) -> "PolygonIndex":
-        """Index shapes by their `parts` in degrees; the other columns have to identify a shape."""
-        attributes = [name for name in shapes.columns if name != "parts"]
-        width = "array_max(part[0].x) - array_min(part[0].x)"
-        mean_rise = f"{total('flatten(rings)', 'abs(e.y2 - e.y1)')} / size(flatten(rings))"
-        strip = [*attributes, "part_no", *_GRID, "cell_y"]
-        strips = (
-            shapes.selectExpr(*attributes, "posexplode(parts) AS (part_no, part)")
-            .selectExpr("*", f"transform(part, ring -> {edges('ring')}) AS rings")
-            .selectExpr(
-                *attributes,
-                "part_no",
-                f"{_grid_step(f'({width}) / 4')} AS cell_width",
-                f"{_grid_step(mean_rise)} AS cell_height",
-                "rings",
-            )
-            .selectExpr(*attributes, "part_no", *_GRID, "posexplode(rings) AS (ring_no, ring)")
-            .selectExpr(*attributes, "part_no", *_GRID, "ring_no", "inline(ring)")
-            .selectExpr(
-                "*", "explode(sequence(floor(y1 / cell_height), floor(y2 / cell_height))) AS cell_y"
-            )
-            .groupBy(*strip)
-            .agg(
-                F.expr("collect_list(struct(ring_no, x1, y1, x2, y2)) AS edges"),
-                F.expr("min(least(x1, x2)) FILTER (WHERE ring_no = 0) AS west"),
-                F.expr("max(greatest(x1, x2)) FILTER (WHERE ring_no = 0) AS east"),
-            )
-            .selectExpr(
-                *strip,
-                "west",
-                "east",
-                "filter(edges, e -> e.ring_no = 0) AS outline",
-                "transform(array_remove(array_distinct(edges.ring_no), 0),"
-                " hole_no -> filter(edges, e -> e.ring_no = hole_no)) AS holes",
-            )
-            .selectExpr(
-                "*",
-                "explode(sequence(floor(west / cell_width), floor(east / cell_width))) AS cell_x",
-            )
+def _strips(shapes: DataFrame, attributes: list[str]) -> DataFrame:
+    """The edges that each ring has in each row of its grid, for every cell that they span."""
+    ring = [*attributes, "part_no", "ring_no"]
+    mean_rise = f"{total('edges', 'abs(e.y2 - e.y1)')} / size(edges)"
+    rows = "explode(sequence(floor(y1 / cell_height), floor(y2 / cell_height))) AS cell_y"
+    columns = "explode(sequence(floor(west / cell_width), floor(east / cell_width))) AS cell_x"
+    return (
+        shapes.selectExpr(*attributes, "posexplode(parts) AS (part_no, part)")
+        .selectExpr(*attributes, "part_no", "posexplode(part) AS (ring_no, ring)")
+        .selectExpr(*ring, "array_max(ring.x) - array_min(ring.x) width", f"{edges('ring')} edges")
+        .selectExpr(
+            *ring,
+            f"{_grid_step('width / 4')} AS cell_width",
+            f"{_grid_step(mean_rise)} AS cell_height",
+            "edges",
+        )
+        .selectExpr(*ring, *_GRID, "inline(edges)")
+        .selectExpr("*", rows)
+        .groupBy(*ring, *_GRID, "cell_y")
+        .agg(
+            F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"),
+            F.expr("min(least(x1, x2)) AS west"),
+            F.expr("max(greatest(x1, x2)) AS east"),
         )
-        strips = lookup_table(strips)
-        grids = [row.asDict() for row in strips.select(*_GRID).distinct().collect()]
-        return cls(strips, grids, attributes)
+        .selectExpr("*", columns)
+    )
 
-    def containing(self, points: DataFrame) -> DataFrame:
-        """Pair each point with the attributes of every polygon that contains it.
 
-        A polygon contains what lies inside its outline and outside its holes, but no point on a
-        ring. A shape comes twice if two of its polygons overlap at the point.
+class PolygonIndex:
+    """Strips of rings by grid cell, ready to be joined with any number of point tables."""
+
+    def __init__(self, shapes: DataFrame):
+        """Index shapes by their `parts` in degrees; the other columns have to identify a shape."""
+        self._attributes = [name for name in shapes.columns if name != "parts"]
+        strips = materialize(_strips(shapes, self._attributes))
+        size = f"{total_bytes(strips.drop('edges'))} + {_EDGE_BYTES} * sum(size(edges)) AS size"
+        grids = strips.groupBy(*_GRID).agg(F.expr(size)).collect()
+        self._strips = broadcast_if_small(strips, sum(grid.size for grid in grids))
+        self._grids = [{name: grid[name] for name in _GRID} for grid in grids]
+
+    def summarize(self, points: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+        """Aggregate, for each point, the attributes of the polygons that contain it.
+
+        `points` are rows with id, lon and lat; all columns but the last two are kept, and have to
+        identify a point. A polygon contains what lies inside its outline and outside its holes, but
+        no point on a ring. A shape counts twice if two of its polygons overlap at the point. Every
+        point also has one row of null attributes, so that none is lost.
         """
-        grids = constant(self.grids, "array<struct<cell_width: double, cell_height: double>>")
-        cells = (
+        kept = [name for name in points.columns if name not in ("lon", "lat")]
+        polygon = [*kept, *self._attributes, "part_no"]
+        grids = constant(self._grids, "array<struct<cell_width: double, cell_height: double>>")
+        crossings = (
             located(points)
             .select("*", F.inline(grids))
-            .selectExpr(
-                "*", "floor(lon / cell_width) AS cell_x", "floor(lat / cell_height) AS cell_y"
-            )
+            .selectExpr("*", "floor(lon / cell_width) cell_x", "floor(lat / cell_height) cell_y")
+            .join(self._strips, _CELL)
+            .where("lon >= west AND lon <= east")
+            .selectExpr(*polygon, "ring_no", "lon", "lat", "inline(edges)")
+            .where(f"{_CROSSES_RAY} OR {_ON_EDGE}")
+            .selectExpr(*polygon, "ring_no", f"{_ON_EDGE} AS on_edge")
         )
-        contained = (
-            f"lon > west AND lon < east AND {_side('outline')} = {_INSIDE}"
-            f" AND forall(holes, hole -> {_side('hole')} = {_OUTSIDE})"
+        return (
+            crossings.unionByName(points.select(kept), allowMissingColumns=True)
+            .repartition("id")
+            .groupBy(*polygon)
+            .agg(F.expr(f"{_CONTAINED} AS contained"))
+            .where("contained OR part_no IS NULL")
+            .groupBy(*kept)
+            .agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
         )
-        matches = cells.join(self.strips, _CELL).where(contained)
-        return matches.select(*points.columns, *self.attributes)

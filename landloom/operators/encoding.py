@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.values import ABSENT, constant, double
@@ -17,6 +17,9 @@ from landloom.storage import Folder, collect_bounded, lookup_table, small_frame
 MAX_CLASSES = 10_000
 
 _CATEGORY = ["column_name", "category"]
+_BALANCE = (
+    "clase string, label_code int, plot_count bigint, class_share double, class_weight double"
+)
 
 
 @dataclass(frozen=True)
@@ -38,13 +41,14 @@ class Labels:
 
     def code(self, name: str = "clase") -> Column:
         """Turn a column of class names into codes from 0."""
-        return (F.array_position(constant(self.names, "array<string>"), F.col(name)) - 1).cast("int")
+        place = F.array_position(constant(self.names, "array<string>"), F.col(name))
+        return (place - 1).cast("int")
 
     def name(self, code: Column) -> Column:
         """Turn codes back into class names."""
         return F.get(constant(self.names, "array<string>"), code)
 
-    def balance(self, spark) -> DataFrame:
+    def balance(self, spark: SparkSession) -> DataFrame:
         """Each class's code, size and share, and the weight that makes all classes count alike."""
         total = sum(self.counts.values())
         rows = [
@@ -57,8 +61,7 @@ class Labels:
             }
             for code, (name, count) in enumerate(self.counts.items())
         ]
-        schema = "clase string, label_code int, plot_count bigint, class_share double, class_weight double"
-        return small_frame(spark, rows, schema)
+        return small_frame(spark, rows, _BALANCE)
 
     def save(self, folder: Folder) -> None:
         """Keep the codes, so that predictions can be named later."""
@@ -80,7 +83,9 @@ def _long(frame: DataFrame, columns: Sequence[str], *kept: str, value=_category)
     return frame.selectExpr(*kept, f"stack({len(columns)}, {pairs}) AS (column_name, category)")
 
 
-def _look_up(frame: DataFrame, table: DataFrame, column: str, value: str, output: str, key=_category):
+def _look_up(
+    frame: DataFrame, table: DataFrame, column: str, value: str, output: str, key=_category
+) -> DataFrame:
     """Join one column's rows of a table by (column_name, category), and add one of its values."""
     rows = table.where(F.col("column_name") == column).selectExpr(
         "category AS _category", f"{value} AS {output}"
@@ -132,7 +137,10 @@ class Indicators:
         number = constant(starts, "map<string, bigint>")[F.col("column_name")] + F.col("rank")
         rows = _long(frame, list(self.sizes), *kept, value=_indicator)
         return rows.join(self.table, _CATEGORY, "left").select(
-            *kept, "column_name", F.col("category").alias("indicator_name"), number.alias("indicator_no")
+            *kept,
+            "column_name",
+            F.col("category").alias("indicator_name"),
+            number.alias("indicator_no"),
         )
 
     def transform(self, frame: DataFrame) -> DataFrame:

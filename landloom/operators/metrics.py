@@ -19,7 +19,7 @@ def _pair_counts(predictions: DataFrame, weight: str = "1") -> DataFrame:
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    """Count `clase` against `predicted` for all classes that occur, with shares of each true class."""
+    """Count `clase` against `predicted` for all classes that occur, also as shares of `clase`."""
     counts = materialize(_pair_counts(predictions))
     classes = counts.select(F.explode(F.array(*_PAIR)).alias("true_class")).distinct()
     names = [row.true_class for row in collect_bounded(classes, MAX_CLASSES, "classes")]
@@ -32,35 +32,38 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     )
 
 
-def macro_scores(predictions: DataFrame, weight: str = "1") -> dict[str, float]:
-    """Accuracy, and precision, recall and F scores as plain means over the classes that occur.
+def _ratio(top: str, bottom: str) -> str:
+    return f"coalesce(try_divide({top}, {bottom}), 0D)"
 
-    `weight` says how often each row counts. A zero denominator gives 0.
-    """
 
-    def ratio(top: str, bottom: str) -> str:
-        return f"coalesce(try_divide({top}, {bottom}), 0D)"
+def class_scores(predictions: DataFrame, weight: str = "1") -> DataFrame:
+    """Precision, recall and F scores of each class that occurs as `clase` or as `predicted`.
 
-    per_class = {"precision": ratio("hits", "claimed"), "recall": ratio("hits", "actual")}
+    `weight` says how often each row counts. A class has `actual` rows, is `claimed` for some and
+    `hits` those that are both. A zero denominator gives 0.
+    """
+    scores = {"precision": _ratio("hits", "claimed"), "recall": _ratio("hits", "actual")}
     for name, beta in F_BETAS.items():
-        per_class[name] = ratio(f"{1 + beta**2}D * hits", f"{beta**2}D * actual + claimed")
+        scores[name] = _ratio(f"{1 + beta**2}D * hits", f"{beta**2}D * actual + claimed")
     sides = """stack(2,
         true_class, if(true_class = predicted_class, plot_count, 0), plot_count, 0L,
-        predicted_class, 0L, 0L, plot_count) AS (name, hits, actual, claimed)"""
+        predicted_class, 0L, 0L, plot_count) AS (clase, hits, actual, claimed)"""
     return (
         _pair_counts(predictions, weight)
         .selectExpr(sides)
-        .groupBy("name")
+        .groupBy("clase")
         .agg(*[F.sum(name).alias(name) for name in ("hits", "actual", "claimed")])
-        .selectExpr(
-            f"{ratio('sum(hits)', 'sum(actual)')} AS accuracy",
-            *[f"coalesce(avg({sql}), 0D) AS {name}" for name, sql in per_class.items()],
-        )
-        .first()
-        .asDict()
+        .selectExpr("*", *[f"{sql} AS {name}" for name, sql in scores.items()])
     )
 
 
+def macro_scores(predictions: DataFrame, weight: str = "1") -> dict[str, float]:
+    """Accuracy, and the plain means of the `class_scores`."""
+    accuracy = f"{_ratio('sum(hits)', 'sum(actual)')} AS accuracy"
+    means = [f"coalesce(avg({name}), 0D) AS {name}" for name in METRICS if name != "accuracy"]
+    return class_scores(predictions, weight).selectExpr(accuracy, *means).first().asDict()
+
+
 def soft_vote(columns: list[str], classes: int, weights: list[float] | None = None) -> Column:
     """The weighted mean of several arrays of class probabilities."""
     weights = weights or [1] * len(columns)
@@ -72,8 +75,8 @@ def soft_vote(columns: list[str], classes: int, weights: list[float] | None = No
     return F.expr(f"cast(array({means}) AS array<double>)")
 
 
-def with_most_probable(frame: DataFrame, labels: Labels, column: str = "probabilities") -> DataFrame:
-    """Add `predicted`, the first class with the highest probability, and that as `confidence`."""
-    confidence = F.array_max(column)
-    code = (F.array_position(column, confidence) - 1).cast("int")
+def with_most_probable(frame: DataFrame, labels: Labels) -> DataFrame:
+    """Add `predicted`, the first class highest in `probabilities`, and its `confidence`."""
+    code = F.expr("int(array_position(probabilities, array_max(probabilities)) - 1)")
+    confidence = F.array_max("probabilities")
     return frame.withColumns({"predicted": labels.name(code), "confidence": confidence})

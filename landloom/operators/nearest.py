@@ -6,7 +6,6 @@ point in the box, so it cannot be the nearest. Spark applies the rule to ever sm
 the segments left in a cell fit one task, and the task carries on with it in memory.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -14,10 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from landloom.functions.values import located
-from landloom.operators.blocks import BlockJoin, BlockLimits, arrays, search_broadcast
+from landloom.functions.values import IS_LOCATED
+from landloom.operators.blocks import BlockJoin, BlockLimits, Items, arrays
 from landloom.storage import lookup_table, materialize
 
 SEGMENT = ["x1", "y1", "x2", "y2"]
@@ -25,49 +23,50 @@ SEGMENT = ["x1", "y1", "x2", "y2"]
 # A crowded cell is cut into this many columns and rows.
 CELL_FAN_OUT = 6
 # Cells still crowded after this many cuts are searched in several blocks instead.
-MAX_CUTS = 16
+MAX_CUTS = 11
+# Witnesses are picked from one vertex in each square of a grid of this many columns and rows.
+WITNESS_GRID = 30
 # Keeps segments that only rounding separates from the witness.
 SLACK = 1 + 1e-9
 # Below this many point-segment distances, measuring them all is faster than pruning further.
 DIRECT_DISTANCES = 12_000
 
 
-@dataclass(frozen=True)
 class SegmentIndex:
     """The distinct segments of some layers, ready to be searched by any number of point tables."""
 
-    segments: DataFrame
-    size: int
-
-    @classmethod
-    def build(cls, segments: DataFrame) -> "SegmentIndex":
+    def __init__(self, segments: DataFrame, limits: BlockLimits = BlockLimits()):
         """Index rows of layer, x1, y1, x2, y2 and `feature`, a plain value or a flat struct.
 
         A point is a segment of length zero. The smallest feature wins a tie.
         """
-        distinct = materialize(_distinct_segments(segments))
-        return cls(distinct, distinct.count())
+        self._segments = Items.store(_distinct_segments(segments), limits)
 
-    def nearest(self, points: DataFrame, limits: BlockLimits = BlockLimits()) -> DataFrame:
-        """Find the nearest segment of every layer for each located point (id, lon, lat).
+    def nearest(self, points: DataFrame) -> DataFrame:
+        """Add `nearest` to distinct rows with id, lon and lat.
 
-        The result has id, layer, feature and dist2, the squared planar distance.
+        It maps each layer to the `feature` of its nearest segment and to `dist2`, the squared
+        planar distance. The map is empty for a point that is not located.
         """
-        points = located(points).select("id", "lon", "lat")
-        fields = [points.schema["id"], *self.segments.select("layer", "feature").schema]
-        schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        schema = schema.add("dist2", DoubleType())
-        if self.size == 0:
-            return points.sparkSession.createDataFrame([], schema)
-        if self.size <= limits.items:
-            return search_broadcast(points, self.segments.toArrow(), _search_block, schema, limits)
-
-        cells = _divide_into_cells(points, self.segments, limits)
-        found = cells.apply(_search_block, schema)
+        segments, kept = self._segments, points.columns
+        types = dict(segments.rows.dtypes)
+        added = f"nearest map<{types['layer']}, struct<dist2: double, feature: {types['feature']}>>"
+        if segments.shared:
+            return segments.search_shared(points, _search_block, kept, added)
+
+        cells = _divide_into_cells(points, segments.rows, segments.limits)
+        found = cells.uncrowded().apply(_search_block, kept, added)
         if not cells.splits_items:
             return found
-        best = found.groupBy("id", "layer").agg(F.expr("min(struct(dist2, feature)) AS best"))
-        return best.select("id", "layer", "best.feature", "best.dist2")
+        return found.union(
+            cells.crowded()
+            .apply(_search_block, kept, added)
+            .selectExpr(*kept, "explode(nearest) AS (_layer, _hit)")
+            .groupBy(*kept, "_layer")
+            .agg(F.min("_hit").alias("_hit"))
+            .groupBy(*kept)
+            .agg(F.map_from_entries(F.collect_list(F.struct("_layer", "_hit"))))
+        )
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
@@ -76,14 +75,20 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
     return (
         segments.selectExpr("layer", "feature", f"least({ends}) AS a", f"greatest({ends}) AS b")
         .selectExpr("layer", "feature", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
-        .groupBy("layer", *SEGMENT)
+        .groupBy(*SEGMENT, "layer")
         .agg(F.min("feature").alias("feature"))
     )
 
 
 def _divide_into_cells(points: DataFrame, segments: DataFrame, limits: BlockLimits) -> BlockJoin:
-    """Assign each point to a cell that holds every segment which may be nearest to it."""
-    sides = [side.withColumn("cell", F.lit("")) for side in (points, segments)]
+    """Assign each point to a cell that holds every segment which may be nearest to it.
+
+    Everything starts in cell 1. Points that are not located stay in cell 0, which has no segments.
+    """
+    sides = (
+        points.selectExpr("*", f"bigint({IS_LOCATED}) AS cell"),
+        segments.selectExpr("*", "1L AS cell"),
+    )
     settled = []
     for _ in range(MAX_CUTS):
         cells = BlockJoin.measure(*sides, ["cell"], limits)
@@ -100,67 +105,77 @@ def _divide_into_cells(points: DataFrame, segments: DataFrame, limits: BlockLimi
 
 
 def _extents(points: DataFrame, *keys: str) -> DataFrame:
-    return points.groupBy(*keys).agg(
-        F.min("lon").alias("west"),
-        F.max("lon").alias("east"),
-        F.min("lat").alias("south"),
-        F.max("lat").alias("north"),
-    )
+    sides = "min(lon) AS west", "max(lon) AS east", "min(lat) AS south", "max(lat) AS north"
+    return points.groupBy(*keys).agg(*map(F.expr, sides))
 
 
-def _cut_cells(points: DataFrame, segments: DataFrame, extents: DataFrame) -> list[DataFrame]:
-    """Cut each cell into a grid and hand each new cell the segments that it cannot rule out."""
+def _square(x: str, y: str, steps: int) -> str:
+    """Number the square, of a grid over a cell's extent, that is closest to a position."""
 
     def step(value: str, low: str, high: str) -> str:
-        share = f"coalesce(try_divide({value} - {low}, {high} - {low}), 0)"
-        return f"least(floor({share} * {CELL_FAN_OUT}), {CELL_FAN_OUT - 1})"
+        share = f"nanvl(coalesce(try_divide({value} - {low}, {high} - {low}), 0), 0)"
+        return f"floor(least(greatest({share} * {steps}, 0), {steps - 1}))"
+
+    return f"({step(x, 'west', 'east')} * {steps} + {step(y, 'south', 'north')})"
+
+
+def _witnesses(segments: DataFrame, extents: DataFrame, children: DataFrame) -> DataFrame:
+    """For each new cell and layer, a vertex close to the cell's centre."""
+    off_centre = "abs(vertex.x1 - (west + east) / 2) + abs(vertex.y1 - (south + north) / 2)"
+    return (
+        segments.join(extents, "cell")
+        .groupBy("cell", "layer", F.expr(_square("x1", "y1", WITNESS_GRID)))
+        .agg(F.expr("struct(min(x1) AS x1, min_by(y1, x1) AS y1) AS vertex"))
+        .join(children, "cell")
+        .groupBy(*children.columns, "layer")
+        .agg(F.expr(f"min_by(vertex, {off_centre}) AS witness"))
+    )
+
+
+def _cut_cells(
+    points: DataFrame, segments: DataFrame, extents: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each cell into a grid and hand each new cell the segments that it cannot rule out."""
 
     def excess(axis: str, side: str) -> str:
         low, high = f"least({axis}1, {axis}2)", f"greatest({axis}1, {axis}2)"
-        gap, reach = f"greatest({low} - {side}, {side} - {high}, 0D)", f"({side} - witness_{axis})"
+        gap, reach = f"greatest({low} - {side}, {side} - {high}, 0D)", f"({side} - witness.{axis}1)"
         return f"nanvl({gap} * {gap} - {SLACK}D * {reach} * {reach}, double('-inf'))"
 
-    child = f"concat(cell, {step('lon', 'west', 'east')}, {step('lat', 'south', 'north')})"
-    points = materialize(
-        points.join(extents, "cell").selectExpr("id", "lon", "lat", "cell", f"{child} AS child")
-    )
-    off_centre = F.expr("abs(x1 - (west + east) / 2) + abs(y1 - (south + north) / 2)")
+    child = f"cell * {CELL_FAN_OUT**2} + {_square('lon', 'lat', CELL_FAN_OUT)} AS child"
+    points = materialize(points.join(extents, "cell").selectExpr(*points.columns, child))
     children = lookup_table(_extents(points, "cell", "child"))
-    witnesses = (
-        segments.join(children, "cell")
-        .groupBy("child", "layer")
-        .agg(
-            F.min_by("x1", off_centre).alias("witness_x"),
-            F.min_by("y1", off_centre).alias("witness_y"),
-        )
-        .join(children, "child")
-    )
-    kept = segments.join(lookup_table(witnesses), ["cell", "layer"]).where(
+    witnesses = lookup_table(_witnesses(segments, extents, children))
+    kept = segments.join(witnesses, ["cell", "layer"]).where(
         f"least({excess('x', 'west')}, {excess('x', 'east')})"
         f" <= -least({excess('y', 'south')}, {excess('y', 'north')})"
     )
-    return [
-        points.selectExpr("id", "lon", "lat", "child AS cell"),
+    return (
+        points.drop("cell").withColumnRenamed("child", "cell"),
         materialize(kept.selectExpr("layer", *SEGMENT, "feature", "child AS cell")),
-    ]
+    )
 
 
-def _search_block(points: pa.Table, segments: pa.Table) -> pa.Table:
+def _search_block(points: pa.Table, segments: pa.Table) -> dict[str, pa.Array]:
     lon, lat = arrays(points, "lon", "lat")
+    is_located = np.isfinite(lon) & np.isfinite(lat)
+    lon, lat = lon[is_located], lat[is_located]
     ranking = segments.select(["layer", "feature"]).flatten()
-    order = pc.sort_indices(
-        ranking, [(name, "ascending") for name in ranking.column_names], null_placement="at_start"
-    )
-    segments = segments.take(order).combine_chunks()
+    keys = [(name, "ascending") for name in ranking.column_names]
+    segments = segments.take(pc.sort_indices(ranking, keys, null_placement="at_start"))
+    layers, features = segments["layer"].combine_chunks(), segments["feature"].combine_chunks()
     ends = np.array(arrays(segments, *SEGMENT))
-    stops = pc.run_end_encode(segments["layer"].chunk(0)).run_ends.to_pylist()
-    found = []
-    for start, stop in zip([0, *stops], stops):
-        with np.errstate(over="ignore", invalid="ignore"):
-            winner, dist2 = _closest(lon, lat, ends[:, start:stop])
-        winners = segments.select(["layer", "feature"]).take(start + winner)
-        found.append(winners.add_column(0, "id", points["id"]).append_column("dist2", [dist2]))
-    return pa.concat_tables(found)
+    stops = pc.run_end_encode(layers).run_ends.to_pylist() if len(lon) else []
+
+    winners, dist2 = np.empty((len(lon), len(stops)), np.int64), np.empty((len(lon), len(stops)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for place, (start, stop) in enumerate(zip([0, *stops], stops)):
+            winner, dist2[:, place] = _closest(lon, lat, ends[:, start:stop])
+            winners[:, place] = start + winner
+    winners = winners.ravel()
+    hits = pa.StructArray.from_arrays([dist2.ravel(), features.take(winners)], ["dist2", "feature"])
+    offsets = np.append(0, is_located.cumsum()).astype(np.int32) * len(stops)
+    return {"nearest": pa.MapArray.from_arrays(offsets, layers.take(winners), hits)}
 
 
 def _closest(lon: np.ndarray, lat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

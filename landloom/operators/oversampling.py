@@ -6,6 +6,7 @@ processing of k nearest neighbor joins using MapReduce").
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ MAX_PIVOTS = 4096
 
 # A task measures at most this many distances at a time.
 _TABLE_SIZE = 2_000_000
-_FOUND = "id string, neighbour_id string, distance double"
+_FOUND = "found array<struct<neighbour_id: string, distance: double>>"
 
 
 def oversample(
@@ -45,10 +46,11 @@ def oversample(
     members = materialize(minority.where("group_rows > 1"))
     draw = ["clase", "synthetic_no"]
     numbers = f"sequence(rank * {copies} + 1, (rank + 1) * {copies})"
+    choices = F.expr(f"least({neighbours}, group_rows - 1)")
     draws = members.selectExpr("clase", "group_rows", f"explode({numbers}) AS synthetic_no").select(
         *draw,
         F.pmod(random_key(seed + 1, *draw), F.col("group_rows")).alias("rank"),
-        F.pmod(random_key(seed + 2, *draw), F.expr(f"least({neighbours}, group_rows - 1)")).alias("place"),
+        F.pmod(random_key(seed + 2, *draw), choices).alias("place"),
         random_fraction(seed + 3, *draw).alias("gap"),
     )
     bases = members.join(draws, ["clase", "rank"], "semi")
@@ -81,7 +83,8 @@ def nearest_classmates(
 
     def search(probes: DataFrame, items: DataFrame) -> DataFrame:
         blocks = BlockJoin.measure(probes, items, ["clase", "cell"], limits)
-        return blocks.apply(lambda left, right: _search_block(left, right, count), _FOUND)
+        found = blocks.apply(partial(_search_block, count + 1), ["id"], _FOUND)
+        return found.selectExpr("id", "inline(found)").where("id != neighbour_id")
 
     def best(found: DataFrame) -> DataFrame:
         order = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS place"
@@ -89,7 +92,8 @@ def nearest_classmates(
         return kept.withColumn("place", F.expr("place - 1"))
 
     if not pivots:
-        return best(search(*[materialize(s.selectExpr(*columns, "0 AS cell")) for s in (plots, members)]))
+        sides = (side.selectExpr(*columns, "0 AS cell") for side in (plots, members))
+        return best(search(*map(materialize, sides)))
 
     shared = members.sparkSession.sparkContext.broadcast(pivots)
     members = materialize(_route(members.select(columns), shared))
@@ -146,22 +150,21 @@ def _cells(rows: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
         within = excess < 2 * apart * rows["reach"].to_numpy()[:, None]
         within[row_no, cell] = False
         row_no, cell = np.nonzero(within)
-    return rows.select(["id", "clase", "features"]).take(row_no).append_column("cell", pa.array(cell))
+    routed = rows.select(["id", "clase", "features"]).take(row_no)
+    return routed.append_column("cell", pa.array(cell))
 
 
-def _search_block(plots: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    plots, members = plots.sort_by("id"), members.sort_by("id")
+def _search_block(count: int, plots: pa.Table, members: pa.Table) -> dict[str, pa.Array]:
+    """Each plot's `count` nearest members, which may include the plot itself."""
+    if members.num_rows == 0:
+        return {"found": pa.nulls(plots.num_rows)}
+    members = members.sort_by("id")
     here, there = _matrix(plots), _matrix(members)
-    kept = min(count + 1, len(there))
+    kept = min(count, len(there))
     pieces = np.array_split(here, 1 + len(here) * len(there) // _TABLE_SIZE)
     tables = (_squared_distances(piece, there) for piece in pieces)
     chosen = np.concatenate([table.argpartition(kept - 1)[:, :kept].flatten() for table in tables])
-    asking = np.repeat(np.arange(len(here)), kept)
-    found = pa.table(
-        {
-            "id": plots["id"].take(asking),
-            "neighbour_id": members["id"].take(chosen),
-            "distance": np.linalg.norm(here[asking] - there[chosen], axis=1),
-        }
-    )
-    return found.filter(pc.not_equal(found["id"], found["neighbour_id"]))
+    distances = np.linalg.norm(np.repeat(here, kept, axis=0) - there[chosen], axis=1)
+    ids = members["id"].combine_chunks().take(chosen)
+    found = pa.StructArray.from_arrays([ids, distances], ["neighbour_id", "distance"])
+    return {"found": pa.FixedSizeListArray.from_arrays(found, kept)}

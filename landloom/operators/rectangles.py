@@ -1,14 +1,16 @@
-"""Counts and order statistics of one block of points inside many rectangles.
+"""Counts and order statistics of one block of weighted points inside many rectangles.
 
-Both walk the bits of the points' ranks (the structure known as a wavelet matrix), so
-their cost does not depend on how many points a rectangle holds. Rectangles are given as the four
-arrays west, east, south and north, and include their edges.
+Counting walks the bits of the points' ranks (the structure known as a wavelet matrix), so its cost
+does not depend on how many points a rectangle holds. Rectangles are given as the four arrays west,
+east, south and north. They include their edges, and one whose sides are NaN holds nothing.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-# Runs of this many values are scanned rather than halved further.
-SCANNED_RUN = 32
+# Up to this many point-rectangle tests are made directly rather than halving the points again.
+DIRECT_TESTS = 60_000
 
 
 def _running(values: np.ndarray) -> np.ndarray:
@@ -17,72 +19,97 @@ def _running(values: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _rank(values: np.ndarray, low: np.ndarray, high: np.ndarray):
-    """Rank the values, and turn each closed interval into a half-open span of ranks."""
-    order = np.argsort(values)
-    ranks = np.empty(len(values), np.int64)
-    ranks[order] = np.arange(len(values))
-    start = np.searchsorted(values[order], low, "left")
-    stop = np.searchsorted(values[order], high, "right")
-    return ranks, np.array([start, np.maximum(start, stop)])
-
-
-def _weigh(x_ranks, y_ranks, weights, x_spans, y_spans, bits: int) -> np.ndarray:
-    """Add up the weights of the points whose two ranks lie in each pair of spans."""
-    order = np.empty_like(x_ranks)
-    order[x_ranks] = np.arange(len(x_ranks))
-    spans = np.repeat(x_spans[:, None], 2, axis=1)
-    below = np.zeros_like(y_spans)
-    y_ranks, weights = y_ranks[order], None if weights is None else weights[order]
-    places = np.arange(len(order) + 1)
-    for bit in reversed(range(bits)):
-        clear = (y_ranks & (1 << bit)) == 0
-        order = np.concatenate([np.flatnonzero(clear), np.flatnonzero(~clear)])
+class _Axis(NamedTuple):
+    """The points' ranks along an axis, and the half-open span of ranks that each rectangle has."""
+
+    ranks: np.ndarray
+    spans: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, low: np.ndarray, high: np.ndarray) -> "_Axis":
+        order = np.argsort(values)
+        ranks, rising = np.empty(len(values), np.int64), values[order]
+        ranks[order] = np.arange(len(values))
+        start, stop = rising.searchsorted(low, "left"), rising.searchsorted(high, "right")
+        return cls(ranks, np.array([start, np.maximum(start, stop)]))
+
+    def of_points(self, points: slice) -> "_Axis":
+        is_kept = np.zeros(len(self.ranks), bool)
+        is_kept[self.ranks[points]] = True
+        renumbered = _running(is_kept)
+        return _Axis(renumbered.take(self.ranks[points]), renumbered.take(self.spans))
+
+    def of_rectangles(self, chosen: np.ndarray) -> "_Axis":
+        return _Axis(self.ranks, self.spans.compress(chosen, axis=1))
+
+    def covers(self) -> np.ndarray:
+        return (self.spans[0, :, None] <= self.ranks) & (self.ranks < self.spans[1, :, None])
+
+
+def _weigh(x: _Axis, y: _Axis, weights: np.ndarray) -> np.ndarray:
+    places = np.arange(len(weights) + 1)
+    order = np.empty_like(x.ranks)
+    order[x.ranks] = places[:-1]
+    heights, spans, below = y.ranks, np.repeat(x.spans[:, None], 2, axis=1), np.zeros_like(y.spans)
+    for bit in reversed(range(len(weights).bit_length())):
+        heights, weights = heights.take(order), weights.take(order)
+        clear = (heights & (1 << bit)) == 0
+        is_set = (y.spans >> bit) & 1
+        mass = _running(weights * clear).take(spans)
+        below += (mass[1] - mass[0]) & -is_set
         to_clear = _running(clear)
-        mass = to_clear if weights is None else _running(weights * clear)
-        is_set = (y_spans >> bit) & 1
-        below += is_set * (mass[spans[1]] - mass[spans[0]])
         moves = np.concatenate([to_clear, to_clear[-1] + places - to_clear])
-        spans = moves[spans + is_set * len(places)]
-        y_ranks, weights = y_ranks[order], None if weights is None else weights[order]
+        spans = moves.take(spans + (len(places) & -is_set))
+        order = np.concatenate([np.flatnonzero(clear), np.flatnonzero(~clear)])
     return below[1] - below[0]
 
 
 def count_inside(x, y, weights, west, east, south, north) -> np.ndarray:
-    """The total weight of the points in each rectangle; without weights, their number."""
-    x_ranks, x_spans = _rank(x, west, east)
-    y_ranks, y_spans = _rank(y, south, north)
-    return _weigh(x_ranks, y_ranks, weights, x_spans, y_spans, len(x).bit_length())
+    """The total weight of the points in each rectangle."""
+    return _weigh(_Axis.of(x, west, east), _Axis.of(y, south, north), weights)
+
+
+def _select(x: _Axis, y: _Axis, weights: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which point, of points in order, fills a place among those in each rectangle.
+
+    Counting a rectangle's points in the lower half tells which half holds its answer.
+    """
+    if len(weights) == 1 or len(weights) * len(place) <= DIRECT_TESTS:
+        filled = np.where(x.covers() & y.covers(), weights, 0).cumsum(axis=1)
+        return (filled > place[:, None]).argmax(axis=1)
+    half = len(weights) // 2
+    lower = [axis.of_points(slice(half)) for axis in (x, y)]
+    below = _weigh(*lower, weights[:half])
+    beyond = place >= below
+    lower = [axis.of_rectangles(~beyond) for axis in lower]
+    upper = [axis.of_rectangles(beyond).of_points(slice(half, None)) for axis in (x, y)]
+    found = np.empty(len(place), np.int64)
+    found[~beyond] = _select(*lower, weights[:half], place[~beyond])
+    found[beyond] = half + _select(*upper, weights[half:], (place - below)[beyond])
+    return found
 
 
 def select_inside(x, y, weights, values, place, west, east, south, north) -> np.ndarray:
     """The value at a place, from 0 in rising order, among the points in each rectangle.
 
-    With the points sorted by value, each rectangle halves the run that holds its answer by
-    counting its points in the lower half. A point of weight w fills w places.
+    A point of weight w fills w places.
     """
-    by_value = np.argsort(values)
-    size = len(values)
-    weights = None if weights is None else weights[by_value]
-    x_ranks, x_spans = _rank(x[by_value], west, east)
-    y_ranks, y_spans = _rank(y[by_value], south, north)
-    first, place = np.zeros(len(place), np.int64), place.astype(np.int64)
-    run = 1 << (size - 1).bit_length()
-    while run > SCANNED_RUN:
-        run //= 2
-        run_start = np.arange(size) & -run
-        (x_local, x_in), (y_local, y_in) = (
-            _rank(run_start * size + ranks, first * size + spans[0], first * size + spans[1] - 1)
-            for ranks, spans in ((x_ranks, x_spans), (y_ranks, y_spans))
-        )
-        lower = _weigh(x_local, y_local - run_start, weights, x_in, y_in - first, run.bit_length())
-        beyond = place >= lower
-        first, place = first + beyond * run, place - beyond * lower
-
-    for _ in range(run - 1):
-        x_rank, y_rank = x_ranks[first], y_ranks[first]
-        inside = (x_spans[0] <= x_rank) & (x_rank < x_spans[1])
-        inside &= (y_spans[0] <= y_rank) & (y_rank < y_spans[1])
-        place -= inside if weights is None else inside * weights[first]
-        first += place >= 0
-    return values[by_value[first]]
+    order = np.argsort(values)
+    axes = _Axis.of(x[order], west, east), _Axis.of(y[order], south, north)
+    return values[order[_select(*axes, weights[order], place)]]
+
+
+def median_inside(x, y, weights, values, west, east, south, north) -> np.ndarray:
+    """The median of the values in each rectangle, skipping NaN; NaN if there are none."""
+    order = np.argsort(values)[: np.count_nonzero(~np.isnan(values))]
+    axes = _Axis.of(x[order], west, east), _Axis.of(y[order], south, north)
+    size = _weigh(*axes, weights[order])
+    medians = np.full(len(size), np.nan)
+    filled, even = np.flatnonzero(size), np.flatnonzero((size > 0) & (size % 2 == 0))
+    if len(filled):
+        axes = [_Axis(axis.ranks, axis.spans[:, np.concatenate([filled, even])]) for axis in axes]
+        places = np.concatenate([size[filled] // 2, size[even] // 2 - 1])
+        middles = values[order[_select(*axes, weights[order], places)]]
+        medians[filled] = middles[: len(filled)]
+        medians[even] = medians[even] / 2 + middles[len(filled) :] / 2
+    return medians

@@ -1,8 +1,12 @@
 """Column statistics, and the imputation and scaling that are fitted from them."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,42 +17,62 @@ from landloom.storage import Folder
 # A column with more missing values than this is flagged as sparse.
 SPARSE_ABOVE = 20
 
+_MOMENTS = (
+    "column_name string, rows bigint, nulls bigint, present bigint, "
+    "mean double, squares double, low double, high double"
+)
 
-def profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column with its counts of missing values and its basic statistics."""
-    names = frame.sparkSession.range(1).select(
-        F.posexplode(F.array(*map(F.lit, columns))).alias("place", "column_name")
-    )
-    counts = ["row_count", "null_count", "nonfinite_count"]
-    return (
-        names.join(_profile_by_place(frame, columns), "place", "left")
-        .fillna(0, counts)
-        .selectExpr(
-            "column_name",
-            *counts,
-            f"null_count + nonfinite_count > {SPARSE_ABOVE} AS is_sparse",
-            *["mean_val", "std_val", "min_val", "max_val"],
-        )
-    )
 
+def profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per numeric column with its counts of missing values and its basic statistics.
 
-def _profile_by_place(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Aggregate in long form, which keeps the generated code small however wide the table is."""
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    aggregates = [
-        "count(*) AS row_count",
-        "count(*) - count(raw) AS null_count",
-        "count(raw) - count(value) AS nonfinite_count",
-        "if(min(value) = max(value), min(value), avg(value)) AS mean_val",
-        "if(min(value) = max(value), 0, stddev_pop(value)) AS std_val",
-        "min(value) AS min_val",
-        "max(value) AS max_val",
+    Each task reduces its rows to a few moments per column. A feature table would need thousands of
+    SQL aggregates for that, which take longer to compile than Arrow batches take to add up.
+    """
+    moments = frame.selectExpr(*[f"double({quoted(name)})" for name in columns]).mapInArrow(
+        partial(_partition_moments, list(columns)), _MOMENTS
+    )
+    weighted_mean = "try_divide(sum(present * mean){0}, sum(present){0})"
+    variance = "try_divide(sum(squares + present * pow(mean - overall, 2)), sum(present))"
+    figures = [
+        "sum(rows) AS row_count",
+        "sum(nulls) AS null_count",
+        "sum(rows - nulls - present) AS nonfinite_count",
+        f"sum(rows - present) > {SPARSE_ABOVE} AS is_sparse",
+        f"if(min(low) = max(high), min(low), {weighted_mean.format('')}) AS mean_val",
+        f"if(min(low) = max(high), 0, sqrt({variance})) AS std_val",
+        "min(low) AS min_val",
+        "max(high) AS max_val",
     ]
-    return (
-        frame.selectExpr(f"posexplode(array({values})) AS (place, raw)")
-        .selectExpr("place", "raw", f"{finite('raw')} AS value")
-        .groupBy("place")
-        .agg(*map(F.expr, aggregates))
+    overall = f"{weighted_mean.format(' OVER (PARTITION BY column_name)')} AS overall"
+    return moments.selectExpr("*", overall).groupBy("column_name").agg(*map(F.expr, figures))
+
+
+def _partition_moments(
+    names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pool the moments of the batches one by one (Chan, Golub and LeVeque, 1983)."""
+    rows, nulls, present = np.zeros((3, len(names)), np.int64)
+    mean, squares = np.zeros((2, len(names)))
+    low, high = np.full(len(names), np.inf), np.full(len(names), -np.inf)
+    for batch in batches:
+        rows += batch.num_rows
+        for place, column in enumerate(batch.columns):
+            nulls[place] += column.null_count
+            values = column.to_numpy(zero_copy_only=False)
+            values = values[np.isfinite(values)]
+            if len(values):
+                shift, earlier = values.mean() - mean[place], present[place]
+                present[place] += len(values)
+                share = len(values) / present[place]
+                mean[place] += shift * share
+                squares[place] += values.var() * len(values) + earlier * share * shift * shift
+                low[place] = values.min(initial=low[place])
+                high[place] = values.max(initial=high[place])
+    ends = [pa.array(end, mask=present == 0) for end in (low, high)]
+    yield pa.record_batch(
+        [names, rows, nulls, present, mean, squares, *ends],
+        [field.split()[0] for field in _MOMENTS.split(", ")],
     )
 
 
@@ -63,26 +87,37 @@ def missing_counts(frame: DataFrame) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Summary:
-    """Statistics of a column's non-missing values, None if it has none, and how many it lacks."""
+    """Statistics of a column's `present` values, None if it has none, and how many it lacks."""
 
     mean: float | None = None
     deviation: float | None = None
     low: float | None = None
     high: float | None = None
+    present: int = 0
     missing: int = 0
 
+    def filled_with(self, value: float | None) -> "Summary":
+        """The summary that the column has once its missing values are replaced by `value`."""
+        if not (self.present and self.missing):
+            return self
+        rows = self.present + self.missing
+        share, shift = self.missing / rows, value - self.mean
+        deviation = math.sqrt(1 - share) * math.hypot(self.deviation, math.sqrt(share) * shift)
+        ends = min(self.low, value), max(self.high, value)
+        return Summary(self.mean + share * shift, deviation, *ends, rows)
+
     def imputed(self, value: str) -> str:
         """The value, or the mean where it is missing."""
         return f"coalesce({finite(value)}, {double(self.mean)})"
 
     def standardized(self, value: str) -> str:
         """The value in population deviations from the mean; a constant column divides by 1."""
-        return f"({finite(value)} - {double(self.mean)}) / {double(self.deviation or 1)}"
+        return f"({value} - {double(self.mean)}) / {double(self.deviation or 1)}"
 
     def normalized(self, value: str) -> str:
         """The value's place between the extremes, unclipped; a zero range counts as 1."""
         span = 0 if self.low is None else self.high - self.low
-        return f"({finite(value)} - {double(self.low)}) / {double(span or 1)}"
+        return f"({value} - {double(self.low)}) / {double(span or 1)}"
 
 
 class Statistics(dict[str, Summary]):
@@ -93,10 +128,10 @@ class Statistics(dict[str, Summary]):
         """Summarize the columns in one pass."""
         columns = list(columns)
         found = {
-            place: Summary(*values, missing=nulls + nonfinite)
-            for place, _, nulls, nonfinite, *values in _profile_by_place(frame, columns).collect()
+            name: Summary(*values, present=rows - nulls - nonfinite, missing=nulls + nonfinite)
+            for name, rows, nulls, nonfinite, _, *values in profile(frame, columns).collect()
         }
-        return cls({name: found.get(place, Summary()) for place, name in enumerate(columns)})
+        return cls({name: found.get(name, Summary()) for name in columns})
 
     def impute(self, frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
         """Replace missing values by the mean; in the `skip` columns they become null."""
@@ -105,11 +140,11 @@ class Statistics(dict[str, Summary]):
 
     def standardize(self, frame: DataFrame) -> DataFrame:
         """Scale to mean 0 and deviation 1; missing values become null."""
-        return with_expressions(frame, {n: summary.standardized(n) for n, summary in self.items()})
+        return with_expressions(frame, {n: s.standardized(finite(n)) for n, s in self.items()})
 
     def normalize(self, frame: DataFrame) -> DataFrame:
         """Scale the fitted range to 0..1; missing values become null."""
-        return with_expressions(frame, {n: summary.normalized(n) for n, summary in self.items()})
+        return with_expressions(frame, {n: s.normalized(finite(n)) for n, s in self.items()})
 
     def save(self, folder: Folder, name: str) -> None:
         """Keep the statistics for later plots."""

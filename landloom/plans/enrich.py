@@ -1,6 +1,7 @@
 """Add every geographic feature to a table of plots."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,9 @@ from landloom.operators.clusters import LocationClusters
 from landloom.operators.statistics import missing_counts
 from landloom.plans.geography import AmenityCounts, ContainingAreas, NearestFeatures, poi_columns
 from landloom.plans.postal import CensusFigures, missing_from_census
+from landloom.schema import FIGURES
 from landloom.session import run_concurrently
-from landloom.sources import map_layers
-from landloom.sources.bus_feeds import bus_stops
-from landloom.sources.census import FIGURES
+from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
 from landloom.storage import Folder, materialize
 
@@ -48,99 +48,116 @@ GEO_FEATURES = [
 ]
 
 
-def validate_layers(tables: Tables, output: Folder) -> DataFrame:
+def validate_layers(layers: MapLayers, output: Folder) -> DataFrame:
     """Write the unusable features with their reason, and a report on every layer; return that."""
-    features = materialize(map_layers.inspect_features(tables))
-    unusable = features.where("problem IS NOT NULL")
-    unusable = unusable.selectExpr("source_table", "layer", "fid", "problem AS reason", "wkt")
     report, _ = run_concurrently(
-        tables.spark,
-        lambda: output.write_table("layer_report", map_layers.summarize_layers(features)),
-        lambda: output.write_table("unusable_features", unusable),
+        output.spark,
+        lambda: output.write_table("layer_report", layers.report()),
+        lambda: output.write_table("unusable_features", layers.unusable_features()),
     )
     return report
 
 
-def _poi_anchors(tables: Tables) -> DataFrame:
-    return map_layers.anchors(tables, "pois").select("layer", "lon", "lat")
+@dataclass(frozen=True)
+class EnrichmentState:
+    """What both datasets have to share: the clusters, and the count column of each layer."""
 
+    clusters: LocationClusters
+    columns: dict[str, str]
 
-def save_enrichment_state(tables: Tables, training: DataFrame, output: Folder) -> None:
-    """Fit and save what both datasets have to share: the clusters and the layers' column names."""
-    clusters, columns = run_concurrently(
-        tables.spark, lambda: LocationClusters.fit(training), lambda: poi_columns(_poi_anchors(tables))
-    )
-    clusters.save(output / STATE)
-    (output / STATE).write_document("poi_columns", columns)
+    def save(self, output: Folder) -> None:
+        """Keep the state for unlabelled plots; the columns come last and mark it complete."""
+        self.clusters.save(output / STATE)
+        (output / STATE).write_document("poi_columns", self.columns)
 
+    @staticmethod
+    def is_saved(output: Folder) -> bool:
+        """Tell whether a state was saved to the end."""
+        return (output / STATE).has_document("poi_columns")
 
-def has_enrichment_state(output: Folder) -> bool:
-    """Tell whether the state was saved to the end."""
-    return (output / STATE).has_document("poi_columns")
+    @classmethod
+    def load(cls, output: Folder) -> "EnrichmentState":
+        """Read the saved state."""
+        if not cls.is_saved(output):
+            raise FileNotFoundError(f"No saved state in {output.path}; run train mode first")
+        saved = output / STATE
+        return cls(LocationClusters.load(saved), saved.read_document("poi_columns"))
 
 
 class Enrichment:
-    """The map layers, validated and indexed once, and the saved state."""
+    """The map layers, validated and indexed once for any number of plot tables."""
 
     def __init__(self, tables: Tables, output: Folder, training: DataFrame | None = None):
-        """Fit the state on `training` plots or, without any, rely on what was saved earlier."""
+        """Fit and save the state on `training` plots or, without any, use the one saved earlier."""
         self._tables, self._output = tables, output
-        if training is None and not has_enrichment_state(output):
-            raise FileNotFoundError(f"No saved state in {output.path}; run train mode first")
-        self._counts, self._nearest, self._areas, self._census, _ = run_concurrently(
-            tables.spark,
-            lambda: self._fit_and_index_amenities(training),
-            lambda: NearestFeatures(tables),
-            lambda: ContainingAreas(tables, ["postal", "metropolitan", "air"]),
-            lambda: CensusFigures(tables),
-            self._report_layers,
+        if training is None:
+            self._index_layers(EnrichmentState.load(output).columns)
+        else:
+            fitted = run_concurrently(
+                tables.spark, lambda: LocationClusters.fit(training), self._index_layers
+            )
+            EnrichmentState(*fitted).save(output)
+        self._state = EnrichmentState.load(output)
+
+    def _index_layers(self, columns: dict[str, str] | None = None) -> dict[str, str]:
+        """Build the look-ups; return the count columns, which are named here unless given."""
+        layers = MapLayers.parsed_once(self._tables)
+
+        def index_amenities() -> AmenityCounts:
+            anchors = materialize(layers.anchors("pois").select("layer", "lon", "lat"))
+            names = poi_columns(anchors) if columns is None else columns
+            return AmenityCounts(layers.bus_stops(), anchors, names)
+
+        def report_layers() -> None:
+            for row in validate_layers(layers, self._output).where("failed").toLocalIterator():
+                LOG.warning("Skipping layer %s of %s: no usable shape", row.layer, row.source_table)
+
+        self._nearest, self._areas, self._counts, self._census, _ = run_concurrently(
+            self._tables.spark,
+            lambda: NearestFeatures(layers),
+            lambda: ContainingAreas(layers, ["postal", "metropolitan", "air"]),
+            index_amenities,
+            lambda: CensusFigures(layers),
+            report_layers,
         )
-        self._clusters = LocationClusters.load(output / STATE)
-
-    def _fit_and_index_amenities(self, training: DataFrame | None) -> AmenityCounts:
-        tables = self._tables
-        if training is not None:
-            save_enrichment_state(tables, training, self._output)
-        columns = (self._output / STATE).read_document("poi_columns")
-        return AmenityCounts(_poi_anchors(tables), bus_stops(tables["bus_triples"]), columns)
-
-    def _report_layers(self) -> None:
-        for layer in validate_layers(self._tables, self._output).where("failed").toLocalIterator():
-            LOG.warning("Skipping layer %s of %s: no usable shape", layer.layer, layer.source_table)
+        return self._counts.columns
 
     def write(self, plots: DataFrame, mode: str) -> DataFrame:
         """Write the table `enriched_<mode>`, with reports on what it lacks, and return it."""
         spark, output = self._tables.spark, self._output
         areas, nearest, counts = run_concurrently(
             spark,
-            lambda: materialize(self._areas.of(plots)),
-            lambda: materialize(self._nearest.of(plots)),
-            lambda: materialize(self._counts.of(plots)),
+            lambda: materialize(self._areas.of(plots).drop("matches")),
+            lambda: self._nearest.of(plots, "lon", "lat"),
+            lambda: self._counts.of(plots),
         )
-        features = self._census.attach(areas).join(nearest, "id").join(counts, "id")
-        added = dict.fromkeys([*GEO_FEATURES, *FIGURES, *counts.columns[1:]])
-        enriched = self._clusters.assign(plots).join(features, "id").selectExpr(*plots.columns, *added)
+        # The features meet as narrow rows, so the plots' own columns are shuffled only once.
+        clustered = self._state.clusters.assign(nearest).drop("lon", "lat")
+        features = self._census.attach(areas).join(clustered, "id").join(counts, "id")
+        added = dict.fromkeys([*GEO_FEATURES, *FIGURES, *self._state.columns.values()])
+        enriched = plots.join(features, "id").selectExpr(*plots.columns, *added)
         by_code = areas.groupBy("postal_code").agg(F.expr("count(*) AS plots"))
+        unlisted = missing_from_census(by_code, self._tables)
         enriched, _ = run_concurrently(
             spark,
             lambda: output.write_table(f"enriched_{mode}", enriched),
-            lambda: output.write_table(f"codes_without_census_{mode}", missing_from_census(by_code, self._tables)),
+            lambda: output.write_table(f"codes_without_census_{mode}", unlisted),
         )
         output.write_document(f"missing_values_enriched_{mode}", missing_counts(enriched))
         return enriched
 
+    def write_both(self, train: DataFrame, test: DataFrame) -> list[DataFrame]:
+        """Write and return the enriched tables of labelled and of unlabelled plots."""
+        return run_concurrently(
+            self._tables.spark, lambda: self.write(train, "train"), lambda: self.write(test, "test")
+        )
+
 
-def enrich(tables: Tables, plots: DataFrame, mode: str, output: Folder, reuse: bool = False) -> DataFrame:
+def enrich(
+    tables: Tables, plots: DataFrame, mode: str, output: Folder, reuse: bool = False
+) -> DataFrame:
     """Enrich plots in 'train' or 'test' mode; `reuse` keeps the clusters of a stopped run."""
     if mode not in MODES:
-        raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
-    fits = mode == "train" and not (reuse and has_enrichment_state(output))
+        raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}")
+    fits = mode == "train" and not (reuse and EnrichmentState.is_saved(output))
     return Enrichment(tables, output, plots if fits else None).write(plots, mode)
-
-
-def enrich_both(tables: Tables, train: DataFrame, test: DataFrame, output: Folder) -> list[DataFrame]:
-    """Enrich labelled and unlabelled plots from one reading of the map layers."""
-    enrichment = Enrichment(tables, output, train)
-    return run_concurrently(
-        tables.spark, lambda: enrichment.write(train, "train"), lambda: enrichment.write(test, "test")
-    )

@@ -1,10 +1,12 @@
 """What the map layers say about a position: the nearest features, containing areas and counts.
 
 Each of the three look-ups indexes any choice of its layers together, so that points pass through
-one spatial join however many layers are asked for. All give exactly one row per point.
+one spatial join however many layers are asked for. Their `of` methods take distinct rows with id,
+lon and lat, and give exactly one row for each: its id, any `kept` columns and what was found.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,16 +18,14 @@ from landloom.functions.values import constant, double, finite
 from landloom.operators.box_counts import SiteIndex
 from landloom.operators.containment import PolygonIndex
 from landloom.operators.nearest import SEGMENT, SegmentIndex
-from landloom.sources import map_layers
-from landloom.sources.bus_feeds import bus_stops
-from landloom.sources.tables import Tables
+from landloom.sources.map_layers import MapLayers
 from landloom.storage import collect_bounded
 
 AMENITY_KM = 2
 # A noise zone says nothing about plots farther than this, in square degrees.
 NOISE_REACH = 0.0016
 # Every layer of points of interest becomes a column.
-MAX_POI_LAYERS = 2000
+MAX_POI_LAYERS = 10_000
 
 # Station layers, in the order in which they win ties.
 STATION_LAYERS = ("metro_entrances", "rail_stations")
@@ -42,21 +42,10 @@ ZONE_COLUMNS = {
 }
 
 
-def positions(plots: DataFrame) -> DataFrame:
-    """The columns that the look-ups need."""
-    return plots.selectExpr("id", "lon", "lat")
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def per_point(points: DataFrame, findings: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    """Aggregate findings by id; a point without any still gets its row, with no further join."""
-    rows = _union([findings, points.selectExpr("id")])
-    return rows.groupBy("id").agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-
-
 def _as_points(features: DataFrame, layer: str, *attributes: str) -> DataFrame:
     ends = ("lon AS x1", "lat AS y1", "lon AS x2", "lat AS y2")
     return features.selectExpr(f"{layer} AS layer", *attributes, *ends)
@@ -67,148 +56,164 @@ def _as_lines(shapes: DataFrame, layer: str, *attributes: str) -> DataFrame:
     return shapes.selectExpr(f"{layer} AS layer", *attributes, segments)
 
 
-def _stops(tables: Tables) -> DataFrame:
-    return _as_points(bus_stops(tables["bus_triples"]), "'bus'", "0L AS fid")
+def _stops(layers: MapLayers) -> DataFrame:
+    return _as_points(layers.bus_stops(), "'bus'", "0L AS fid")
 
 
-def _stations(tables: Tables) -> DataFrame:
-    stations = map_layers.anchors(tables, "pois").where(f"layer IN {STATION_LAYERS}")
+def _stations(layers: MapLayers) -> DataFrame:
+    stations = layers.anchors("pois").where(f"layer IN {STATION_LAYERS}")
     priority = f"array_position(array{STATION_LAYERS}, layer) AS priority"
     return _as_points(stations, "'transit'", priority, "fid", "layer AS label")
 
 
-def _stores(tables: Tables) -> DataFrame:
+def _stores(layers: MapLayers) -> DataFrame:
     kinds = (f"if(contains(etiqueta, '{name}'), '{kind}', NULL)" for kind, name in BRANDS.items())
     any_brand = " OR ".join(f"contains(etiqueta, '{name}')" for name in BRANDS.values())
-    stores = map_layers.anchors(tables, "pois").where(f"layer = 'businesses' AND ({any_brand})")
+    stores = layers.anchors("pois").where(f"layer = 'businesses' AND ({any_brand})")
     stores = stores.selectExpr("*", f"explode(array_compact(array({', '.join(kinds)}))) AS brand")
     return _as_points(stores, "brand", "fid")
 
 
-def _noise_zones(tables: Tables) -> DataFrame:
-    zones = map_layers.anchors(tables, "zones").where("layer = 'noise'")
+def _noise_zones(layers: MapLayers) -> DataFrame:
+    zones = layers.anchors("zones").where("layer = 'noise'")
     return _as_points(zones, "layer", "fid", "zone_label AS label")
 
 
-def _sensors(tables: Tables) -> DataFrame:
-    sites = map_layers.traffic_sites(tables)
-    return _as_lines(sites, "'traffic'", "fid", "peak_hour", "peak_volume")
+def _sensors(layers: MapLayers) -> DataFrame:
+    return _as_lines(layers.traffic_sites(), "'traffic'", "fid", "peak_hour", "peak_volume")
 
 
-def _contours(tables: Tables) -> DataFrame:
-    return _as_lines(map_layers.shapes(tables, "contours"), "'contour'", "fid", "nm_cota")
+def _contours(layers: MapLayers) -> DataFrame:
+    return _as_lines(layers.shapes("contours"), "'contour'", "fid", f"{finite('nm_cota')} height")
 
 
-def _main_roads(tables: Tables) -> DataFrame:
-    roads = map_layers.shapes(tables, "roads").where(f"road IN {ROADS}")
+def _main_roads(layers: MapLayers) -> DataFrame:
+    roads = layers.shapes("roads").where(f"road IN {ROADS}")
     first = roads.groupBy("road").agg(F.expr("min_by(parts, fid) AS parts"))
     return _as_lines(first, "road", "0L AS fid")
 
 
-# Topic -> where its segments come from, and the columns that each of its layers gives.
-_NEAREST = {
-    "bus": (_stops, {"bus": ["bus.dist2 AS bus_dist2", "sqrt(bus.dist2) AS bus_dist"]}),
-    "transit": (
+def _dist2(layer: str) -> str:
+    return f"nearest['{layer}'].dist2"
+
+
+def _attribute(layer: str, name: str) -> str:
+    return f"nearest['{layer}'].feature.{name}"
+
+
+@dataclass(frozen=True)
+class Topic:
+    """Where some layers' segments come from, and the columns that their nearest ones give."""
+
+    segments: Callable[[MapLayers], DataFrame]
+    columns: dict[str, str]
+
+
+_IS_NOISY = f"{_dist2('noise')} <= {double(NOISE_REACH)}"
+
+TOPICS = {
+    "bus": Topic(_stops, {"bus_dist2": _dist2("bus"), "bus_dist": f"sqrt({_dist2('bus')})"}),
+    "transit": Topic(
         _stations,
         {
-            "transit": [
-                "transit.fid AS station_fid",
-                "transit.label AS station_layer",
-                "transit.dist2 AS transit_dist2",
-            ]
+            "station_fid": _attribute("transit", "fid"),
+            "station_layer": _attribute("transit", "label"),
+            "transit_dist2": _dist2("transit"),
         },
     ),
-    "brands": (_stores, {brand: [f"{brand}.dist2 AS {brand}_dist2"] for brand in BRANDS}),
-    "noise": (
+    "brands": Topic(_stores, {f"{brand}_dist2": _dist2(brand) for brand in BRANDS}),
+    "noise": Topic(
         _noise_zones,
         {
-            "noise": [
-                f"if(noise.dist2 <= {double(NOISE_REACH)}, noise.label, '{NO_NOISE_ZONE}') AS noise",
-                "noise.dist2 AS noise_dist2",
-            ]
+            "noise": f"if({_IS_NOISY}, {_attribute('noise', 'label')}, '{NO_NOISE_ZONE}')",
+            "noise_dist2": _dist2("noise"),
         },
     ),
-    "traffic": (
+    "traffic": Topic(
         _sensors,
         {
-            "traffic": [
-                "traffic.fid AS sensor_fid",
-                "traffic.peak_hour",
-                "traffic.peak_volume",
-                "sqrt(traffic.dist2) AS traffic_dist",
-            ]
+            "sensor_fid": _attribute("traffic", "fid"),
+            "peak_hour": _attribute("traffic", "peak_hour"),
+            "peak_volume": _attribute("traffic", "peak_volume"),
+            "traffic_dist": f"sqrt({_dist2('traffic')})",
         },
     ),
-    "altitude": (_contours, {"contour": [f"{finite('contour.nm_cota')} AS altitude"]}),
-    "roads": (_main_roads, {road: [f"sqrt({road}.dist2) AS {road}_dist"] for road in ROADS}),
+    "altitude": Topic(_contours, {"altitude": _attribute("contour", "height")}),
+    "roads": Topic(_main_roads, {f"{road}_dist": f"sqrt({_dist2(road)})" for road in ROADS}),
 }
 
 
+def _positions(points: DataFrame, kept: Sequence[str]) -> DataFrame:
+    return points.selectExpr(*dict.fromkeys(["id", *kept, "lon", "lat"]))
+
+
+def _found(rows: DataFrame, kept: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    return rows.selectExpr("id", *kept, *[f"{sql} AS {name}" for name, sql in columns.items()])
+
+
 class NearestFeatures:
     """The nearest feature of each topic, however far away it is."""
 
-    def __init__(self, tables: Tables, topics: Sequence[str] = tuple(_NEAREST)):
-        sources, outputs = zip(*[_NEAREST[topic] for topic in topics])
-        self._columns = {layer: columns for output in outputs for layer, columns in output.items()}
-        segments = _union([source(tables) for source in sources])
+    def __init__(self, layers: MapLayers, topics: Sequence[str] = tuple(TOPICS)):
+        chosen = [TOPICS[name] for name in topics]
+        self._columns = {name: sql for topic in chosen for name, sql in topic.columns.items()}
+        segments = _union([topic.segments(layers) for topic in chosen])
         ties = [name for name in ("priority", "fid") if name in segments.columns]
         others = [name for name in segments.columns if name not in ("layer", *SEGMENT, *ties)]
         feature = f"struct({', '.join(ties + others)}) AS feature"
-        self._index = SegmentIndex.build(segments.selectExpr("layer", *SEGMENT, feature))
+        self._index = SegmentIndex(segments.selectExpr("layer", *SEGMENT, feature))
 
-    def of(self, points: DataFrame) -> DataFrame:
-        """Give id and the columns of each topic."""
-        hits = {
-            layer: f"first(struct(feature.*, dist2)) FILTER (WHERE layer = '{layer}')"
-            for layer in self._columns
-        }
-        columns = [column for columns in self._columns.values() for column in columns]
-        return per_point(points, self._index.nearest(points), hits).selectExpr("id", *columns)
+    def of(self, points: DataFrame, *kept: str) -> DataFrame:
+        """Give the columns of each topic."""
+        return _found(self._index.nearest(_positions(points, kept)), kept, self._columns)
 
 
 def nearest_pois(points: DataFrame, anchors: DataFrame, layer: str = "layer") -> DataFrame:
     """Each located point's nearest feature in every layer: id, layer, poi_fid and poi_dist2."""
-    found = SegmentIndex.build(_as_points(anchors, layer, "fid AS feature")).nearest(points)
-    return found.toDF("id", "layer", "poi_fid", "poi_dist2")
+    index = SegmentIndex(_as_points(anchors, layer, "fid AS feature"))
+    hits = index.nearest(_positions(points, ())).selectExpr("id", "explode(nearest) (layer, hit)")
+    return hits.selectExpr("id", "layer", "hit.feature AS poi_fid", "hit.dist2 AS poi_dist2")
 
 
 class ContainingAreas:
     """The zones and the 'postal' area that contain a point. Where they overlap, the last wins."""
 
-    def __init__(self, tables: Tables, layers: Sequence[str]):
-        self._zones = [layer for layer in layers if layer != "postal"]
-        self._layers = list(layers)
-        areas = []
-        if self._zones:
-            wanted = f"layer IN ({', '.join(map(repr, self._zones))})"
-            zones = map_layers.shapes(tables, "zones").where(wanted)
-            areas.append(zones.selectExpr("layer", "parts", "fid", "zone_label AS label"))
-        if "postal" in layers:
-            postal = map_layers.postal_shapes(tables)
-            areas.append(postal.selectExpr("'postal' AS layer", "parts", "fid", "string(geocodigo) AS label"))
-        last_copy = F.expr("max(struct(fid, label)) AS area"), F.expr("count(*) AS copies")
-        self._index = PolygonIndex.build(_union(areas).groupBy("layer", "parts").agg(*last_copy))
-
-    def of(self, points: DataFrame) -> DataFrame:
-        """Give id, a label for each zone layer and, for 'postal', postal_code, area_fid and matches."""
-        found = {layer: f"max(area) FILTER (WHERE layer = '{layer}')" for layer in self._layers}
-        columns = []
-        for layer in self._zones:
-            name, default = ZONE_COLUMNS[layer]
-            columns.append(f"if({layer} IS NULL, '{default}', {layer}.label) AS {name}")
-        if "postal" in self._layers:
-            found["matched"] = "collect_set(struct(area.fid, copies)) FILTER (WHERE layer = 'postal')"
-            columns += [
-                "bigint(postal.label) AS postal_code",
-                "postal.fid AS area_fid",
-                "aggregate(matched.copies, 0L, (a, b) -> a + b) AS matches",
-            ]
-        matches = self._index.containing(positions(points))
-        return per_point(points, matches, found).selectExpr("id", *columns)
+    def __init__(self, layers: MapLayers, names: Sequence[str]):
+        zones, areas = [name for name in names if name != "postal"], []
+        self._last = {n: f"max(struct(fid, label)) FILTER (WHERE layer = '{n}')" for n in names}
+        self._columns = {}
+        if zones:
+            wanted = layers.shapes("zones").where(f"layer IN ({', '.join(map(repr, zones))})")
+            areas.append(wanted.selectExpr("layer", "parts", "fid", "zone_label AS label"))
+        for zone in zones:
+            column, default = ZONE_COLUMNS[zone]
+            self._columns[column] = f"if({zone} IS NULL, '{default}', {zone}.label)"
+        if "postal" in names:
+            coded = "'postal' AS layer", "parts", "fid", "string(geocodigo) AS label"
+            areas.append(layers.postal_shapes().selectExpr(*coded))
+            self._last["hits"] = "collect_set(struct(fid, copies)) FILTER (WHERE layer = 'postal')"
+            self._columns |= {
+                "postal_code": "bigint(postal.label)",
+                "area_fid": "postal.fid",
+                "matches": "aggregate(hits.copies, 0L, (a, b) -> a + b)",
+            }
+        self._index = PolygonIndex(_last_copies(_union(areas)))
+
+    def of(self, points: DataFrame, *kept: str) -> DataFrame:
+        """Give a label for each zone layer and, for 'postal', postal_code, area_fid and matches."""
+        found = self._index.summarize(_positions(points, kept), self._last)
+        return _found(found, kept, self._columns)
+
+
+def _last_copies(areas: DataFrame) -> DataFrame:
+    """Keep the last of a layer's areas with one shape, so that copies add no work to the join."""
+    last = "first(parts) parts", "max(fid) fid", "max_by(label, fid) label", "count(*) copies"
+    shapes = areas.selectExpr("*", "struct(xxhash64(parts), hash(parts)) AS fingerprint")
+    return shapes.groupBy("layer", "fingerprint").agg(*map(F.expr, last)).drop("fingerprint")
 
 
 def poi_columns(anchors: DataFrame) -> dict[str, str]:
-    """Name the count column of each layer that has an anchor."""
+    """Name the count column of each layer that has an anchor, in order of the layers' names."""
     layers = collect_bounded(anchors.select("layer").distinct(), MAX_POI_LAYERS, "layers")
     return plain_names([row.layer for row in layers], prefix="count_")
 
@@ -216,23 +221,33 @@ def poi_columns(anchors: DataFrame) -> dict[str, str]:
 class AmenityCounts:
     """The numbers of bus stops and points of interest in the box around a point."""
 
-    _STOPS, _UNNAMED = -1, 0
-
-    def __init__(self, anchors: DataFrame | None, stops: DataFrame | None, columns: dict | None = None):
-        """Count in either or both; the layers named in `columns` are also counted one by one."""
-        names = list((columns or {}).values())
-        targets, self._conditions = [], {}
+    def __init__(
+        self,
+        stops: DataFrame | None = None,
+        anchors: DataFrame | None = None,
+        columns: dict[str, str] | None = None,
+    ):
+        """Count either or both; the layers named in `columns` are also counted one by one."""
+        self.columns, targets = columns or {}, []
+        # Stops are counted as layer 0, unnamed layers as 1 and the named ones from 2.
         if stops is not None:
-            targets.append(stops.selectExpr(f"{self._STOPS}L AS layer", "lon", "lat"))
-            self._conditions["bus_stops"] = f"layer = {self._STOPS}"
+            targets.append(stops.selectExpr("0L AS layer", "lon", "lat"))
         if anchors is not None:
-            number = F.array_position(constant(list(columns or {}), "array<string>"), F.col("layer"))
-            targets.append(anchors.select(number.alias("layer"), "lon", "lat"))
-            self._conditions["poi_total"] = f"layer >= {self._UNNAMED}"
-            self._conditions |= {name: f"layer = {number}" for number, name in enumerate(names, 1)}
-        self._index = SiteIndex.build(_union(targets))
-
-    def of(self, points: DataFrame) -> DataFrame:
-        """Give id, bus_stops, poi_total and the layers' columns, which are 0 where nothing is near."""
-        sums = {name: f"sum(if({test}, inside, 0))" for name, test in self._conditions.items()}
-        return per_point(points, self._index.count_near(points, AMENITY_KM), sums)
+            place = F.array_position(constant(list(self.columns), "array<string>"), F.col("layer"))
+            targets.append(anchors.select((place + 1).alias("layer"), "lon", "lat"))
+        self._index = SiteIndex(_union(targets), len(self.columns) + 2)
+
+    def of(self, points: DataFrame, *kept: str) -> DataFrame:
+        """Give bus_stops, poi_total and the layers' columns, which are 0 where nothing is near."""
+        columns = {
+            "bus_stops": "counts[0]",
+            "poi_total": "aggregate(counts, -counts[0], (a, b) -> a + b)",
+            **{name: f"counts[{place}]" for place, name in enumerate(self.columns.values(), 2)},
+        }
+        return _found(self._index.count_near(_positions(points, kept), AMENITY_KM), kept, columns)
+
+    def with_layer_arrays(self, counted: DataFrame) -> DataFrame:
+        """Add the arrays `layers` and `counts`, which list the layers' columns side by side."""
+        counts = f"cast(array({', '.join(self.columns.values())}) AS array<bigint>) AS counts"
+        layers = constant(list(self.columns), "array<string>")
+        return counted.selectExpr("*", counts).withColumn("layers", layers)

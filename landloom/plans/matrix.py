@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from landloom.functions import plot_features
-from landloom.functions.names import plain_names
-from landloom.functions.values import category_or_placeholder, with_expressions
+from landloom.functions.names import choose, plain_names
+from landloom.functions.plot_features import VALID_RANGES
+from landloom.functions.values import category_or_placeholder, clipped, finite, with_expressions
 from landloom.operators.components import Components
 from landloom.operators.encoding import Labels
-from landloom.operators.statistics import Statistics, clip, exact_means
-from landloom.plans.enrich import enrich, enrich_both
-from landloom.plans.neighbourhood import comparable, with_residuals
+from landloom.operators.statistics import Statistics, Summary, exact_means
+from landloom.plans import neighbourhood
+from landloom.plans.enrich import Enrichment, enrich
 from landloom.plans.postal import POPULATION_DENSITY
 from landloom.schema import BAND_COLUMNS, GEO_CATEGORIES
 from landloom.session import run_concurrently
@@ -21,7 +22,12 @@ from landloom.storage import Folder, materialize
 
 LOG = logging.getLogger(__name__)
 
-SCALERS = {"standard": Statistics.standardize, "minmax": Statistics.normalize}
+STATE = "matrix_state"
+SCALERS = {
+    "standard": Summary.standardized,
+    "minmax": Summary.normalized,
+    "none": lambda _, value: value,
+}
 # Numbers that name or place a plot rather than measure it.
 NOT_FEATURES = {"codigo_municipio", "lon", "lat", "postal_code", "cluster_no", "line_no"}
 
@@ -38,7 +44,9 @@ def _numeric_features(derived: DataFrame) -> list[str]:
     return sorted(numbers - NOT_FEATURES)
 
 
-def _derive(compared: DataFrame, origin: list, components: Components) -> DataFrame:
+def _derive(
+    enriched: DataFrame, residuals: DataFrame, origin: list, components: Components
+) -> DataFrame:
     features = (
         plot_features.coordinate_features(origin)
         | plot_features.band_summaries()
@@ -46,11 +54,23 @@ def _derive(compared: DataFrame, origin: list, components: Components) -> DataFr
         | plot_features.quality_grades()
         | {"population_density": POPULATION_DENSITY}
     )
-    return materialize(with_expressions(components.transform(compared), features))
+    return with_expressions(components.transform(enriched), features).join(residuals, "id")
 
 
-def _fill(derived: DataFrame, fill_ins: Statistics) -> DataFrame:
-    return clip(fill_ins.impute(derived), plot_features.VALID_RANGES)
+def _fit_statistics(derived: DataFrame) -> tuple[Statistics, Statistics]:
+    """Summarize the features as they are, and as they will be once imputed and clipped.
+
+    One pass serves both, since all missing values of a feature become the same number.
+    """
+    names = _numeric_features(derived)
+    limited = {f"clipped_{n}": clipped(finite(n), *ends) for n, ends in VALID_RANGES.items()}
+    found = Statistics.fit(with_expressions(derived, limited), [*names, *limited])
+    finished = Statistics({name: found[name].filled_with(found[name].mean) for name in names})
+    for name, (low, high) in VALID_RANGES.items():
+        if found[name].present:
+            fill_in = min(max(found[name].mean, low), high)
+            finished[name] = found[f"clipped_{name}"].filled_with(fill_in)
+    return Statistics({name: found[name] for name in names}), finished
 
 
 @dataclass(frozen=True)
@@ -63,13 +83,19 @@ class Recipe:
     scaling: Statistics
     scaler: str
 
+    def _finished(self, name: str) -> str:
+        value = self.fill_ins[name].imputed(name)
+        if name in VALID_RANGES:
+            value = clipped(value, *VALID_RANGES[name])
+        return f"coalesce({SCALERS[self.scaler](self.scaling[name], value)}, 0D) AS {name}"
+
     def finish(self, derived: DataFrame, *kept: str) -> DataFrame:
-        """Impute, clip and scale the numeric features, and fill in the text features."""
-        scaled = SCALERS[self.scaler](self.scaling, _fill(derived, self.fill_ins))
-        return scaled.selectExpr(
+        """Impute, clip and scale the fitted features that the rows have; fill in the text ones."""
+        available = set(_numeric_features(derived))
+        return derived.selectExpr(
             "id",
             *kept,
-            *[f"coalesce({name}, 0D) AS {name}" for name in self.scaling],
+            *[self._finished(name) for name in self.scaling if name in available],
             *[f"{category_or_placeholder(name)} AS {name}" for name in GEO_CATEGORIES],
         )
 
@@ -93,24 +119,23 @@ class Recipe:
 
 def prepare_training(enriched: DataFrame, output: Folder, scaler: str = "standard") -> DataFrame:
     """Write and return `training_matrix`, with its recipe and reports on what was missing."""
-    if scaler not in SCALERS:
-        raise ValueError(f"Unknown scaler {scaler!r}; choose from {', '.join(SCALERS)}")
-    state, enriched = output / "matrix_state", _with_plain_names(enriched)
-    unknown_grades = enriched.where(plot_features.quality_grades()["is_unknown"])
-    compared, components, origin, labels, *_ = run_concurrently(
+    choose(SCALERS, scaler, "scaler")
+    state, enriched = output / STATE, _with_plain_names(enriched)
+    ungraded = enriched.where(plot_features.quality_grades()["is_unknown"])
+    unknown_grades = ungraded.groupBy("cadastralqualityid").count()
+    residuals, components, origin, labels, *_ = run_concurrently(
         output.spark,
-        lambda: with_residuals(enriched, comparable(enriched)),
+        lambda: materialize(neighbourhood.residuals(enriched, enriched)),
         lambda: Components.fit(enriched, BAND_COLUMNS),
         lambda: exact_means(enriched, "x", "y"),
         lambda: Labels.fit(enriched),
-        lambda: state.write_table("neighbours", comparable(enriched)),
-        lambda: output.write_table("unknown_grades", unknown_grades.groupBy("cadastralqualityid").count()),
+        lambda: state.write_table("neighbours", neighbourhood.comparable(enriched)),
+        lambda: output.write_table("unknown_grades", unknown_grades),
     )
-    derived = _derive(compared, origin, components)
-    fill_ins = Statistics.fit(derived, _numeric_features(derived))
-    scaling = Statistics.fit(_fill(derived, fill_ins), fill_ins)
-    recipe = Recipe(origin, components, fill_ins, scaling, scaler)
-    gaps = {n: {"before": fill_ins[n].missing, "after": scaling[n].missing} for n in fill_ins}
+    derived = materialize(_derive(enriched, residuals, origin, components))
+    before, after = _fit_statistics(derived)
+    recipe = Recipe(origin, components, before, after, scaler)
+    gaps = {name: {"before": before[name].missing, "after": after[name].missing} for name in before}
     output.write_document("missing_values_training_matrix", gaps)
     labels.save(state)
     recipe.save(state)
@@ -120,38 +145,37 @@ def prepare_training(enriched: DataFrame, output: Folder, scaler: str = "standar
 
 def prepare_scoring(enriched: DataFrame, output: Folder) -> DataFrame:
     """Write and return `scoring_matrix` by the saved recipe, in the training matrix's order."""
-    state, enriched = output / "matrix_state", _with_plain_names(enriched)
+    state, enriched = output / STATE, _with_plain_names(enriched)
     recipe = Recipe.load(state)
-    compared = with_residuals(enriched, state.read_table("neighbours"))
-    derived = _derive(compared, recipe.origin, recipe.components)
-    features = set(_numeric_features(derived))
-    lacking = sorted(recipe.scaling.keys() - features)
-    one_sided = {"training_only": lacking, "scoring_only": sorted(features - recipe.scaling.keys())}
+    residuals = neighbourhood.residuals(enriched, state.read_table("neighbours"))
+    derived = _derive(enriched, residuals, recipe.origin, recipe.components)
+    fitted, found = set(recipe.scaling), set(_numeric_features(derived))
+    one_sided = {"training_only": sorted(fitted - found), "scoring_only": sorted(found - fitted)}
     output.write_document("one_sided_columns", one_sided)
-    if any(one_sided.values()):
+    if fitted != found:
         LOG.warning("Dropping columns that only one matrix has: %s", one_sided)
-    padded = with_expressions(derived, dict.fromkeys(lacking, "double(NULL)"))
-    return output.write_table("scoring_matrix", recipe.finish(padded).drop(*lacking))
+    return output.write_table("scoring_matrix", recipe.finish(derived))
 
 
-def align(training: DataFrame, scoring: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the columns that both matrices have, in one order, and the training labels."""
-    shared = [name for name in training.columns if name in set(scoring.columns)]
-    return training.selectExpr(*shared, "clase", "label_code"), scoring.selectExpr(*shared)
+def align(training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """The training matrix with its labels and those columns that the scoring matrix has too."""
+    shared = set(scoring.columns) | {"clase", "label_code"}
+    return training.selectExpr(*[name for name in training.columns if name in shared])
 
 
 def training_matrix(tables: Tables, output: Folder, reuse: bool = False) -> DataFrame:
     """Enrich and prepare the labelled plots; with `reuse`, take a finished matrix as it is."""
     if reuse and output.has_table("training_matrix"):
         return output.read_table("training_matrix")
-    return prepare_training(enrich(tables, tables["plots"], "train", output), output)
+    return prepare_training(enrich(tables, tables.spread("plots"), "train", output), output)
 
 
 def both_matrices(tables: Tables, output: Folder, reuse: bool = False) -> list[DataFrame]:
     """Enrich and prepare labelled and unlabelled plots; with `reuse`, only what is not finished."""
     if reuse and output.has_table("training_matrix"):
         if not output.has_table("scoring_matrix", newer_than="training_matrix"):
-            prepare_scoring(enrich(tables, tables["new_plots"], "test", output), output)
+            prepare_scoring(enrich(tables, tables.spread("new_plots"), "test", output), output)
         return [output.read_table("training_matrix"), output.read_table("scoring_matrix")]
-    train, test = enrich_both(tables, tables["plots"], tables["new_plots"], output)
+    enrichment = Enrichment(tables, output, tables["plots"])
+    train, test = enrichment.write_both(tables.spread("plots"), tables.spread("new_plots"))
     return [prepare_training(train, output), prepare_scoring(test, output)]

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from landloom.functions.values import finite
 from landloom.operators.box_counts import SiteIndex
 from landloom.operators.box_medians import approximate_box_medians, box_medians
-from landloom.plans.geography import per_point
 from landloom.schema import SHAPE_COLUMNS
 
 MEDIAN_KM = 7
 DENSITY_KM = 5
 
+# The plot's own columns that are compared with its neighbours'.
+AGE_AND_SHAPE = ["contructionyear", *SHAPE_COLUMNS]
 # Compared column -> the name of its residual.
 RESIDUALS = {
     "contructionyear": "year_residual",
@@ -24,29 +25,29 @@ def comparable(plots: DataFrame) -> DataFrame:
     return plots.selectExpr("id", "lon", "lat", *RESIDUALS)
 
 
-def with_residuals(plots: DataFrame, neighbours: DataFrame, km: float = MEDIAN_KM) -> DataFrame:
-    """Add the number of `neighbours`, and each value less their exact median, or else 0."""
-    counted = neighbours.selectExpr("*", "0D AS plot")
-    medians = box_medians(plots, counted, ["plot", *RESIDUALS], km)
-    return plots.join(medians, "id", "left").selectExpr(
-        *plots.columns,
-        "coalesce(plot_count, 0) AS neighbours",
-        *[f"coalesce({finite(name)} - {name}_median, 0) AS {output}" for name, output in RESIDUALS.items()],
-    )
+def residuals(plots: DataFrame, neighbours: DataFrame, km: float = MEDIAN_KM) -> DataFrame:
+    """Give id, the number of `neighbours`, and each value less their exact median, or else 0."""
+    differences = [
+        f"coalesce({finite(name)} - {name}_median, 0) AS {residual}"
+        for name, residual in RESIDUALS.items()
+    ]
+    medians = box_medians(comparable(plots), neighbours, list(RESIDUALS), km)
+    return medians.selectExpr("id", "neighbours", *differences)
 
 
 def estimated_residuals(plots: DataFrame, km: float = MEDIAN_KM) -> DataFrame:
     """One row per plot and feature of age or shape, compared with an estimated median."""
-    features = ["contructionyear", *SHAPE_COLUMNS]
-    rows = ", ".join(f"'{name}', {finite(name)}, {name}_median" for name in features)
+    rows = ", ".join(f"'{name}', {finite(name)}, {name}_median" for name in AGE_AND_SHAPE)
+    by_feature = f"stack({len(AGE_AND_SHAPE)}, {rows}) AS (feature, own_value, median_estimate)"
     return (
-        plots.join(approximate_box_medians(plots, features, km), "id", "left")
-        .selectExpr("id", f"stack({len(features)}, {rows}) AS (feature, own_value, median_estimate)")
+        approximate_box_medians(plots.select("id", "lon", "lat", *AGE_AND_SHAPE), AGE_AND_SHAPE, km)
+        .selectExpr("id", by_feature)
         .selectExpr("*", "coalesce(own_value - median_estimate, 0) AS residual")
     )
 
 
 def neighbour_counts(plots: DataFrame, km: float = DENSITY_KM) -> DataFrame:
     """The exact number of plots in the box around each plot, itself included."""
-    counts = SiteIndex.build(plots.selectExpr("0 AS layer", "lon", "lat")).count_near(plots, km)
-    return per_point(plots, counts, {"neighbours": "coalesce(sum(inside), 0)"})
+    positions = plots.select("id", "lon", "lat")
+    index = SiteIndex(positions.selectExpr("*", "0 AS layer"), layers=1)
+    return index.count_near(positions, km).selectExpr("id", "counts[0] AS neighbours")

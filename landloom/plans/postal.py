@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from landloom.operators.statistics import grouped_median
 from landloom.plans.geography import ContainingAreas
-from landloom.schema import MAJORITY_CLASS
-from landloom.sources import map_layers
-from landloom.sources.census import (
-    FIGURES,
-    MARITAL_GAP,
-    WHOLE_ROW_GAP,
-    clean_census,
-    patch_from_donors,
-)
+from landloom.schema import FIGURES, MAJORITY_CLASS
+from landloom.session import run_concurrently
+from landloom.sources.census import MARITAL_GAP, WHOLE_ROW_GAP, clean_census, patch_from_donors
+from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
 from landloom.storage import lookup_table, materialize
 
@@ -25,13 +20,13 @@ POPULATION_DENSITY = "try_divide(poblacion_cp, postal_area)"
 class CensusFigures:
     """The area and the census figures that go with each code of the postal map."""
 
-    def __init__(self, tables: Tables):
-        census = clean_census(tables["census"])
-        codes = map_layers.postal_code_areas(tables).selectExpr(
-            "postal_code", "postal_area", f"{RECODED} AS codigo_postal"
-        )
-        figures = patch_from_donors(codes.join(census, "codigo_postal", "left"), census, (MARITAL_GAP,))
-        self._table = lookup_table(figures.select("postal_code", "codigo_postal", "postal_area", *FIGURES))
+    def __init__(self, layers: MapLayers):
+        census = clean_census(layers.tables["census"])
+        codes = layers.postal_code_areas().selectExpr("*", f"{RECODED} AS codigo_postal")
+        figures = codes.join(census, "codigo_postal", "left")
+        figures = patch_from_donors(figures, census, [MARITAL_GAP])
+        columns = "postal_code", "codigo_postal", "postal_area", *FIGURES
+        self._table = lookup_table(figures.selectExpr(*columns))
 
     def attach(self, plots: DataFrame) -> DataFrame:
         """Add postal_area and the figures by the map's `postal_code`, and recode that."""
@@ -45,34 +40,39 @@ def missing_from_census(by_code: DataFrame, tables: Tables) -> DataFrame:
     return by_code.where("postal_code IS NOT NULL").join(listed, "postal_code", "anti")
 
 
-def poi_counts(tables: Tables, postal_map: ContainingAreas) -> DataFrame:
+def _postal_map_and_pois(layers: MapLayers) -> list:
+    pois = layers.anchors("pois").selectExpr("fid AS id", "layer", "lon", "lat")
+    return run_concurrently(
+        layers.tables.spark, lambda: ContainingAreas(layers, ["postal"]), lambda: materialize(pois)
+    )
+
+
+def _count_by_code(postal_map: ContainingAreas, pois: DataFrame, *keys: str) -> DataFrame:
+    placed = postal_map.of(pois, *keys).where("postal_code IS NOT NULL")
+    return placed.groupBy("postal_code", *keys).agg(F.expr("count(*) AS poi_count"))
+
+
+def poi_counts(layers: MapLayers) -> DataFrame:
     """Count the points of interest of every layer in each postal code."""
-    anchors = map_layers.anchors(tables, "pois").selectExpr("struct(fid, layer) AS id", "lon", "lat")
-    placed = postal_map.of(materialize(anchors)).where("postal_code IS NOT NULL")
-    return placed.groupBy("postal_code", "id.layer").agg(F.expr("count(*) AS poi_count"))
+    return _count_by_code(*_postal_map_and_pois(layers), "layer")
 
 
-def profiles(tables: Tables) -> DataFrame:
+def profiles(layers: MapLayers, plots: DataFrame) -> DataFrame:
     """Summarize each postal code by its plots, land-use mix, amenities and population."""
-    postal_map = ContainingAreas(tables, ["postal"])
-    plots = tables["plots"].selectExpr("struct(id, clase, contructionyear) AS id", "lon", "lat")
-    placed = postal_map.of(plots).where("postal_code IS NOT NULL")
-    placed = materialize(placed.selectExpr("postal_code", "id.clase", "id.contructionyear"))
-    mix = (
-        placed.groupBy("postal_code", "clase")
-        .count()
-        .groupBy("postal_code")
-        .agg(
-            F.expr("sum(count) AS plot_count"),
-            F.expr("min(struct(-count, clase)).clase AS top_class"),
-            F.expr(f"sum(if(clase = '{MAJORITY_CLASS}', count, 0)) / sum(count) AS residential_share"),
-        )
+    postal_map, pois = _postal_map_and_pois(layers)
+    placed = postal_map.of(plots, "clase", "contructionyear").where("postal_code IS NOT NULL")
+    placed = materialize(placed.select("postal_code", "clase", "contructionyear"))
+    by_class = placed.groupBy("postal_code", "clase").count()
+    mix = by_class.groupBy("postal_code").agg(
+        F.expr("sum(count) AS plot_count"),
+        F.expr("min(struct(-count, clase)).clase AS top_class"),
+        F.expr(f"sum(if(clase = '{MAJORITY_CLASS}', count, 0)) / sum(count) AS residential_share"),
     )
     for figures in (
         grouped_median(placed, "postal_code", "contructionyear"),
-        poi_counts(tables, postal_map).groupBy("postal_code").agg(F.expr("sum(poi_count) AS pois")),
-        map_layers.postal_code_areas(tables),
-        clean_census(tables["census"]).selectExpr("codigo_postal AS postal_code", "poblacion_cp"),
+        _count_by_code(postal_map, pois),
+        layers.postal_code_areas(),
+        clean_census(layers.tables["census"]).withColumnRenamed("codigo_postal", "postal_code"),
     ):
         mix = mix.join(figures, "postal_code", "left")
     return mix.selectExpr(
@@ -81,7 +81,7 @@ def profiles(tables: Tables) -> DataFrame:
         "top_class",
         "residential_share",
         "median AS median_year",
-        "coalesce(pois, 0) AS poi_total",
+        "coalesce(poi_count, 0) AS poi_total",
         "postal_area",
         f"{POPULATION_DENSITY} AS population_density",
     )

@@ -1,6 +1,6 @@
-"""Ready-made results: each function takes a session and an input folder and returns a frame.
+"""Ready-made jobs: each function takes a session and an input folder and returns a frame.
 
-Whatever a query saves on the way goes to a new folder inside `spark.checkpoint.dir`. The jobs in
-`landloom.plans` and the command line do the same work with an output folder of your choice.
-The .sql files in `sql/` state some of the results a second time, for DuckDB, as a cross-check.
+A job that writes tables or fitted state on the way also takes an `output` folder. Without one it
+uses a new folder inside `spark.checkpoint.dir`. The files in `sql/` state many of the results a
+second time, for DuckDB, as a cross-check.
 """

@@ -1,7 +1,5 @@
 """Queries that derive, clean, scale and encode the plots' own columns."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions import plot_features
@@ -14,7 +12,7 @@ from landloom.plans.geography import ContainingAreas, NearestFeatures
 from landloom.plans.postal import RECODED
 from landloom.schema import BAND_COLUMNS, CATEGORY_COLUMNS, MEASURES, NUMERIC_COLUMNS, SHAPE_COLUMNS
 from landloom.session import map_concurrently, run_concurrently
-from landloom.sources import map_layers
+from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import DATASETS, Tables
 from landloom.storage import Folder, materialize
 
@@ -27,15 +25,15 @@ _GEO_ENCODINGS = {
 }
 
 
-def _derived(plots: DataFrame, features: dict[str, str], keys: Sequence[str] = ("id",)) -> DataFrame:
-    return plots.selectExpr(*keys, *[f"{sql} AS {name}" for name, sql in features.items()])
+def _derived(plots: DataFrame, features: dict[str, str], *keys: str) -> DataFrame:
+    return plots.selectExpr(*keys, "id", *[f"{sql} AS {name}" for name, sql in features.items()])
 
 
 def coordinate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Centre distances, and sphere, rotation and second-degree features of the coordinates."""
     tables = Tables(spark, sf_dir)
     features = plot_features.coordinate_features(exact_means(tables["plots"], "x", "y"))
-    return _derived(tables.all_plots("x", "y", "lon", "lat"), features, ["dataset", "id"])
+    return _derived(tables.all_plots("x", "y", "lon", "lat"), features, "dataset")
 
 
 def shape_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,25 +51,27 @@ def quality_grades(spark: SparkSession, sf_dir: str, strict: bool = False) -> Da
     return _derived(Tables(spark, sf_dir)["plots"], plot_features.quality_grades(strict))
 
 
-def vegetation_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def vegetation_indices(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """22 vegetation, soil and water indices from the scaled band means."""
     tables = Tables(spark, sf_dir)
     indices = spectral.MeanIndices.fit(tables["plots"])
-    indices.save(Folder.scratch(spark, "indices"))
+    indices.save(Folder.for_output(spark, output))
     return indices.transform(tables.all_plots(*BAND_COLUMNS)).drop(*BAND_COLUMNS)
 
 
-def vegetation_indices_by_quantile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def vegetation_indices_by_quantile(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """23 indices at each of ten band quantiles."""
-    plots = Tables(spark, sf_dir)["plots"]
+    plots = Tables(spark, sf_dir).spread("plots")
     indices = spectral.QuantileIndices.fit(plots)
-    indices.save(Folder.scratch(spark, "indices"))
+    indices.save(Folder.for_output(spark, output))
     return indices.transform(plots)
 
 
 def vegetation_index_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each index averaged over a plot's band quantiles."""
-    plots = Tables(spark, sf_dir)["plots"]
+    plots = Tables(spark, sf_dir).spread("plots")
     return spectral.QuantileIndices.fit(plots).averages(plots)
 
 
@@ -82,20 +82,24 @@ def yuv_colours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spectral.with_yuv_colours(tables.all_plots(*BAND_COLUMNS), extremes).drop(*BAND_COLUMNS)
 
 
-def _principal_components(tables: Tables, columns: list[str]) -> DataFrame:
+def _principal_components(tables: Tables, columns: list[str], output: str | None) -> DataFrame:
     components = Components.fit(tables["plots"], columns)
-    components.save(Folder.scratch(tables.spark, "components"), "components")
+    components.save(Folder.for_output(tables.spark, output), "components")
     return components.transform(tables.all_plots(*columns)).drop(*columns)
 
 
-def band_principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+def band_principal_components(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The 44 band columns reduced to three components, fitted on the labelled plots."""
-    return _principal_components(Tables(spark, sf_dir), BAND_COLUMNS)
+    return _principal_components(Tables(spark, sf_dir), BAND_COLUMNS, output)
 
 
-def shape_principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+def shape_principal_components(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The four shape descriptors reduced to three components, fitted on the labelled plots."""
-    return _principal_components(Tables(spark, sf_dir), SHAPE_COLUMNS)
+    return _principal_components(Tables(spark, sf_dir), SHAPE_COLUMNS, output)
 
 
 def profile_plot_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +118,9 @@ def distinct_category_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoding.category_counts(plots, CATEGORY_COLUMNS)
 
 
-def impute_and_clip(spark: SparkSession, sf_dir: str, impute_all: bool = True) -> DataFrame:
+def impute_and_clip(
+    spark: SparkSession, sf_dir: str, output: str | None = None, impute_all: bool = True
+) -> DataFrame:
     """Measures and quality with training means for missing values, clipped to valid ranges.
 
     Without `impute_all`, missing floors and qualities stay null.
@@ -124,7 +130,7 @@ def impute_and_clip(spark: SparkSession, sf_dir: str, impute_all: bool = True) -
         *MEASURES, f"{plot_features.quality_grades()['quality']} AS quality"
     )
     means = Statistics.fit(plots.where("dataset = 'train'"), columns)
-    means.save(Folder.scratch(spark, "imputation"), "means")
+    means.save(Folder.for_output(spark, output), "means")
     missing = " + ".join(f"int({finite(name)} IS NULL)" for name in columns)
     skipped = [] if impute_all else list(plot_features.VALID_RANGES)
     filled = means.impute(plots.selectExpr("*", f"{missing} AS imputed"), skipped)
@@ -142,28 +148,30 @@ def fill_missing_constants(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _derived(Tables(spark, sf_dir)["plots"], filled)
 
 
-def _saved_scaling(tables: Tables) -> Statistics:
+def _saved_scaling(tables: Tables, output: str | None) -> Statistics:
     statistics = Statistics.fit(tables["plots"], NUMERIC_COLUMNS)
-    statistics.save(Folder.scratch(tables.spark, "scaling"), "scaling")
+    statistics.save(Folder.for_output(tables.spark, output), "scaling")
     return statistics
 
 
-def standard_scale_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def standard_scale_features(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The numeric columns standardized with the training mean and deviation."""
     tables = Tables(spark, sf_dir)
-    return _saved_scaling(tables).standardize(tables.all_plots(*NUMERIC_COLUMNS))
+    return _saved_scaling(tables, output).standardize(tables.all_plots(*NUMERIC_COLUMNS))
 
 
-def minmax_scale_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def minmax_scale_features(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The numeric columns scaled to their range in the training data."""
     tables = Tables(spark, sf_dir)
-    return _saved_scaling(tables).normalize(tables.all_plots(*NUMERIC_COLUMNS))
+    return _saved_scaling(tables, output).normalize(tables.all_plots(*NUMERIC_COLUMNS))
 
 
-def class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def class_balance(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The code, size, share and balancing weight of each land use."""
     labels = encoding.Labels.fit(Tables(spark, sf_dir)["plots"])
-    labels.save(Folder.scratch(spark, "labels"))
+    labels.save(Folder.for_output(spark, output))
     return labels.balance(spark)
 
 
@@ -173,17 +181,17 @@ def category_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoding.with_dense_codes(Tables(spark, sf_dir)["plots"].select("id", *outputs), outputs)
 
 
-def one_hot_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+def one_hot_categories(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The indicator that each plot has in each categorical column; both matrices are stored."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "one-hot")
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
     indicators = encoding.Indicators.fit(tables["plots"], CATEGORY_COLUMNS)
 
     def write_matrix(dataset: str) -> None:
         matrix = indicators.transform(tables[DATASETS[dataset]]).select("id", "indicators")
-        output.write_table(f"one_hot_{dataset}", matrix)
+        folder.write_table(f"one_hot_{dataset}", matrix)
 
     map_concurrently(spark, write_matrix, DATASETS)
-    indicators.save(output)
+    indicators.save(folder)
     return indicators.listed(tables.all_plots(*CATEGORY_COLUMNS), "dataset", "id")
 
 
@@ -197,26 +205,30 @@ def target_encode_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoding.TargetMeans.fit(plots, _REGISTER_ENCODINGS).transform_ordered(plots)
 
 
-def target_encode_new_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def target_encode_new_plots(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Each unlabelled plot's categories as their smoothed mean label in the training data."""
     tables = Tables(spark, sf_dir)
     means = encoding.TargetMeans.fit(_with_label_codes(tables["plots"]), _REGISTER_ENCODINGS)
-    means.save(Folder.scratch(spark, "target-means"))
+    means.save(Folder.for_output(spark, output))
     return means.transform(tables["new_plots"]).select("id", *_REGISTER_ENCODINGS.values())
 
 
 def encode_geo_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The noise level, postal code, metropolitan and air zone of all plots, target-encoded."""
     tables = Tables(spark, sf_dir)
-    points = tables.all_positions()
+    layers = MapLayers(tables)
     noise, areas, labelled = run_concurrently(
         spark,
-        lambda: NearestFeatures(tables, ["noise"]).of(points),
-        lambda: ContainingAreas(tables, ["postal", "metropolitan", "air"]).of(points),
+        lambda: NearestFeatures(layers, ["noise"]),
+        lambda: ContainingAreas(layers, ["postal", "metropolitan", "air"]),
         lambda: _with_label_codes(tables["plots"].select("id", "clase")),
     )
-    categories = with_expressions(noise.join(areas, "id"), {"postal_code": RECODED})
-    categories = materialize(categories.select("id.*", *_GEO_ENCODINGS))
+    points = tables.all_plots("lon", "lat", spread=True)
+    categories = noise.of(points, "dataset").join(areas.of(points, "dataset"), ["id", "dataset"])
+    categories = with_expressions(categories, {"postal_code": RECODED})
+    categories = materialize(categories.select("dataset", "id", *_GEO_ENCODINGS))
     train = categories.where("dataset = 'train'").join(labelled, "id")
     means = encoding.TargetMeans.fit(train, _GEO_ENCODINGS)
     columns = ["id", *_GEO_ENCODINGS.values()]
@@ -224,27 +236,27 @@ def encode_geo_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return means.transform_ordered(train).selectExpr("'train' AS dataset", *columns).union(test)
 
 
-def _saved_clusters(tables: Tables) -> LocationClusters:
-    state = Folder.scratch(tables.spark, "clusters")
+def _saved_clusters(tables: Tables, output: str | None) -> LocationClusters:
+    state = Folder.for_output(tables.spark, output)
     LocationClusters.fit(tables["plots"]).save(state)
     return LocationClusters.load(state)
 
 
-def cluster_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cluster_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each labelled plot's location cluster, out of 100, and its distance to the centre."""
     tables = Tables(spark, sf_dir)
     plots = tables["plots"].select("id", "lon", "lat")
-    return _saved_clusters(tables).assign(plots).drop("lon", "lat")
+    return _saved_clusters(tables, output).assign(plots).drop("lon", "lat")
 
 
-def cluster_new_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cluster_new_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Both datasets assigned to the clusters of the labelled plots."""
     tables = Tables(spark, sf_dir)
-    return _saved_clusters(tables).assign(tables.all_plots("lon", "lat")).drop("lon", "lat")
+    return _saved_clusters(tables, output).assign(tables.all_plots("lon", "lat")).drop("lon", "lat")
 
 
 def cluster_pois(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The points of interest assigned to the clusters of the labelled plots."""
     tables = Tables(spark, sf_dir)
-    assigned = LocationClusters.fit(tables["plots"]).assign(map_layers.anchors(tables, "pois"))
+    assigned = LocationClusters.fit(tables["plots"]).assign(MapLayers(tables).anchors("pois"))
     return assigned.select("fid", "layer", *CLUSTER_COLUMNS)

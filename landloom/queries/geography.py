@@ -3,32 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.functions.values import constant
-from landloom.operators.box_counts import SiteIndex, approximate_neighbour_counts
+from landloom.operators.box_counts import approximate_neighbour_counts
 from landloom.operators.statistics import percentiles
 from landloom.plans import neighbourhood, postal
 from landloom.plans.geography import (
-    AMENITY_KM,
     NOISE_REACH,
     ZONE_COLUMNS,
     AmenityCounts,
     ContainingAreas,
     NearestFeatures,
     nearest_pois,
-    per_point,
     poi_columns,
 )
+from landloom.schema import FIGURES
 from landloom.session import map_concurrently, run_concurrently
-from landloom.sources import map_layers
-from landloom.sources.bus_feeds import bus_stops
-from landloom.sources.census import FIGURES
-from landloom.sources.tables import Tables
+from landloom.sources.map_layers import MapLayers
+from landloom.sources.tables import DATASETS, Tables
 from landloom.storage import Folder, materialize
 
 
-def _nearest(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
+def _inputs(spark: SparkSession, sf_dir: str, plots: str = "plots") -> tuple[MapLayers, DataFrame]:
     tables = Tables(spark, sf_dir)
-    return NearestFeatures(tables, [topic]).of(tables["plots"])
+    return MapLayers(tables), tables.spread(plots)
+
+
+def _nearest(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
+    layers, plots = _inputs(spark, sf_dir)
+    return NearestFeatures(layers, [topic]).of(plots)
 
 
 def nearest_bus_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def nearest_bus_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nearest_transit_station(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plot's nearest metro entrance or rail station."""
+    """Each plot's nearest metro entrance or rail station; the metro wins a tie."""
     return _nearest(spark, sf_dir, "transit")
 
 
@@ -62,7 +63,7 @@ def plot_altitudes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def road_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plot's distance to the two ring roads and the main avenue."""
+    """Each plot's distance to the main lines of the two ring roads and the avenue."""
     return _nearest(spark, sf_dir, "roads")
 
 
@@ -74,53 +75,55 @@ def noise_distance_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_poi_by_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each located plot's nearest point of interest in every layer."""
-    tables = Tables(spark, sf_dir)
-    return nearest_pois(tables["plots"], map_layers.anchors(tables, "pois"))
+    layers, plots = _inputs(spark, sf_dir)
+    return nearest_pois(plots, layers.anchors("pois"))
 
 
 def plot_zone_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metropolitan, school and air-quality zone of each plot."""
-    tables = Tables(spark, sf_dir)
-    return ContainingAreas(tables, list(ZONE_COLUMNS)).of(tables["plots"])
+    layers, plots = _inputs(spark, sf_dir)
+    return ContainingAreas(layers, list(ZONE_COLUMNS)).of(plots)
 
 
 def plot_postal_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postal code of each plot, and how many areas contain it."""
-    tables = Tables(spark, sf_dir)
-    return ContainingAreas(tables, ["postal"]).of(tables["plots"])
+    layers, plots = _inputs(spark, sf_dir)
+    return ContainingAreas(layers, ["postal"]).of(plots)
 
 
 def bus_stop_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of bus stops within 2 km of each plot."""
-    tables = Tables(spark, sf_dir)
-    return AmenityCounts(anchors=None, stops=bus_stops(tables["bus_triples"])).of(tables["plots"])
+    layers, plots = _inputs(spark, sf_dir)
+    return AmenityCounts(stops=layers.bus_stops()).of(plots).select("id", "bus_stops")
+
 
+def poi_counts_by_layer(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The number of points of interest of each layer within 2 km of each plot, if there are any.
 
-def poi_counts_by_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number of points of interest of each layer within 2 km of each plot, if there are any."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "poi-counts")
-    anchors = materialize(map_layers.anchors(tables, "pois").select("layer", "lon", "lat"))
-    columns = poi_columns(anchors)
-    output.write_document("poi_columns", columns)
-    counts = AmenityCounts(anchors, stops=None, columns=columns).of(tables["plots"])
-    wide = output.write_table("poi_counts", counts.drop("poi_total"))
-    numbers = F.expr(f"cast(array({', '.join(columns.values())}) AS array<bigint>)")
-    pairs = F.arrays_zip(constant(list(columns), "array<string>"), numbers)
-    return wide.select("id", F.inline(pairs).alias("layer", "poi_count")).where("poi_count > 0")
+    The same counts are stored with one column per layer, next to the names of those columns.
+    """
+    layers, plots = _inputs(spark, sf_dir)
+    folder = Folder.for_output(spark, output)
+    anchors = materialize(layers.anchors("pois").select("layer", "lon", "lat"))
+    amenities = AmenityCounts(anchors=anchors, columns=poi_columns(anchors))
+    folder.write_document("poi_columns", amenities.columns)
+    stored = folder.write_table("poi_counts", amenities.of(plots).drop("bus_stops", "poi_total"))
+    pairs = "inline(arrays_zip(layers, counts)) AS (layer, poi_count)"
+    return amenities.with_layer_arrays(stored).selectExpr("id", pairs).where("poi_count > 0")
 
 
 def poi_counts_by_postal_code(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of points of interest of each layer in each postal code."""
-    tables = Tables(spark, sf_dir)
-    return postal.poi_counts(tables, ContainingAreas(tables, ["postal"]))
+    return postal.poi_counts(MapLayers(Tables(spark, sf_dir)))
 
 
 def plot_census_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each plot's postal code with its area, census figures and population density."""
+    layers, plots = _inputs(spark, sf_dir)
     codes, census = run_concurrently(
         spark,
-        lambda: plot_postal_codes(spark, sf_dir),
-        lambda: postal.CensusFigures(Tables(spark, sf_dir)),
+        lambda: ContainingAreas(layers, ["postal"]).of(plots),
+        lambda: postal.CensusFigures(layers),
     )
     density = f"{postal.POPULATION_DENSITY} AS population_density"
     return census.attach(codes).selectExpr("id", "postal_code", "postal_area", *FIGURES, density)
@@ -129,27 +132,27 @@ def plot_census_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def postal_codes_without_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postal codes that hold plots but are missing from the census."""
     tables = Tables(spark, sf_dir)
-    codes = ContainingAreas(tables, ["postal"]).of(tables.all_positions())
-    counts = [f"count_if(id.dataset = '{name}') AS {name}_plots" for name in ("train", "test")]
-    return postal.missing_from_census(codes.groupBy("postal_code").agg(*map(F.expr, counts)), tables)
+    points = tables.all_plots("lon", "lat", spread=True)
+    codes = ContainingAreas(MapLayers(tables), ["postal"]).of(points, "dataset")
+    counts = [F.expr(f"count_if(dataset = '{name}') AS {name}_plots") for name in DATASETS]
+    return postal.missing_from_census(codes.groupBy("postal_code").agg(*counts), tables)
 
 
 def postal_code_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each postal code's plots, land-use mix, amenities and population."""
-    return postal.profiles(Tables(spark, sf_dir))
+    return postal.profiles(*_inputs(spark, sf_dir))
 
 
 def _residuals(tables: Tables, compared: str) -> DataFrame:
-    transit = NearestFeatures(tables, ["transit"])
+    transit = NearestFeatures(MapLayers(tables), ["transit"])
 
     def with_transit(name: str) -> DataFrame:
-        plots = tables[name]
-        return materialize(neighbourhood.comparable(plots.join(transit.of(plots), "id")))
+        plots = transit.of(tables.spread(name), "lon", "lat", *neighbourhood.AGE_AND_SHAPE)
+        return materialize(neighbourhood.comparable(plots))
 
     names = sorted({compared, "plots"})
     plots = dict(zip(names, map_concurrently(tables.spark, with_transit, names)))
-    residuals = neighbourhood.with_residuals(plots[compared], plots["plots"])
-    return residuals.select("id", "neighbours", *neighbourhood.RESIDUALS.values())
+    return neighbourhood.residuals(plots[compared], plots["plots"])
 
 
 def neighbour_median_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,23 +161,23 @@ def neighbour_median_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def new_plot_neighbour_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same for each unlabelled plot, against the labelled plots within 7 km."""
+    """Each unlabelled plot's values less the median of the labelled plots within 7 km."""
     return _residuals(Tables(spark, sf_dir), "new_plots")
 
 
 def approx_neighbour_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Medians of age and shape within 7 km, estimated from summaries where plots are dense."""
+    """Medians of age and shape within 7 km, estimated where plots are dense."""
     return neighbourhood.estimated_residuals(Tables(spark, sf_dir)["plots"])
 
 
 def plot_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plots within 5 km of each plot: their number, their share of all, and per inhabitant."""
-    plots = Tables(spark, sf_dir)["plots"]
+    tables = Tables(spark, sf_dir)
     counts, census, total = run_concurrently(
         spark,
-        lambda: neighbourhood.neighbour_counts(plots),
+        lambda: neighbourhood.neighbour_counts(tables.spread("plots")),
         lambda: plot_census_attributes(spark, sf_dir),
-        plots.count,
+        tables["plots"].count,
     )
     return counts.join(census, "id").selectExpr(
         "id",
@@ -196,20 +199,24 @@ def approx_plot_density(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plot_surroundings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unlabelled plot's zone, the amenities within 2 km and the nearest of them all."""
-    tables = Tables(spark, sf_dir)
-    plots = tables["new_plots"]
-    anchors = materialize(map_layers.anchors(tables, "pois").select("fid", "layer", "lon", "lat"))
+    layers, plots = _inputs(spark, sf_dir, "new_plots")
+    anchors = materialize(layers.anchors("pois").select("fid", "layer", "lon", "lat"))
+
+    def count_amenities() -> DataFrame:
+        amenities = AmenityCounts(anchors=anchors, columns=poi_columns(anchors))
+        top_layer = "get(layers, int(array_position(counts, array_max(counts))) - 1)"
+        return amenities.with_layer_arrays(amenities.of(plots)).selectExpr(
+            "id",
+            "poi_total",
+            "bigint(size(array_remove(counts, 0))) AS layer_count",
+            f"if(poi_total > 0, {top_layer}, NULL) AS top_layer",
+        )
+
     zones, counts, nearest = run_concurrently(
         spark,
-        lambda: ContainingAreas(tables, ["metropolitan"]).of(plots),
-        lambda: SiteIndex.build(anchors).count_near(plots, AMENITY_KM),
-        lambda: nearest_pois(plots, anchors, layer="'all'").select("id", "poi_dist2"),
+        lambda: ContainingAreas(layers, ["metropolitan"]).of(plots),
+        count_amenities,
+        lambda: nearest_pois(plots, anchors, layer="'all'"),
     )
-    amenities = {
-        "poi_total": "coalesce(sum(inside), 0)",
-        "layer_count": "count(layer)",
-        "top_layer": "(min(struct(-inside, layer)) FILTER (WHERE inside > 0)).layer",
-        "nearest_dist2": "min(poi_dist2)",
-    }
-    findings = counts.unionByName(nearest, allowMissingColumns=True)
-    return zones.join(per_point(plots, findings, amenities), "id")
+    nearest = nearest.selectExpr("id", "poi_dist2 AS nearest_dist2")
+    return zones.join(counts, "id").join(nearest, "id", "left")

@@ -6,10 +6,11 @@ from landloom.functions.geometry import VERTICES
 from landloom.operators.calibration import Calibration
 from landloom.plans import deliveries
 from landloom.plans.enrich import validate_layers
+from landloom.schema import FIGURES
 from landloom.session import map_concurrently
-from landloom.sources import map_layers
 from landloom.sources.bus_feeds import bus_stops
-from landloom.sources.census import FIGURES, clean_census, patch_from_donors
+from landloom.sources.census import clean_census, patch_from_donors
+from landloom.sources.map_layers import MapLayers, vertices
 from landloom.sources.plot_files import LINE_COLUMNS, LINE_KEY, good_lines
 from landloom.sources.tables import Tables
 from landloom.storage import Folder
@@ -18,11 +19,11 @@ CALIBRATED_COLUMNS = [*LINE_KEY, "file_kind", "id", "lat", "lon", "dist_eucl", "
 CURRENT_COLUMNS = ["id", *LINE_COLUMNS, "x", "y", "area", "clase"]
 
 
-def parse_plot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parse_plot_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The status of every delivered line, with the main fields of the good ones."""
-    output = Folder.scratch(spark, "parse")
-    parsed = deliveries.ingest(Tables(spark, sf_dir)["plot_lines"], output)
-    output.write_table("typed_plots", good_lines(parsed))
+    folder = Folder.for_output(spark, output)
+    parsed = deliveries.ingest(Tables(spark, sf_dir)["plot_lines"], folder)
+    folder.write_table("typed_plots", good_lines(parsed))
     return parsed.selectExpr(
         *LINE_KEY,
         *["status", "id", "x", "y", "q_r_4_0_0", "q_nir_8_1_0", "area", "contructionyear"],
@@ -30,39 +31,42 @@ def parse_plot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def calibrate_plot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def calibrate_plot_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The position and centre distances of every well-formed line."""
-    train, test = deliveries.calibrate(Tables(spark, sf_dir), Folder.scratch(spark, "calibrate"))
+    train, test = deliveries.calibrate(Tables(spark, sf_dir), Folder.for_output(spark, output))
     return train.select(CALIBRATED_COLUMNS).union(test.select(CALIBRATED_COLUMNS))
 
 
-def calibration_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def calibration_residuals(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """How well the calibration fits each control point, with its coefficients."""
     control_points = Tables(spark, sf_dir)["control_points"]
     calibration = Calibration.fit(control_points)
-    calibration.save(Folder.scratch(spark, "calibration"))
+    calibration.save(Folder.for_output(spark, output))
     return calibration.residuals(control_points)
 
 
-def upsert_plot_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_plot_deliveries(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The latest version of every plot, after merging the lines in three deliveries."""
     lines = Tables(spark, sf_dir)["plot_lines"]
-    current = deliveries.upsert(lines, Folder.scratch(spark, "upsert"), deliveries=3)
+    current = deliveries.upsert(lines, Folder.for_output(spark, output), deliveries=3)
     return current.select(*CURRENT_COLUMNS, "versions")
 
 
-def load_poi_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_poi_layers(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every usable point of interest as one longitude and latitude, stored by layer."""
-    anchors = map_layers.anchors(Tables(spark, sf_dir), "pois")
+    anchors = MapLayers(Tables(spark, sf_dir)).anchors("pois")
     # Folder names are encoded, since not every file system takes accents and punctuation.
-    anchors = anchors.selectExpr("*", "url_encode(layer) AS layer_folder").hint("rebalance", "layer")
-    stored = Folder.scratch(spark, "pois").write_table("anchors", anchors, ["layer_folder"])
+    anchors = anchors.hint("rebalance", "layer").selectExpr("*", "url_encode(layer) layer_folder")
+    stored = Folder.for_output(spark, output).write_table("anchors", anchors, ["layer_folder"])
     return stored.select("fid", "layer", "etiqueta", "kind", "lon", "lat")
 
 
-def layer_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def layer_load_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Counts and extents of all map layers, and which of them have no usable shape."""
-    return validate_layers(Tables(spark, sf_dir), Folder.scratch(spark, "layers"))
+    layers = MapLayers.parsed_once(Tables(spark, sf_dir))
+    return validate_layers(layers, Folder.for_output(spark, output))
 
 
 def load_bus_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,11 +74,11 @@ def load_bus_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bus_stops(Tables(spark, sf_dir)["bus_triples"])
 
 
-def load_census(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_census(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """One row of numbers per postal code; the complete rows are also stored on their own."""
-    output = Folder.scratch(spark, "census")
-    census = output.write_table("census", clean_census(Tables(spark, sf_dir)["census"]))
-    output.write_table("complete_census", census.where("complete"))
+    folder = Folder.for_output(spark, output)
+    census = folder.write_table("census", clean_census(Tables(spark, sf_dir)["census"]))
+    folder.write_table("complete_census", census.where("complete"))
     return census
 
 
@@ -86,18 +90,18 @@ def patch_census_from_donors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_traffic_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counting sites that have readings."""
-    sites = map_layers.traffic_sites(Tables(spark, sf_dir))
+    sites = MapLayers(Tables(spark, sf_dir)).traffic_sites()
     return sites.selectExpr("* EXCEPT (parts)", f"bigint(size({VERTICES})) AS vertices")
 
 
-def reproject_map_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reproject_map_layers(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every vertex of the zones and contours in degrees."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "reproject")
+    layers, folder = MapLayers(Tables(spark, sf_dir)), Folder.for_output(spark, output)
 
     def convert(name: str) -> DataFrame:
-        stored = output.write_table(name, map_layers.shapes(tables, name))
+        stored = folder.write_table(name, layers.shapes(name))
         named = stored.selectExpr("*", f"'{name}' AS source_table")
-        return map_layers.vertices(named, "source_table", "fid")
+        return vertices(named, "source_table", "fid")
 
     zones, contours = map_concurrently(spark, convert, ["zones", "contours"])
     return zones.union(contours)
@@ -105,4 +109,4 @@ def reproject_map_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def postal_code_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The area that each postal code covers."""
-    return map_layers.postal_code_areas(Tables(spark, sf_dir))
+    return MapLayers(Tables(spark, sf_dir)).postal_code_areas()

@@ -1,16 +1,18 @@
-"""Queries that train, measure and tune land-use classifiers.
+"""Queries that train, measure and tune land-use classifiers, always on all labelled plots.
 
-They learn from all plots but, unless given another `budget`, with smaller ensembles than the tuned
-ones, so that they answer in interactive time. Pass `BUDGETS["full"]` for the tuned sizes.
+A single model has its tuned size. Stacks and searches fit dozens of models, so they keep to the
+`QUICK` budget unless they are given another; `FULL` has the tuned sizes and all trials.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom.functions.names import choose
 from landloom.models import catalog
-from landloom.models.budget import BUDGETS, Budget
-from landloom.models.features import RegisterFeatures
+from landloom.models.budget import FULL, QUICK, Budget
+from landloom.models.folds import folds_of_plots
 from landloom.models.stacking import out_of_fold_votes, vote_column
-from landloom.operators.encoding import Labels
 from landloom.plans import tune
 from landloom.plans.classify import classify
 from landloom.plans.end_to_end import files_to_submission
@@ -19,120 +21,198 @@ from landloom.plans.matrix import both_matrices
 from landloom.sources.tables import Tables
 from landloom.storage import Folder
 
-QUICK, MEDIUM, FULL = BUDGETS["quick"], BUDGETS["medium"], BUDGETS["full"]
-
 _STACK_RESULT = ["id", "clase", "held_out", "evaluated", "predicted"]
 
 
-def _single_model(spark: SparkSession, sf_dir: str, name: str, budget: Budget) -> DataFrame:
-    holdout = Holdout.of_plots(Tables(spark, sf_dir)["plots"], Folder.scratch(spark, name))
+def _single_model(tables: Tables, output: str | None, name: str, budget: Budget) -> DataFrame:
+    holdout = Holdout.of_plots(tables["plots"], Folder.for_output(tables.spark, output))
     return holdout.evaluate(budget.apply(catalog.MODELS[name]), name).predictions.drop("evaluated")
 
 
-def random_forest_classifier(spark: SparkSession, sf_dir: str, budget: Budget = MEDIUM) -> DataFrame:
+def random_forest_classifier(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+) -> DataFrame:
     """Holdout predictions of a class-weighted random forest."""
-    return _single_model(spark, sf_dir, "random_forest", budget)
+    return _single_model(Tables(spark, sf_dir), output, "random_forest", budget)
 
 
-def extra_trees_classifier(spark: SparkSession, sf_dir: str, budget: Budget = MEDIUM) -> DataFrame:
+def extra_trees_classifier(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+) -> DataFrame:
     """Holdout predictions of a forest of extremely randomized trees."""
-    return _single_model(spark, sf_dir, "extra_trees", budget)
+    return _single_model(Tables(spark, sf_dir), output, "extra_trees", budget)
 
 
-def boosted_trees_classifier(spark: SparkSession, sf_dir: str, budget: Budget = MEDIUM) -> DataFrame:
+def boosted_trees_classifier(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+) -> DataFrame:
     """Holdout predictions of gradient-boosted trees that stop early."""
-    return _single_model(spark, sf_dir, "boosted", budget)
+    return _single_model(Tables(spark, sf_dir), output, "boosted", budget)
 
 
-def balanced_forest_classifier(spark: SparkSession, sf_dir: str, budget: Budget = MEDIUM) -> DataFrame:
+def balanced_forest_classifier(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+) -> DataFrame:
     """Holdout predictions of a forest in which every tree has its own undersample."""
-    return _single_model(spark, sf_dir, "balanced_forest", budget)
+    return _single_model(Tables(spark, sf_dir), output, "balanced_forest", budget)
 
 
-def logistic_classifier(spark: SparkSession, sf_dir: str, budget: Budget = FULL) -> DataFrame:
+def logistic_classifier(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+) -> DataFrame:
     """Holdout predictions of a multinomial logistic regression, as a baseline."""
-    return _single_model(spark, sf_dir, "logistic", budget)
+    return _single_model(Tables(spark, sf_dir), output, "logistic", budget)
 
 
-def out_of_fold_probabilities(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
+def out_of_fold_probabilities(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
+) -> DataFrame:
     """Each labelled plot's class probabilities from six base models that never saw it."""
-    plots = Tables(spark, sf_dir)["plots"]
     learners = [budget.apply(learner) for learner in catalog.BASE_MODELS.values()]
-    votes = out_of_fold_votes(plots, learners, Labels.fit(plots).names, prepare=RegisterFeatures.prepare)
-    pairs = ", ".join(f"'{name}', {vote_column(n)}" for n, name in enumerate(catalog.BASE_MODELS))
-    rows = votes.selectExpr("*", f"stack({len(learners)}, {pairs}) AS (model, probabilities)")
+    votes = out_of_fold_votes(folds_of_plots(Tables(spark, sf_dir)["plots"]), learners)
+    names = {vote_column(place): name for place, name in enumerate(catalog.BASE_MODELS)}
+    rows = votes.withColumnsRenamed(names).unpivot(
+        ["id", "clase", "fold"], list(names.values()), "model", "probabilities"
+    )
     rows = rows.select("id", "model", "clase", "fold", "probabilities")
-    return Folder.scratch(spark, "out-of-fold").write_table("probabilities", rows)
+    return Folder.for_output(spark, output).write_table("probabilities", rows)
 
 
-def _holdout(spark: SparkSession, sf_dir: str, **options) -> Holdout:
-    return Holdout.of_matrix(Tables(spark, sf_dir), Folder.scratch(spark, "evaluation"), **options)
+def _holdout(spark: SparkSession, sf_dir: str, output: str | None, **options) -> Holdout:
+    return Holdout.of_matrix(Tables(spark, sf_dir), Folder.for_output(spark, output), **options)
 
 
-def evaluate_stack(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """Holdout predictions and macro F1 of the full stack."""
-    evaluation = _holdout(spark, sf_dir).evaluate(budget.apply(catalog.STACKS["full"]), "full")
+def evaluate_stack(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    stack: str = "full",
+    run: str = "stack",
+    encoder: str = "target",
+    budget: Budget = QUICK,
+) -> DataFrame:
+    """Holdout predictions and macro F1 of a named stack; a saved matrix and split are reused."""
+    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    evaluation = _holdout(spark, sf_dir, output, encoder=encoder).evaluate(learner, run)
     return evaluation.with_macro_f1(*_STACK_RESULT)
 
 
-def evaluate_custom_stack(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The same for a forest and boosted trees under a logistic model, on one-hot features."""
-    stack = catalog.custom_stack(["random_forest", "boosted"], "logistic", passthrough=True)
-    evaluation = _holdout(spark, sf_dir, encoder="one_hot").evaluate(budget.apply(stack), "custom")
+def evaluate_custom_stack(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    base_models: Sequence[str] = ("random_forest", "boosted"),
+    final_model: str = "logistic",
+    final_settings: dict | None = None,
+    folds: int = 3,
+    encoder: str = "one_hot",
+    passthrough: bool = True,
+    run: str = "custom_stack",
+    budget: Budget = QUICK,
+) -> DataFrame:
+    """Holdout predictions and macro F1 of a stack that is put together from model names."""
+    stack = catalog.custom_stack(base_models, final_model, final_settings, folds, passthrough)
+    evaluation = _holdout(spark, sf_dir, output, encoder=encoder).evaluate(budget.apply(stack), run)
     return evaluation.with_macro_f1(*_STACK_RESULT)
 
 
-def evaluate_bagged_boosting(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
+def evaluate_bagged_boosting(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    run: str = "bagged_boosting",
+    budget: Budget = FULL,
+) -> DataFrame:
     """Holdout predictions and macro F1 of five boosted models on their own undersamples."""
-    bag = budget.without("bags").apply(catalog.MODELS["bagged_boosting"])
-    evaluation = _holdout(spark, sf_dir, thin_majority=False).evaluate(bag, "bagged_boosting")
+    bag = budget.apply(catalog.MODELS["bagged_boosting"])
+    evaluation = _holdout(spark, sf_dir, output, thin_majority=False).evaluate(bag, run)
     return evaluation.with_macro_f1("id", "clase", "held_out", "predicted")
 
 
-def compare_stack_variants(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
+def compare_stack_variants(
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
+) -> DataFrame:
     """The five final stacks, ranked by their holdout metrics."""
     stacks = {name: budget.apply(stack) for name, stack in catalog.STACKS.items()}
-    return _holdout(spark, sf_dir).compare(stacks)
-
-
-def _tuning(spark: SparkSession, sf_dir: str, space: dict, trials: int, budget: Budget) -> tune.Tuning:
-    holdout = _holdout(spark, sf_dir)
-    return tune.Tuning(holdout, budget.narrow(space), "search", budget.limit("trials", trials))
-
-
-def tune_stack(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The trials of a search for the settings of the full stack's final model."""
-    tuning = _tuning(spark, sf_dir, catalog.FINAL_MODEL_SPACE, tune.TRIALS, budget)
-    trials = tuning.final_model(budget.apply(catalog.STACKS["full"]))
-    return trials.drop("feature_share", "row_share", "l2_penalty")
-
-
-def tune_base_model(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The trials of a search for the settings of the random forest."""
-    tuning = _tuning(spark, sf_dir, catalog.BASE_MODEL_SPACES["random_forest"], tune.TRIALS, budget)
-    return tuning.base_model(budget.apply(catalog.MODELS["random_forest"]))
-
-
-def tune_boosted_trees(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
+    return _holdout(spark, sf_dir, output).compare(stacks)
+
+
+def _tuning(holdout: Holdout, space: dict, run: str, trials: int, budget: Budget) -> tune.Tuning:
+    return tune.Tuning(holdout, budget.narrow(space), run, budget.limit("trials", trials))
+
+
+def tune_stack(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    stack: str = "full",
+    run: str = "stack_search",
+    trials: int = 50,
+    reuse: bool = True,
+    budget: Budget = QUICK,
+) -> DataFrame:
+    """The trials of a search for the settings of a stack's final model."""
+    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    holdout = _holdout(spark, sf_dir, output, reuse=reuse)
+    tuning = _tuning(holdout, catalog.FINAL_MODEL_SPACE, run, trials, budget)
+    return tuning.final_model(learner).drop("feature_share", "row_share", "l2_penalty")
+
+
+def tune_base_model(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    model: str = "random_forest",
+    run: str = "base_model_search",
+    trials: int = 50,
+    budget: Budget = QUICK,
+) -> DataFrame:
+    """The trials of a search for the settings of one base model."""
+    space = choose(catalog.BASE_MODEL_SPACES, model, "base model")
+    tuning = _tuning(_holdout(spark, sf_dir, output), space, run, trials, budget)
+    return tuning.base_model(budget.apply(catalog.BASE_MODELS[model]))
+
+
+def tune_boosted_trees(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    run: str = "boosting_search",
+    trials: int = 40,
+    budget: Budget = QUICK,
+) -> DataFrame:
     """The trials of a search for the settings of class-weighted boosted trees."""
-    tuning = _tuning(spark, sf_dir, catalog.BOOSTING_SPACE, tune.BOOSTING_TRIALS, budget)
-    return tuning.weighted_model(budget.apply(catalog.MODELS["boosted"]))
+    tuning = _tuning(_holdout(spark, sf_dir, output), catalog.BOOSTING_SPACE, run, trials, budget)
+    return tuning.weighted_model(catalog.BASE_MODELS["boosted"])
 
 
 def tune_undersampling_share(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
     """How well a random forest does with each share of the majority class."""
-    forest = budget.apply(catalog.MODELS["random_forest"])
+    forest = budget.apply(catalog.BASE_MODELS["random_forest"])
     return tune.compare_kept_shares(Tables(spark, sf_dir)["plots"], forest)
 
 
-def classify_new_plots(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The land use of every unlabelled plot, by the full stack trained on all labelled ones."""
-    output = Folder.scratch(spark, "classify")
-    matrices = both_matrices(Tables(spark, sf_dir), output)
-    return classify(*matrices, budget.apply(catalog.STACKS["full"]), output)
-
-
-def plot_files_to_submission(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
+def classify_new_plots(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    stack: str = "full",
+    reuse: bool = False,
+    budget: Budget = QUICK,
+) -> DataFrame:
+    """The land use of every unlabelled plot, by a stack trained on all labelled ones."""
+    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    folder = Folder.for_output(spark, output)
+    return classify(*both_matrices(Tables(spark, sf_dir), folder, reuse), learner, folder, stack)
+
+
+def plot_files_to_submission(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    stack: str = "full",
+    budget: Budget = QUICK,
+) -> DataFrame:
     """The position, zone and land use of every unlabelled plot in the delivered files."""
-    stack = budget.apply(catalog.STACKS["full"])
-    return files_to_submission(Tables(spark, sf_dir), stack, Folder.scratch(spark, "submission"))
+    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    return files_to_submission(Tables(spark, sf_dir), learner, Folder.for_output(spark, output))

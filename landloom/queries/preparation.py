@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.plans.enrich import GEO_FEATURES, enrich, save_enrichment_state
+from landloom.plans.enrich import GEO_FEATURES, Enrichment, enrich
 from landloom.plans.matrix import both_matrices, training_matrix
 from landloom.schema import GEO_CATEGORIES
 from landloom.sources.tables import Tables
@@ -27,27 +27,31 @@ MAIN_FEATURES = [
 ]
 
 
-def enrich_labeled_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def enrich_labeled_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The geographic features of the labelled plots."""
     tables = Tables(spark, sf_dir)
-    enriched = enrich(tables, tables["plots"], "train", Folder.scratch(spark, "enrich"))
+    enriched = enrich(tables, tables.spread("plots"), "train", Folder.for_output(spark, output))
     return enriched.select("id", *GEO_FEATURES)
 
 
-def enrich_new_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def enrich_new_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The geographic features of the unlabelled plots, with the labelled plots' clusters."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "enrich")
-    save_enrichment_state(tables, tables["plots"], output)
-    return enrich(tables, tables["new_plots"], "test", output).select("id", *GEO_FEATURES)
+    tables = Tables(spark, sf_dir)
+    enrichment = Enrichment(tables, Folder.for_output(spark, output), training=tables["plots"])
+    return enrichment.write(tables.spread("new_plots"), "test").select("id", *GEO_FEATURES)
 
 
-def prepare_training_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def prepare_training_matrix(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The main features of the labelled plots, imputed and standardized."""
-    matrix = training_matrix(Tables(spark, sf_dir), Folder.scratch(spark, "matrix"))
+    matrix = training_matrix(Tables(spark, sf_dir), Folder.for_output(spark, output))
     return matrix.select("id", "label_code", *MAIN_FEATURES)
 
 
-def prepare_scoring_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def prepare_scoring_matrix(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The main features of the unlabelled plots, by the statistics of the labelled ones."""
-    _, matrix = both_matrices(Tables(spark, sf_dir), Folder.scratch(spark, "matrix"))
+    _, matrix = both_matrices(Tables(spark, sf_dir), Folder.for_output(spark, output))
     return matrix.select("id", *MAIN_FEATURES)

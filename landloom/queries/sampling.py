@@ -12,17 +12,21 @@ from landloom.sources.tables import Tables
 from landloom.storage import Folder, lookup_table, materialize
 
 
-def undersample_majority_class(spark: SparkSession, sf_dir: str) -> DataFrame:
+def undersample_majority_class(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Which plots stay when exactly 11% of the residential ones are kept."""
     plots = Tables(spark, sf_dir)["plots"]
     kept = sampling.keep_majority_share(plots)
-    Folder.scratch(spark, "undersample").write_table("kept_plots", plots.where(kept))
+    Folder.for_output(spark, output).write_table("kept_plots", plots.where(kept))
     marked = plots.select("id", "clase", kept.alias("kept"))
     sizes = marked.groupBy("clase").agg(F.expr("count_if(kept) AS class_kept"))
     return marked.join(lookup_table(sizes), "clase").select("id", "clase", "kept", "class_kept")
 
 
-def oversample_minority_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def oversample_minority_classes(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Synthetic plots that double every minority class; they are stored with the real ones."""
     plots = Tables(spark, sf_dir)["plots"]
     scaled = Statistics.fit(plots, MEASURES).standardize(plots)
@@ -30,18 +34,21 @@ def oversample_minority_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = scaled.selectExpr("id", "clase", features)
     synthetic = oversample(vectors)
     training = vectors.unionByName(synthetic, allowMissingColumns=True)
-    stored = Folder.scratch(spark, "oversample").write_table("oversampled_plots", training)
+    stored = Folder.for_output(spark, output).write_table("oversampled_plots", training)
     return stored.where("synthetic_no IS NOT NULL").select(synthetic.columns)
 
 
-def stratified_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stratified_holdout_split(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Which 15% of each class are held out, and which of those are evaluated."""
-    output = Folder.scratch(spark, "split")
-    split = sampling.with_evaluated(materialize(sampling.with_holdout(Tables(spark, sf_dir)["plots"])))
+    folder = Folder.for_output(spark, output)
+    split = materialize(sampling.with_holdout(Tables(spark, sf_dir)["plots"]))
+    split = sampling.with_evaluated(split)
     run_concurrently(
         spark,
-        lambda: output.write_table("training_plots", split.where("NOT held_out")),
-        lambda: output.write_table("holdout_plots", split.where("held_out")),
+        lambda: folder.write_table("training_plots", split.where("NOT held_out")),
+        lambda: folder.write_table("holdout_plots", split.where("held_out")),
     )
     return split.select("id", "clase", "class_rows", "held_out", "evaluated")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.models.budget import BUDGETS, Budget
+from landloom.models.budget import QUICK, Budget
 from landloom.models.catalog import MODELS
 from landloom.models.land_use import TrainingSet
 from landloom.operators.calibration import Calibration
@@ -14,43 +14,50 @@ from landloom.streaming import deliveries, new_plots
 from landloom.streaming.runner import read_batches
 
 
-def stream_calibrate_plot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_calibrate_plot_files(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The position and centre distances of every well-formed line, each line once."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "stream")
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
     calibration = Calibration.fit(tables["control_points"])
-    deliveries.start_calibration(tables.stream("plot_lines"), calibration, output).awaitTermination()
-    return read_batches(output, "calibrated").select(CALIBRATED_COLUMNS)
+    lines = tables.stream("plot_lines")
+    deliveries.start_calibration(lines, calibration, folder).awaitTermination()
+    return read_batches(folder, "calibrated").select(CALIBRATED_COLUMNS)
 
 
-def stream_upsert_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_upsert_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The latest version of every plot."""
-    output = Folder.scratch(spark, "stream")
-    deliveries.start_upserts(Tables(spark, sf_dir).stream("plot_lines"), output).awaitTermination()
-    return CurrentPlots(output / "current_plots").read().select(CURRENT_COLUMNS)
+    folder = Folder.for_output(spark, output)
+    deliveries.start_upserts(Tables(spark, sf_dir).stream("plot_lines"), folder).awaitTermination()
+    return CurrentPlots(folder / "current_plots").read().select(CURRENT_COLUMNS)
 
 
-def stream_daily_class_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_class_mix(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The land-use mix of the labelled deliveries of each export day."""
-    output = Folder.scratch(spark, "stream")
-    deliveries.start_class_mix(Tables(spark, sf_dir).stream("plot_lines"), output).awaitTermination()
-    return output.read_table("daily_class_mix")
+    folder = Folder.for_output(spark, output)
+    deliveries.start_class_mix(Tables(spark, sf_dir).stream("plot_lines"), folder).awaitTermination()
+    return folder.read_table("daily_class_mix")
 
 
-def stream_enrich_new_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_enrich_new_plots(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Geographic features of the unlabelled plots."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "stream")
-    new_plots.start_enrichment(tables.stream("new_plots"), tables, output).awaitTermination()
-    return read_batches(output, "enriched").select("id", *new_plots.STREAMED_FEATURES)
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
+    new_plots.start_enrichment(tables.stream("new_plots"), tables, folder).awaitTermination()
+    return read_batches(folder, "enriched").select("id", *new_plots.STREAMED_FEATURES)
 
 
 def stream_classify_new_plots(
-    spark: SparkSession, sf_dir: str, budget: Budget = BUDGETS["medium"]
+    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """What a saved forest predicts for arriving plots, next to its answer before it was saved."""
-    tables, output = Tables(spark, sf_dir), Folder.scratch(spark, "stream")
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
     model = TrainingSet.of(tables["plots"], "register").train(budget.apply(MODELS["random_forest"]))
-    model.save(output / "model")
+    model.save(folder / "model")
     arriving = tables.stream("new_plots")
-    new_plots.start_classification(arriving, output / "model", output).awaitTermination()
+    new_plots.start_classification(arriving, folder / "model", folder).awaitTermination()
     expected = model.predict(tables["new_plots"]).selectExpr("id", "predicted AS batch_predicted")
-    return read_batches(output, "classified").join(expected, "id")
+    return read_batches(folder, "classified").join(expected, "id")

@@ -1,6 +1,4 @@
-"""Column names and types of the land register."""
-
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+"""Column names and types of the land register and its map layers."""
 
 # Short band name -> its name in the register's columns.
 BANDS = {"r": "r_4", "g": "g_3", "b": "b_2", "nir": "nir_8"}
@@ -24,26 +22,57 @@ GEO_CATEGORIES = ["noise", "postal_code", "metro_zone", "air_zone"]
 MAJORITY_CLASS = "RESIDENTIAL"
 KEPT_PERCENT = 11
 
-# The fields of a delivered line, in file order. Unlabelled files lack the last one.
-PLOT_FILE_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("x", LongType()),
-        StructField("y", LongType()),
-        *[StructField(name, DoubleType()) for name in MEASURES],
-        StructField("cadastralqualityid", StringType()),
-        StructField("clase", StringType()),
-    ]
+# The census figures that are kept as text, and those that are numbers already.
+TEXT_FIGURES = (
+    "edad_media",
+    "p_poblacion_menor_de_18",
+    "p_poblacion_mayor_65",
+    "media_personas_por_hogar",
+    "p_hogares_unipersonales",
+    "poblacion_cp",
+    "poblacion_municipio",
+    "renta_media_por_hogar",
 )
+MARITAL_SHARES = ("p_solteros", "p_casados", "p_viudos", "p_separados", "p_divorciados")
+FIGURES = TEXT_FIGURES + MARITAL_SHARES
 
-PLOT_LINES_SCHEMA = (
-    "file_name string, line_no bigint, file_kind string, exported_at timestamp, line_text string"
-)
+# The fields of a delivered line, in file order. Unlabelled files lack the last one.
+PLOT_FILE_FIELDS = {
+    "id": "string",
+    "x": "bigint",
+    "y": "bigint",
+    **dict.fromkeys(MEASURES, "double"),
+    "cadastralqualityid": "string",
+    "clase": "string",
+}
 
-NEW_PLOTS_SCHEMA = ", ".join(
-    [
-        "id string, codigo_municipio bigint, x bigint, y bigint, lon double, lat double",
-        *[f"{name} double" for name in MEASURES],
-        "cadastralqualityid string",
-    ]
+
+def _all_of_type(names, data_type: str) -> str:
+    return ", ".join(f"{name} {data_type}" for name in names)
+
+
+_PLOT = (
+    "id string, codigo_municipio bigint, x bigint, y bigint, lon double, lat double, "
+    f"{_all_of_type(MEASURES, 'double')}, cadastralqualityid string"
 )
+
+TABLE_SCHEMAS = {
+    "plots": f"{_PLOT}, clase string",
+    "new_plots": _PLOT,
+    "plot_lines": (
+        "file_name string, line_no bigint, file_kind string, exported_at timestamp, "
+        "line_text string"
+    ),
+    "control_points": "lugar string, x bigint, y bigint, lat double, lon double",
+    "census": (
+        "row_no bigint, codigo_postal bigint, codigo_municipio bigint, "
+        f"{_all_of_type(TEXT_FIGURES, 'string')}, {_all_of_type(MARITAL_SHARES, 'double')}"
+    ),
+    "postal_areas": "fid bigint, geocodigo bigint, wkt string",
+    "zones": "fid bigint, layer string, zone_label string, wkt string",
+    "contours": "fid bigint, nm_cota double, wkt string",
+    "roads": "fid bigint, road string, wkt string",
+    "traffic_sensors": "fid bigint, hp_t string, valor_hp_t string, wkt string",
+    "pois": "fid bigint, layer string, etiqueta string, wkt string",
+    "bus_triples": "subj string, pred string, obj string, is_literal boolean, feed string",
+}

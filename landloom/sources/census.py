@@ -6,28 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.values import double, finite, number, with_expressions
+from landloom.schema import FIGURES, MARITAL_SHARES, TABLE_SCHEMAS, TEXT_FIGURES
 
+# The one figure that is written with a thousands comma.
 INCOME = "renta_media_por_hogar"
-TEXT_FIGURES = (
-    "edad_media",
-    "p_poblacion_menor_de_18",
-    "p_poblacion_mayor_65",
-    "media_personas_por_hogar",
-    "p_hogares_unipersonales",
-    "poblacion_cp",
-    "poblacion_municipio",
-    INCOME,
-)
-MARITAL_SHARES = ("p_solteros", "p_casados", "p_viudos", "p_separados", "p_divorciados")
-FIGURES = TEXT_FIGURES + MARITAL_SHARES
-
-SHEET_SCHEMA = ", ".join(
-    [
-        "row_no bigint, codigo_postal bigint, codigo_municipio bigint",
-        *[f"{name} string" for name in TEXT_FIGURES],
-        *[f"{name} double" for name in MARITAL_SHARES],
-    ]
-)
 
 
 @dataclass(frozen=True)
@@ -48,7 +30,7 @@ MARITAL_GAP = DonorRule(28524, 28522, MARITAL_SHARES)
 def read_census_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read the sheet as comma-separated text with a header and quoted fields."""
     return spark.read.csv(
-        path, SHEET_SCHEMA, header=True, escape='"', multiLine=True, enforceSchema=False
+        path, TABLE_SCHEMAS["census"], header=True, escape='"', multiLine=True, enforceSchema=False
     )
 
 
@@ -71,7 +53,7 @@ def clean_census(sheet: DataFrame) -> DataFrame:
 def patch_from_donors(
     rows: DataFrame, census: DataFrame, rules: tuple[DonorRule, ...] = (WHOLE_ROW_GAP, MARITAL_GAP)
 ) -> DataFrame:
-    """Fill rows of figures from donors in the cleaned census; `donor` names the code copied from."""
+    """Fill rows of figures from donors in the cleaned census; `donor` is the code copied from."""
     wanted = F.col("codigo_postal").isin([rule.donor for rule in rules])
     donors = {row.codigo_postal: row for row in census.where(wanted).collect()}
     rows = rows.withColumn("donor", F.lit(None).cast("bigint"))

@@ -1,6 +1,6 @@
 """The map layers as validated shapes in degrees."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,11 @@ from landloom.functions.geometry import (
     planar_area,
 )
 from landloom.functions.projection import parts_to_degrees, path_to_degrees
-from landloom.functions.values import number
+from landloom.functions.values import evaluate_once, number
+from landloom.session import map_concurrently
+from landloom.sources.bus_feeds import bus_stops
 from landloom.sources.tables import Tables
+from landloom.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -39,89 +42,104 @@ MAP_TABLES = {
 }
 
 
-def _parsed(tables: Tables, name: str) -> DataFrame:
-    return parse_shapes(tables[name], MAP_TABLES[name].kinds, MAP_TABLES[name].projected)
-
-
-def usable_shapes(tables: Tables, name: str) -> DataFrame:
-    """The rows of a map table that have a usable shape, in the table's own coordinates."""
-    return _parsed(tables, name).where("problem IS NULL").drop("wkt", "problem")
-
-
-def shapes(tables: Tables, name: str) -> DataFrame:
-    """The usable rows of a map table, with `kind` and with `parts` in degrees."""
-    usable = usable_shapes(tables, name)
-    if not MAP_TABLES[name].projected:
-        return usable
-    return usable.withColumn("parts", F.explode(F.array(F.expr(parts_to_degrees("parts")))))
-
-
-def anchors(tables: Tables, name: str) -> DataFrame:
-    """The usable rows of a projected table, each reduced to one `lon` and `lat`."""
-    position = path_to_degrees(f"array_compact(array({anchor('kind', 'parts')}))")
-    usable = usable_shapes(tables, name)
-    return usable.selectExpr("*", f"inline({position}) AS (lon, lat)").drop("parts")
-
-
-def traffic_sites(tables: Tables) -> DataFrame:
-    """The counting sites that have a usable shape and both readings."""
-    readings = {"peak_hour": F.expr(number("hp_t")), "peak_volume": F.expr(number("valor_hp_t"))}
-    sites = shapes(tables, "traffic_sensors").withColumns(readings).dropna(subset=list(readings))
-    return sites.select("fid", *readings, "kind", "parts")
-
-
-def postal_shapes(tables: Tables) -> DataFrame:
-    """The usable areas of the postal map that have a postal code."""
-    return shapes(tables, "postal_areas").where("geocodigo != 0")
-
-
-def postal_code_areas(tables: Tables) -> DataFrame:
-    """Each postal code's total area in square degrees, and the number of its features."""
-    return (
-        postal_shapes(tables)
-        .selectExpr("geocodigo AS postal_code", f"{planar_area('parts')} AS area")
-        .groupBy("postal_code")
-        .agg(F.sum("area").alias("postal_area"), F.count("*").alias("features"))
-    )
-
+@dataclass(frozen=True)
+class MapLayers:
+    """The map tables of an input folder. Each use parses just the rows that it asks for."""
+
+    tables: Tables
+    _stored: dict[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def parsed_once(cls, tables: Tables) -> "MapLayers":
+        """Parse and store all tables right away, for a job that uses each of them repeatedly."""
+        parse = cls(tables)._parsed
+        stored = map_concurrently(tables.spark, lambda name: materialize(parse(name)), MAP_TABLES)
+        return cls(tables, dict(zip(MAP_TABLES, stored)))
+
+    def _parsed(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored[name]
+        table = MAP_TABLES[name]
+        return parse_shapes(self.tables.spread(name), table.kinds, table.projected)
+
+    def usable(self, name: str) -> DataFrame:
+        """The rows of a map table that have a usable shape, in the table's own coordinates."""
+        return self._parsed(name).where("problem IS NULL").drop("wkt", "problem")
+
+    def shapes(self, name: str) -> DataFrame:
+        """The usable rows of a map table, with `kind` and with `parts` in degrees."""
+        if not MAP_TABLES[name].projected:
+            return self.usable(name)
+        metres = self.usable(name).withColumnRenamed("parts", "metres")
+        return evaluate_once(metres, parts=parts_to_degrees("metres")).drop("metres")
+
+    def anchors(self, name: str) -> DataFrame:
+        """The usable rows of a projected table, each reduced to one `lon` and `lat`."""
+        position = path_to_degrees(f"array_compact(array({anchor('kind', 'parts')}))")
+        return self.usable(name).selectExpr("* EXCEPT (parts)", f"inline({position}) AS (lon, lat)")
+
+    def bus_stops(self) -> DataFrame:
+        """The stops of all bus feeds, with `lon` and `lat`."""
+        return bus_stops(self.tables["bus_triples"])
+
+    def traffic_sites(self) -> DataFrame:
+        """The counting sites that have a usable shape and both readings."""
+        sites = self.shapes("traffic_sensors").selectExpr(
+            "fid",
+            f"{number('hp_t')} AS peak_hour",
+            f"{number('valor_hp_t')} AS peak_volume",
+            "kind",
+            "parts",
+        )
+        return sites.where("peak_hour IS NOT NULL AND peak_volume IS NOT NULL")
+
+    def postal_shapes(self) -> DataFrame:
+        """The usable areas of the postal map that have a postal code."""
+        return self.shapes("postal_areas").where("geocodigo != 0")
+
+    def postal_code_areas(self) -> DataFrame:
+        """Each postal code's total area in square degrees, and the number of its features."""
+        return (
+            self.postal_shapes()
+            .selectExpr("geocodigo AS postal_code", f"{planar_area('parts')} AS area")
+            .groupBy("postal_code")
+            .agg(F.sum("area").alias("postal_area"), F.count("*").alias("features"))
+        )
 
-def vertices(converted: DataFrame, *keys: str) -> DataFrame:
+    def _of_all_tables(self, *columns: str) -> DataFrame:
+        features = [
+            self._parsed(name).selectExpr(
+                f"'{name}' AS source_table",
+                f"{table.layer_column or repr(name)} AS layer",
+                *columns,
+            )
+            for name, table in MAP_TABLES.items()
+        ]
+        return reduce(DataFrame.union, features)
+
+    def unusable_features(self) -> DataFrame:
+        """The features of all tables whose shape cannot be used, with its text and the reason."""
+        return self._of_all_tables("fid", "problem AS reason", "wkt").where("reason IS NOT NULL")
+
+    def report(self) -> DataFrame:
+        """Counts and extent of every layer; a layer without any usable shape has failed."""
+        figures = [
+            "count(*) AS features",
+            "count(points) AS usable",
+            "coalesce(sum(array_size(points)), 0) AS vertices",
+            "min(array_min(points.x)) AS min_x",
+            "min(array_min(points.y)) AS min_y",
+            "max(array_max(points.x)) AS max_x",
+            "max(array_max(points.y)) AS max_y",
+            "count(points) = 0 AS failed",
+        ]
+        features = self._of_all_tables(f"if(problem IS NULL, {VERTICES}, NULL) AS points")
+        return features.groupBy("source_table", "layer").agg(*map(F.expr, figures))
+
+
+def vertices(shapes: DataFrame, *keys: str) -> DataFrame:
     """One row per vertex of shapes in degrees, numbered in the order that their text lists them."""
     numbered = """flatten(transform(flatten(parts), (path, path_no) ->
         transform(path, v -> named_struct('path_no', path_no, 'lon', v.x, 'lat', v.y))))"""
-    rows = converted.selectExpr(*keys, f"posexplode({numbered}) AS (vertex_no, vertex)")
+    rows = shapes.selectExpr(*keys, f"posexplode({numbered}) AS (vertex_no, vertex)")
     return rows.select(*keys, "vertex_no", "vertex.*")
-
-
-def inspect_features(tables: Tables) -> DataFrame:
-    """One row per feature of all map tables: its size and extent, or its problem and text."""
-    measures = {"vertices": f"size({VERTICES})"} | {
-        f"{end}_{axis}": f"array_{end}({VERTICES}.{axis})" for end in ("min", "max") for axis in "xy"
-    }
-    features = [
-        _parsed(tables, name).selectExpr(
-            f"'{name}' AS source_table",
-            f"{table.layer_column or repr(name)} AS layer",
-            "fid",
-            "problem",
-            "if(problem IS NULL, NULL, wkt) AS wkt",
-            *[f"if(problem IS NULL, {sql}, NULL) AS {column}" for column, sql in measures.items()],
-        )
-        for name, table in MAP_TABLES.items()
-    ]
-    return reduce(DataFrame.union, features)
-
-
-def summarize_layers(inspected: DataFrame) -> DataFrame:
-    """Counts and extent of every layer; a layer without any usable shape has failed."""
-    return (
-        inspected.groupBy("source_table", "layer")
-        .agg(
-            F.count("*").alias("features"),
-            F.count("vertices").alias("usable"),
-            F.zeroifnull(F.sum("vertices")).alias("vertices"),
-            *[F.min(name).alias(name) for name in ("min_x", "min_y")],
-            *[F.max(name).alias(name) for name in ("max_x", "max_y")],
-        )
-        .withColumn("failed", F.col("usable") == 0)
-    )

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.functions.values import evaluate_once, matches, number, trimmed
-from landloom.schema import MEASURES, PLOT_FILE_SCHEMA
+from landloom.functions.values import BLANK, NUMBER, evaluate_once, matches, trimmed
+from landloom.schema import MEASURES, PLOT_FILE_FIELDS
 from landloom.storage import lookup_table, materialize
 
 LINE_KEY = ["file_name", "line_no"]
 LINE_COLUMNS = [*LINE_KEY, "file_kind", "exported_at"]
-FIELDS = PLOT_FILE_SCHEMA.fieldNames()
+FIELDS = list(PLOT_FILE_FIELDS)
 IS_LABELLED = "(file_kind = 'train')"
 
-_COORDINATE = "[+-]?[0-9]{1,18}"
+_COORDINATE = f"[|]{BLANK}*+[+-]?+[0-9]{{1,18}}+{BLANK}*+"
+_MEASURE = f"[|]{BLANK}*+(?:{NUMBER}|NA)?+{BLANK}*+"
+# One match checks the spelling of all the numbers in a line.
+_WELL_SPELLED = f"(?s)[^|]*+(?:{_COORDINATE}){{2}}+(?:{_MEASURE}){{{len(MEASURES)}}}+[|].*+"
 
 
 def read_plot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,21 @@ def read_plot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _field(name: str) -> str:
-    return f"get(fields, {FIELDS.index(name)})"
+    """A field's trimmed text, or null if it is absent."""
+    text = trimmed(f"get(fields, {FIELDS.index(name)})")
+    return f"if({text} IN ('', 'NA'), NULL, {text})"
+
+
+_STATUS = f"""CASE
+    WHEN line_text IS NULL OR {trimmed("line_text")} = '' THEN 'blank'
+    WHEN {_field("id")} = 'ID' THEN 'header'
+    WHEN size(fields) != {len(FIELDS)} - int(NOT {IS_LABELLED}) THEN 'field_count'
+    WHEN {_field("id")} IS NULL
+        OR {IS_LABELLED} AND {_field("clase")} IS NULL
+        OR greatest(array_max(measures), -array_min(measures)) = double('inf')
+        OR NOT {matches("line_text", _WELL_SPELLED)} THEN 'bad_field'
+    ELSE 'ok'
+END"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -53,26 +70,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Only lines that are not 'ok' keep their text. `lines` may be a stream.
     """
-    fields = f"""transform(
-        transform(split(line_text, '[|]'), field -> {trimmed("field")}),
-        field -> if(field IN ('', 'NA'), NULL, field))"""
-    measure_texts = f"slice(fields, {FIELDS.index(MEASURES[0]) + 1}, {len(MEASURES)})"
-    status = f"""CASE
-        WHEN line_text IS NULL OR {trimmed("line_text")} = '' THEN 'blank'
-        WHEN {_field("id")} = 'ID' THEN 'header'
-        WHEN size(fields) != {len(FIELDS)} - int(NOT {IS_LABELLED}) THEN 'field_count'
-        WHEN {_field("id")} IS NOT NULL
-            AND {matches(_field("x"), _COORDINATE)} AND {matches(_field("y"), _COORDINATE)}
-            AND size(array_compact(measures)) = size(array_compact({measure_texts}))
-            AND (NOT {IS_LABELLED} OR {_field("clase")} IS NOT NULL) THEN 'ok'
-        ELSE 'bad_field'
-    END"""
+    measures = f"slice(fields, {FIELDS.index(MEASURES[0]) + 1}, {len(MEASURES)})"
     lines = lines.dropDuplicates(LINE_KEY) if lines.isStreaming else lines.distinct()
-    lines = evaluate_once(lines, fields=fields)
-    lines = evaluate_once(lines, measures=f"transform({measure_texts}, text -> {number('text')})")
-    lines = evaluate_once(lines, status=status)
+    lines = evaluate_once(lines, fields=r"split(line_text, r'\|')")
+    lines = evaluate_once(lines, measures=f"try_cast({measures} AS array<double>)")
+    lines = evaluate_once(lines, status=_STATUS)
 
-    typed = {f.name: f"cast({_field(f.name)} AS {f.dataType.simpleString()})" for f in PLOT_FILE_SCHEMA}
+    typed = {name: f"cast({_field(name)} AS {kind})" for name, kind in PLOT_FILE_FIELDS.items()}
     typed |= {name: f"get(measures, {place})" for place, name in enumerate(MEASURES)}
     typed["absent_measures"] = f"{len(MEASURES)} - size(array_compact(measures))"
     return lines.selectExpr(

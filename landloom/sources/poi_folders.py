@@ -30,7 +30,7 @@ def read_poi_folders(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
             encoding=encoding,
         )
         layer = f"{layer_of('_metadata.file_path')} AS layer"
-        layers.append(rows.selectExpr("fid", layer, "etiqueta", "if(fid IS NULL, NULL, wkt) AS wkt"))
+        layers.append(rows.selectExpr("fid", layer, "etiqueta", "if(fid IS NULL, NULL, wkt) wkt"))
     if folder.names("*/*.shp"):
         features, failures = read_shapefile_folders(spark, path)
         for failure in failures.toLocalIterator():

@@ -72,7 +72,8 @@ def read_shapefile_folders(
     ranges = ranges.selectExpr("*", f"least(start + {records_per_task}, records) AS stop")
     records = layers.selectExpr("coalesce(sum(records), 0)").first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, records // RECORDS_PER_TASK)
-    rows = materialize(ranges.repartition(tasks).mapInArrow(_read_ranges, from_arrow_schema(_FEATURES)))
+    rows = ranges.repartition(tasks).mapInArrow(_read_ranges, from_arrow_schema(_FEATURES))
+    rows = materialize(rows)
     failures = rows.dropna(subset="error").groupBy("layer").agg(F.min("error").alias("error"))
     return rows.join(lookup_table(failures), "layer", "anti").drop("error"), failures
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.schema import NEW_PLOTS_SCHEMA, PLOT_LINES_SCHEMA
+from landloom.schema import TABLE_SCHEMAS
+from landloom.session import apply_query_settings
 from landloom.sources.bus_feeds import read_bus_feeds
 from landloom.sources.census import read_census_sheet
 from landloom.sources.plot_files import read_plot_files
@@ -10,7 +11,6 @@ from landloom.sources.poi_folders import read_poi_folders
 from landloom.storage import Folder
 
 DATASETS = {"train": "plots", "test": "new_plots"}
-STREAM_SCHEMAS = {"plot_lines": PLOT_LINES_SCHEMA, "new_plots": NEW_PLOTS_SCHEMA}
 
 # Tables that may also come as their suppliers send them: where to look and how to read them.
 RAW_FORMS = {
@@ -20,12 +20,18 @@ RAW_FORMS = {
     "bus_triples": ("bus_feeds", read_bus_feeds),
 }
 
+# A Parquet file is read by one task per row group, and a row group may be this large.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Fewer stored bytes of plots, or of shapes, are not worth a task of their own.
+PLOT_BYTES_PER_TASK = 512 * 1024
+SHAPE_BYTES_PER_TASK = 64 * 1024
+
 
 class Tables:
     """Looks up `tables[name]` as `<name>.parquet`, or else in its raw form."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = apply_query_settings(spark)
         self.folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
 
@@ -34,29 +40,48 @@ class Tables:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def _entry(self, name: str) -> str:
+        parquet = f"{name}.parquet"
+        if name in RAW_FORMS and not self.folder.exists(parquet):
+            raw, _ = RAW_FORMS[name]
+            return raw if self.folder.exists(raw) else parquet
+        return parquet
+
     def _read(self, name: str) -> DataFrame:
-        if name in RAW_FORMS and not self.folder.exists(f"{name}.parquet"):
-            entry, read = RAW_FORMS[name]
-            if self.folder.exists(entry):
-                return read(self.spark, self.folder.path_of(entry))
-        return self.spark.read.parquet(self.folder.path_of(f"{name}.parquet"))
+        path = self.folder.path_of(self._entry(name))
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        _, read_raw = RAW_FORMS[name]
+        return read_raw(self.spark, path)
+
+    def spread(self, name: str) -> DataFrame:
+        """The table, ready for costly work on each row.
+
+        One that is too small for its scan to occupy the cluster is dealt out by its key. A large
+        one is left as it lies.
+        """
+        table, size = self[name], self.folder.size_of(self._entry(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        per_task = SHAPE_BYTES_PER_TASK if "wkt" in table.columns else PLOT_BYTES_PER_TASK
+        tasks = min(cores, size // per_task)
+        if tasks < 2 or size > cores * ROW_GROUP_BYTES:
+            return table
+        return table.repartition(tasks, table.columns[0])
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """Read a Parquet table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(STREAM_SCHEMAS[name])
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A delivery counts however old its files are.
         reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         # The braces make the path a pattern, which may match a single file as well as a folder.
         return reader.parquet(self.folder.path_of(f"{{{name}}}.parquet"))
 
-    def all_plots(self, *columns: str) -> DataFrame:
+    def all_plots(self, *columns: str, spread: bool = False) -> DataFrame:
         """Labelled and unlabelled plots together, told apart by `dataset` 'train' or 'test'."""
         train, test = (
-            self[name].selectExpr(f"'{dataset}' AS dataset", "id", *columns)
+            (self.spread(name) if spread else self[name]).selectExpr(
+                f"'{dataset}' AS dataset", "id", *columns
+            )
             for dataset, name in DATASETS.items()
         )
         return train.union(test)
-
-    def all_positions(self) -> DataFrame:
-        """The lon and lat of all plots. Both tables may use an id, so `id` is (dataset, id)."""
-        return self.all_plots("lon", "lat").selectExpr("struct(dataset, id) AS id", "lon", "lat")

@@ -4,14 +4,15 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, StringType, StructType
 
 from landloom.functions.values import quoted
 
@@ -43,23 +44,41 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _byte_size(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8 + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, AtomicType):
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for a while; what a lost one held is computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StringType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(_value_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+    if isinstance(data_type, AtomicType):
         return "8"
-    return f"8 + coalesce(octet_length(to_json({quoted(field.name)})), 0)"
+    return f"8 + coalesce(octet_length(to_json({value})), 0)"
 
 
-def lookup_table(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Materialize the lookup side of a join and broadcast it if it is measured to be small.
+def total_bytes(frame: DataFrame) -> str:
+    """An aggregate that measures how much memory the rows of a frame take."""
+    row = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)
+    return f"coalesce(sum({row}), 0)"
 
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
-    """
+
+def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast a small join side. A larger one is shuffled, and Spark splits its hot keys."""
+    return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else frame
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Materialize the lookup side of a join, measure it, and broadcast it if it is small."""
     stored = materialize(frame)
-    row_size = " + ".join(_byte_size(field) for field in stored.schema)
-    size = stored.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return broadcast_if_small(stored, stored.selectExpr(total_bytes(stored)).first()[0])
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -84,9 +103,9 @@ class Folder:
     path: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """Name a new folder inside the shared one, for a run that was given no output folder."""
-        return cls(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    def for_output(cls, spark: SparkSession, path: str | None) -> "Folder":
+        """The folder at `path` or, without one, a new folder inside the shared one."""
+        return cls(spark, path or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}")
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, self.path_of(name))
@@ -106,6 +125,11 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    def size_of(self, name: str) -> int:
+        """The number of bytes that a file, or all files of a folder, take."""
+        file_system, path = self._locate(name)
+        return file_system.getContentSummary(path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """List the entries that match a glob pattern, by their last path segment."""
         file_system, path = self._locate(pattern)
@@ -165,3 +189,32 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+class RollingTable:
+    """The state of an iteration, written to the shared folder one version after the other.
+
+    Each version cuts the lineage. The class makes a new folder of its own, keeps only the latest
+    version in it, and removes the folder when its `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+        self._name, self._version = f"rolling-{uuid.uuid4().hex}", 0
+
+    def __enter__(self) -> "RollingTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove_own(self._name)
+
+    def _remove_own(self, name: str) -> None:
+        file_system, path = self._shared._locate(name)
+        file_system.delete(path, True)
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Write the next version, which may be computed from the last, and return its rows."""
+        stored = self._shared.write_table(f"{self._name}/{self._version + 1}", frame)
+        self._remove_own(f"{self._name}/{self._version}")
+        self._version += 1
+        return stored

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.models.land_use import LandUseModel
-from landloom.plans.geography import AmenityCounts, ContainingAreas, NearestFeatures, positions
+from landloom.plans.geography import AmenityCounts, ContainingAreas, NearestFeatures
 from landloom.session import map_concurrently, run_concurrently
-from landloom.sources import map_layers
-from landloom.sources.bus_feeds import bus_stops
+from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
 from landloom.storage import Folder, materialize
 from landloom.streaming.runner import append_batch, resumable, start_batches
@@ -31,19 +30,20 @@ def start_enrichment(
 
     The map layers are parsed and indexed once, before the first batch.
     """
-    spark = tables.spark
+    spark, layers = tables.spark, MapLayers(tables)
     look_ups = run_concurrently(
         spark,
-        lambda: ContainingAreas(tables, ["postal", "metropolitan", "air"]),
-        lambda: AmenityCounts(map_layers.anchors(tables, "pois"), bus_stops(tables["bus_triples"])),
-        lambda: NearestFeatures(tables, ["transit", "noise", "altitude"]),
+        lambda: ContainingAreas(layers, ["postal", "metropolitan", "air"]),
+        lambda: AmenityCounts(layers.bus_stops(), layers.anchors("pois")),
+        lambda: NearestFeatures(layers, ["transit", "noise", "altitude"]),
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        points, enriched = materialize(positions(batch)), batch
+        points, enriched = materialize(batch.select("id", "lon", "lat").repartition("id")), batch
         for found in map_concurrently(spark, lambda each: materialize(each.of(points)), look_ups):
             enriched = enriched.join(found, "id")
-        append_batch(output, "enriched", enriched.selectExpr(*batch.columns, *STREAMED_FEATURES), batch_no)
+        enriched = enriched.selectExpr(*batch.columns, *STREAMED_FEATURES)
+        append_batch(output, "enriched", enriched, batch_no)
 
     return start_batches(plots, store, output, "enrichment", every)
 
