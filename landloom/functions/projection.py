@@ -1,7 +1,7 @@
 """Inverse transverse Mercator from EPSG:25830 to degrees, as Spark SQL.
 
 It uses Krüger's series in the third flattening (Karney 2011, "Transverse Mercator with an
-accuracy of a few nanometers"), cut after the fourth power, which is good to a micrometre.
+accuracy of a few nanometers"), cut where the terms fall well below a micrometre.
 """
 
 from landloom.functions.values import double
@@ -22,10 +22,11 @@ _TO_SPHERE = (
     4397 * _N**4 / 161280,
 )
 _TO_LATITUDE = (
-    2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45,
-    7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45,
-    56 * _N**3 / 15 - 136 * _N**4 / 35,
-    4279 * _N**4 / 630,
+    2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45 + 26 * _N**5 / 45,
+    7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45 + 2704 * _N**5 / 315,
+    56 * _N**3 / 15 - 136 * _N**4 / 35 - 1262 * _N**5 / 105,
+    4279 * _N**4 / 630 - 332 * _N**5 / 35,
+    4174 * _N**5 / 315,
 )
 
 

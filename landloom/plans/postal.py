@@ -41,7 +41,7 @@ def missing_from_census(by_code: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _postal_map_and_pois(layers: MapLayers) -> list:
-    pois = layers.anchors("pois").selectExpr("fid AS id", "layer", "lon", "lat")
+    pois = layers.anchors("pois").selectExpr("fid AS id", "layer AS poi_layer", "lon", "lat")
     return run_concurrently(
         layers.tables.spark, lambda: ContainingAreas(layers, ["postal"]), lambda: materialize(pois)
     )
@@ -54,7 +54,8 @@ def _count_by_code(postal_map: ContainingAreas, pois: DataFrame, *keys: str) ->
 
 def poi_counts(layers: MapLayers) -> DataFrame:
     """Count the points of interest of every layer in each postal code."""
-    return _count_by_code(*_postal_map_and_pois(layers), "layer")
+    counts = _count_by_code(*_postal_map_and_pois(layers), "poi_layer")
+    return counts.withColumnRenamed("poi_layer", "layer")
 
 
 def profiles(layers: MapLayers, plots: DataFrame) -> DataFrame:
