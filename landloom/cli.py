@@ -6,11 +6,13 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from landloom.functions.names import choose
 from landloom.models.budget import BUDGETS
 from landloom.queries import features, geography, loading, modelling, preparation, sampling, streams
 from landloom.session import build_session
-from landloom.storage import Folder
+from landloom.storage import Folder, remove_intermediate_tables
 
 _MODULES = (loading, geography, features, sampling, preparation, modelling, streams)
 
@@ -48,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = sub_commands.add_parser(name, help=summary, description=text)
-        command.add_argument("input", help="folder with the input tables")
+        command.add_argument("inputs", help="folder with the input tables")
         command.add_argument("output", help="folder for results, stored tables and fitted state")
         _, _, *parameters = inspect.signature(function).parameters.values()
         for parameter in (parameter for parameter in parameters if parameter.name != "output"):
@@ -57,17 +59,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, store its result as `results/<command>` and show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("landloom").setLevel(logging.INFO)
-
-    name, inputs, output = (options.pop(key) for key in ("command", "input", "output"))
-    spark, function = build_session(options.pop("master")), commands()[name]
+def run(spark: SparkSession, command: str, inputs: str, output: str, **options) -> DataFrame:
+    """Run one command, and store and return its result as the table `results/<command>`."""
+    function = commands()[command]
     if "budget" in options:
         options["budget"] = choose(BUDGETS, options["budget"], "budget")
     if "output" in inspect.signature(function).parameters:
         options["output"] = output
     result = function(spark, inputs, **options)
-    (Folder(spark, output) / "results").write_table(name, result).show()
+    return (Folder(spark, output) / "results").write_table(command, result)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name and show the first rows of its result."""
+    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("landloom").setLevel(logging.INFO)
+    spark = build_session(options.pop("master"))
+    try:
+        run(spark, **options).show()
+    finally:
+        remove_intermediate_tables(spark)

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from landloom.functions.values import double, finite
+from landloom.functions.values import double, finite, is_finite
 from landloom.schema import BANDS, QUANTILES, SHAPE_COLUMNS, band_column
 
 # The centre of the capital, in degrees.
@@ -29,12 +29,15 @@ GRADE_SCORES = {
 VALID_RANGES = {"maxbuildingfloor": (0, 25), "quality": (0, 12)}
 
 
-def centre_distances() -> dict[str, str]:
-    """Straight distance to the city centre, and the signed sum of both offsets from it."""
+def centre_distances(absolute: bool = False) -> dict[str, str]:
+    """Straight and taxi distance to the city centre.
+
+    The latter adds up signed offsets, and so tells north-east from south-west, unless `absolute`.
+    """
     north, east = f"(lat - {double(CENTRE_LAT)})", f"(lon - {double(CENTRE_LON)})"
     return {
         "dist_eucl": finite(f"hypot({north}, {east})"),
-        "dist_taxi": finite(f"{north} + {east}"),
+        "dist_taxi": finite(f"abs{north} + abs{east}" if absolute else f"{north} + {east}"),
     }
 
 
@@ -67,9 +70,9 @@ def band_means() -> dict[str, str]:
     """The mean of each band over the quantiles that are not missing."""
     means = {}
     for band in BANDS:
-        values = [finite(band_column(band, quantile)) for quantile in QUANTILES]
-        total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-        present = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+        names = [band_column(band, quantile) for quantile in QUANTILES]
+        total = " + ".join(f"if({is_finite(name)}, {name}, 0D)" for name in names)
+        present = " + ".join(f"if({is_finite(name)}, 1D, 0D)" for name in names)
         means[f"mean_{band}"] = f"try_divide({total}, {present})"
     return means
 

@@ -35,6 +35,8 @@ from landloom.storage import Folder, RollingTable
 # A stage has as many rounds as add up to this learning rate, but no more than so many trees.
 STAGE_RATE = 1.0
 MOST_TREES_PER_STAGE = 100
+# All classes step at once, so the loss may curve twice as fast as it does for one of them alone.
+CURVATURE_BOUND = 2
 # Newton steps are unreliable where the loss is nearly flat, so they are limited to this size.
 LARGEST_STEP = 3.0
 # A task is worth starting for this many rows times trees.
@@ -205,7 +207,7 @@ class BoostedTrees(Learner):
         )
         steps = [[] for _ in range(trees)]
         for tree, _, gradient, curvature in sorted(leaves.collect()):
-            step = np.divide(gradient, np.add(curvature, self.l2_penalty + 1e-12))
+            step = gradient / (CURVATURE_BOUND * np.array(curvature) + self.l2_penalty + 1e-12)
             step = self.learning_rate * step.clip(-LARGEST_STEP, LARGEST_STEP)
             # Rounding hides the order in which tasks added up, so that a fit can be repeated.
             steps[tree].append(step.round(6).tolist())

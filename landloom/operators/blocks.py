@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landloom.storage import BROADCAST_BYTES, broadcast_if_small, materialize, total_bytes
+from landloom.storage import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    materialize,
+    materialize_columns,
+    total_bytes,
+)
 
 # Takes probes and items, and gives new columns by name, each with one value per probe.
 Search = Callable[[pa.Table, pa.Table], dict[str, pa.Array | np.ndarray]]
@@ -71,7 +77,7 @@ class Items:
     @classmethod
     def store(cls, rows: DataFrame, limits: BlockLimits) -> "Items":
         """Compute and measure the items, which need a `layer`."""
-        rows = materialize(rows)
+        rows = materialize_columns(rows)
         measures = "count(*)", total_bytes(rows), "hll_sketch_estimate(hll_sketch_agg(layer))"
         count, size, layers = rows.selectExpr(*measures).first()
         fits = count <= limits.items and size <= BROADCAST_BYTES

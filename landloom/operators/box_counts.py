@@ -13,7 +13,7 @@ from landloom.functions.values import IS_LOCATED, double, located
 from landloom.operators.blocks import BlockJoin, BlockLimits, Items, arrays
 from landloom.operators.boxes import KM_PER_DEGREE, SIDES, TILE, Box
 from landloom.operators.rectangles import count_inside
-from landloom.storage import lookup_table, materialize
+from landloom.storage import lookup_table, materialize_columns
 
 # A crowded group is cut into at most this many columns, and as many rows.
 MAX_SLABS = 1024
@@ -144,7 +144,7 @@ def _cut_into_slabs(groups: BlockJoin) -> BlockJoin:
         .drop("needed")
     )
     keys = [*keys, "sheet", "slab"]
-    return BlockJoin.measure(rectangles, materialize(sites), keys, groups.limits)
+    return BlockJoin.measure(rectangles, materialize_columns(sites), keys, groups.limits)
 
 
 def approximate_neighbour_counts(points: DataFrame, km: float, blur: float = 0.05) -> DataFrame:

@@ -1,5 +1,6 @@
 """Medians over a box around each point, without listing any point's neighbours."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,11 +15,11 @@ from landloom.operators.box_counts import count_in_rectangles
 from landloom.operators.boxes import KM_PER_DEGREE, SIDES, TILE, Box
 from landloom.operators.ranking import ordered_rank, random_fraction
 from landloom.operators.rectangles import count_inside, median_inside, select_inside
-from landloom.storage import lookup_table, materialize
+from landloom.storage import lookup_table, materialize_columns
 
-LIMITS = BlockLimits(probes=250_000, items=1_000_000)
-# Each round over a crowded tile narrows the range of values by this factor.
-NARROWING = 8
+LIMITS = BlockLimits(probes=250_000, items=2_000_000)
+# Each pass over a crowded tile narrows the range of values by up to this factor.
+NARROWING = 16
 # With this many values from a cell, a median's rank is off by less than 1% on average.
 CELL_SAMPLE = 4096
 
@@ -47,7 +48,7 @@ def box_medians(
 
     boxes, values = tiles.crowded().sides()
     sites = values.groupBy(*TILE, "x", "y").agg(F.expr("0 AS layer"), F.expr("count(*) AS weight"))
-    sites = BlockJoin.measure(boxes, materialize(sites), TILE, limits)
+    sites = BlockJoin.measure(boxes, materialize_columns(sites), TILE, limits)
     counts = count_in_rectangles(sites, 1, kept).selectExpr(*kept, "counts[0] AS neighbours")
     crowded = _crowded_medians(boxes, values, variables, tiles.most_items, limits)
     return medians.unionByName(counts.join(crowded, "id", "left"))
@@ -84,7 +85,7 @@ def approximate_box_medians(
         return box_medians(points, points, variables, km).drop("neighbours")
 
     estimates = tiles.apply(partial(_sampled_block, variables), kept, _median_columns(variables))
-    estimates = materialize(estimates)
+    estimates = materialize_columns(estimates)
     # A box may graze a dense cell and miss its sample, so those that found nothing look again.
     is_open = f"{IS_LOCATED} AND ({' OR '.join(f'{name}_median IS NULL' for name in variables)})"
     if estimates.where(is_open).isEmpty():
@@ -107,20 +108,21 @@ def _crowded_medians(
     """
     listed = f"posexplode(array({', '.join(variables)})) AS (variable, value)"
     values = values.selectExpr(*TILE, "x", "y", "tie", listed).where("value IS NOT NULL")
-    values = materialize(ordered_rank(values, [*TILE, "variable"], ["value", "tie"]))
+    values = materialize_columns(ordered_rank(values, [*TILE, "variable"], ["value", "tie"]))
     each_variable = f"explode(sequence(0, {len(variables) - 1})) AS variable"
     boxes = boxes.selectExpr("id", *TILE, *SIDES, "0L AS run", each_variable)
 
-    span = limits.items
-    while span < most:
-        span *= NARROWING
-    while span > limits.items:
-        run, layer = f"rank DIV {span} AS run", f"rank % {span} DIV {span // NARROWING} AS layer"
+    blocks = math.ceil(most / limits.items)
+    passes = math.ceil(math.log(blocks, NARROWING))
+    parts = math.ceil(blocks ** (1 / passes))
+    span = limits.items * parts**passes
+    for _ in range(passes):
+        run, layer = f"rank DIV {span} AS run", f"rank % {span} DIV {span // parts} AS layer"
         sites = values.selectExpr("*", run, layer).groupBy(*_RUN, "layer", "x", "y")
-        sites = materialize(sites.agg(F.expr("count(*) AS weight")))
+        sites = materialize_columns(sites.agg(F.expr("count(*) AS weight")))
         runs = BlockJoin.measure(boxes, sites, _RUN, limits)
-        boxes = materialize(_narrow(count_in_rectangles(runs, NARROWING, boxes.columns)))
-        span //= NARROWING
+        boxes = materialize_columns(_narrow(count_in_rectangles(runs, parts, boxes.columns), parts))
+        span //= parts
 
     values = values.selectExpr(*TILE, "variable", f"rank DIV {span} AS run", "x", "y", "value")
     boxes = boxes.selectExpr("id", *_RUN, *SIDES, "explode(places) AS place")
@@ -133,21 +135,21 @@ def _crowded_medians(
     return middles.groupBy("id").agg(*map(F.expr, medians))
 
 
-def _narrow(counted: DataFrame) -> DataFrame:
-    """Move each box into the shorter runs that hold its middle `places`, and renumber these."""
+def _narrow(counted: DataFrame, parts: int) -> DataFrame:
+    """Move each box into the parts of its run that hold its middle `places`; renumber these."""
 
     def before(layer: int) -> str:
         return f"({' + '.join(['0L', *[f'counts[{earlier}]' for earlier in range(layer)]])})"
 
     if "places" not in counted.columns:
-        size = before(NARROWING)
+        size = before(parts)
         counted = counted.selectExpr("*", f"sequence(({size} - 1) DIV 2, {size} DIV 2) AS places")
-    layers = ", ".join(f"{n}, {before(n)}, counts[{n}]" for n in range(NARROWING))
+    layers = ", ".join(f"{n}, {before(n)}, counts[{n}]" for n in range(parts))
     places = "filter(transform(places, p -> p - before), p -> p >= 0 AND p < inside) AS places"
     return (
-        counted.selectExpr("*", f"stack({NARROWING}, {layers}) AS (layer, before, inside)")
+        counted.selectExpr("*", f"stack({parts}, {layers}) AS (layer, before, inside)")
         .where("inside > 0 AND before <= array_max(places) AND before + inside > places[0]")
-        .selectExpr("id", *TILE, "variable", *SIDES, f"run * {NARROWING} + layer AS run", places)
+        .selectExpr("id", *TILE, "variable", *SIDES, f"run * {parts} + layer AS run", places)
     )
 
 

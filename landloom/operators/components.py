@@ -1,19 +1,34 @@
 """Principal components of unscaled columns, with a fixed sign."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import double, finite
-from landloom.operators.statistics import Statistics
+from landloom.functions.values import double, finite, quoted
+from landloom.operators.statistics import Statistics, as_matrix, as_vectors
 from landloom.storage import Folder
 
 
+def _scatter(frame: DataFrame, means: dict[str, float | None]) -> np.ndarray:
+    """The sums of products of the centred columns; each task multiplies out its own rows."""
+    centre, width = np.array(list(means.values()), float), len(means)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            centred = np.nan_to_num(as_matrix(batch) - centre, posinf=0, neginf=0)
+            products += centred.T @ centred
+        yield pa.record_batch({"entry": np.arange(products.size), "product": products.ravel()})
+
+    products = as_vectors(frame, list(means)).mapInArrow(multiply, "entry bigint, product double")
+    totals = products.groupBy("entry").agg(F.sum("product")).collect()
+    return np.reshape([total for _, total in sorted(totals)], (width, width))
+
+
 def _centred(name: str, mean: float | None) -> str:
     return f"coalesce({finite(name)} - {double(mean)}, 0D)"
 
@@ -32,9 +47,7 @@ class Components:
         means = {name: summary.mean for name, summary in statistics.items()}
         if not any(summary.deviation for summary in statistics.values()):
             return cls(means, np.eye(count, len(columns)).tolist())
-        centred = F.expr(f"array({', '.join(_centred(*item) for item in means.items())})")
-        vectors = frame.select(array_to_vector(centred).alias("centred"))
-        axes = PCA(k=count, inputCol="centred").fit(vectors).pc.toArray().T
+        axes = np.linalg.eigh(_scatter(frame, means)).eigenvectors.T[::-1][:count]
         return cls(means, [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in axes])
 
     @property
@@ -49,9 +62,8 @@ class Components:
             " + ".join(f"{double(weight)} * _{name}" for weight, name in zip(axis, self.means))
             for axis in self.axes
         ]
-        return frame.selectExpr("*", *centred).select(
-            *frame.columns, *[F.expr(sql).alias(name) for sql, name in zip(coordinates, self.names)]
-        )
+        named = [f"{sql} AS {name}" for sql, name in zip(coordinates, self.names)]
+        return frame.selectExpr("*", *centred).selectExpr(*map(quoted, frame.columns), *named)
 
     def save(self, folder: Folder, name: str) -> None:
         """Keep the means and axes for later plots."""

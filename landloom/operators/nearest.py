@@ -1,33 +1,21 @@
 """Exact nearest-feature join with no search radius, for any number of layers at once.
 
-One rule does all the pruning. Take the bounding box of some points and any vertex of a layer, the
-*witness*. A segment that is farther than the witness from all four corners is farther from every
-point in the box, so it cannot be the nearest. Spark applies the rule to ever smaller cells until
-the segments left in a cell fit one task, and the task carries on with it in memory.
+Spark hands each task some points and the segments that may be nearest to them. The task halves its
+points again and again. At each step it takes a vertex near their centre as a *witness*, and drops
+the segments that are farther than it from all four corners of the points' bounding box.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import IS_LOCATED
-from landloom.operators.blocks import BlockJoin, BlockLimits, Items, arrays
-from landloom.storage import lookup_table, materialize
+from landloom.operators.blocks import BlockLimits, Items, arrays
+from landloom.operators.search_cells import SLACK, divide_into_cells
 
 SEGMENT = ["x1", "y1", "x2", "y2"]
 
-# A crowded cell is cut into this many columns and rows.
-CELL_FAN_OUT = 6
-# Cells still crowded after this many cuts are searched in several blocks instead.
-MAX_CUTS = 11
-# Witnesses are picked from one vertex in each square of a grid of this many columns and rows.
-WITNESS_GRID = 30
-# Keeps segments that only rounding separates from the witness.
-SLACK = 1 + 1e-9
 # Below this many point-segment distances, measuring them all is faster than pruning further.
 DIRECT_DISTANCES = 12_000
 
@@ -54,7 +42,7 @@ class SegmentIndex:
         if segments.shared:
             return segments.search_shared(points, _search_block, kept, added)
 
-        cells = _divide_into_cells(points, segments.rows, segments.limits)
+        cells = divide_into_cells(points, segments.rows, segments.limits)
         found = cells.uncrowded().apply(_search_block, kept, added)
         if not cells.splits_items:
             return found
@@ -80,82 +68,6 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
     )
 
 
-def _divide_into_cells(points: DataFrame, segments: DataFrame, limits: BlockLimits) -> BlockJoin:
-    """Assign each point to a cell that holds every segment which may be nearest to it.
-
-    Everything starts in cell 1. Points that are not located stay in cell 0, which has no segments.
-    """
-    sides = (
-        points.selectExpr("*", f"bigint({IS_LOCATED}) AS cell"),
-        segments.selectExpr("*", "1L AS cell"),
-    )
-    settled = []
-    for _ in range(MAX_CUTS):
-        cells = BlockJoin.measure(*sides, ["cell"], limits)
-        if not cells.splits_items:
-            break
-        points, segments = cells.crowded().sides()
-        extents = lookup_table(_extents(points, "cell"))
-        if extents.where("west < east OR south < north").isEmpty():
-            break
-        settled.append(cells.uncrowded().sides())
-        sides = _cut_cells(points, segments, extents)
-    points, segments = (reduce(DataFrame.unionByName, side) for side in zip(sides, *settled))
-    return BlockJoin.measure(points, segments, ["cell"], limits)
-
-
-def _extents(points: DataFrame, *keys: str) -> DataFrame:
-    sides = "min(lon) AS west", "max(lon) AS east", "min(lat) AS south", "max(lat) AS north"
-    return points.groupBy(*keys).agg(*map(F.expr, sides))
-
-
-def _square(x: str, y: str, steps: int) -> str:
-    """Number the square, of a grid over a cell's extent, that is closest to a position."""
-
-    def step(value: str, low: str, high: str) -> str:
-        share = f"nanvl(coalesce(try_divide({value} - {low}, {high} - {low}), 0), 0)"
-        return f"floor(least(greatest({share} * {steps}, 0), {steps - 1}))"
-
-    return f"({step(x, 'west', 'east')} * {steps} + {step(y, 'south', 'north')})"
-
-
-def _witnesses(segments: DataFrame, extents: DataFrame, children: DataFrame) -> DataFrame:
-    """For each new cell and layer, a vertex close to the cell's centre."""
-    off_centre = "abs(vertex.x1 - (west + east) / 2) + abs(vertex.y1 - (south + north) / 2)"
-    return (
-        segments.join(extents, "cell")
-        .groupBy("cell", "layer", F.expr(_square("x1", "y1", WITNESS_GRID)))
-        .agg(F.expr("struct(min(x1) AS x1, min_by(y1, x1) AS y1) AS vertex"))
-        .join(children, "cell")
-        .groupBy(*children.columns, "layer")
-        .agg(F.expr(f"min_by(vertex, {off_centre}) AS witness"))
-    )
-
-
-def _cut_cells(
-    points: DataFrame, segments: DataFrame, extents: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Cut each cell into a grid and hand each new cell the segments that it cannot rule out."""
-
-    def excess(axis: str, side: str) -> str:
-        low, high = f"least({axis}1, {axis}2)", f"greatest({axis}1, {axis}2)"
-        gap, reach = f"greatest({low} - {side}, {side} - {high}, 0D)", f"({side} - witness.{axis}1)"
-        return f"nanvl({gap} * {gap} - {SLACK}D * {reach} * {reach}, double('-inf'))"
-
-    child = f"cell * {CELL_FAN_OUT**2} + {_square('lon', 'lat', CELL_FAN_OUT)} AS child"
-    points = materialize(points.join(extents, "cell").selectExpr(*points.columns, child))
-    children = lookup_table(_extents(points, "cell", "child"))
-    witnesses = lookup_table(_witnesses(segments, extents, children))
-    kept = segments.join(witnesses, ["cell", "layer"]).where(
-        f"least({excess('x', 'west')}, {excess('x', 'east')})"
-        f" <= -least({excess('y', 'south')}, {excess('y', 'north')})"
-    )
-    return (
-        points.drop("cell").withColumnRenamed("child", "cell"),
-        materialize(kept.selectExpr("layer", *SEGMENT, "feature", "child AS cell")),
-    )
-
-
 def _search_block(points: pa.Table, segments: pa.Table) -> dict[str, pa.Array]:
     lon, lat = arrays(points, "lon", "lat")
     is_located = np.isfinite(lon) & np.isfinite(lat)

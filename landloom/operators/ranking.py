@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.storage import materialize
+from landloom.storage import materialize_columns
 
 SLICES_PER_CORE = 16
 
@@ -63,7 +63,7 @@ def ordered_rank(
     """
     ranged = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    return _rank_slices(materialize(ranged), keys, order, summed)
+    return _rank_slices(materialize_columns(ranged), keys, order, summed)
 
 
 def random_rank(frame: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:

@@ -13,13 +13,15 @@ from landloom.schema import BAND_COLUMNS, BANDS, QUANTILES, band_column
 from landloom.storage import Folder
 
 INDICES = list(spectral_indices())
-MEAN_INDICES = [name for name in INDICES if name != "mgrvi"]
+QUANTILE_ONLY_INDICES = ["mgrvi"]
 IMPUTED_MEAN_INDICES = ["npcri", "avi"]
 INDEX_QUANTILES = [quantile for quantile in QUANTILES if quantile != "0_5"]
 
 
-def _with_band_means(plots: DataFrame) -> DataFrame:
-    return with_expressions(plots, dict(zip(BANDS, band_means().values())))
+def mean_bands(plots: DataFrame, *kept: str) -> DataFrame:
+    """Reduce plots to id, the `kept` columns and the mean of each band as r, g, b and nir."""
+    means = [f"{sql} AS {band}" for band, sql in zip(BANDS, band_means().values())]
+    return plots.selectExpr(*kept, "id", *means)
 
 
 def _with_indices(scaled: DataFrame, overflow: float | None = None) -> DataFrame:
@@ -27,34 +29,29 @@ def _with_indices(scaled: DataFrame, overflow: float | None = None) -> DataFrame
     return with_expressions(computed, {name: finite(name) for name in INDICES})
 
 
-def fit_band_extremes(plots: DataFrame) -> Statistics:
-    """The range of each band's mean."""
-    return Statistics.fit(_with_band_means(plots), BANDS)
-
-
-def with_yuv_colours(plots: DataFrame, extremes: Statistics) -> DataFrame:
-    """Add the plot's scaled mean colour as brightness and two colour differences."""
-    return with_expressions(extremes.normalize(_with_band_means(plots)), yuv_colours()).drop(*BANDS)
+def with_yuv_colours(bands: DataFrame, extremes: Statistics) -> DataFrame:
+    """Replace `mean_bands` by their scaled colour, as brightness and two colour differences."""
+    return with_expressions(extremes.normalize(bands), yuv_colours()).drop(*BANDS)
 
 
 @dataclass(frozen=True)
 class MeanIndices:
-    """Indices of each plot's scaled band means."""
+    """Indices of each plot's scaled `mean_bands`."""
 
     extremes: Statistics
     fill_ins: Statistics
 
     @classmethod
-    def fit(cls, plots: DataFrame) -> "MeanIndices":
+    def fit(cls, bands: DataFrame) -> "MeanIndices":
         """Fit the band extremes, and then the means of the indices that are often undefined."""
-        extremes = fit_band_extremes(plots)
-        indices = cls(extremes, Statistics()).transform(plots)
+        extremes = Statistics.fit(bands, BANDS)
+        indices = _with_indices(extremes.normalize(bands))
         return cls(extremes, Statistics.fit(indices, IMPUTED_MEAN_INDICES))
 
-    def transform(self, plots: DataFrame) -> DataFrame:
-        """Add the 22 indices."""
-        indices = _with_indices(self.extremes.normalize(_with_band_means(plots)))
-        return self.fill_ins.impute(indices).select(*plots.columns, *MEAN_INDICES)
+    def transform(self, bands: DataFrame) -> DataFrame:
+        """Replace the bands by the 22 indices."""
+        indices = _with_indices(self.extremes.normalize(bands))
+        return self.fill_ins.impute(indices).drop(*BANDS, *QUANTILE_ONLY_INDICES)
 
     def save(self, folder: Folder) -> None:
         """Keep the fitted values for later plots."""

@@ -23,15 +23,23 @@ _MOMENTS = (
 )
 
 
+def as_vectors(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as one array of doubles, which reaches Python faster than they do one by one."""
+    return frame.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+
+
+def as_matrix(vectors: pa.RecordBatch) -> np.ndarray:
+    """A batch of `as_vectors` with one row per row, and NaN for null."""
+    return vectors[0].flatten().to_numpy(zero_copy_only=False).reshape(vectors.num_rows, -1)
+
+
 def profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column with its counts of missing values and its basic statistics.
 
     Each task reduces its rows to a few moments per column. A feature table would need thousands of
     SQL aggregates for that, which take longer to compile than Arrow batches take to add up.
     """
-    moments = frame.selectExpr(*[f"double({quoted(name)})" for name in columns]).mapInArrow(
-        partial(_partition_moments, list(columns)), _MOMENTS
-    )
+    moments = as_vectors(frame, columns).mapInArrow(partial(_moments, list(columns)), _MOMENTS)
     weighted_mean = "try_divide(sum(present * mean){0}, sum(present){0})"
     variance = "try_divide(sum(squares + present * pow(mean - overall, 2)), sum(present))"
     figures = [
@@ -48,27 +56,24 @@ def profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return moments.selectExpr("*", overall).groupBy("column_name").agg(*map(F.expr, figures))
 
 
-def _partition_moments(
-    names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pool the moments of the batches one by one (Chan, Golub and LeVeque, 1983)."""
+def _moments(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool the moments of a task's batches one by one (Chan, Golub and LeVeque, 1983)."""
     rows, nulls, present = np.zeros((3, len(names)), np.int64)
     mean, squares = np.zeros((2, len(names)))
     low, high = np.full(len(names), np.inf), np.full(len(names), -np.inf)
     for batch in batches:
+        values = as_matrix(batch)
+        valid = np.isfinite(values)
+        count = valid.sum(axis=0)
+        centre = values.sum(axis=0, where=valid) / np.maximum(count, 1)
+        shift, share = centre - mean, count / np.maximum(present + count, 1)
+        squares += np.square(values - centre).sum(axis=0, where=valid) + present * share * shift**2
+        mean += share * shift
+        low = np.minimum(low, values.min(axis=0, where=valid, initial=np.inf))
+        high = np.maximum(high, values.max(axis=0, where=valid, initial=-np.inf))
+        nulls += np.asarray(batch[0].flatten().is_null()).reshape(values.shape).sum(axis=0)
+        present += count
         rows += batch.num_rows
-        for place, column in enumerate(batch.columns):
-            nulls[place] += column.null_count
-            values = column.to_numpy(zero_copy_only=False)
-            values = values[np.isfinite(values)]
-            if len(values):
-                shift, earlier = values.mean() - mean[place], present[place]
-                present[place] += len(values)
-                share = len(values) / present[place]
-                mean[place] += shift * share
-                squares[place] += values.var() * len(values) + earlier * share * shift * shift
-                low[place] = values.min(initial=low[place])
-                high[place] = values.max(initial=high[place])
     ends = [pa.array(end, mask=present == 0) for end in (low, high)]
     yield pa.record_batch(
         [names, rows, nulls, present, mean, squares, *ends],

@@ -14,7 +14,7 @@ from landloom.schema import FIGURES
 from landloom.session import run_concurrently
 from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
-from landloom.storage import Folder, materialize
+from landloom.storage import Folder, materialize_columns
 
 LOG = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ class Enrichment:
         layers = MapLayers.parsed_once(self._tables)
 
         def index_amenities() -> AmenityCounts:
-            anchors = materialize(layers.anchors("pois").select("layer", "lon", "lat"))
+            anchors = materialize_columns(layers.anchors("pois").select("layer", "lon", "lat"))
             names = poi_columns(anchors) if columns is None else columns
             return AmenityCounts(layers.bus_stops(), anchors, names)
 
@@ -127,7 +127,7 @@ class Enrichment:
         spark, output = self._tables.spark, self._output
         areas, nearest, counts = run_concurrently(
             spark,
-            lambda: materialize(self._areas.of(plots).drop("matches")),
+            lambda: materialize_columns(self._areas.of(plots).drop("matches")),
             lambda: self._nearest.of(plots, "lon", "lat"),
             lambda: self._counts.of(plots),
         )

@@ -163,11 +163,13 @@ def align(training: DataFrame, scoring: DataFrame) -> DataFrame:
     return training.selectExpr(*[name for name in training.columns if name in shared])
 
 
-def training_matrix(tables: Tables, output: Folder, reuse: bool = False) -> DataFrame:
+def training_matrix(
+    tables: Tables, output: Folder, reuse: bool = False, scaler: str = "standard"
+) -> DataFrame:
     """Enrich and prepare the labelled plots; with `reuse`, take a finished matrix as it is."""
     if reuse and output.has_table("training_matrix"):
         return output.read_table("training_matrix")
-    return prepare_training(enrich(tables, tables.spread("plots"), "train", output), output)
+    return prepare_training(enrich(tables, tables.spread("plots"), "train", output), output, scaler)
 
 
 def both_matrices(tables: Tables, output: Folder, reuse: bool = False) -> list[DataFrame]:

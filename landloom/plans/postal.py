@@ -10,7 +10,7 @@ from landloom.session import run_concurrently
 from landloom.sources.census import MARITAL_GAP, WHOLE_ROW_GAP, clean_census, patch_from_donors
 from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
-from landloom.storage import lookup_table, materialize
+from landloom.storage import lookup_table, materialize_columns
 
 # The code whose census row is unusable is read as its neighbour.
 RECODED = f"if(postal_code = {WHOLE_ROW_GAP.target}, {WHOLE_ROW_GAP.donor}, postal_code)"
@@ -43,7 +43,9 @@ def missing_from_census(by_code: DataFrame, tables: Tables) -> DataFrame:
 def _postal_map_and_pois(layers: MapLayers) -> list:
     pois = layers.anchors("pois").selectExpr("fid AS id", "layer AS poi_layer", "lon", "lat")
     return run_concurrently(
-        layers.tables.spark, lambda: ContainingAreas(layers, ["postal"]), lambda: materialize(pois)
+        layers.tables.spark,
+        lambda: ContainingAreas(layers, ["postal"]),
+        lambda: materialize_columns(pois),
     )
 
 
@@ -62,7 +64,7 @@ def profiles(layers: MapLayers, plots: DataFrame) -> DataFrame:
     """Summarize each postal code by its plots, land-use mix, amenities and population."""
     postal_map, pois = _postal_map_and_pois(layers)
     placed = postal_map.of(plots, "clase", "contructionyear").where("postal_code IS NOT NULL")
-    placed = materialize(placed.select("postal_code", "clase", "contructionyear"))
+    placed = materialize_columns(placed.select("postal_code", "clase", "contructionyear"))
     by_class = placed.groupBy("postal_code", "clase").count()
     mix = by_class.groupBy("postal_code").agg(
         F.expr("sum(count) AS plot_count"),

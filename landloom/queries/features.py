@@ -10,7 +10,14 @@ from landloom.operators.components import Components
 from landloom.operators.statistics import Statistics, clip, exact_means, profile
 from landloom.plans.geography import ContainingAreas, NearestFeatures
 from landloom.plans.postal import RECODED
-from landloom.schema import BAND_COLUMNS, CATEGORY_COLUMNS, MEASURES, NUMERIC_COLUMNS, SHAPE_COLUMNS
+from landloom.schema import (
+    BAND_COLUMNS,
+    BANDS,
+    CATEGORY_COLUMNS,
+    MEASURES,
+    NUMERIC_COLUMNS,
+    SHAPE_COLUMNS,
+)
 from landloom.session import map_concurrently, run_concurrently
 from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import DATASETS, Tables
@@ -51,12 +58,17 @@ def quality_grades(spark: SparkSession, sf_dir: str, strict: bool = False) -> Da
     return _derived(Tables(spark, sf_dir)["plots"], plot_features.quality_grades(strict))
 
 
+def _mean_bands(tables: Tables) -> DataFrame:
+    """The band means of all plots, stored so that the 44 band columns are read only once."""
+    return materialize(spectral.mean_bands(tables.all_plots(*BAND_COLUMNS), "dataset"))
+
+
 def vegetation_indices(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """22 vegetation, soil and water indices from the scaled band means."""
-    tables = Tables(spark, sf_dir)
-    indices = spectral.MeanIndices.fit(tables["plots"])
+    """22 vegetation, soil and water indices from band means scaled to the training range."""
+    bands = _mean_bands(Tables(spark, sf_dir))
+    indices = spectral.MeanIndices.fit(bands.where("dataset = 'train'"))
     indices.save(Folder.for_output(spark, output))
-    return indices.transform(tables.all_plots(*BAND_COLUMNS)).drop(*BAND_COLUMNS)
+    return indices.transform(bands)
 
 
 def vegetation_indices_by_quantile(
@@ -77,9 +89,8 @@ def vegetation_index_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def yuv_colours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each plot's mean colour as brightness and two colour differences."""
-    tables = Tables(spark, sf_dir)
-    extremes = spectral.fit_band_extremes(tables["plots"])
-    return spectral.with_yuv_colours(tables.all_plots(*BAND_COLUMNS), extremes).drop(*BAND_COLUMNS)
+    bands = _mean_bands(Tables(spark, sf_dir))
+    return spectral.with_yuv_colours(bands, Statistics.fit(bands.where("dataset = 'train'"), BANDS))
 
 
 def _principal_components(tables: Tables, columns: list[str], output: str | None) -> DataFrame:

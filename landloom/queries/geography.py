@@ -19,7 +19,7 @@ from landloom.schema import FIGURES
 from landloom.session import map_concurrently, run_concurrently
 from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import DATASETS, Tables
-from landloom.storage import Folder, materialize
+from landloom.storage import Folder, materialize_columns
 
 
 def _inputs(spark: SparkSession, sf_dir: str, plots: str = "plots") -> tuple[MapLayers, DataFrame]:
@@ -104,7 +104,7 @@ def poi_counts_by_layer(spark: SparkSession, sf_dir: str, output: str | None = N
     """
     layers, plots = _inputs(spark, sf_dir)
     folder = Folder.for_output(spark, output)
-    anchors = materialize(layers.anchors("pois").select("layer", "lon", "lat"))
+    anchors = materialize_columns(layers.anchors("pois").select("layer", "lon", "lat"))
     amenities = AmenityCounts(anchors=anchors, columns=poi_columns(anchors))
     folder.write_document("poi_columns", amenities.columns)
     stored = folder.write_table("poi_counts", amenities.of(plots).drop("bus_stops", "poi_total"))
@@ -148,7 +148,7 @@ def _residuals(tables: Tables, compared: str) -> DataFrame:
 
     def with_transit(name: str) -> DataFrame:
         plots = transit.of(tables.spread(name), "lon", "lat", *neighbourhood.AGE_AND_SHAPE)
-        return materialize(neighbourhood.comparable(plots))
+        return materialize_columns(neighbourhood.comparable(plots))
 
     names = sorted({compared, "plots"})
     plots = dict(zip(names, map_concurrently(tables.spark, with_transit, names)))
@@ -200,7 +200,7 @@ def approx_plot_density(spark: SparkSession, sf_dir: str) -> DataFrame:
 def plot_surroundings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unlabelled plot's zone, the amenities within 2 km and the nearest of them all."""
     layers, plots = _inputs(spark, sf_dir, "new_plots")
-    anchors = materialize(layers.anchors("pois").select("fid", "layer", "lon", "lat"))
+    anchors = materialize_columns(layers.anchors("pois").select("fid", "layer", "lon", "lat"))
 
     def count_amenities() -> DataFrame:
         amenities = AmenityCounts(anchors=anchors, columns=poi_columns(anchors))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.plans.enrich import GEO_FEATURES, Enrichment, enrich
+from landloom.functions.names import choose
+from landloom.plans.enrich import GEO_FEATURES, Enrichment, EnrichmentState, enrich
 from landloom.plans.matrix import both_matrices, training_matrix
 from landloom.schema import GEO_CATEGORIES
-from landloom.sources.tables import Tables
+from landloom.sources.tables import DATASETS, Tables
 from landloom.storage import Folder
 
 # One feature of each family; the stored matrices hold all of them.
@@ -27,31 +28,56 @@ MAIN_FEATURES = [
 ]
 
 
-def enrich_labeled_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """The geographic features of the labelled plots."""
+def enrich_plots(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    mode: str = "train",
+    reuse: bool = False,
+) -> DataFrame:
+    """The geographic features of the labelled ('train') or the unlabelled ('test') plots.
+
+    Train mode fits and saves the location clusters, unless it may `reuse` those of a stopped run.
+    Test mode loads them from the output folder, and fails if there are none.
+    """
     tables = Tables(spark, sf_dir)
-    enriched = enrich(tables, tables.spread("plots"), "train", Folder.for_output(spark, output))
+    plots = tables.spread(choose(DATASETS, mode, "mode"))
+    enriched = enrich(tables, plots, mode, Folder.for_output(spark, output), reuse)
     return enriched.select("id", *GEO_FEATURES)
 
 
+def enrich_labeled_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The geographic features of the labelled plots, from newly fitted clusters."""
+    return enrich_plots(spark, sf_dir, output, "train")
+
+
 def enrich_new_plots(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """The geographic features of the unlabelled plots, with the labelled plots' clusters."""
-    tables = Tables(spark, sf_dir)
-    enrichment = Enrichment(tables, Folder.for_output(spark, output), training=tables["plots"])
-    return enrichment.write(tables.spread("new_plots"), "test").select("id", *GEO_FEATURES)
+    """The geographic features of the unlabelled plots, with the labelled plots' clusters.
+
+    These are loaded from the output folder, where they are first fitted and saved if need be.
+    """
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
+    training = None if EnrichmentState.is_saved(folder) else tables["plots"]
+    enriched = Enrichment(tables, folder, training).write(tables.spread("new_plots"), "test")
+    return enriched.select("id", *GEO_FEATURES)
 
 
 def prepare_training_matrix(
-    spark: SparkSession, sf_dir: str, output: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    reuse: bool = False,
+    scaler: str = "standard",
 ) -> DataFrame:
-    """The main features of the labelled plots, imputed and standardized."""
-    matrix = training_matrix(Tables(spark, sf_dir), Folder.for_output(spark, output))
+    """The main features of the labelled plots, imputed and scaled as standard, minmax or none."""
+    folder = Folder.for_output(spark, output)
+    matrix = training_matrix(Tables(spark, sf_dir), folder, reuse, scaler)
     return matrix.select("id", "label_code", *MAIN_FEATURES)
 
 
 def prepare_scoring_matrix(
-    spark: SparkSession, sf_dir: str, output: str | None = None
+    spark: SparkSession, sf_dir: str, output: str | None = None, reuse: bool = False
 ) -> DataFrame:
-    """The main features of the unlabelled plots, by the statistics of the labelled ones."""
-    _, matrix = both_matrices(Tables(spark, sf_dir), Folder.for_output(spark, output))
+    """The main features of the unlabelled plots, by the saved statistics of the labelled ones."""
+    _, matrix = both_matrices(Tables(spark, sf_dir), Folder.for_output(spark, output), reuse)
     return matrix.select("id", *MAIN_FEATURES)

@@ -1,4 +1,4 @@
-"""Queries that run a stream over all files that have arrived, and return the table that it keeps."""
+"""Queries that run a stream over all files that have arrived, and return the table it keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,8 @@ def stream_daily_class_mix(
 ) -> DataFrame:
     """The land-use mix of the labelled deliveries of each export day."""
     folder = Folder.for_output(spark, output)
-    deliveries.start_class_mix(Tables(spark, sf_dir).stream("plot_lines"), folder).awaitTermination()
+    lines = Tables(spark, sf_dir).stream("plot_lines")
+    deliveries.start_class_mix(lines, folder).awaitTermination()
     return folder.read_table("daily_class_mix")
 
 

@@ -19,6 +19,8 @@ from landloom.functions.values import quoted
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _checkpoint_setup = threading.Lock()
+# The folder, inside the shared one, that this process makes for its intermediate tables.
+_OWN_TABLES = f"tables-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +46,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which is far faster to read for many narrow rows."""
+    return _own_tables(frame.sparkSession).write_table(uuid.uuid4().hex, frame)
+
+
+def _own_tables(spark: SparkSession) -> "Folder":
+    return Folder(spark, shared_folder(spark)) / _OWN_TABLES
+
+
+def _remove_own_tables(spark: SparkSession, *inside: str) -> None:
+    shared = Folder(spark, shared_folder(spark))
+    file_system, path = shared._locate("/".join([_OWN_TABLES, *inside]))
+    file_system.delete(path, True)
+
+
+def remove_intermediate_tables(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process wrote, once no frame needs them any more."""
+    _remove_own_tables(spark)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for a while; what a lost one held is computed again."""
@@ -194,27 +216,21 @@ class Folder:
 class RollingTable:
     """The state of an iteration, written to the shared folder one version after the other.
 
-    Each version cuts the lineage. The class makes a new folder of its own, keeps only the latest
-    version in it, and removes the folder when its `with` block ends.
+    Each version cuts the lineage. Only the latest is kept, and none once the `with` block ends.
     """
 
     def __init__(self, spark: SparkSession):
-        self._shared = Folder(spark, shared_folder(spark))
-        self._name, self._version = f"rolling-{uuid.uuid4().hex}", 0
+        self._spark, self._name, self._version = spark, uuid.uuid4().hex, 0
 
     def __enter__(self) -> "RollingTable":
         return self
 
     def __exit__(self, *_) -> None:
-        self._remove_own(self._name)
-
-    def _remove_own(self, name: str) -> None:
-        file_system, path = self._shared._locate(name)
-        file_system.delete(path, True)
+        _remove_own_tables(self._spark, self._name)
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Write the next version, which may be computed from the last, and return its rows."""
-        stored = self._shared.write_table(f"{self._name}/{self._version + 1}", frame)
-        self._remove_own(f"{self._name}/{self._version}")
+        stored = (_own_tables(self._spark) / self._name).write_table(f"{self._version + 1}", frame)
+        _remove_own_tables(self._spark, self._name, f"{self._version}")
         self._version += 1
         return stored

@@ -41,7 +41,7 @@ def start_upserts(lines: DataFrame, output: Folder, every: str | None = None) ->
 
 
 def start_class_mix(lines: DataFrame, output: Folder, every: str | None = None) -> StreamingQuery:
-    """Keep `daily_class_mix`: labelled lines by export day and class, with their share of the day."""
+    """Keep `daily_class_mix`: labelled lines by export day and class, and their daily share."""
     counts = (
         good_lines(parse_lines(lines.where(IS_LABELLED)))
         .selectExpr(f"{_UTC_DAY} AS export_day", "clase")

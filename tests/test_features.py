@@ -9,7 +9,7 @@ from landloom.functions.names import plain_names
 from landloom.operators import clusters
 from landloom.operators.clusters import LocationClusters
 from landloom.operators.encoding import Indicators
-from landloom.operators.spectral import MeanIndices
+from landloom.operators.spectral import MeanIndices, mean_bands
 from landloom.operators.statistics import Statistics
 from landloom.queries import features
 from landloom.schema import BAND_COLUMNS, BANDS, QUANTILES, SHAPE_COLUMNS, band_column
@@ -58,7 +58,7 @@ def test_indices_of_band_means(spark, inputs, expected, output):
     wanted = bands[BOTH].join(wanted)
     assert_same(features.vegetation_indices(spark, inputs, output.path), wanted, BOTH, 1e-9)
 
-    later = MeanIndices.load(output).transform(Tables(spark, inputs)["new_plots"])
+    later = MeanIndices.load(output).transform(mean_bands(Tables(spark, inputs)["new_plots"]))
     assert_same(later.select("id", "avi"), wanted.query("dataset == 'test'")[["id", "avi"]])
 
 
@@ -106,8 +106,8 @@ def test_scaling_of_constant_and_wholly_missing_columns(spark):
     statistics = Statistics.fit(frame, frame.columns)
     missing = {(None, None, None)}
     assert set(statistics.normalize(frame).collect()) == {(0, None, 0), (0, None, 1)} | missing
-    standardized = statistics.standardize(frame).selectExpr("constant", "absent", "round(offset, 6)")
-    assert set(standardized.collect()) == {(0, None, -1), (0, None, 1)} | missing
+    scaled = statistics.standardize(frame).selectExpr("constant", "absent", "round(offset, 6)")
+    assert set(scaled.collect()) == {(0, None, -1), (0, None, 1)} | missing
 
 
 def test_category_codes_are_dense_and_one_to_one(spark, inputs, expected):

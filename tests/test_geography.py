@@ -123,8 +123,8 @@ def test_estimated_medians_are_exact_where_plots_are_sparse(spark, inputs, expec
     for name in ["contructionyear", *SHAPE_COLUMNS]:
         own = expected.plots()[name]
         median = pd.DataFrame(np.where(near, own, np.nan)).median(axis=1)
-        columns = {"own_value": own, "median_estimate": median, "residual": (own - median).fillna(0)}
-        features.append(expected.per_plot(feature=name, **columns))
+        rows = expected.per_plot(feature=name, own_value=own, median_estimate=median)
+        features.append(rows.assign(residual=(own - median).fillna(0)))
     result = geography.approx_neighbour_medians(spark, inputs)
     assert_same(result, pd.concat(features), ["id", "feature"])
 

@@ -132,5 +132,5 @@ def test_a_complete_row_and_one_without_donor_stay_unpatched(spark):
         {"row_no": 3, "codigo_postal": 28903},
     ]
     census = clean_census(small_frame(spark, rows, TABLE_SCHEMAS["census"]))
-    patched = patch_from_donors(census, census)
-    assert sorted(patched.where("donor IS NULL").drop("donor").collect()) == sorted(census.collect())
+    unpatched = patch_from_donors(census, census).where("donor IS NULL").drop("donor")
+    assert sorted(unpatched.collect()) == sorted(census.collect())
