@@ -5,15 +5,20 @@ over it, and tests only their edges. Each ring gets a grid that suits its own si
 over many small ones neither multiplies the index nor crowds a cell.
 """
 
-from pyspark.sql import DataFrame
+from bisect import bisect
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import edges, total
 from landloom.functions.values import constant, located
-from landloom.storage import broadcast_if_small, materialize, total_bytes
+from landloom.storage import BROADCAST_BYTES, broadcast_if_small, materialize, total_bytes
 
 _GRID = ["cell_width", "cell_height"]
 _CELL = [*_GRID, "cell_x", "cell_y"]
+_GRIDS = "array<struct<cell_width: double, cell_height: double>>"
 _EDGE_BYTES = 48
 
 # Positive if the point lies to the left of the edge.
@@ -61,6 +66,20 @@ def _strips(shapes: DataFrame, attributes: list[str]) -> DataFrame:
     )
 
 
+def _crossings(points: DataFrame, grids: Column, strips: DataFrame, kept: list[str]) -> DataFrame:
+    """One row for each edge that a point lies on, or that a ray to its east crosses."""
+    return (
+        located(points)
+        .select("*", F.inline(grids))
+        .selectExpr("*", "floor(lon / cell_width) AS cell_x", "floor(lat / cell_height) AS cell_y")
+        .join(strips, _CELL)
+        .where("lon >= west AND lon <= east")
+        .selectExpr(*kept, "ring_no", "lon", "lat", "inline(edges)")
+        .where(f"{_CROSSES_RAY} OR {_ON_EDGE}")
+        .selectExpr(*kept, "ring_no", f"{_ON_EDGE} AS on_edge")
+    )
+
+
 class PolygonIndex:
     """Strips of rings by grid cell, ready to be joined with any number of point tables."""
 
@@ -69,9 +88,15 @@ class PolygonIndex:
         self._attributes = [name for name in shapes.columns if name != "parts"]
         strips = materialize(_strips(shapes, self._attributes))
         size = f"{total_bytes(strips.drop('edges'))} + {_EDGE_BYTES} * sum(size(edges)) AS size"
-        grids = strips.groupBy(*_GRID).agg(F.expr(size)).collect()
-        self._strips = broadcast_if_small(strips, sum(grid.size for grid in grids))
-        self._grids = [{name: grid[name] for name in _GRID} for grid in grids]
+        grids = sorted(strips.groupBy(*_GRID).agg(F.expr(size)).collect(), key=lambda g: g.size)
+        # Rare grids are broadcast, so points are shuffled only for the few that most rings have.
+        rare = bisect(list(accumulate(grid.size for grid in grids)), BROADCAST_BYTES)
+        self._joins = []
+        for group in filter(None, (grids[:rare], grids[rare:])):
+            listed = constant([{name: grid[name] for name in _GRID} for grid in group], _GRIDS)
+            members = strips.where(F.array_contains(listed, F.struct(*_GRID)))
+            self._joins.append((listed, broadcast_if_small(members, sum(g.size for g in group))))
+        self._joins = self._joins or [(constant([], _GRIDS), strips)]
 
     def summarize(self, points: DataFrame, aggregates: dict[str, str]) -> DataFrame:
         """Aggregate, for each point, the attributes of the polygons that contain it.
@@ -83,19 +108,10 @@ class PolygonIndex:
         """
         kept = [name for name in points.columns if name not in ("lon", "lat")]
         polygon = [*kept, *self._attributes, "part_no"]
-        grids = constant(self._grids, "array<struct<cell_width: double, cell_height: double>>")
-        crossings = (
-            located(points)
-            .select("*", F.inline(grids))
-            .selectExpr("*", "floor(lon / cell_width) cell_x", "floor(lat / cell_height) cell_y")
-            .join(self._strips, _CELL)
-            .where("lon >= west AND lon <= east")
-            .selectExpr(*polygon, "ring_no", "lon", "lat", "inline(edges)")
-            .where(f"{_CROSSES_RAY} OR {_ON_EDGE}")
-            .selectExpr(*polygon, "ring_no", f"{_ON_EDGE} AS on_edge")
-        )
+        crossings = [_crossings(points, grids, strips, polygon) for grids, strips in self._joins]
         return (
-            crossings.unionByName(points.select(kept), allowMissingColumns=True)
+            reduce(DataFrame.union, crossings)
+            .unionByName(points.select(kept), allowMissingColumns=True)
             .repartition("id")
             .groupBy(*polygon)
             .agg(F.expr(f"{_CONTAINED} AS contained"))

@@ -6,7 +6,7 @@ import pytest
 
 from landloom import storage
 from landloom.functions.geometry import POLYGONS, parse_shapes
-from landloom.operators import rectangles
+from landloom.operators import containment, rectangles
 from landloom.operators.blocks import BlockJoin, BlockLimits
 from landloom.operators.box_counts import SiteIndex
 from landloom.operators.box_medians import approximate_box_medians, box_medians
@@ -139,8 +139,9 @@ def test_weighted_medians_in_rectangles(size):
         np.testing.assert_equal(median, pd.Series(values.repeat(weights * inside)).median())
 
 
-def test_containment_by_shuffle_with_polygons_of_very_different_sizes(spark, monkeypatch):
-    monkeypatch.setattr(storage, "BROADCAST_BYTES", 0)
+def test_containment_partly_by_shuffle_with_polygons_of_all_sizes(spark, monkeypatch):
+    for module in (storage, containment):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 1500)
     diamonds = [(r, f"POLYGON (({r} 0, 0 {r}, -{r} 0, 0 -{r}, {r} 0))") for r in (2**-30, 1.0, 1e9)]
     shapes = parse_shapes(spark.createDataFrame(diamonds, "r double, wkt string"), POLYGONS, False)
     positions = [(0.0, 0.0), (0.25, 0.0), (0.5, -0.5), (0.0, 1.0), (1e9, 0.0), (1e300, 0.0)]

@@ -83,7 +83,7 @@ def test_the_saved_model_classifies_a_stream_as_it_did_a_batch(spark, inputs, ex
 
 
 def test_a_stopped_merge_leaves_the_last_table(spark, inputs, expected, output, monkeypatch):
-    monkeypatch.setattr(plans, "MERGES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(plans, "PARTS_PER_FOLD", 2)
     lines = materialize(good_lines(parse_lines(Tables(spark, inputs)["plot_lines"])))
     table = CurrentPlots(output)
     table.merge(lines.where("line_no % 2 = 0"))
