@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions.names import choose
+from landloom.functions.values import with_expressions
 from landloom.models.budget import BUDGETS
 from landloom.queries import features, geography, loading, modelling, preparation, sampling, streams
 from landloom.session import build_session
@@ -52,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = sub_commands.add_parser(name, help=summary, description=text)
         command.add_argument("inputs", help="folder with the input tables")
         command.add_argument("output", help="folder for results, stored tables and fitted state")
+        command.add_argument("--csv", action="store_true", help="also store the result as text")
         _, _, *parameters = inspect.signature(function).parameters.values()
         for parameter in (parameter for parameter in parameters if parameter.name != "output"):
             flag = f"--{parameter.name.replace('_', '-')}"
@@ -59,15 +61,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, command: str, inputs: str, output: str, **options) -> DataFrame:
+def run(
+    spark: SparkSession, command: str, inputs: str, output: str, csv: bool = False, **options
+) -> DataFrame:
     """Run one command, and store and return its result as the table `results/<command>`."""
     function = commands()[command]
     if "budget" in options:
         options["budget"] = choose(BUDGETS, options["budget"], "budget")
     if "output" in inspect.signature(function).parameters:
         options["output"] = output
-    result = function(spark, inputs, **options)
-    return (Folder(spark, output) / "results").write_table(command, result)
+    results = Folder(spark, output) / "results"
+    result = results.write_table(command, function(spark, inputs, **options))
+    if csv:
+        nested = {name: f"to_json({name})" for name, kind in result.dtypes if "<" in kind}
+        writer = with_expressions(result, nested).write.mode("overwrite")
+        writer.csv(results.path_of(f"{command}.csv"), header=True, escape='"')
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -9,10 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landloom.functions.values import BLANK, NUMBER, evaluate_once, is_finite, matches, trimmed
-
-POINTS = ("POINT",)
-LINES = ("LINESTRING", "MULTILINESTRING")
-POLYGONS = ("POLYGON", "MULTIPOLYGON")
+from landloom.schema import LINES, POLYGONS
 
 VERTICES = "flatten(flatten(parts))"
 

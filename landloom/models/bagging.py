@@ -3,33 +3,32 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import DataFrame
 
-from landloom.functions.values import constant
-from landloom.models.base import Classifier, Examples, Learner, Vote
+from landloom.models.base import Classifier, Learner, Vote
 from landloom.models.boosting import BoostedTrees
+from landloom.models.examples import Examples
 from landloom.session import map_concurrently
 from landloom.storage import Folder
 
 
-def _masked(used: list[bool]) -> Column:
-    mask = constant(used, "array<boolean>")
-    return array_to_vector(F.filter(vector_to_array("features"), lambda _, place: mask[place]))
+def _narrowed(rows: DataFrame, used: list[int]) -> DataFrame:
+    """Keep the `used` places of the features, and the whole vector as `_whole`."""
+    slicer = VectorSlicer(inputCol="_whole", outputCol="features", indices=used)
+    return slicer.transform(rows.withColumnRenamed("features", "_whole"))
 
 
 @dataclass(frozen=True)
 class OnSomeFeatures(Classifier):
-    """A model that sees only the features marked as `used`."""
+    """A model that sees only the features at the `used` places."""
 
     model: Classifier
-    used: list[bool]
+    used: list[int]
 
     def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the model's probabilities and leave the features whole."""
-        narrowed = rows.withColumns({"_whole": F.col("features"), "features": _masked(self.used)})
-        scored = self.model.predict(narrowed, output)
+        scored = self.model.predict(_narrowed(rows, self.used), output)
         return scored.selectExpr("* EXCEPT (features, _whole)", "_whole AS features")
 
     def summary(self) -> dict[str, float]:
@@ -57,14 +56,15 @@ class BaggedBoosting(Learner):
 
     def fit(self, examples: Examples) -> Vote:
         """Train the bags side by side."""
+        examples = examples.binned()
         width = examples.rows.first().features.size
 
         def fit_bag(number: int) -> OnSomeFeatures:
             seed = self.boosting.seed + 1 + number
             order = np.random.default_rng(seed).permutation(width)
-            used = (order < max(int(self.feature_share * width), 1)).tolist()
-            model = replace(self.boosting, seed=seed).fit(examples.with_features(_masked(used)))
-            return OnSomeFeatures(model, used)
+            used = sorted(order[: max(int(self.feature_share * width), 1)].tolist())
+            narrowed = replace(examples, rows=_narrowed(examples.rows, used))
+            return OnSomeFeatures(replace(self.boosting, seed=seed).fit(narrowed), used)
 
         bags = map_concurrently(examples.spark, fit_bag, range(self.bags))
         return Vote(bags, [1] * self.bags, examples.classes)

@@ -1,82 +1,15 @@
-"""What all classifiers share: training examples, the fitted-model interface and averaging."""
+"""What all classifiers share: how they are fitted, saved and averaged."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landloom.functions.values import double
-from landloom.operators.encoding import Labels
+from landloom.models.examples import Examples
 from landloom.operators.metrics import soft_vote
-from landloom.operators.sampling import draw_exactly
-from landloom.schema import MAJORITY_CLASS
 from landloom.session import map_concurrently
-from landloom.storage import Folder, materialize
-
-FEWEST_ROWS_PER_TASK = 5_000
-MOST_ROWS_PER_TASK = 250_000
-
-
-@dataclass(frozen=True)
-class Examples:
-    """Training rows (id, clase and the vector `features`) and their number in each class."""
-
-    rows: DataFrame
-    labels: Labels
-
-    @classmethod
-    def store(cls, rows: DataFrame, labels: Labels) -> "Examples":
-        """Store the rows in an order fixed by their ids, which makes every fit repeatable.
-
-        `labels` may name classes without a row, so that several fits share their codes.
-        """
-        size = sum(labels.counts.values())
-        if size == 0:
-            raise ValueError("There is no labelled plot to learn from")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, 1 + size // FEWEST_ROWS_PER_TASK), size // MOST_ROWS_PER_TASK)
-        return cls(materialize(rows.repartition(tasks, "id").sortWithinPartitions("id")), labels)
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session that holds the rows."""
-        return self.rows.sparkSession
-
-    @property
-    def classes(self) -> int:
-        """The length of a probability array."""
-        return len(self.labels.counts)
-
-    @property
-    def size(self) -> int:
-        """The number of rows."""
-        return sum(self.labels.counts.values())
-
-    def thinned(self, percent: int, seed: int) -> "Examples":
-        """Keep a random `percent` of the majority class, rounded down, and all other rows."""
-        majority = self.labels.counts.get(MAJORITY_CLASS, 0)
-        kept = majority * percent // 100
-        if kept == majority or majority == self.size:
-            return self
-        is_majority = F.expr(f"clase = '{MAJORITY_CLASS}'")
-        drawn = draw_exactly(self.rows.where(is_majority), kept, seed)
-        labels = Labels(self.labels.counts | {MAJORITY_CLASS: kept})
-        return Examples(self.rows.where(~is_majority | drawn), labels)
-
-    def labelled(self, balanced: bool = False) -> DataFrame:
-        """The rows with Spark ML's `label`, and a `weight` that evens the classes if `balanced`."""
-        counts = self.labels.counts.values()
-        even_size = self.size / sum(count > 0 for count in counts)
-        weights = ", ".join(double(even_size / max(n, 1) if balanced else 1) for n in counts)
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(self.classes, 2)}}
-        label = self.labels.code().cast("double").alias("label", metadata=nominal)
-        return self.rows.select("*", label).selectExpr("*", f"array({weights})[int(label)] weight")
-
-    def with_features(self, features: Column) -> "Examples":
-        """The same examples, described by other features."""
-        return replace(self, rows=self.rows.withColumn("features", features))
+from landloom.storage import Folder
 
 
 class Classifier(ABC):

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from landloom.functions.names import choose
 from landloom.functions.values import double
-from landloom.models.base import Classifier, Examples, Learner
+from landloom.models.base import Classifier, Learner
+from landloom.models.examples import Examples
 from landloom.models.trees import (
     DEEPEST_TREE,
     Trees,
@@ -155,7 +156,7 @@ class BoostedTrees(Learner):
 
     def fit(self, examples: Examples) -> BoostedModel:
         """Train the model, and cut it back to the last stage that improved it."""
-        kept = examples.thinned(self.kept_percent, self.seed)
+        kept = examples.binned().thinned(self.kept_percent, self.seed)
         present = [count > 0 for count in kept.labels.counts.values()]
         priors = [is_present / sum(present) for is_present in present]
         stops_early = self.patience is not None and self.patience < self.rounds

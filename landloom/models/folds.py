@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from landloom.models.base import Examples, Learner
+from landloom.models.base import Learner
+from landloom.models.examples import Examples
 from landloom.models.features import RegisterFeatures
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import macro_scores, with_most_probable

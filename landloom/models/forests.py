@@ -9,13 +9,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.models.base import Classifier, Examples, Learner, Vote
-from landloom.models.trees import Trees, grow_trees, load_trees, save_trees, with_class_shares
+from landloom.models.base import Classifier, Learner, Vote
+from landloom.models.examples import Examples
+from landloom.models.trees import (
+    Trees,
+    grow_trees,
+    load_trees,
+    rounded_features,
+    save_trees,
+    with_class_shares,
+)
 from landloom.operators.ranking import random_key
 from landloom.schema import KEPT_PERCENT, MAJORITY_CLASS
 from landloom.session import map_concurrently
@@ -100,31 +106,16 @@ class RandomForest(Forest):
 
     def fit(self, examples: Examples) -> Vote:
         """Train the forest."""
-        kept = examples.thinned(self.kept_percent, self.seed)
+        kept = examples.binned().thinned(self.kept_percent, self.seed)
         with cached(kept.labelled(self.balanced)) as rows:
             return self._fit_groves(kept, lambda *grove: self._grow(rows, kept.size, *grove))
 
 
-def _snapped(levels: np.ndarray) -> Column:
-    """Move each feature to the nearest of its levels, which are given as sorted columns."""
-    borders = (levels[1:] + levels[:-1]) / 2
-
-    @F.arrow_udf("array<double>")
-    def snap(features: pa.Array) -> pa.Array:
-        values = features.flatten().to_numpy().reshape(-1, levels.shape[1])
-        places = sum((values > border for border in borders), np.zeros(values.shape, np.int8))
-        snapped = np.take_along_axis(levels, places, axis=0)
-        return pa.FixedSizeListArray.from_arrays(snapped.ravel(), levels.shape[1])
-
-    return array_to_vector(snap(vector_to_array("features")))
-
-
 @dataclass(frozen=True)
 class ExtraTrees(Forest):
     """A forest that may split only at a few random points, drawn anew for every grove.
 
-    A grove learns from features that are rounded to the values of a few random rows. Spark splits
-    halfway between such values, so the fitted trees apply to unrounded features as they are.
+    A grove learns from features that are rounded to the values of a few random rows.
     """
 
     trees: int = 300
@@ -140,7 +131,7 @@ class ExtraTrees(Forest):
         def grow(trees: int, seed: int) -> Trees:
             drawn = rows.orderBy(random_key(seed, "id", "label")).take(RANDOM_SPLITS + 1)
             levels = np.sort([row.features.toArray() for row in drawn], axis=0)
-            with cached(rows.withColumn("features", _snapped(levels))) as rounded:
+            with cached(rows.withColumn("features", rounded_features(levels))) as rounded:
                 return self._grow(rounded, kept.size, trees, seed)
 
         with cached(kept.labelled(self.balanced)) as rows:
@@ -168,7 +159,7 @@ class BalancedForest(Forest):
         size = examples.size - majority * (100 - self.kept_percent) // 100
 
         def grow(trees: int, seed: int) -> Trees:
-            rows = examples.thinned(self.kept_percent * factor, seed).labelled()
+            rows = examples.binned().thinned(self.kept_percent * factor, seed).labelled()
             return self._grow(rows.selectExpr("*", copies), size, trees, seed, 1 / factor)
 
         return self._fit_groves(examples, grow)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from landloom.functions.names import choose
-from landloom.models.base import Classifier, Examples, Learner
+from landloom.models.base import Classifier, Learner
+from landloom.models.examples import Examples
 from landloom.models.features import FEATURE_SETS, Features
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import with_most_probable

@@ -7,7 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.models.base import Classifier, Examples, Learner
+from landloom.models.base import Classifier, Learner
+from landloom.models.examples import Examples
 from landloom.schema import KEPT_PERCENT
 from landloom.storage import Folder
 

@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.models.base import Classifier, Examples, Learner, load_members, save_members
+from landloom.models.base import Classifier, Learner, load_members, save_members
+from landloom.models.examples import Examples
 from landloom.models.folds import Fold, folds_of_examples
 from landloom.operators.sampling import FOLDS
 from landloom.session import map_concurrently, run_concurrently

@@ -2,9 +2,12 @@
 
 import threading
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landloom.storage import Folder
 
@@ -19,6 +22,24 @@ BINS = 16
 _running_fits = threading.Semaphore(12)
 
 
+def rounded_features(levels: np.ndarray) -> Column:
+    """Move each feature to the nearest of its levels, which are given as sorted columns.
+
+    Spark splits halfway between the levels, so trees that learn from rounded features apply to
+    unrounded ones as they are.
+    """
+    borders = (levels[1:] + levels[:-1]) / 2
+
+    @F.arrow_udf("array<double>")
+    def rounded(features: pa.Array) -> pa.Array:
+        values = features.flatten().to_numpy().reshape(-1, levels.shape[1])
+        places = sum((values > border for border in borders), np.zeros(values.shape, np.int8))
+        nearest = np.take_along_axis(levels, places, axis=0)
+        return pa.FixedSizeListArray.from_arrays(nearest.ravel(), levels.shape[1])
+
+    return array_to_vector(rounded(vector_to_array("features")))
+
+
 def grow_trees(
     rows: DataFrame, tasks: int, trees: int, depth: int, feature_share: float, **options
 ) -> Trees:

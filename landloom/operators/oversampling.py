@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.functions.values import constant
 from landloom.operators.blocks import BlockJoin, BlockLimits
 from landloom.operators.ranking import random_fraction, random_key, random_rank
 from landloom.schema import MAJORITY_CLASS
@@ -31,23 +32,30 @@ _FOUND = "found array<struct<neighbour_id: string, distance: double>>"
 
 def oversample(
     vectors: DataFrame,
-    copies: int = 1,
+    growth: dict[str, float] | None = None,
     neighbours: int = 5,
     seed: int = 5,
     majority: str = MAJORITY_CLASS,
     limits: BlockLimits = LIMITS,
 ) -> DataFrame:
-    """Make `copies` synthetic rows per plot of each minority class that has two plots or more.
+    """Make synthetic rows for each minority class that has two plots or more.
 
-    `vectors` has id, clase and the array `features`. Each synthetic row lies a random `gap` of the
-    way from a random plot to one of that plot's nearest classmates.
+    `vectors` has id, clase and the array `features`. A class gets as many rows as it has plots,
+    times its entry in `growth`, if any. Each lies a random `gap` of the way from a random plot to
+    one of that plot's nearest classmates.
     """
     minority = random_rank(vectors.where(F.col("clase") != majority), ["clase"], seed)
     members = materialize(minority.where("group_rows > 1"))
     draw = ["clase", "synthetic_no"]
-    numbers = f"sequence(rank * {copies} + 1, (rank + 1) * {copies})"
+    factor = constant(growth or {}, "map<string, double>")[F.col("clase")]
+    numbered = (
+        members.withColumn("factor", F.coalesce(factor, F.lit(1.0)))
+        .selectExpr("*", "floor(rank * factor) + 1 AS low", "floor((rank + 1) * factor) AS high")
+        .where("low <= high")
+        .selectExpr("clase", "group_rows", "explode(sequence(low, high)) AS synthetic_no")
+    )
     choices = F.expr(f"least({neighbours}, group_rows - 1)")
-    draws = members.selectExpr("clase", "group_rows", f"explode({numbers}) AS synthetic_no").select(
+    draws = numbered.select(
         *draw,
         F.pmod(random_key(seed + 1, *draw), F.col("group_rows")).alias("rank"),
         F.pmod(random_key(seed + 2, *draw), choices).alias("place"),

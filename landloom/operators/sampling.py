@@ -7,8 +7,11 @@ and partitioning, and a task that is run again repeats its draws.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landloom.functions.values import constant
+from landloom.operators.encoding import MAX_CLASSES
 from landloom.operators.ranking import random_key, random_rank
 from landloom.schema import KEPT_PERCENT, MAJORITY_CLASS
+from landloom.storage import collect_bounded
 
 HELD_OUT_PERCENT = 15
 FOLDS = 3
@@ -16,6 +19,7 @@ FOLDS = 3
 # A cut-off is looked up among at most this many rows; more are first narrowed by a histogram.
 SORTED_ROWS = 100_000
 _HISTOGRAM_BITS = 12
+_CUTOFFS = "map<string, struct<class_rows: bigint, key: bigint, id: string>>"
 
 
 def draw_exactly(frame: DataFrame, size: int, seed: int, sorted_rows: int = SORTED_ROWS) -> Column:
@@ -49,13 +53,27 @@ def keep_majority_share(
     return ~is_majority | draw_exactly(members, members.count() * percent // 100, seed)
 
 
-def with_holdout(plots: DataFrame, percent: int = HELD_OUT_PERCENT, seed: int = 15) -> DataFrame:
-    """Add `class_rows`, and `held_out` for that share of each class, to the nearest plot."""
-    return (
-        random_rank(plots, ["clase"], seed)
-        .withColumnRenamed("group_rows", "class_rows")
-        .withColumn("held_out", F.expr(f"rank < (class_rows * {percent} + 50) DIV 100"))
-        .drop("rank")
+def holdout_cutoffs(plots: DataFrame, percent: int = HELD_OUT_PERCENT, seed: int = 15) -> DataFrame:
+    """A split as one row per class: its size, and its first plot in random order that is kept in.
+
+    `percent` of each class come before that plot, to the nearest one.
+    """
+    held_out = f"least((group_rows * {percent} + 50) DIV 100, group_rows - 1)"
+    ranked = random_rank(plots.select("id", "clase"), ["clase"], seed)
+    first = ranked.where(f"rank = {held_out}").withColumn("key", random_key(seed, "id"))
+    return first.selectExpr("clase", "group_rows AS class_rows", f"{seed} AS seed", "key", "id")
+
+
+def with_holdout(plots: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
+    """Add `class_rows` and `held_out`, by saved or new `holdout_cutoffs`; no row is shuffled."""
+    cutoffs = holdout_cutoffs(plots) if cutoffs is None else cutoffs
+    rows = collect_bounded(cutoffs, MAX_CLASSES, "classes")
+    by_class = constant({row.clase: row.asDict() for row in rows}, _CUTOFFS)
+    key = random_key(rows[0].seed if rows else 0, "id")
+    return plots.withColumns({"_cutoff": by_class[F.col("clase")], "_key": key}).selectExpr(
+        "* EXCEPT (_cutoff, _key)",
+        "_cutoff.class_rows",
+        "_key < _cutoff.key OR _key = _cutoff.key AND id < _cutoff.id AS held_out",
     )
 
 

@@ -167,16 +167,21 @@ def training_matrix(
     tables: Tables, output: Folder, reuse: bool = False, scaler: str = "standard"
 ) -> DataFrame:
     """Enrich and prepare the labelled plots; with `reuse`, take a finished matrix as it is."""
-    if reuse and output.has_table("training_matrix"):
+    if reuse and output.has_table("training_matrix", newer_than="enriched_train"):
         return output.read_table("training_matrix")
     return prepare_training(enrich(tables, tables.spread("plots"), "train", output), output, scaler)
 
 
+def scoring_matrix(tables: Tables, output: Folder) -> DataFrame:
+    """Enrich and prepare the unlabelled plots by the state that `training_matrix` saved."""
+    return prepare_scoring(enrich(tables, tables.spread("new_plots"), "test", output), output)
+
+
 def both_matrices(tables: Tables, output: Folder, reuse: bool = False) -> list[DataFrame]:
     """Enrich and prepare labelled and unlabelled plots; with `reuse`, only what is not finished."""
-    if reuse and output.has_table("training_matrix"):
+    if reuse and output.has_table("training_matrix", newer_than="enriched_train"):
         if not output.has_table("scoring_matrix", newer_than="training_matrix"):
-            prepare_scoring(enrich(tables, tables.spread("new_plots"), "test", output), output)
+            scoring_matrix(tables, output)
         return [output.read_table("training_matrix"), output.read_table("scoring_matrix")]
     enrichment = Enrichment(tables, output, tables["plots"])
     train, test = enrichment.write_both(tables.spread("plots"), tables.spread("new_plots"))

@@ -12,12 +12,13 @@ from landloom.functions.names import choose
 from landloom.models import catalog
 from landloom.models.budget import FULL, QUICK, Budget
 from landloom.models.folds import folds_of_plots
+from landloom.models.land_use import LandUseModel
 from landloom.models.stacking import out_of_fold_votes, vote_column
 from landloom.plans import tune
-from landloom.plans.classify import classify
+from landloom.plans.classify import classify, submit
 from landloom.plans.end_to_end import files_to_submission
 from landloom.plans.evaluate import Holdout
-from landloom.plans.matrix import both_matrices
+from landloom.plans.matrix import both_matrices, scoring_matrix
 from landloom.sources.tables import Tables
 from landloom.storage import Folder
 
@@ -25,7 +26,7 @@ _STACK_RESULT = ["id", "clase", "held_out", "evaluated", "predicted"]
 
 
 def _single_model(tables: Tables, output: str | None, name: str, budget: Budget) -> DataFrame:
-    holdout = Holdout.of_plots(tables["plots"], Folder.for_output(tables.spark, output))
+    holdout = Holdout.of_plots(tables.spread("plots"), Folder.for_output(tables.spark, output))
     return holdout.evaluate(budget.apply(catalog.MODELS[name]), name).predictions.drop("evaluated")
 
 
@@ -89,12 +90,16 @@ def evaluate_stack(
     stack: str = "full",
     run: str = "stack",
     encoder: str = "target",
+    thin_majority: bool = True,
     budget: Budget = QUICK,
 ) -> DataFrame:
-    """Holdout predictions and macro F1 of a named stack; a saved matrix and split are reused."""
+    """Holdout predictions and macro F1 of a named stack; a saved matrix and split are reused.
+
+    With `thin_majority`, the metrics are taken on the class mix that is expected of new plots.
+    """
     learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
-    evaluation = _holdout(spark, sf_dir, output, encoder=encoder).evaluate(learner, run)
-    return evaluation.with_macro_f1(*_STACK_RESULT)
+    holdout = _holdout(spark, sf_dir, output, encoder=encoder, thin_majority=thin_majority)
+    return holdout.evaluate(learner, run).with_macro_f1(*_STACK_RESULT)
 
 
 def evaluate_custom_stack(
@@ -198,12 +203,19 @@ def classify_new_plots(
     output: str | None = None,
     stack: str = "full",
     reuse: bool = False,
+    retrain: bool = True,
     budget: Budget = QUICK,
 ) -> DataFrame:
-    """The land use of every unlabelled plot, by a stack trained on all labelled ones."""
+    """The land use of every unlabelled plot, by a stack trained on all labelled ones.
+
+    `reuse` takes the matrices of an earlier run. Without `retrain`, the state and the model of an
+    earlier run score whatever unlabelled plots the input holds now.
+    """
     learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
-    folder = Folder.for_output(spark, output)
-    return classify(*both_matrices(Tables(spark, sf_dir), folder, reuse), learner, folder, stack)
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
+    if not retrain:
+        return submit(LandUseModel.load(folder / "model"), scoring_matrix(tables, folder), folder)
+    return classify(*both_matrices(tables, folder, reuse), learner, folder, stack)
 
 
 def plot_files_to_submission(

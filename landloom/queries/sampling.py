@@ -9,7 +9,7 @@ from landloom.operators.statistics import Statistics
 from landloom.schema import MEASURES
 from landloom.session import run_concurrently
 from landloom.sources.tables import Tables
-from landloom.storage import Folder, lookup_table, materialize
+from landloom.storage import Folder, lookup_table, materialize_columns
 
 
 def undersample_majority_class(
@@ -25,14 +25,17 @@ def undersample_majority_class(
 
 
 def oversample_minority_classes(
-    spark: SparkSession, sf_dir: str, output: str | None = None
+    spark: SparkSession, sf_dir: str, output: str | None = None, growth: dict | None = None
 ) -> DataFrame:
-    """Synthetic plots that double every minority class; they are stored with the real ones."""
+    """Synthetic plots that double every minority class; they are stored with the real ones.
+
+    `growth` gives other numbers of synthetic plots per real one, by class.
+    """
     plots = Tables(spark, sf_dir)["plots"]
     scaled = Statistics.fit(plots, MEASURES).standardize(plots)
     features = f"array({', '.join(f'coalesce({name}, 0D)' for name in MEASURES)}) AS features"
     vectors = scaled.selectExpr("id", "clase", features)
-    synthetic = oversample(vectors)
+    synthetic = oversample(vectors, growth)
     training = vectors.unionByName(synthetic, allowMissingColumns=True)
     stored = Folder.for_output(spark, output).write_table("oversampled_plots", training)
     return stored.where("synthetic_no IS NOT NULL").select(synthetic.columns)
@@ -43,8 +46,7 @@ def stratified_holdout_split(
 ) -> DataFrame:
     """Which 15% of each class are held out, and which of those are evaluated."""
     folder = Folder.for_output(spark, output)
-    split = materialize(sampling.with_holdout(Tables(spark, sf_dir)["plots"]))
-    split = sampling.with_evaluated(split)
+    split = sampling.with_evaluated(sampling.with_holdout(Tables(spark, sf_dir)["plots"]))
     run_concurrently(
         spark,
         lambda: folder.write_table("training_plots", split.where("NOT held_out")),
@@ -56,7 +58,7 @@ def stratified_holdout_split(
 def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each plot's fold out of three, and how often it counts when that fold is scored."""
     dealt = sampling.with_folds(Tables(spark, sf_dir)["plots"].select("id", "clase"))
-    weighted = sampling.with_eval_weights(materialize(dealt))
+    weighted = sampling.with_eval_weights(materialize_columns(dealt))
     return weighted.select("id", "clase", "class_rows", "fold", "eval_weight")
 
 

@@ -1,5 +1,7 @@
 """Column names and types of the land register and its map layers."""
 
+from dataclasses import dataclass
+
 # Short band name -> its name in the register's columns.
 BANDS = {"r": "r_4", "g": "g_3", "b": "b_2", "nir": "nir_8"}
 QUANTILES = [f"{tenth // 10}_{tenth % 10}" for tenth in range(11)]
@@ -76,3 +78,29 @@ TABLE_SCHEMAS = {
     "pois": "fid bigint, layer string, etiqueta string, wkt string",
     "bus_triples": "subj string, pred string, obj string, is_literal boolean, feed string",
 }
+
+POINTS = ("POINT",)
+LINES = ("LINESTRING", "MULTILINESTRING")
+POLYGONS = ("POLYGON", "MULTIPOLYGON")
+
+
+@dataclass(frozen=True)
+class MapTable:
+    """What a table of shapes may hold, and the column that divides it into layers, if any.
+
+    A `projected` table is in metres (EPSG:25830), any other in degrees (EPSG:4326).
+    """
+
+    kinds: tuple[str, ...]
+    projected: bool
+    layer_column: str | None = None
+
+
+MAP_TABLES = {
+    "pois": MapTable(POINTS + POLYGONS, projected=True, layer_column="layer"),
+    "zones": MapTable(POLYGONS, projected=True, layer_column="layer"),
+    "postal_areas": MapTable(POLYGONS, projected=False),
+    "contours": MapTable(LINES, projected=True),
+    "roads": MapTable(LINES, projected=False, layer_column="road"),
+    "traffic_sensors": MapTable(POINTS + LINES, projected=False),
+}

@@ -6,42 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import (
-    LINES,
-    POINTS,
-    POLYGONS,
-    VERTICES,
-    anchor,
-    parse_shapes,
-    planar_area,
-)
+from landloom.functions.geometry import VERTICES, anchor, parse_shapes, planar_area
 from landloom.functions.projection import parts_to_degrees, path_to_degrees
 from landloom.functions.values import evaluate_once, number
+from landloom.schema import MAP_TABLES
 from landloom.session import map_concurrently
 from landloom.sources.bus_feeds import bus_stops
 from landloom.sources.tables import Tables
 from landloom.storage import materialize
 
 
-@dataclass(frozen=True)
-class MapTable:
-    """What a table of shapes may hold, and the column that divides it into layers, if any."""
-
-    kinds: tuple[str, ...]
-    projected: bool
-    layer_column: str | None = None
-
-
-MAP_TABLES = {
-    "pois": MapTable(POINTS + POLYGONS, projected=True, layer_column="layer"),
-    "zones": MapTable(POLYGONS, projected=True, layer_column="layer"),
-    "postal_areas": MapTable(POLYGONS, projected=False),
-    "contours": MapTable(LINES, projected=True),
-    "roads": MapTable(LINES, projected=False, layer_column="road"),
-    "traffic_sensors": MapTable(POINTS + LINES, projected=False),
-}
-
-
 @dataclass(frozen=True)
 class MapLayers:
     """The map tables of an input folder. Each use parses just the rows that it asks for."""

@@ -1,13 +1,15 @@
 """The input tables of a job, read from one folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.schema import TABLE_SCHEMAS
+from landloom.schema import MAP_TABLES, TABLE_SCHEMAS
 from landloom.session import apply_query_settings
 from landloom.sources.bus_feeds import read_bus_feeds
 from landloom.sources.census import read_census_sheet
+from landloom.sources.layer_folders import read_layer_folders
 from landloom.sources.plot_files import read_plot_files
-from landloom.sources.poi_folders import read_poi_folders
 from landloom.storage import Folder
 
 DATASETS = {"train": "plots", "test": "new_plots"}
@@ -16,8 +18,8 @@ DATASETS = {"train": "plots", "test": "new_plots"}
 RAW_FORMS = {
     "plot_lines": ("plot_files", read_plot_files),
     "census": ("census.csv", read_census_sheet),
-    "pois": ("pois", read_poi_folders),
     "bus_triples": ("bus_feeds", read_bus_feeds),
+    **{name: (name, partial(read_layer_folders, table=name)) for name in MAP_TABLES},
 }
 
 # A Parquet file is read by one task per row group, and a row group may be this large.

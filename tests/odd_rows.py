@@ -149,7 +149,7 @@ def copy_with_odd_rows(source: Path, target: Path) -> str:
     return str(target)
 
 
-def copy_with_empty_tables(source: Path, target: Path, *emptied: str) -> str:
+def copy_tables(source: Path, target: Path, *emptied: str) -> str:
     """Write the tables of `source` to `target`, the `emptied` ones without any row."""
     for name in TABLE_SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")

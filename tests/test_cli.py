@@ -3,7 +3,7 @@
 import pytest
 
 from landloom import cli
-from tests.odd_rows import copy_with_empty_tables
+from tests.odd_rows import copy_tables
 
 
 def options(*arguments: str) -> dict:
@@ -29,13 +29,14 @@ def test_every_command_has_help(capsys):
 
 
 def test_a_command_stores_its_result_and_state(spark, inputs, expected, output):
-    cli.run(spark, **options("class-balance", inputs, output.path))
+    cli.run(spark, **options("class-balance", inputs, output.path, "--csv"))
     classes = sorted(set(expected.plots().clase))
     assert (output / "results").read_table("class-balance").count() == len(classes)
+    assert spark.read.csv(output.path_of("results/class-balance.csv"), header=True).count() > 0
     assert list(output.read_document("label_codes")) == classes
 
 
 def test_the_chain_fails_clearly_without_labelled_plots(spark, test_data, tmp_path, output):
-    inputs = copy_with_empty_tables(test_data / "sf0.001", tmp_path, "plot_lines")
+    inputs = copy_tables(test_data / "sf0.001", tmp_path, "plot_lines")
     with pytest.raises(ValueError, match="no labelled plot"):
         cli.run(spark, **options("plot-files-to-submission", inputs, output.path))

@@ -4,10 +4,13 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from landloom.models.budget import QUICK
 from landloom.models.land_use import LandUseModel
+from landloom.operators.sampling import with_holdout
 from landloom.plans import classify, end_to_end
 from landloom.queries import modelling
 from landloom.sources.run_log import read_run_log
@@ -15,6 +18,7 @@ from landloom.sources.submission import read_submission
 from landloom.storage import Folder
 from tests.brute_force import Expected, places
 from tests.compare import assert_same, macro_scores, rows_of
+from tests.odd_rows import copy_tables
 
 pytestmark = pytest.mark.slow
 
@@ -80,7 +84,8 @@ def test_evaluations_are_logged_and_their_models_saved(spark, plain_inputs, plai
     np.testing.assert_allclose([entry.metrics["f1"], *result.macro_f1], f1)
 
     model = LandUseModel.load(shared / "runs" / run / "model")
-    again = model.predict(shared.read_table("matrix_split").where("held_out"))
+    split = with_holdout(shared.read_table("training_matrix"), shared.read_table("holdout_cutoffs"))
+    again = model.predict(split.where("held_out"))
     assert_same(again.drop("confidence"), result.query("held_out")[["id", "predicted"]])
 
 
@@ -114,7 +119,9 @@ def test_kept_shares_are_compared(spark, plain_inputs):
     assert (result.is_best == (result.index == result.macro_f2.idxmax())).all()
 
 
-def test_every_new_plot_is_submitted(spark, plain_inputs, plain, shared):
+def test_every_new_plot_is_submitted_and_the_saved_model_scores_later_ones(
+    spark, plain_inputs, plain, shared, test_data, tmp_path
+):
     result = rows_of(modelling.classify_new_plots(spark, plain_inputs, shared.path, "four", True))
     assert sorted(result.id) == plain.plots("test").id.tolist()
     assert result.clase.nunique() >= 5 and result.clase.isin(plain.plots().clase).all()
@@ -122,6 +129,14 @@ def test_every_new_plot_is_submitted(spark, plain_inputs, plain, shared):
     np.testing.assert_allclose(result.class_share, shares)
     assert_same(read_submission(shared), result[["id", "clase"]])
 
+    further = pq.read_table(test_data / "sf0.1" / "plots.parquet")
+    further = further.filter(~pc.field("id").isin(plain.plots().id))[:3000]
+    later_inputs = copy_tables(Path(plain_inputs), tmp_path)
+    pq.write_table(further.drop("clase"), tmp_path / "new_plots.parquet")
+    later = rows_of(modelling.classify_new_plots(spark, later_inputs, shared.path, retrain=False))
+    later = later.merge(further.to_pandas(), on="id", suffixes=("", "_true"))
+    assert len(later) == 3000 and macro_scores(later.clase_true, later.clase)["recall"] > 0.5
+
 
 def test_the_whole_chain_resumes_after_a_stop(spark, plain_inputs, plain, output, monkeypatch):
     def stop(*_, **__):

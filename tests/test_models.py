@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector
 
 from landloom.models import catalog
 from landloom.models.bagging import BaggedBoosting
-from landloom.models.base import Classifier, Examples
+from landloom.models.base import Classifier
 from landloom.models.boosting import BoostedTrees
 from landloom.models.budget import FULL, QUICK
+from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
 from landloom.models.logistic import Logistic

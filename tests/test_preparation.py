@@ -13,7 +13,7 @@ from landloom.sources.tables import Tables
 from landloom.storage import Folder
 from tests.brute_force import principal_components
 from tests.compare import assert_same, rows_of
-from tests.odd_rows import copy_with_empty_tables
+from tests.odd_rows import copy_tables
 
 FIXED_FEATURES = [name for name in GEO_FEATURES if name not in ("cluster_no", "centroid_dist")]
 MAP_TABLES = "census postal_areas zones contours roads traffic_sensors pois bus_triples".split()
@@ -102,7 +102,7 @@ def test_test_mode_needs_a_saved_state(spark, inputs, output):
 
 
 def test_plots_keep_their_rows_when_all_layers_are_empty(spark, test_data, tmp_path):
-    inputs = copy_with_empty_tables(test_data / "sf0.001", tmp_path, *MAP_TABLES)
+    inputs = copy_tables(test_data / "sf0.001", tmp_path, *MAP_TABLES)
     result = rows_of(preparation.enrich_new_plots(spark, inputs))
     assert len(result) == Tables(spark, inputs)["new_plots"].count()
     (only_row,) = result[FIXED_FEATURES].dropna(axis=1, how="all").drop_duplicates().values

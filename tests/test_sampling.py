@@ -120,3 +120,11 @@ def test_classes_larger_than_a_block_are_searched_by_cell(spark):
     plots = spark.createDataFrame(zip(vectors.index, classes, values.tolist()))
     result = oversample(plots.toDF("id", "clase", "features"), limits=BlockLimits(100, 100))
     assert_synthetic_rows(rows_of(result), vectors, classes)
+
+
+def test_each_class_can_grow_by_its_own_factor(spark):
+    classes = "elt(int(id % 3) + 1, 'OFFICE', 'RETAIL', 'OTHER') AS clase"
+    plots = spark.range(30).selectExpr("string(id) AS id", classes, "array(double(id)) AS features")
+    synthetic = oversample(plots, {"OFFICE": 2.5, "RETAIL": 0.35})
+    sizes = {"OFFICE": 25, "RETAIL": 3, "OTHER": 10}
+    assert dict(synthetic.groupBy("clase").count().collect()) == sizes

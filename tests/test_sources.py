@@ -38,12 +38,12 @@ def paths(shape_type: int, *members: list) -> bytes:
     return head + struct.pack(f"<{len(starts)}i{len(values)}d", *starts, *values)
 
 
-def shapefile(stem: str, records: list[bytes], label: bytes) -> dict[str, bytes]:
+def shapefile(stem: str, records: list[bytes], label: bytes, field=b"ETIQUETA") -> dict[str, bytes]:
     shapes = index = struct.pack(">i96x", 9994)
     for number, record in enumerate(records, 1):
         index += struct.pack(">2i", len(shapes) // 2, len(record) // 2)
         shapes += struct.pack(">2i", number, len(record) // 2) + record
-    header = struct.pack("<4xIHH20x11sc4xB15xc", len(records), 65, 21, b"ETIQUETA", b"C", 20, b"\r")
+    header = struct.pack("<4xIHH20x11sc4xB15xc", len(records), 65, 21, field, b"C", 20, b"\r")
     table = header + (b" " + label.ljust(20)) * len(records)
     return {f"{stem}.shp": shapes, f"{stem}.shx": index, f"{stem}.dbf": table}
 
@@ -101,6 +101,19 @@ def test_a_bad_poi_layer_does_not_stop_the_others(spark, tmp_path):
     assert sorted(pois.collect()) == [("bars 50%", 'Peña, "La"'), ("parks", "Jardín")]
 
 
+def test_a_postal_map_is_read_from_shapefiles_in_degrees_only(spark, tmp_path, caplog):
+    area = [paths(5, CLOCKWISE, HOLE)]
+    files = {
+        **shapefile("postal_areas/degrees/map", area, b"28001.000", b"geocodigo"),
+        "postal_areas/degrees/map.prj": 'GEOGCS["GCS_WGS_1984"]',
+        **shapefile("postal_areas/metres/map", area, b"28002", b"geocodigo"),
+        "postal_areas/metres/map.prj": 'PROJCS["ETRS89_UTM_zone_30N"]',
+    }
+    areas = loading.postal_code_areas(spark, write_files(tmp_path, files))
+    assert areas.collect() == [(28001, 80.5, 1)]
+    assert "Skipping layer metres of postal_areas: it is in EPSG:25830" in caplog.text
+
+
 def test_shapefiles_are_read_in_ranges_and_failures_reported(spark, tmp_path):
     areas = [paths(5, CLOCKWISE, ISLAND, HOLE), struct.pack("<i", 0), paths(3, HOLE[:2])]
     cut_off = shapefile("cut/cut", [point(1, 2)] * 3, b"")
