@@ -142,7 +142,7 @@ class BoostedTrees(Learner):
     depth: int = DEEPEST_TREE
     l2_penalty: float = 1.0
     patience: int | None = 300
-    tolerance: float = 0.001
+    tolerance: float = 0.01
     validation_share: float = 0.1
     monitor: str = "log_loss"
     balanced: bool = True
@@ -155,31 +155,35 @@ class BoostedTrees(Learner):
             raise ValueError("Boosting needs at least one round and a positive learning rate")
 
     def fit(self, examples: Examples) -> BoostedModel:
-        """Train the model, and cut it back to the last stage that improved it."""
+        """Train the model, and cut it back to the stage that validated best."""
         kept = examples.binned().thinned(self.kept_percent, self.seed)
         present = [count > 0 for count in kept.labels.counts.values()]
         priors = [is_present / sum(present) for is_present in present]
         stops_early = self.patience is not None and self.patience < self.rounds
-        stops_early = stops_early and kept.size * self.validation_share >= kept.classes
-        validates = random_fraction(self.seed, "id", "label") < self.validation_share * stops_early
+        # A handful of rows can spare none for validation; their score then never rises.
+        can_validate = stops_early and kept.size * self.validation_share >= 1
+        validates = random_fraction(self.seed, "id", "label") < self.validation_share * can_validate
         rows = kept.labelled(self.balanced).withColumn("validates", validates)
         rows = rows.selectExpr("label", "weight", "validates", "features", _listed(priors, "p"))
 
         per_stage = min(max(round(STAGE_RATE / self.learning_rate), 1), MOST_TREES_PER_STAGE)
-        stages, rounds_run, best_score, best_stages = [], 0, -math.inf, 0
+        stages, scores, rounds_run = [], [], 0
         with RollingTable(kept.spark) as progress:
-            while rounds_run < self.rounds:
+            while rounds_run < self.rounds and not self._has_stalled(scores, per_stage):
                 trees = min(per_stage, self.rounds - rounds_run)
                 stages.append(self._fit_stage(rows.where("NOT validates"), kept, trees, rounds_run))
                 rounds_run += trees
                 if stops_early or rounds_run < self.rounds:
                     rows = progress.replace(_advance(rows, stages[-1:], "p"))
-                score = MONITORS[self.monitor](rows.where("validates")) if stops_early else math.inf
-                if score >= best_score + self.tolerance:
-                    best_score, best_stages = score, len(stages)
-                elif rounds_run - best_stages * per_stage >= self.patience:
-                    break
-        return BoostedModel(stages[:best_stages], priors, rounds_run)
+                if stops_early:
+                    scores.append(MONITORS[self.monitor](rows.where("validates")))
+        best = scores.index(max(scores)) + 1 if scores else len(stages)
+        return BoostedModel(stages[:best], priors, rounds_run)
+
+    def _has_stalled(self, scores: list[float], per_stage: int) -> bool:
+        recent = math.ceil((self.patience or 1) / per_stage)
+        earlier, latest = scores[:-recent], scores[-recent:]
+        return bool(earlier) and max(latest) <= max(earlier) + self.tolerance
 
     def _fit_stage(self, rows: DataFrame, kept: Examples, trees: int, first_round: int) -> Stage:
         focus = "weight * greatest(1 - p[int(label)], 1e-6D) AS weight"

@@ -70,7 +70,7 @@ def test_a_learner_generalizes_and_survives_saving(spark, output, name):
 def test_boosting_improves_by_stages_stops_early_and_respects_its_leaves(spark):
     training, unseen = blobs(spark, 3, separation=1), blobs(spark, 4, separation=1)
     learner = replace(BOOSTING, rounds=400, leaves=5, patience=8, kept_percent=100, balanced=False)
-    model = learner.fit(training)
+    model = replace(learner, tolerance=0).fit(training)
     summary = model.summary()
     assert 4 < summary["rounds_kept"] == summary["rounds_run"] - 8 < 100
     assert max(len(tree) for stage in model.stages for tree in stage.steps) <= 5
@@ -82,6 +82,11 @@ def test_boosting_improves_by_stages_stops_early_and_respects_its_leaves(spark):
     assert log_loss(model) < log_loss(replace(model, stages=model.stages[:1]))
 
 
+def test_boosting_on_too_few_rows_to_validate_still_stops_early(spark):
+    examples = examples_of(spark, np.eye(4), np.array(["OFFICE", "RETAIL"] * 2))
+    assert replace(BOOSTING, rounds=3000, patience=4).fit(examples).rounds_run == 8
+
+
 def test_votes_come_from_models_that_never_saw_the_row(spark):
     random = np.random.default_rng(5)
     noise = examples_of(spark, random.normal(size=(300, 4)), random.choice(CLASSES[1::2], 300))
