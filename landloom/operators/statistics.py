@@ -84,10 +84,8 @@ def _moments(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def missing_counts(frame: DataFrame) -> dict[str, int]:
     """Count the missing values of every column, of any type."""
     values = [finite(quoted(n)) if kind == "double" else quoted(n) for n, kind in frame.dtypes]
-    flags = ", ".join(f"{value} IS NULL" for value in values)
-    gaps = frame.selectExpr(f"posexplode(array({flags})) AS (place, missing)").where("missing")
-    counts = dict(gaps.groupBy("place").count().collect())
-    return {name: counts.get(place, 0) for place, name in enumerate(frame.columns)}
+    rows, *present = frame.selectExpr("count(*)", *[f"count({value})" for value in values]).first()
+    return {name: rows - count for name, count in zip(frame.columns, present)}
 
 
 @dataclass(frozen=True)

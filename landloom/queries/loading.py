@@ -57,8 +57,9 @@ def upsert_plot_deliveries(
 def load_poi_layers(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every usable point of interest as one longitude and latitude, stored by layer."""
     anchors = MapLayers(Tables(spark, sf_dir)).anchors("pois")
-    # Folder names are encoded, since not every file system takes accents and punctuation.
-    anchors = anchors.hint("rebalance", "layer").selectExpr("*", "url_encode(layer) layer_folder")
+    # Not every file system takes accents, punctuation or long names; the column keeps the real one.
+    safe_name = "left(url_encode(layer), 120) AS layer_folder"
+    anchors = anchors.hint("rebalance", "layer").selectExpr("*", safe_name)
     stored = Folder.for_output(spark, output).write_table("anchors", anchors, ["layer_folder"])
     return stored.select("fid", "layer", "etiqueta", "kind", "lon", "lat")
 
