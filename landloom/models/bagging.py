@@ -3,49 +3,15 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import DataFrame
 
-from landloom.models.base import Classifier, Learner, Vote
+from landloom.models.base import OnSomeFeatures, TreeLearner, Vote
 from landloom.models.boosting import BoostedTrees
 from landloom.models.examples import Examples
 from landloom.session import map_concurrently
-from landloom.storage import Folder
-
-
-def _narrowed(rows: DataFrame, used: list[int]) -> DataFrame:
-    """Keep the `used` places of the features, and the whole vector as `_whole`."""
-    slicer = VectorSlicer(inputCol="_whole", outputCol="features", indices=used)
-    return slicer.transform(rows.withColumnRenamed("features", "_whole"))
-
-
-@dataclass(frozen=True)
-class OnSomeFeatures(Classifier):
-    """A model that sees only the features at the `used` places."""
-
-    model: Classifier
-    used: list[int]
-
-    def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
-        """Add the model's probabilities and leave the features whole."""
-        scored = self.model.predict(_narrowed(rows, self.used), output)
-        return scored.selectExpr("* EXCEPT (features, _whole)", "_whole AS features")
-
-    def summary(self) -> dict[str, float]:
-        """The inner model's figures."""
-        return self.model.summary()
-
-    def _write(self, folder: Folder) -> dict:
-        self.model.save(folder / "model")
-        return {"used": self.used}
-
-    @classmethod
-    def _read(cls, folder: Folder, saved: dict) -> "OnSomeFeatures":
-        return cls(Classifier.load(folder / "model"), **saved)
 
 
 @dataclass(frozen=True)
-class BaggedBoosting(Learner):
+class BaggedBoosting(TreeLearner):
     """Averages `bags` boosted models."""
 
     bags: int = 5
@@ -54,7 +20,7 @@ class BaggedBoosting(Learner):
         rounds=3000, learning_rate=0.1, leaves=54, patience=50, monitor="macro_f2", balanced=False
     )
 
-    def fit(self, examples: Examples) -> Vote:
+    def _fit(self, examples: Examples) -> Vote:
         """Train the bags side by side."""
         examples = examples.binned()
         width = examples.rows.first().features.size
@@ -63,8 +29,8 @@ class BaggedBoosting(Learner):
             seed = self.boosting.seed + 1 + number
             order = np.random.default_rng(seed).permutation(width)
             used = sorted(order[: max(int(self.feature_share * width), 1)].tolist())
-            narrowed = replace(examples, rows=_narrowed(examples.rows, used))
-            return OnSomeFeatures(replace(self.boosting, seed=seed).fit(narrowed), used)
+            model = replace(self.boosting, seed=seed).fit(examples.narrowed(used))
+            return OnSomeFeatures(model, used)
 
         bags = map_concurrently(examples.spark, fit_bag, range(self.bags))
         return Vote(bags, [1] * self.bags, examples.classes)

@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from landloom.models.examples import Examples
+from landloom.models.examples import Examples, with_some_features
 from landloom.operators.metrics import soft_vote
 from landloom.session import map_concurrently
 from landloom.storage import Folder
@@ -15,11 +15,6 @@ from landloom.storage import Folder
 class Classifier(ABC):
     """A fitted model that can be saved to a folder and loaded from it."""
 
-    _kinds: ClassVar[dict[str, type["Classifier"]]] = {}
-
-    def __init_subclass__(cls):
-        Classifier._kinds[cls.__name__] = cls
-
     @abstractmethod
     def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add an array with the probability of each class, from the `features` column."""
@@ -39,13 +34,15 @@ class Classifier(ABC):
 
     def save(self, folder: Folder) -> None:
         """Save the model; its description is written last and marks it complete."""
-        folder.write_document("classifier", {"kind": type(self).__name__} | self._write(folder))
+        kind = type(self).__module__.removeprefix(__package__), type(self).__name__
+        folder.write_document("classifier", {"kind": kind} | self._write(folder))
 
     @staticmethod
     def load(folder: Folder) -> "Classifier":
         """Load a saved model of any kind."""
         saved = folder.read_document("classifier")
-        return Classifier._kinds[saved.pop("kind")]._read(folder, saved)
+        module, name = saved.pop("kind")
+        return getattr(import_module(__package__ + module), name)._read(folder, saved)
 
 
 class Learner(ABC):
@@ -56,6 +53,47 @@ class Learner(ABC):
         """Train a model."""
 
 
+@dataclass(frozen=True)
+class OnSomeFeatures(Classifier):
+    """A model that sees only the features at the `used` places."""
+
+    model: Classifier
+    used: list[int]
+
+    def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
+        """Add the model's probabilities and leave the features whole."""
+        whole = f"_whole_{len(rows.columns)}"
+        narrowed = with_some_features(rows.selectExpr("*", f"features AS {whole}"), self.used)
+        scored = self.model.predict(narrowed, output)
+        return scored.selectExpr(f"* EXCEPT (features, {whole})", f"{whole} AS features")
+
+    def summary(self) -> dict[str, float]:
+        """The inner model's figures."""
+        return self.model.summary()
+
+    def _write(self, folder: Folder) -> dict:
+        self.model.save(folder / "model")
+        return {"used": self.used}
+
+    @classmethod
+    def _read(cls, folder: Folder, saved: dict) -> "OnSomeFeatures":
+        return cls(Classifier.load(folder / "model"), **saved)
+
+
+class TreeLearner(Learner):
+    """Trees hold every feature of a row, so they are spared those that they could never split."""
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Train a model."""
+        compact, used = examples.without_rare_features()
+        model = self._fit(compact)
+        return model if used is None else OnSomeFeatures(model, used)
+
+    @abstractmethod
+    def _fit(self, examples: Examples) -> Classifier:
+        """Train a model on all features of the examples."""
+
+
 def save_members(members: list[Classifier], folder: Folder) -> None:
     """Save the parts of an ensemble side by side."""
     places = range(len(members))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.names import choose
 from landloom.functions.values import double
-from landloom.models.base import Classifier, Learner
+from landloom.models.base import Classifier, TreeLearner
 from landloom.models.examples import Examples
 from landloom.models.trees import (
     DEEPEST_TREE,
@@ -128,7 +128,7 @@ MONITORS = {"log_loss": _log_likelihood, "macro_f2": _macro_f2}
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
+class BoostedTrees(TreeLearner):
     """Gradient-boosted trees.
 
     They stop after `patience` rounds in which the validation score has not risen by `tolerance`.
@@ -154,7 +154,7 @@ class BoostedTrees(Learner):
         if self.rounds < 1 or self.learning_rate <= 0:
             raise ValueError("Boosting needs at least one round and a positive learning rate")
 
-    def fit(self, examples: Examples) -> BoostedModel:
+    def _fit(self, examples: Examples) -> BoostedModel:
         """Train the model, and cut it back to the stage that validated best."""
         kept = examples.binned().thinned(self.kept_percent, self.seed)
         present = [count > 0 for count in kept.labels.counts.values()]

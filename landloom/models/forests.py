@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.models.base import Classifier, Learner, Vote
+from landloom.models.base import Classifier, TreeLearner, Vote
 from landloom.models.examples import Examples
 from landloom.models.trees import (
     Trees,
@@ -56,7 +56,7 @@ class Grove(Classifier):
 
 
 @dataclass(frozen=True)
-class Forest(Learner):
+class Forest(TreeLearner):
     """Settings that all forests have.
 
     The shares are of features per split and of rows per tree. A leaf needs one in `leaves` of the
@@ -104,8 +104,7 @@ class RandomForest(Forest):
     row_share: float = 0.999
     balanced: bool = True
 
-    def fit(self, examples: Examples) -> Vote:
-        """Train the forest."""
+    def _fit(self, examples: Examples) -> Vote:
         kept = examples.binned().thinned(self.kept_percent, self.seed)
         with cached(kept.labelled(self.balanced)) as rows:
             return self._fit_groves(kept, lambda *grove: self._grow(rows, kept.size, *grove))
@@ -124,8 +123,7 @@ class ExtraTrees(Forest):
     row_share: float = 0.9999
     balanced: bool = True
 
-    def fit(self, examples: Examples) -> Vote:
-        """Train the forest."""
+    def _fit(self, examples: Examples) -> Vote:
         kept = examples.thinned(self.kept_percent, self.seed)
 
         def grow(trees: int, seed: int) -> Trees:
@@ -151,8 +149,7 @@ class BalancedForest(Forest):
     feature_share: float = 0.69
     row_share: float = 0.77
 
-    def fit(self, examples: Examples) -> Vote:
-        """Train the forest."""
+    def _fit(self, examples: Examples) -> Vote:
         factor = 2 if self.kept_percent <= 50 else 1
         copies = f"explode(array_repeat(0, if(clase = '{MAJORITY_CLASS}', 1, {factor})))"
         majority = examples.labels.counts.get(MAJORITY_CLASS, 0)

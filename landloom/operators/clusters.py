@@ -1,7 +1,7 @@
 """Location clusters: k-means over standardized latitude and longitude."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +48,11 @@ class LocationClusters:
         if size <= clusters:
             return cls(scaling, sorted([row.lat, row.lon] for row in positions.collect()))
 
+        # The last digits of a mean vary from run to run, and must not move rows between tasks.
+        stable = F.round("lat", 6), F.round("lon", 6)
         cores = plots.sparkSession.sparkContext.defaultParallelism
         weighted = (
-            positions.repartition(min(cores, 1 + size // POSITIONS_PER_TASK), "lat", "lon")
+            positions.repartition(min(cores, 1 + size // POSITIONS_PER_TASK), *stable)
             .sortWithinPartitions("lat", "lon")
             .select(array_to_vector(F.array("lat", "lon")).alias("features"), "count")
         )
@@ -63,19 +65,18 @@ class LocationClusters:
             seed=seed,
         ).fit(weighted)
         fitted = cls(scaling, sorted(centre.tolist() for centre in model.clusterCenters()))
-        return fitted._settled(plots, max_iterations - model.summary.numIter)
-
-    def _settled(self, plots: DataFrame, iterations: int) -> "LocationClusters":
-        """Go on with the plots themselves until the centres are at their means; one pass mostly."""
-        for _ in range(iterations):
-            means = list(self.centres)
-            members = self.assign(plots).groupBy("cluster_no")
-            for number, *mean in members.agg(F.avg("lat_z"), F.avg("lon_z")).collect():
-                means[number] = mean
-            if max(map(math.dist, means, self.centres)) <= TOLERANCE:
+        # Go on with the plots themselves until the centres are at their means; mostly they are.
+        for _ in range(max_iterations - model.summary.numIter):
+            means = fitted._member_means(plots)
+            if max(map(math.dist, means, fitted.centres)) <= TOLERANCE:
                 break
-            self = replace(self, centres=means)
-        return self
+            fitted = cls(scaling, means)
+        return fitted
+
+    def _member_means(self, plots: DataFrame) -> list[list[float]]:
+        members = self.assign(plots).groupBy("cluster_no").agg(F.avg("lat_z"), F.avg("lon_z"))
+        means = {number: mean for number, *mean in members.collect()}
+        return [means.get(number, centre) for number, centre in enumerate(self.centres)]
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the nearest centre, the lowest number on ties; all null without a position."""

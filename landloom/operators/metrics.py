@@ -1,5 +1,7 @@
 """Scores of predicted against true classes, and voting between models."""
 
+from statistics import fmean
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,19 +10,16 @@ from landloom.operators.encoding import MAX_CLASSES, Labels
 from landloom.storage import collect_bounded, materialize
 
 F_BETAS = {"f1": 1.0, "f05": 0.5, "f2": 2.0}
-METRICS = ["accuracy", "precision", "recall", *F_BETAS]
+CLASS_METRICS = ["precision", "recall", *F_BETAS]
+METRICS = ["accuracy", *CLASS_METRICS]
 
 _PAIR = ["true_class", "predicted_class"]
 
 
-def _pair_counts(predictions: DataFrame, weight: str = "1") -> DataFrame:
-    pairs = predictions.selectExpr("clase", "predicted", weight).toDF(*_PAIR, "weight")
-    return pairs.where("weight > 0").groupBy(*_PAIR).agg(F.sum("weight").alias("plot_count"))
-
-
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """Count `clase` against `predicted` for all classes that occur, also as shares of `clase`."""
-    counts = materialize(_pair_counts(predictions))
+    pairs = predictions.select("clase", "predicted").toDF(*_PAIR)
+    counts = materialize(pairs.groupBy(*_PAIR).agg(F.count("*").alias("plot_count")))
     classes = counts.select(F.explode(F.array(*_PAIR)).alias("true_class")).distinct()
     names = [row.true_class for row in collect_bounded(classes, MAX_CLASSES, "classes")]
     grid = classes.withColumn("predicted_class", F.explode(constant(names, "array<string>")))
@@ -46,10 +45,11 @@ def class_scores(predictions: DataFrame, weight: str = "1") -> DataFrame:
     for name, beta in F_BETAS.items():
         scores[name] = _ratio(f"{1 + beta**2}D * hits", f"{beta**2}D * actual + claimed")
     sides = """stack(2,
-        true_class, if(true_class = predicted_class, plot_count, 0), plot_count, 0L,
-        predicted_class, 0L, 0L, plot_count) AS (clase, hits, actual, claimed)"""
+        truth, if(truth = predicted, times, 0L), times, 0L,
+        predicted, 0L, 0L, times) AS (clase, hits, actual, claimed)"""
     return (
-        _pair_counts(predictions, weight)
+        predictions.selectExpr("clase AS truth", "predicted", f"bigint({weight}) AS times")
+        .where("times > 0")
         .selectExpr(sides)
         .groupBy("clase")
         .agg(*[F.sum(name).alias(name) for name in ("hits", "actual", "claimed")])
@@ -59,9 +59,11 @@ def class_scores(predictions: DataFrame, weight: str = "1") -> DataFrame:
 
 def macro_scores(predictions: DataFrame, weight: str = "1") -> dict[str, float]:
     """Accuracy, and the plain means of the `class_scores`."""
-    accuracy = f"{_ratio('sum(hits)', 'sum(actual)')} AS accuracy"
-    means = [f"coalesce(avg({name}), 0D) AS {name}" for name in METRICS if name != "accuracy"]
-    return class_scores(predictions, weight).selectExpr(accuracy, *means).first().asDict()
+    classes = collect_bounded(class_scores(predictions, weight), MAX_CLASSES, "classes")
+    if not classes:
+        return dict.fromkeys(METRICS, 0.0)
+    accuracy = sum(row.hits for row in classes) / sum(row.actual for row in classes)
+    return {"accuracy": accuracy} | {n: fmean(row[n] for row in classes) for n in CLASS_METRICS}
 
 
 def soft_vote(columns: list[str], classes: int, weights: list[float] | None = None) -> Column:

@@ -197,7 +197,7 @@ class Expected:
         columns = ["contructionyear", *SHAPE_COLUMNS, "transit_dist2"]
         residuals = self.per_plot(dataset, neighbours=near.sum(axis=1))
         for name, column in zip(["year", *SHAPE_COLUMNS, "transit"], columns):
-            medians = pd.DataFrame(np.where(near, labelled[column], np.nan)).median(axis=1)
+            medians = geometry.medians_of(labelled[column], near)
             residuals[f"{name}_residual"] = (own[column] - medians).fillna(0)
         return residuals
 

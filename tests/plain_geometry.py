@@ -121,4 +121,12 @@ def contains(points: np.ndarray, parts: list) -> np.ndarray:
 
 def in_box(points: np.ndarray, targets: np.ndarray, km: float) -> np.ndarray:
     """For each point, which targets lie in its box."""
-    return (np.abs(points[:, None] - targets) <= (km / 85, km / 111)).all(axis=2)
+    x, y = np.ascontiguousarray(targets.T)
+    return np.array([(abs(x - lon) <= km / 85) & (abs(y - lat) <= km / 111) for lon, lat in points])
+
+
+def medians_of(values, near: np.ndarray) -> np.ndarray:
+    """For each row of `in_box`, the median of the finite values in it, or NaN."""
+    values = np.asarray(values, float)
+    members = (values[row] for row in near & np.isfinite(values))
+    return np.array([np.median(each) if len(each) else np.nan for each in members])

@@ -8,7 +8,7 @@ from landloom.queries import geography
 from landloom.schema import SHAPE_COLUMNS
 from tests.brute_force import Expected, places
 from tests.compare import assert_same, rows_of
-from tests.plain_geometry import in_box
+from tests.plain_geometry import in_box, medians_of
 
 PER_PLOT = {
     geography.nearest_transit_station: Expected.transit,
@@ -122,7 +122,7 @@ def test_estimated_medians_are_exact_where_plots_are_sparse(spark, inputs, expec
     near, features = plots_within(expected, 7), []
     for name in ["contructionyear", *SHAPE_COLUMNS]:
         own = expected.plots()[name]
-        median = pd.DataFrame(np.where(near, own, np.nan)).median(axis=1)
+        median = medians_of(own, near)
         rows = expected.per_plot(feature=name, own_value=own, median_estimate=median)
         features.append(rows.assign(residual=(own - median).fillna(0)))
     result = geography.approx_neighbour_medians(spark, inputs)

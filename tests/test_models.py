@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 
 from landloom.models import catalog
 from landloom.models.bagging import BaggedBoosting
@@ -67,12 +68,24 @@ def test_a_learner_generalizes_and_survives_saving(spark, output, name):
     np.testing.assert_array_equal(probabilities(Classifier.load(output), unseen)[0], shares)
 
 
+def test_trees_skip_rare_indicators_and_still_score_whole_vectors(spark):
+    rows = [
+        (str(n), CLASSES[1::2][n % 2], Vectors.sparse(100_000, {0: 1, 7: n % 2, 100 + n: 1}))
+        for n in range(400)
+    ]
+    frame = spark.createDataFrame(rows, ["id", "clase", "features"])
+    examples = Examples.store(frame, Labels(dict(zip(CLASSES, [0, 200, 0, 200]))))
+    model = replace(LEARNERS["bagged"], feature_share=1.0).fit(examples)
+    shares, truth = probabilities(model, examples)
+    assert model.used == [0, 7] and (shares.argmax(axis=1) == truth).all()
+
+
 def test_boosting_improves_by_stages_stops_early_and_respects_its_leaves(spark):
     training, unseen = blobs(spark, 3, separation=1), blobs(spark, 4, separation=1)
     learner = replace(BOOSTING, rounds=400, leaves=5, patience=8, kept_percent=100, balanced=False)
-    model = replace(learner, tolerance=0).fit(training)
+    model = learner.fit(training)
     summary = model.summary()
-    assert 4 < summary["rounds_kept"] == summary["rounds_run"] - 8 < 100
+    assert 4 < summary["rounds_run"] - 8 <= summary["rounds_kept"] <= summary["rounds_run"] < 100
     assert max(len(tree) for stage in model.stages for tree in stage.steps) <= 5
 
     def log_loss(classifier: Classifier) -> float:

@@ -15,7 +15,7 @@ from landloom.operators.nearest import SEGMENT, SegmentIndex
 from landloom.storage import materialize
 from tests.brute_force import places
 from tests.compare import assert_same, rows_of
-from tests.plain_geometry import distance_to, in_box
+from tests.plain_geometry import distance_to, in_box, medians_of
 
 ONE_BLOCK = BlockLimits()
 
@@ -104,8 +104,7 @@ def test_box_medians(spark, limits):
     near = in_box(places(points), places(neighbours), 7)
     wanted = points[["id"]].assign(neighbours=near.sum(axis=1))
     for name in variables:
-        values = np.where(near & np.isfinite(neighbours[name].to_numpy()), neighbours[name], np.nan)
-        wanted[f"{name}_median"] = pd.DataFrame(values).median(axis=1)
+        wanted[f"{name}_median"] = medians_of(neighbours[name], near)
     frames = (materialize(spark.createDataFrame(rows)) for rows in (points, neighbours))
     assert_same(box_medians(*frames, variables, 7, limits).drop("lon", "lat"), wanted)
 
