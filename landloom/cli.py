@@ -75,7 +75,7 @@ def run(
     if csv:
         nested = {name: f"to_json({name})" for name, kind in result.dtypes if "<" in kind}
         writer = with_expressions(result, nested).write.mode("overwrite")
-        writer.csv(results.path_of(f"{command}.csv"), header=True, escape='"')
+        writer.csv(results.path_to_replace(f"{command}.csv"), header=True, escape='"')
     return result
 
 

@@ -76,7 +76,7 @@ class Examples:
         if kept == majority or majority == self.size:
             return self
         is_majority = F.expr(f"clase = '{MAJORITY_CLASS}'")
-        drawn = draw_exactly(self.rows.where(is_majority), kept, seed)
+        drawn = draw_exactly(self.rows.where(is_majority), majority, kept, seed)
         labels = Labels(self.labels.counts | {MAJORITY_CLASS: kept})
         return replace(self, rows=self.rows.where(~is_majority | drawn), labels=labels)
 
@@ -112,6 +112,13 @@ class Examples:
         with self._deriving:
             return self if self.is_binned else self._binned
 
+    def randomly_rounded(self, levels: int, seed: int) -> "Examples":
+        """The examples with each feature rounded to a few of its values, drawn at random."""
+        with self._deriving:
+            values = [vector.toArray() for vector in self._drawn]
+        drawn = np.sort(np.random.default_rng(seed).permuted(values, axis=0)[:levels], axis=0)
+        return replace(self, rows=self.rows.withColumn("features", rounded_features(drawn)))
+
     @cached_property
     def _drawn(self) -> list[Vector]:
         is_drawn = random_fraction(0, "id") < F.col("weight") * (QUANTILE_ROWS / self.size)

@@ -8,21 +8,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.models.base import Classifier, TreeLearner, Vote
 from landloom.models.examples import Examples
-from landloom.models.trees import (
-    Trees,
-    grow_trees,
-    load_trees,
-    rounded_features,
-    save_trees,
-    with_class_shares,
-)
-from landloom.operators.ranking import random_key
+from landloom.models.trees import Trees, grow_trees, load_trees, save_trees, with_class_shares
 from landloom.schema import KEPT_PERCENT, MAJORITY_CLASS
 from landloom.session import map_concurrently
 from landloom.storage import Folder, cached
@@ -114,7 +105,7 @@ class RandomForest(Forest):
 class ExtraTrees(Forest):
     """A forest that may split only at a few random points, drawn anew for every grove.
 
-    A grove learns from features that are rounded to the values of a few random rows.
+    A grove learns from features that are rounded to a few random ones of their values.
     """
 
     trees: int = 300
@@ -127,13 +118,11 @@ class ExtraTrees(Forest):
         kept = examples.thinned(self.kept_percent, self.seed)
 
         def grow(trees: int, seed: int) -> Trees:
-            drawn = rows.orderBy(random_key(seed, "id", "label")).take(RANDOM_SPLITS + 1)
-            levels = np.sort([row.features.toArray() for row in drawn], axis=0)
-            with cached(rows.withColumn("features", rounded_features(levels))) as rounded:
-                return self._grow(rounded, kept.size, trees, seed)
+            rounded = kept.randomly_rounded(RANDOM_SPLITS + 1, seed)
+            with cached(rounded.labelled(self.balanced)) as rows:
+                return self._grow(rows, kept.size, trees, seed)
 
-        with cached(kept.labelled(self.balanced)) as rows:
-            return self._fit_groves(kept, grow)
+        return self._fit_groves(kept, grow)
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,11 @@ class LandUseModel:
         self.labels.save(folder)
         folder.write_document("feature_set", self.feature_set)
 
+    @staticmethod
+    def is_saved(folder: Folder) -> bool:
+        """Tell whether a model was saved to the end."""
+        return folder.has_document("feature_set")
+
     @classmethod
     def load(cls, folder: Folder) -> "LandUseModel":
         """Load a saved model."""

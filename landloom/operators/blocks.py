@@ -31,6 +31,8 @@ Search = Callable[[pa.Table, pa.Table], dict[str, pa.Array | np.ndarray]]
 
 SMALLEST_BLOCK = 2_000
 ROWS_PER_TASK = 100_000
+# Beyond this, each task takes more blocks, one after the other.
+MOST_TASKS_PER_CORE = 32
 ANSWERS_PER_BLOCK = 2_000_000
 
 
@@ -164,6 +166,7 @@ class BlockJoin:
         per_block = min(self.limits.probes, max(self.probe_rows / cores, SMALLEST_BLOCK))
         rows = self.probe_rows + self.item_rows
         tasks = max(min(cores, 1 + rows // SMALLEST_BLOCK), rows // ROWS_PER_TASK)
+        tasks = min(tasks, cores * MOST_TASKS_PER_CORE)
         blocks = self.sizes.selectExpr(
             *self.keys,
             f"ceil(_probes / {math.ceil(per_block)}) AS _probe_blocks",

@@ -22,8 +22,8 @@ _HISTOGRAM_BITS = 12
 _CUTOFFS = "map<string, struct<class_rows: bigint, key: bigint, id: string>>"
 
 
-def draw_exactly(frame: DataFrame, size: int, seed: int, sorted_rows: int = SORTED_ROWS) -> Column:
-    """A condition that holds for exactly `size` random rows of the frame, which needs that many.
+def draw_exactly(frame: DataFrame, rows: int, size: int, seed: int) -> Column:
+    """A condition that holds for exactly `size` random ones of the frame's `rows`.
 
     Only the cut-off of the rows' random keys is searched for, so the rows are never shuffled.
     """
@@ -32,7 +32,7 @@ def draw_exactly(frame: DataFrame, size: int, seed: int, sorted_rows: int = SORT
     key = random_key(seed, "id")
     candidates = frame.select(key.alias("key"), "id")
     for shift in range(64 - _HISTOGRAM_BITS, 0, -_HISTOGRAM_BITS):
-        if size <= sorted_rows:
+        if rows <= SORTED_ROWS:
             break
         prefix = F.shiftright("key", shift)
         for bucket, rows in sorted(candidates.groupBy(prefix).count().collect()):
@@ -50,7 +50,8 @@ def keep_majority_share(
     """A condition that keeps `percent` of the majority class, rounded down, and all other plots."""
     is_majority = F.col("clase") == majority
     members = plots.where(is_majority)
-    return ~is_majority | draw_exactly(members, members.count() * percent // 100, seed)
+    rows = members.count()
+    return ~is_majority | draw_exactly(members, rows, rows * percent // 100, seed)
 
 
 def holdout_cutoffs(plots: DataFrame, percent: int = HELD_OUT_PERCENT, seed: int = 15) -> DataFrame:
@@ -125,5 +126,6 @@ def uniform_sample(plots: DataFrame, size: int = 1000, seed: int = 7) -> DataFra
         order = [random_key(seed, "id"), "id"]
         numbering = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
         return plots.orderBy(*order).limit(size).withColumn("draw_no", numbering)
-    drawn = plots.where(draw_exactly(plots, min(size, plots.count()), seed))
+    rows = plots.count()
+    drawn = plots.where(draw_exactly(plots, rows, min(size, rows), seed))
     return random_rank(drawn, [], seed).selectExpr(*plots.columns, "int(rank + 1) AS draw_no")

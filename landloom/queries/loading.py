@@ -96,11 +96,11 @@ def load_traffic_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reproject_map_layers(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Every vertex of the zones and contours in degrees."""
+    """Every vertex of the zones and contours in degrees; they are stored as whole shapes."""
     layers, folder = MapLayers(Tables(spark, sf_dir)), Folder.for_output(spark, output)
 
     def convert(name: str) -> DataFrame:
-        stored = folder.write_table(name, layers.shapes(name))
+        stored = folder.write_table(f"converted_{name}", layers.shapes(name))
         named = stored.selectExpr("*", f"'{name}' AS source_table")
         return vertices(named, "source_table", "fid")
 

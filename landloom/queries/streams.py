@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.models.budget import QUICK, Budget
 from landloom.models.catalog import MODELS
-from landloom.models.land_use import TrainingSet
+from landloom.models.land_use import LandUseModel, TrainingSet
 from landloom.operators.calibration import Calibration
 from landloom.plans.deliveries import CurrentPlots
 from landloom.queries.loading import CALIBRATED_COLUMNS, CURRENT_COLUMNS
@@ -54,11 +54,18 @@ def stream_enrich_new_plots(
 def stream_classify_new_plots(
     spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
-    """What a saved forest predicts for arriving plots, next to its answer before it was saved."""
+    """What a saved forest predicts for arriving plots, next to its answer outside the stream.
+
+    The forest is trained by the first run only, so a restart goes on with the same model.
+    """
     tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
-    model = TrainingSet.of(tables["plots"], "register").train(budget.apply(MODELS["random_forest"]))
-    model.save(folder / "model")
-    arriving = tables.stream("new_plots")
-    new_plots.start_classification(arriving, folder / "model", folder).awaitTermination()
+    saved = folder / "stream_model"
+    if LandUseModel.is_saved(saved):
+        model = LandUseModel.load(saved)
+    else:
+        forest = budget.apply(MODELS["random_forest"])
+        model = TrainingSet.of(tables["plots"], "register").train(forest)
+        model.save(saved)
+    new_plots.start_classification(tables.stream("new_plots"), saved, folder).awaitTermination()
     expected = model.predict(tables["new_plots"]).selectExpr("id", "predicted AS batch_predicted")
     return read_batches(folder, "classified").join(expected, "id")

@@ -169,12 +169,20 @@ class Folder:
         source = self._finished_at(newer_than) if newer_than else None
         return finished is not None and finished >= (source or 0)
 
+    def path_to_replace(self, name: str) -> str:
+        """The path for a table, once it is clear that nothing but an earlier table lies there."""
+        if self.exists(name) and not self.exists(f"{name}/_SUCCESS") and self.size_of(name) > 0:
+            if not self.names(f"{name}/{{_temporary,part-*}}"):
+                raise FileExistsError(f"{self.path_of(name)} holds something other than a table")
+        return self.path_of(name)
+
     def write_table(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write a table in place of its earlier version and return the stored rows."""
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path_of(name))
-        return self.spark.read.schema(frame.schema).parquet(self.path_of(name))
+        path = self.path_to_replace(name)
+        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
 
     def read_table(self, name: str) -> DataFrame:
         """Read a completely written table."""

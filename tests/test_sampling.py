@@ -6,8 +6,8 @@ import pytest
 
 from landloom.operators.blocks import BlockLimits
 from landloom.operators.oversampling import oversample
-from landloom.operators.ranking import ordered_rank
-from landloom.operators.sampling import draw_exactly, with_folds, with_holdout
+from landloom.operators.ranking import ordered_rank, random_key
+from landloom.operators.sampling import SORTED_ROWS, draw_exactly, with_folds, with_holdout
 from landloom.queries import sampling
 from landloom.schema import MEASURES
 from landloom.sources.tables import Tables
@@ -87,10 +87,9 @@ def test_draws_do_not_depend_on_row_order(spark, inputs, deal):
 
 
 def test_a_large_draw_narrows_to_the_same_rows_as_a_sort(spark):
-    rows = spark.range(20_000)
-    narrowed = rows.where(draw_exactly(rows, 7001, seed=1, sorted_rows=1))
-    assert narrowed.count() == 7001
-    assert narrowed.where(draw_exactly(rows, 7001, seed=1)).count() == 7001
+    rows, size = spark.range(2 * SORTED_ROWS), 70_001
+    drawn = rows.where(draw_exactly(rows, 2 * SORTED_ROWS, size, seed=1))
+    assert_same(drawn, rows_of(rows.orderBy(random_key(1, "id")).limit(size)))
 
 
 def test_running_sums_carry_over_between_the_slices_of_a_hot_group(spark):

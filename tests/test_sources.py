@@ -175,6 +175,14 @@ def test_entries_cannot_leave_their_folder(output, name):
         output.path_of(name)
 
 
+def test_a_table_never_replaces_other_files(spark, output):
+    write_files(Path(output.path), {"census/notes.txt": "mine", "anchors": "mine too"})
+    for name in ("census", "anchors"):
+        with pytest.raises(FileExistsError):
+            output.write_table(name, spark.range(1))
+    assert Path(output.path, "census/notes.txt").read_text() == "mine"
+
+
 def test_a_rolling_table_lives_in_the_shared_folder_and_leaves_nothing_behind(spark):
     with RollingTable(spark) as state:
         first = state.replace(spark.range(5))

@@ -74,8 +74,9 @@ def test_arriving_plots_are_enriched_whatever_their_batch(spark, inputs, expecte
     assert_same(read_batches(output, "enriched").select(columns), wanted[columns])
 
 
-def test_the_saved_model_classifies_a_stream_as_it_did_a_batch(spark, inputs, expected):
-    result = rows_of(streams.stream_classify_new_plots(spark, inputs))
+def test_the_saved_model_classifies_a_stream_as_it_did_a_batch(spark, inputs, expected, output):
+    result = rows_of(streams.stream_classify_new_plots(spark, inputs, output.path))
+    assert_same(streams.stream_classify_new_plots(spark, inputs, output.path), result)
     assert sorted(result.id) == expected.plots("test").id.tolist()
     assert (result.predicted == result.batch_predicted).all()
     assert result.predicted.isin(expected.plots().clase).all()
