@@ -73,6 +73,8 @@ def search(
     trials = []
     while len(trials) < trial_count and log.has_document(f"trial_{len(trials) + 1:04}"):
         trials.append(log.read_document(f"trial_{len(trials) + 1:04}"))
+    if trials and trials[0]["settings"].keys() != space.keys():
+        raise ValueError(f"{log.path} holds the trials of another search; choose a new run name")
 
     def score(task: tuple[dict, Fold]) -> float:
         settings, fold = task

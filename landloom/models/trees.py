@@ -18,7 +18,7 @@ DEEPEST_TREE = 30
 # Every node sends a histogram of this many bins per candidate feature through the shuffle.
 BINS = 16
 
-# Ensembles of ensembles start many fits at once, and each holds its trees on the driver.
+# Ensembles of ensembles start many fits at once, and each holds its growing trees in memory.
 _running_fits = threading.Semaphore(12)
 
 

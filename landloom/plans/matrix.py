@@ -11,6 +11,7 @@ from landloom.functions.plot_features import VALID_RANGES
 from landloom.functions.values import category_or_placeholder, clipped, finite, with_expressions
 from landloom.operators.components import Components
 from landloom.operators.encoding import Labels
+from landloom.operators.sampling import uniform_sample
 from landloom.operators.statistics import Statistics, Summary, exact_means
 from landloom.plans import neighbourhood
 from landloom.plans.enrich import Enrichment, enrich
@@ -164,12 +165,18 @@ def align(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
 
 def training_matrix(
-    tables: Tables, output: Folder, reuse: bool = False, scaler: str = "standard"
+    tables: Tables, output: Folder, reuse: bool = False, scaler: str = "standard", sample: int = 0
 ) -> DataFrame:
-    """Enrich and prepare the labelled plots; with `reuse`, take a finished matrix as it is."""
+    """Enrich and prepare the labelled plots, or for a quick trial a `sample` of that many.
+
+    With `reuse`, a finished matrix is taken as it is.
+    """
     if reuse and output.has_table("training_matrix", newer_than="enriched_train"):
         return output.read_table("training_matrix")
-    return prepare_training(enrich(tables, tables.spread("plots"), "train", output), output, scaler)
+    plots = tables.spread("plots")
+    if sample:
+        plots = materialize(uniform_sample(tables["plots"], sample).drop("draw_no"))
+    return prepare_training(enrich(tables, plots, "train", output), output, scaler)
 
 
 def scoring_matrix(tables: Tables, output: Folder) -> DataFrame:

@@ -68,10 +68,14 @@ def prepare_training_matrix(
     output: str | None = None,
     reuse: bool = False,
     scaler: str = "standard",
+    sample: int = 0,
 ) -> DataFrame:
-    """The main features of the labelled plots, imputed and scaled as standard, minmax or none."""
+    """The main features of the labelled plots, imputed and scaled as standard, minmax or none.
+
+    All plots are prepared, unless a quick trial asks for a `sample` of some size.
+    """
     folder = Folder.for_output(spark, output)
-    matrix = training_matrix(Tables(spark, sf_dir), folder, reuse, scaler)
+    matrix = training_matrix(Tables(spark, sf_dir), folder, reuse, scaler, sample)
     return matrix.select("id", "label_code", *MAIN_FEATURES)
 
 

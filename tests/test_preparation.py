@@ -95,6 +95,13 @@ def test_copies_of_labelled_plots_get_their_rows_without_one_sided_columns(prepa
     np.testing.assert_allclose([rows.area.min(), rows.area.max()], [0, 1])
 
 
+def test_a_trial_matrix_can_be_sampled_and_left_unscaled(spark, inputs, expected):
+    matrix = rows_of(preparation.prepare_training_matrix(spark, inputs, scaler="none", sample=50))
+    areas = matrix.id.map(expected.plots().set_index("id").area)
+    assert len(matrix) == 50
+    np.testing.assert_allclose(matrix.area, areas.fillna(areas.mean()))
+
+
 def test_test_mode_needs_a_saved_state(spark, inputs, output):
     tables = Tables(spark, inputs)
     with pytest.raises(FileNotFoundError, match="run train mode first"):
