@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from landloom import storage
 from landloom.functions.values import ABSENT
+from landloom.operators import blocks, containment
 from landloom.plans.enrich import GEO_FEATURES, STATE, enrich
 from landloom.plans.matrix import prepare_scoring, prepare_training, training_matrix
 from landloom.queries import preparation
@@ -72,6 +74,18 @@ def test_matrices(prepared, expected, dataset, name):
     assert_same(prepared.read_table(f"{name}_matrix").select(*wanted.columns), wanted, atol=1e-7)
 
 
+def test_enrichment_is_the_same_when_no_layer_may_be_broadcast(
+    spark, inputs, expected, prepared, monkeypatch
+):
+    for module in (storage, blocks, containment):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = rows_of(preparation.enrich_labeled_plots(session, inputs))
+    assert_same(result[["id", *FIXED_FEATURES]], expected.enriched()[["id", *FIXED_FEATURES]])
+    assert_same(prepared.read_table("enriched_train").select(*result.columns), result)
+
+
 def test_both_datasets_get_the_same_columns(prepared):
     train, test = prepared.read_table("enriched_train"), prepared.read_table("enriched_test")
     assert train.drop("clase").dtypes == test.dtypes
