@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,6 +48,19 @@ def apply_query_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings_for_now(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the session's owner has not chosen, and then take them back."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def iterate_concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> Iterator:
     """Call `action` on each argument from a few threads, so that their Spark jobs overlap.
 

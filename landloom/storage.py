@@ -15,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, DataType, StringType, StructType
 
 from landloom.functions.values import quoted
+from landloom.session import settings_for_now
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _checkpoint_setup = threading.Lock()
 # The folder, inside the shared one, that this process makes for its intermediate tables.
 _OWN_TABLES = f"tables-{uuid.uuid4().hex}"
@@ -242,3 +245,32 @@ class RollingTable:
         _remove_own_tables(self._spark, self._name, f"{self._version}")
         self._version += 1
         return stored
+
+
+class ScratchTables:
+    """The intermediate tables of one operator, kept in the shared folder during a `with` block.
+
+    A stored table cuts the lineage and outlives lost executors, so the shuffle files behind it are
+    released at once, where Spark would keep them until its next garbage collection.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._name = spark, uuid.uuid4().hex
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        _remove_own_tables(self._spark, self._name)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame into a table that is removed when the block ends."""
+        return self._write(_own_tables(self._spark) / self._name, frame)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame into a table that stays readable after the block."""
+        return self._write(_own_tables(self._spark), frame)
+
+    def _write(self, folder: Folder, frame: DataFrame) -> DataFrame:
+        with settings_for_now(self._spark, {_SHUFFLE_CLEANUP: "true"}):
+            return folder.write_table(uuid.uuid4().hex, frame)
