@@ -1,22 +1,105 @@
 """Each corpus operator applied to the tables of an input folder, with its production settings."""
 
+from itertools import cycle, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.llm import quality
 from landloom.llm.jaccard import JaccardJoin
+from landloom.llm.language import fit_language_filters, identify_languages
+from landloom.llm.mixing import plan_mix
+from landloom.llm.neighbours import nearest_neighbours
+from landloom.llm.packing import pack_pieces
+from landloom.llm.pii import find_personal_data, fit_span_classifier
 from landloom.llm.substrings import remove_repeats
 from landloom.llm.text import words_of
+from landloom.llm.tokens import token_pieces
+from landloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from landloom.llm.url_filter import UNWANTED_HOSTS, Rule, judge_urls, rule_table
 from landloom.storage import Folder, materialize_columns
 
+TOXIC_FROM = 0.3
+SITE_RULES = (
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<name>.parquet` of an input folder."""
     return spark.read.parquet(Folder(spark, folder).path_of(f"{name}.parquet"))
 
 
-def _is_held_out() -> Column:
-    return F.expr("crc32(string(doc_id)) % 4 = 2")
+def source_weights(sources: list[str | None]) -> list[float]:
+    """Weigh the sources 5, 2, 1, and so on in turn."""
+    return list(islice(cycle([5.0, 2.0, 1.0]), len(sources)))
+
+
+def packed_checksums(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 4096 tokens, with a checksum in place of a piece's ids."""
+    pieces = token_pieces(documents)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _held_out() -> Column:
+    """Marks the quarter of the documents whose labels no model may see."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for each whose id is divisible by 50."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokenize all documents and give each piece its place in a training sequence."""
+    return packed_checksums(read_table(spark, sf_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plan a mix as large as the corpus, with its sources reweighted and at most three copies."""
+    plan = plan_mix(read_table(spark, sf_dir, "documents"), source_weights)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score all documents."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity_model(documents, read_table(spark, sf_dir, "labels").where(~_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", _held_out(), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every page by the site rules or, where none fits, by the patterns of unwanted hosts."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, rule_table(spark, SITE_RULES + UNWANTED_HOSTS))
+    site_rule = "if(priority >= 0, rule, NULL) AS rule"
+    return judged.selectExpr("page_id", "host", "path", site_rule, "verdict")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the personal data in each document, with counts and a checksum of the certain spans."""
+    documents = read_table(spark, sf_dir, "documents")
+    found = find_personal_data(documents, fit_span_classifier(documents))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return found.selectExpr("*", "filter(spans, s -> s.certain) AS base").selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,6 +114,13 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", checksum)
 
 
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn languages from the documents that are not held out, and identify all documents."""
+    documents = read_table(spark, sf_dir, "documents")
+    identified = identify_languages(documents, fit_language_filters(documents.where(~_held_out())))
+    return identified.select("doc_id", _held_out(), "lang_pred", "score")
+
+
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the quality ledger, and judge it by the base policy and by the current one."""
     ledger = materialize_columns(quality.build_ledger(read_table(spark, sf_dir, "documents")))
