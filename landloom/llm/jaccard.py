@@ -3,10 +3,11 @@
 OR-combined bitmaps fill up after a few thousand unrelated documents, so one tree over a corpus
 would prune nothing. The corpus is therefore a forest:
 
-1. Shingles are ordered with the rare ones first. Two linked documents share one of the leading
-   shingles of each (the prefix principle of Chaudhuri, Ganti and Kaushik, 2006).
-2. The smallest document that leads with a shingle is that shingle's *hub*, and a hub's *block* is
-   all who lead with one of its shingles. Every link lies inside a block.
+1. Shingles are ordered with the rare ones first. Two linked documents are sure to share a known
+   number of their *leading* shingles (the extended prefix of Wang, Li and Feng, 2012).
+2. The smallest document that leads with a shingle is that shingle's *hub*. A document joins the
+   *block* of each of its hubs, except of those that together hold under half of that sure number,
+   which it meets by chance. So every link still lies inside a block.
 3. A block gets a signature tree, whose traversal against itself finds the links.
 4. A crowded block is cut into tiles. Links inside tiles connect most of a group of near copies;
    after that, only those pairs of tiles meet that may still join different components.
@@ -37,6 +38,8 @@ COUNTER_BITS = 22
 COUNTER_STRIPES = 256
 # A shingle is common if its counter exceeds the typical one by this much, and by more than chance.
 COMMON_FROM = 32
+# Of the overlap that a link takes, one shingle in so many is sure to be among the leading ones.
+SURE_ONE_IN = 16
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,8 @@ class JaccardJoin:
             first, size = F.min("doc_id").alias("linked_id"), F.min("n_shingles").alias("size")
             originals = summary_by(sets, "digest", first, size)
             copies = sets.join(originals, "digest").select("doc_id", "linked_id")
-            sizes = originals.selectExpr("linked_id AS doc_id", "size AS n_shingles")
-            members = scratch.store(_hubs(sets).join(sizes, "doc_id"))
+            sizes = originals.groupBy("linked_id").min("size").toDF("doc_id", "n_shingles")
+            members = scratch.store(self._needed_hubs(_hubs(sets).join(sizes, "doc_id")))
             members = scratch.store(self._in_shared_blocks(members))
             wanted = members.select("doc_id").distinct().hint("shuffle_hash")
             texts = scratch.store(documents.join(wanted, "doc_id").distinct())
@@ -100,6 +103,15 @@ class JaccardJoin:
         kept = named.withColumn("place", place).where("place = 1").select("row.*")
         return kept.union(documents.where("doc_id IS NULL"))
 
+    def _needed_hubs(self, hubs: DataFrame) -> DataFrame:
+        """Drop documents that share too few leaders for any link, and the others' least hubs."""
+        smallest_partner = F.ceil(F.col("n_shingles") * self.percent / 100)
+        sure = F.ceil(smallest_partner * self.percent / (100 * SURE_ONE_IN))
+        own = Window.partitionBy("doc_id")
+        so_far = F.sum("leaders").over(own.orderBy("leaders", F.desc("hub")))
+        is_needed = (F.sum("leaders").over(own) >= sure) & (2 * so_far >= sure)
+        return hubs.withColumn("needed", is_needed).where("needed").drop("needed", "leaders")
+
     def _load(self, documents_per_tile: int) -> Column:
         """An aggregate: how many shingles some members are charged with when they fill tiles."""
         least = max(self.tile_shingles // documents_per_tile, 1)
@@ -176,7 +188,8 @@ def _profiles(documents: DataFrame, width: int, percent: int) -> DataFrame:
     def profile(shingles: np.ndarray) -> tuple:
         grades = commonness.value[_counter_of(shingles)]
         spare = len(shingles) * (100 - percent) // 100
-        order = np.argsort(grades, kind="stable")[: spare + 1]
+        sure = -(-len(shingles) * percent // (100 * SURE_ONE_IN))
+        order = np.argsort(grades, kind="stable")[: spare + sure]
         leaders, rare = shingles[order].view(np.int64), np.count_nonzero(grades[order] == 0)
         return len(shingles), xxhash.xxh3_128_digest(shingles), leaders[:rare], leaders[rare:]
 
@@ -205,7 +218,7 @@ def _grade(
 
 
 def _hubs(sets: DataFrame) -> DataFrame:
-    """The distinct (doc_id, hub) of all leading shingles that several documents have.
+    """For each `doc_id` and `hub`, the number of `leaders` that other documents have too.
 
     The holders of a rare shingle are few, so one shuffle brings them together. A common one may
     have any number, so its hub is pre-aggregated and joined back.
@@ -218,7 +231,8 @@ def _hubs(sets: DataFrame) -> DataFrame:
     first, last = F.min("doc_id"), F.max("doc_id")
     rare = rare.withColumns({"hub": first.over(holders), "last": last.over(holders)})
     common = common.join(summary_by(common, "key", first.alias("hub"), last.alias("last")), "key")
-    return rare.unionByName(common).where("hub < last").select("doc_id", "hub").distinct()
+    shared = rare.unionByName(common).where("hub < last")
+    return shared.groupBy("doc_id", "hub").agg(F.count("*").alias("leaders"))
 
 
 def _single_tiles(members: DataFrame) -> DataFrame:
