@@ -20,10 +20,6 @@ CLUSTER_COLUMNS = ["lat_z", "lon_z", "cluster_no", "centre_lat_z", "centre_lon_z
 TOLERANCE = 0.015
 # Far-off placeholder positions use up the first rounds of seeding, so there are a few more.
 SEEDING_ROUNDS = 4
-# More plots than this are first counted on a grid, whose size does not grow with them.
-GRIDDED_ABOVE = 50_000
-GRID_STEP = 0.004
-FEWEST_CELLS_PER_CLUSTER = 20
 POSITIONS_PER_TASK = 10_000
 
 
@@ -41,10 +37,8 @@ class LocationClusters:
         """Cluster the located plots; with fewer positions than clusters, each is a centre."""
         plots = located(plots).select("lat", "lon")
         scaling = Statistics.fit(plots, plots.columns)
-        on_grid = scaling["lat"].present > GRIDDED_ABOVE
-        positions, size = _count_positions(scaling.standardize(plots), on_grid)
-        if on_grid and size < FEWEST_CELLS_PER_CLUSTER * clusters:
-            positions, size = _count_positions(scaling.standardize(plots), on_grid=False)
+        positions = materialize(scaling.standardize(plots).groupBy("lat", "lon").count())
+        size = positions.count()
         if size <= clusters:
             return cls(scaling, sorted([row.lat, row.lon] for row in positions.collect()))
 
@@ -65,7 +59,7 @@ class LocationClusters:
             seed=seed,
         ).fit(weighted)
         fitted = cls(scaling, sorted(centre.tolist() for centre in model.clusterCenters()))
-        # Go on with the plots themselves until the centres are at their means; mostly they are.
+        # Go on until the centres are at their means; mostly they are.
         for _ in range(max_iterations - model.summary.numIter):
             means = fitted._member_means(plots)
             if max(map(math.dist, means, fitted.centres)) <= TOLERANCE:
@@ -106,15 +100,6 @@ class LocationClusters:
         return cls(Statistics.load(folder, "position_scaling"), centres)
 
 
-def _count_positions(scaled: DataFrame, on_grid: bool) -> tuple[DataFrame, int]:
-    """The number of plots at each position or grid point, and the number of those."""
-    if on_grid:
-        snapped = [f"rint({a} / {GRID_STEP}D) * {GRID_STEP}D AS {a}" for a in ("lat", "lon")]
-        scaled = scaled.selectExpr(*snapped)
-    positions = materialize(scaled.groupBy("lat", "lon").count())
-    return positions, positions.count()
-
-
 def _nearest_centre(centres: list[list[float]]):
     """An Arrow function that numbers the first of the centres closest to a scaled position."""
 

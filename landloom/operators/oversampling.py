@@ -1,8 +1,8 @@
 """Synthetic minority plots (SMOTE), on an exact distributed search for nearest classmates.
 
-A large class is divided into cells around random pivots. A plot first searches its own cell, and
-then only the cells whose border is nearer than its farthest find (Lu and others, 2012, "Efficient
-processing of k nearest neighbor joins using MapReduce").
+A large class is cut into cells along its principal axes. A plot first searches its own cell, and
+then only the cells that are nearer than its farthest find. A task cuts its cell further in the same
+way, so the share of pairs that are measured falls as a class grows.
 """
 
 from collections.abc import Iterator
@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from landloom.functions.values import constant
 from landloom.operators.blocks import BlockJoin, BlockLimits
+from landloom.operators.principal_cells import Cells, nearest_rows
 from landloom.operators.ranking import random_fraction, random_key, random_rank
 from landloom.schema import MAJORITY_CLASS
 from landloom.storage import materialize
 
 LIMITS = BlockLimits(probes=20_000, items=20_000)
-# Cells grow beyond their usual size rather than have more pivots than about this many.
-MAX_PIVOTS = 4096
+# The cells of all classes are fitted on about this many members together.
+FITTED_ROWS = 200_000
 
-# A task measures at most this many distances at a time.
+# A task measures at most this many gaps to cells at a time.
 _TABLE_SIZE = 2_000_000
 _FOUND = "found array<struct<neighbour_id: string, distance: double>>"
 
@@ -83,7 +84,7 @@ def nearest_classmates(
 
     `members` comes from `random_rank` by class, and `plots` are some of them.
     """
-    pivots = _pivots(members, limits)
+    cells = _fit_cells(members, limits)
     columns = ["id", "clase", "features"]
     # Of many equal vectors, the first few are as near to anything as all the others.
     copy_no = "row_number() OVER (PARTITION BY clase, features ORDER BY id) AS copy_no"
@@ -99,80 +100,68 @@ def nearest_classmates(
         kept = found.selectExpr("*", order).where(f"place <= {count}")
         return kept.withColumn("place", F.expr("place - 1"))
 
-    if not pivots:
-        sides = (side.selectExpr(*columns, "0 AS cell") for side in (plots, members))
+    unbounded = "double('inf') AS reach"
+    plots, members = (side.selectExpr(*columns, unbounded) for side in (plots, members))
+    if not cells:
+        sides = (side.selectExpr("*", "0 AS cell") for side in (plots, members))
         return best(search(*map(materialize, sides)))
 
-    shared = members.sparkSession.sparkContext.broadcast(pivots)
-    members = materialize(_route(members.select(columns), shared))
-    at_home = materialize(best(search(materialize(_route(plots.select(columns), shared)), members)))
+    shared = members.sparkSession.sparkContext.broadcast(cells)
+    members = materialize(_route(members, shared))
+    at_home = materialize(best(search(materialize(_route(plots, shared)), members)))
     reach = at_home.where(f"place = {count - 1}").selectExpr("id", "distance AS reach")
     reaching = plots.select(columns).join(reach, "id", "left").fillna(np.inf, "reach")
-    abroad = search(materialize(_route(reaching, shared)), members)
+    abroad = search(materialize(_route(reaching, shared, abroad=True)), members)
     return best(at_home.drop("place").union(abroad))
 
 
-def _pivots(members: DataFrame, limits: BlockLimits) -> dict[str, np.ndarray]:
-    """The first few members, in their random order, of each class too large for one block."""
-    cell_rows = max(limits.items // 4, members.count() // MAX_PIVOTS, 1)
-    large = members.where(f"group_rows > {max(limits.items, 2 * cell_rows)}")
-    rows = large.where(f"rank < group_rows DIV {cell_rows}").select("clase", "rank", "features")
-    pivots = {}
-    for clase, _, features in sorted(rows.collect()):
-        pivots.setdefault(clase, []).append(features)
-    return {clase: np.unique(vectors, axis=0) for clase, vectors in pivots.items()}
+def _fit_cells(members: DataFrame, limits: BlockLimits) -> dict[str, tuple]:
+    """The axes and boxes of each class too large for one block, from its first random members."""
+    share = min(FITTED_ROWS / max(members.count(), 1), 1.0)
+    drawn = members.where(f"group_rows > {limits.items} AND rank < group_rows * {share}D")
+    sample, cells = drawn.select("clase", "rank", "features").toArrow().sort_by("rank"), {}
+    for clase in pc.unique(sample["clase"]).to_pylist():
+        vectors = _matrix(sample.filter(pc.field("clase") == clase))
+        cells[clase] = Cells.fit(vectors, 0.8 * share * limits.items)[:3]
+    return cells
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["features"])).reshape(rows.num_rows, -1)
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    table = left @ (-2 * right.T)
-    table += np.square(right).sum(1)
-    table += np.square(left).sum(1)[:, None]
-    return table
-
-
-def _route(rows: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Give each row its own cell or, if it has a `reach`, every other cell within that reach."""
+def _route(rows: DataFrame, cells: Broadcast, abroad: bool = False) -> DataFrame:
+    """Give each row its own cell or, `abroad`, every other cell within its reach."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for clase in pc.unique(batch["clase"]):
+            for clase in pc.unique(batch["clase"]).to_pylist():
                 members = batch.filter(pc.equal(batch["clase"], clase))
-                centres = pivots.value.get(clase.as_py(), _matrix(members)[:1])
-                step = _TABLE_SIZE // (len(centres) * centres.shape[1]) + 1
+                own = Cells(*cells.value.get(clase) or Cells.fit(_matrix(members[:1]), 1))
+                step = _TABLE_SIZE // len(own.lows) + 1
                 for start in range(0, members.num_rows, step):
-                    yield _cells(members.slice(start, step), centres)
+                    yield _with_cells(members.slice(start, step), own, abroad)
 
-    return rows.mapInArrow(route, "id string, clase string, features array<double>, cell bigint")
+    return rows.mapInArrow(route, f"{rows.schema.toNullable().toDDL()}, cell bigint")
 
 
-def _cells(rows: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
-    to_centres = _squared_distances(_matrix(rows), centres)
-    row_no, cell = np.arange(rows.num_rows), to_centres.argmin(1)
-    if "reach" in rows.column_names:
-        apart = np.sqrt(np.maximum(_squared_distances(centres[cell], centres), 0)) + 1e-6
-        excess = to_centres - to_centres.min(1, keepdims=True)
-        within = excess < 2 * apart * rows["reach"].to_numpy()[:, None]
-        within[row_no, cell] = False
-        row_no, cell = np.nonzero(within)
-    routed = rows.select(["id", "clase", "features"]).take(row_no)
-    return routed.append_column("cell", pa.array(cell))
+def _with_cells(rows: pa.RecordBatch, cells: Cells, abroad: bool) -> pa.RecordBatch:
+    gaps = cells.squared_gaps(_matrix(rows))
+    cell, row_no = gaps.argmin(axis=0), np.arange(rows.num_rows)
+    if abroad:
+        gaps[cell, row_no] = np.inf
+        cell, row_no = np.nonzero(gaps < np.square(rows["reach"].to_numpy()))
+    return rows.take(row_no).append_column("cell", pa.array(cell))
 
 
 def _search_block(count: int, plots: pa.Table, members: pa.Table) -> dict[str, pa.Array]:
-    """Each plot's `count` nearest members, which may include the plot itself."""
+    """Each plot's `count` nearest members, which may include the plot itself; null beyond reach."""
     if members.num_rows == 0:
         return {"found": pa.nulls(plots.num_rows)}
     members = members.sort_by("id")
     here, there = _matrix(plots), _matrix(members)
-    kept = min(count, len(there))
-    pieces = np.array_split(here, 1 + len(here) * len(there) // _TABLE_SIZE)
-    tables = (_squared_distances(piece, there) for piece in pieces)
-    chosen = np.concatenate([table.argpartition(kept - 1)[:, :kept].flatten() for table in tables])
-    distances = np.linalg.norm(np.repeat(here, kept, axis=0) - there[chosen], axis=1)
-    ids = members["id"].combine_chunks().take(chosen)
+    chosen = nearest_rows(here, there, count, plots["reach"].to_numpy())[0].ravel()
+    distances = np.linalg.norm(np.repeat(here, count, axis=0) - there[chosen], axis=1)
+    ids = members["id"].combine_chunks().take(pa.array(chosen, mask=chosen < 0))
     found = pa.StructArray.from_arrays([ids, distances], ["neighbour_id", "distance"])
-    return {"found": pa.FixedSizeListArray.from_arrays(found, kept)}
+    return {"found": pa.FixedSizeListArray.from_arrays(found, count)}

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from landloom.functions.names import plain_names
-from landloom.operators import clusters
 from landloom.operators.clusters import LocationClusters
 from landloom.operators.encoding import Indicators
 from landloom.operators.spectral import MeanIndices, mean_bands
@@ -181,12 +180,24 @@ def test_pois_are_assigned_to_the_clusters(spark, inputs, expected):
     assert_assigned_to_nearest_centres(result, expected.plots())
 
 
-def test_clusters_from_a_coarse_grid_still_settle_on_the_plots(spark, inputs, monkeypatch):
-    monkeypatch.setattr(clusters, "GRIDDED_ABOVE", 0)
-    monkeypatch.setattr(clusters, "GRID_STEP", 0.15)
-    plots = Tables(spark, inputs)["plots"].select("lon", "lat")
-    assigned = LocationClusters.fit(plots, clusters=4).assign(plots)
-    assert_centres_are_means(rows_of(assigned.drop("lon", "lat")))
+def plain_sum_of_squares(points: np.ndarray, count: int, random: np.random.Generator) -> float:
+    def squares(centres) -> np.ndarray:
+        return np.square(points[:, None] - centres).sum(axis=2)
+
+    centres, least = [], np.ones(len(points))
+    for number in range(count):
+        centres.append(random.choice(points, p=least / least.sum()))
+        least = np.minimum(least if number else np.inf, squares(centres[-1:])[:, 0])
+    for _ in range(20):
+        centres = pd.DataFrame(points).groupby(squares(centres).argmin(axis=1)).mean().to_numpy()
+    return squares(centres).min(axis=1).sum()
+
+
+def test_a_hundred_clusters_are_nearly_as_tight_as_the_best_of_ten_plain_runs(spark, inputs):
+    result = rows_of(features.cluster_plots(spark, inputs)).dropna()
+    points, random = result[["lat_z", "lon_z"]].to_numpy(), np.random.default_rng(0)
+    best = min(plain_sum_of_squares(points, 100, random) for _ in range(10))
+    assert np.square(result.centroid_dist).sum() <= 2 * best
 
 
 @pytest.mark.parametrize(("lons", "numbers"), [([2.0, 1.0, 2.0], [1, 0, 1]), ([None], [None])])

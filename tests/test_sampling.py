@@ -6,6 +6,7 @@ import pytest
 
 from landloom.operators.blocks import BlockLimits
 from landloom.operators.oversampling import oversample
+from landloom.operators.principal_cells import nearest_rows
 from landloom.operators.ranking import ordered_rank, random_key
 from landloom.operators.sampling import SORTED_ROWS, draw_exactly, with_folds, with_holdout
 from landloom.queries import sampling
@@ -121,6 +122,19 @@ def test_classes_larger_than_a_block_are_searched_by_cell(spark):
     assert_synthetic_rows(rows_of(result), vectors, classes)
 
 
+def test_the_share_of_measured_pairs_falls_as_a_class_grows(test_data):
+    plots = pd.read_parquet(test_data / "sf0.1" / "plots.parquet")[MEASURES]
+    plots = plots.replace([np.inf, -np.inf], np.nan).sample(frac=1, random_state=0)
+    vectors, shares = ((plots - plots.mean()) / plots.std()).fillna(0).to_numpy(), []
+    for size in 1000, 4000, 16_000:
+        chosen, pairs = nearest_rows(vectors[:200], vectors[:size], 6, np.full(200, np.inf))
+        for vector, rows in zip(vectors[:20], chosen):
+            distances = np.linalg.norm(vectors[:size] - vector, axis=1)
+            np.testing.assert_allclose(np.sort(distances[rows]), np.sort(distances)[:6], atol=1e-6)
+        shares.append(pairs / (200 * size))
+    assert shares[1] < 0.8 * shares[0] and shares[2] < 0.8 * shares[1]
+
+
 def test_each_class_can_grow_by_its_own_factor(spark):
     classes = "elt(int(id % 3) + 1, 'OFFICE', 'RETAIL', 'OTHER') AS clase"
     plots = spark.range(30).selectExpr("string(id) AS id", classes, "array(double(id)) AS features")
