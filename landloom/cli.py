@@ -8,14 +8,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.functions.names import choose
 from landloom.functions.values import with_expressions
-from landloom.models.budget import BUDGETS
-from landloom.queries import features, geography, loading, modelling, preparation, sampling, streams
+from landloom.queries import (
+    features,
+    geography,
+    loading,
+    modelling,
+    preparation,
+    reports,
+    sampling,
+    streams,
+)
 from landloom.session import build_session
 from landloom.storage import Folder, remove_intermediate_tables
 
-_MODULES = (loading, geography, features, sampling, preparation, modelling, streams)
+_MODULES = (loading, geography, features, sampling, preparation, modelling, reports, streams)
 
 
 def commands() -> dict[str, Callable]:
@@ -31,8 +38,6 @@ def commands() -> dict[str, Callable]:
 def _option(parameter: inspect.Parameter) -> dict:
     """How argparse should read a parameter, judging by its default."""
     default = parameter.default
-    if parameter.name == "budget":
-        return {"choices": list(BUDGETS), "default": "full"}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction, "default": default}
     if isinstance(default, tuple):
@@ -66,8 +71,6 @@ def run(
 ) -> DataFrame:
     """Run one command, and store and return its result as the table `results/<command>`."""
     function = commands()[command]
-    if "budget" in options:
-        options["budget"] = choose(BUDGETS, options["budget"], "budget")
     if "output" in inspect.signature(function).parameters:
         options["output"] = output
     results = Folder(spark, output) / "results"

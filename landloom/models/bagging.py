@@ -4,33 +4,42 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from landloom.models.base import OnSomeFeatures, TreeLearner, Vote
-from landloom.models.boosting import BoostedTrees
+from landloom.models.base import Learner, Vote
+from landloom.models.boosting import BoostedModel, BoostedTrees
 from landloom.models.examples import Examples
 from landloom.session import map_concurrently
 
 
 @dataclass(frozen=True)
-class BaggedBoosting(TreeLearner):
-    """Averages `bags` boosted models."""
+class BaggedBoosting(Learner):
+    """Averages `bags` boosted models. By default each tree sees all that its bag has."""
 
     bags: int = 5
     feature_share: float = 0.7
     boosting: BoostedTrees = BoostedTrees(
-        rounds=3000, learning_rate=0.1, leaves=54, patience=50, monitor="macro_f2", balanced=False
+        rounds=3000,
+        learning_rate=0.1,
+        leaves=54,
+        feature_share=1.0,
+        row_share=1.0,
+        l1_penalty=0.0,
+        l2_penalty=0.385,
+        min_leaf_rows=18,
+        patience=50,
+        monitor="macro_f2",
+        rolls_back=False,
+        balanced=False,
     )
 
-    def _fit(self, examples: Examples) -> Vote:
+    def fit(self, examples: Examples) -> Vote:
         """Train the bags side by side."""
-        examples = examples.binned()
-        width = examples.rows.first().features.size
+        width = len(self.boosting.sample_of(examples).used)
 
-        def fit_bag(number: int) -> OnSomeFeatures:
+        def fit_bag(number: int) -> BoostedModel:
             seed = self.boosting.seed + 1 + number
             order = np.random.default_rng(seed).permutation(width)
-            used = sorted(order[: max(int(self.feature_share * width), 1)].tolist())
-            model = replace(self.boosting, seed=seed).fit(examples.narrowed(used))
-            return OnSomeFeatures(model, used)
+            features = order[: max(int(self.feature_share * width), 1)]
+            return replace(self.boosting, seed=seed).fit(examples, features)
 
         bags = map_concurrently(examples.spark, fit_bag, range(self.bags))
         return Vote(bags, [1] * self.bags, examples.classes)

@@ -6,8 +6,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from landloom.models.examples import Examples, with_some_features
+from landloom.models.examples import Examples
+from landloom.models.sample import MOST_BINS, Sample
 from landloom.operators.metrics import soft_vote
+from landloom.schema import KEPT_PERCENT
 from landloom.session import map_concurrently
 from landloom.storage import Folder
 
@@ -53,45 +55,21 @@ class Learner(ABC):
         """Train a model."""
 
 
-@dataclass(frozen=True)
-class OnSomeFeatures(Classifier):
-    """A model that sees only the features at the `used` places."""
-
-    model: Classifier
-    used: list[int]
-
-    def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
-        """Add the model's probabilities and leave the features whole."""
-        whole = f"_whole_{len(rows.columns)}"
-        narrowed = with_some_features(rows.selectExpr("*", f"features AS {whole}"), self.used)
-        scored = self.model.predict(narrowed, output)
-        return scored.selectExpr(f"* EXCEPT (features, {whole})", f"{whole} AS features")
-
-    def summary(self) -> dict[str, float]:
-        """The inner model's figures."""
-        return self.model.summary()
-
-    def _write(self, folder: Folder) -> dict:
-        self.model.save(folder / "model")
-        return {"used": self.used}
-
-    @classmethod
-    def _read(cls, folder: Folder, saved: dict) -> "OnSomeFeatures":
-        return cls(Classifier.load(folder / "model"), **saved)
-
-
+@dataclass(frozen=True, kw_only=True)
 class TreeLearner(Learner):
-    """Trees hold every feature of a row, so they are spared those that they could never split."""
+    """Trees learn from at most `fit_rows` labelled rows, drawn uniformly if there are more.
 
-    def fit(self, examples: Examples) -> Classifier:
-        """Train a model."""
-        compact, used = examples.without_rare_features()
-        model = self._fit(compact)
-        return model if used is None else OnSomeFeatures(model, used)
+    Of these, they keep `kept_percent` of the majority class. Each feature is cut into `bins` at
+    most, by its quantiles over all the rows drawn.
+    """
 
-    @abstractmethod
-    def _fit(self, examples: Examples) -> Classifier:
-        """Train a model on all features of the examples."""
+    fit_rows: int = 200_000
+    bins: int = MOST_BINS
+    kept_percent: int = KEPT_PERCENT
+
+    def sample_of(self, examples: Examples) -> Sample:
+        """The rows to learn from."""
+        return examples.sample(self.fit_rows, self.bins)
 
 
 def save_members(members: list[Classifier], folder: Folder) -> None:

@@ -1,137 +1,117 @@
-"""Multi-class gradient boosting on Spark ML's distributed trees.
+"""Multi-class gradient boosting.
 
-Spark's own GBTClassifier knows two classes only, and passes over the data once per level of every
-tree. Here the rounds are taken in *stages*. A stage grows several trees in the same passes, on
-rows weighted by how wrong the model still is about them. One aggregation then gives every leaf a
-Newton step on the softmax loss for all classes. At the usual small learning rates the gradients
-hardly move from one round to the next, so little is lost by sharing them within a stage.
+Rounds follow one another, and as Spark jobs thousands of them would spend their time waiting. So a
+model is boosted by one task, on the bounded sample, while folds, bags and trials run side by side.
+Scoring, and measuring every round on held-out plots, are spread over all rows.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.names import choose
-from landloom.functions.values import double
 from landloom.models.base import Classifier, TreeLearner
 from landloom.models.examples import Examples
+from landloom.models.growing import Grower
+from landloom.models.rounds import MONITORS, SAMPLINGS, Booster, softmax, surprise
 from landloom.models.trees import (
-    DEEPEST_TREE,
+    LEAF,
+    VISITS_AT_ONCE,
     Trees,
-    grow_trees,
-    load_trees,
-    save_trees,
-    with_leaf_numbers,
+    from_bytes,
+    on_executors,
+    to_bytes,
+    with_probabilities,
+    with_values,
 )
-from landloom.operators.metrics import macro_scores
-from landloom.operators.ranking import random_fraction
-from landloom.schema import KEPT_PERCENT
-from landloom.session import map_concurrently
-from landloom.storage import Folder, RollingTable
-
-# A stage has as many rounds as add up to this learning rate, but no more than so many trees.
-STAGE_RATE = 1.0
-MOST_TREES_PER_STAGE = 100
-# All classes step at once, so the loss may curve twice as fast as it does for one of them alone.
-CURVATURE_BOUND = 2
-# Newton steps are unreliable where the loss is nearly flat, so they are limited to this size.
-LARGEST_STEP = 3.0
-# A task is worth starting for this many rows times trees.
-FEWEST_VISITS_PER_TASK = 40_000
-
-
-@dataclass(frozen=True)
-class Stage:
-    """The trees of some rounds, and what each leaf of each tree adds to each class's score."""
-
-    trees: Trees
-    steps: list[list[list[float]]]
-
-
-def _advance(rows: DataFrame, stages: list[Stage], column: str) -> DataFrame:
-    """Move a column of class probabilities by the steps of the leaves that each row reaches."""
-    steps = [np.array(tree) for stage in stages for tree in stage.steps]
-
-    @F.arrow_udf("array<double>")
-    def advance(probabilities: pa.Array, leaves: pa.Array) -> pa.Array:
-        classes = steps[0].shape[1]
-        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, len(steps))
-        with np.errstate(divide="ignore"):
-            scores = np.log(probabilities.flatten().to_numpy().reshape(-1, classes))
-        for tree, leaf in zip(steps, reached.T):
-            scores += tree.take(leaf, axis=0)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        shares = odds / odds.sum(axis=1, keepdims=True)
-        return pa.FixedSizeListArray.from_arrays(shares.ravel(), classes)
-
-    leaves = [f"_leaves_{number}" for number in range(len(stages))]
-    for stage, name in zip(stages, leaves):
-        rows = with_leaf_numbers(stage.trees, rows, name)
-    return rows.withColumn(column, advance(column, F.concat(*leaves))).drop(*leaves)
-
-
-def _listed(values: list[float], name: str) -> str:
-    return f"array({', '.join(map(double, values))}) AS {name}"
+from landloom.storage import Folder
 
 
 @dataclass(frozen=True)
 class BoostedModel(Classifier):
-    """The classes' `priors`, which are 0 for a class absent from training, and fitted stages."""
+    """A tree for each round on the `used` features, and the training loss after each round run.
 
-    stages: list[Stage]
-    priors: list[float]
-    rounds_run: int
+    A class that `is_present` in no training row has probability 0.
+    """
+
+    trees: Trees
+    used: list[int]
+    is_present: list[bool]
+    losses: list[float]
 
     def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the class probabilities."""
-        return _advance(rows.selectExpr("*", _listed(self.priors, output)), self.stages, output)
+        start = np.where(self.is_present, 0, -np.inf)
+        return with_probabilities(rows, self.trees, self.used, lambda s: softmax(start + s), output)
+
+    def as_of(self, round_no: int) -> "BoostedModel":
+        """The model that the rounds up to this one make."""
+        return replace(self, trees=self.trees.first(round_no))
 
     def summary(self) -> dict[str, float]:
-        """How many rounds were run, and how many of them the model keeps."""
-        kept = sum(len(stage.steps) for stage in self.stages)
-        return {"rounds_run": self.rounds_run, "rounds_kept": kept}
+        """How many rounds were run, how many of them the model keeps, and its largest tree."""
+        return {
+            "rounds_run": len(self.losses),
+            "rounds_kept": len(self.trees.roots),
+            "most_leaves": int(self.trees.leaf_counts().max()),
+        }
+
+    def feature_use(self) -> dict[int, tuple[int, float]]:
+        """By place in the feature vector: the splits on it, and by how much they lower the loss."""
+        is_split = self.trees.feature != LEAF
+        splits, gains = (
+            np.bincount(self.trees.feature[is_split], weights, len(self.used)).tolist()
+            for weights in (None, self.trees.gain[is_split])
+        )
+        return dict(zip(self.used, zip(splits, gains)))
+
+    def outcomes_by_round(self, rows: DataFrame) -> DataFrame:
+        """Score rows of `label` and `features` after every round, in one pass.
+
+        Gives the `plots` and their summed `loss` by `round_no` and codes `clase` and `predicted`.
+        """
+        trees, width, start = self.trees, len(self.used), np.where(self.is_present, 0, -np.inf)
+        shape = len(trees.roots), len(start) + 1, len(start)
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            plots, loss, step = np.zeros(shape, int), np.zeros(shape), 1 + VISITS_AT_ONCE // shape[0]
+            for part in (b.slice(n, step) for b in batches for n in range(0, len(b), step)):
+                matrix = part["values"].flatten().to_numpy().reshape(-1, width)
+                labels = part["label"].to_numpy()
+                shares = softmax(start + trees.values[trees.leaves(matrix)].cumsum(1, dtype=float))
+                cells = np.arange(shape[0]), labels[:, None], shares.argmax(axis=2)
+                np.add.at(plots, cells, 1)
+                # The code -1 of a class that the model never saw picks a probability of 0.
+                np.add.at(loss, cells, surprise(np.pad(shares, ((0, 0), (0, 0), (0, 1))), labels))
+            number, *pair = cells = plots.nonzero()
+            columns = [number + 1, *pair, plots[cells], loss[cells]]
+            yield pa.record_batch(columns, ["round_no", "clase", "predicted", "plots", "loss"])
+
+        schema = "round_no bigint, clase bigint, predicted bigint, plots bigint, loss double"
+        tallies = with_values(rows, self.used, "values")["label", "values"].mapInArrow(tally, schema)
+        totals = [F.sum(name).alias(name) for name in ("plots", "loss")]
+        return tallies.groupBy("round_no", "clase", "predicted").agg(*totals)
 
     def _write(self, folder: Folder) -> dict:
-        def save(number: int) -> None:
-            save_trees(self.stages[number].trees, folder, f"stage_{number}")
-
-        map_concurrently(folder.spark, save, range(len(self.stages)))
-        steps = [stage.steps for stage in self.stages]
-        return {"steps": steps, "priors": self.priors, "rounds_run": self.rounds_run}
+        folder.write_file("trees.npz", to_bytes(self.trees))
+        return {"used": self.used, "is_present": self.is_present, "losses": self.losses}
 
     @classmethod
     def _read(cls, folder: Folder, saved: dict) -> "BoostedModel":
-        steps = saved.pop("steps")
-
-        def load(number: int) -> Stage:
-            return Stage(load_trees(folder, f"stage_{number}"), steps[number])
-
-        return cls(map_concurrently(folder.spark, load, range(len(steps))), **saved)
-
-
-def _log_likelihood(rows: DataFrame) -> float:
-    mean = "sum(weight * ln(greatest(p[int(label)], 1e-15D))) / sum(weight)"
-    return rows.selectExpr(f"coalesce({mean}, 0D)").first()[0]
-
-
-def _macro_f2(rows: DataFrame) -> float:
-    most_probable = "double(array_position(p, array_max(p)) - 1)"
-    return macro_scores(rows.selectExpr("label AS clase", f"{most_probable} AS predicted"))["f2"]
-
-
-# Scores of the validation rows; higher is better.
-MONITORS = {"log_loss": _log_likelihood, "macro_f2": _macro_f2}
+        return cls(Trees(*from_bytes(folder.read_file("trees.npz"))), **saved)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeLearner):
-    """Gradient-boosted trees.
+    """Gradient-boosted trees, one a round, whose leaves hold a Newton step for every class.
 
-    They stop after `patience` rounds in which the validation score has not risen by `tolerance`.
+    Each tree has its own `feature_share` and `row_share`; with the `sampling` 'gradient', rows that
+    are still wrong get drawn more often. Boosting stops after `patience` rounds without any gain in
+    the `monitor` on the `validation_share` of the rows, and `rolls_back` to the best round.
     """
 
     rounds: int = 2732
@@ -139,81 +119,74 @@ class BoostedTrees(TreeLearner):
     leaves: int = 59
     feature_share: float = 1 / 3
     row_share: float = 0.73
-    depth: int = DEEPEST_TREE
-    l2_penalty: float = 1.0
+    depth: int = 64
+    l1_penalty: float = 0.255
+    l2_penalty: float = 0.0107
+    min_leaf_rows: int = 21
+    min_leaf_weight: float = 6.8e-6
+    min_gain: float = 0.0
+    sampling: str = "uniform"
     patience: int | None = 300
-    tolerance: float = 0.01
     validation_share: float = 0.1
     monitor: str = "log_loss"
+    rolls_back: bool = True
     balanced: bool = True
-    kept_percent: int = KEPT_PERCENT
     seed: int = 100
 
     def __post_init__(self):
         choose(MONITORS, self.monitor, "monitor")
-        if self.rounds < 1 or self.learning_rate <= 0:
-            raise ValueError("Boosting needs at least one round and a positive learning rate")
-
-    def _fit(self, examples: Examples) -> BoostedModel:
-        """Train the model, and cut it back to the stage that validated best."""
-        kept = examples.binned().thinned(self.kept_percent, self.seed)
-        present = [count > 0 for count in kept.labels.counts.values()]
-        priors = [is_present / sum(present) for is_present in present]
-        stops_early = self.patience is not None and self.patience < self.rounds
-        # A handful of rows can spare none for validation; their score then never rises.
-        can_validate = stops_early and kept.size * self.validation_share >= 1
-        validates = random_fraction(self.seed, "id", "label") < self.validation_share * can_validate
-        rows = kept.labelled(self.balanced).withColumn("validates", validates)
-        rows = rows.selectExpr("label", "weight", "validates", "features", _listed(priors, "p"))
-
-        per_stage = min(max(round(STAGE_RATE / self.learning_rate), 1), MOST_TREES_PER_STAGE)
-        stages, scores, rounds_run = [], [], 0
-        with RollingTable(kept.spark) as progress:
-            while rounds_run < self.rounds and not self._has_stalled(scores, per_stage):
-                trees = min(per_stage, self.rounds - rounds_run)
-                stages.append(self._fit_stage(rows.where("NOT validates"), kept, trees, rounds_run))
-                rounds_run += trees
-                if stops_early or rounds_run < self.rounds:
-                    rows = progress.replace(_advance(rows, stages[-1:], "p"))
-                if stops_early:
-                    scores.append(MONITORS[self.monitor](rows.where("validates")))
-        best = scores.index(max(scores)) + 1 if scores else len(stages)
-        return BoostedModel(stages[:best], priors, rounds_run)
-
-    def _has_stalled(self, scores: list[float], per_stage: int) -> bool:
-        recent = math.ceil((self.patience or 1) / per_stage)
-        earlier, latest = scores[:-recent], scores[-recent:]
-        return bool(earlier) and max(latest) <= max(earlier) + self.tolerance
-
-    def _fit_stage(self, rows: DataFrame, kept: Examples, trees: int, first_round: int) -> Stage:
-        focus = "weight * greatest(1 - p[int(label)], 1e-6D) AS weight"
-        grown = grow_trees(
-            rows.selectExpr("label", focus, "features"),
-            1 + kept.size * trees // FEWEST_VISITS_PER_TASK,
-            trees,
-            min(self.depth, self.leaves.bit_length()),
+        choose(SAMPLINGS, self.sampling, "sampling")
+        if min(self.rounds, self.min_leaf_rows) < 1 or min(self.learning_rate, self.row_share) <= 0:
+            raise ValueError("Rounds, leaf rows, learning rate and row share must be positive")
+
+    def fit(self, examples: Examples, features: np.ndarray | None = None) -> BoostedModel:
+        """Train the model, on all features of the sample or on those listed."""
+        booster = self._booster(examples, features)
+        rounds, patience = self.rounds, self.patience
+        ((losses, checks, *trees),) = on_executors(
+            examples.spark, lambda _: booster.run(rounds, patience), 1
+        )
+        model = _model(booster, Trees(*trees), losses.tolist())
+        has_best = self.rolls_back and booster.validating.any()
+        return model.as_of(checks.argmax() + 1) if has_best else model
+
+    def fit_in_stages(self, examples: Examples, stage_rounds: int) -> Iterator[BoostedModel]:
+        """Train on all kept rows, and hand over the model so far after every `stage_rounds`."""
+        booster, trees, losses = replace(self, patience=None)._booster(examples), None, []
+        while len(losses) < self.rounds:
+            goal = min(len(losses) + stage_rounds, self.rounds)
+            ((added, _, *grown),) = on_executors(
+                examples.spark, lambda _: booster.run(goal, None, trees), 1
+            )
+            trees = Trees.joined([trees, Trees(*grown)]) if trees else Trees(*grown)
+            losses = losses + added.tolist()
+            yield _model(booster, trees, losses)
+
+    def _booster(self, examples: Examples, features: np.ndarray | None = None) -> Booster:
+        sample, random = self.sample_of(examples), np.random.default_rng(self.seed)
+        rows = sample.thinned(self.kept_percent, random)
+        # Evenly spaced picks from the rows in order of class give each class its share.
+        order = np.lexsort([random.random(len(rows)), sample.shipped.value[1][rows]])
+        spared = 0 if self.patience is None else int(self.validation_share * len(rows))
+        validating = np.zeros(len(rows), bool)
+        validating[order[np.arange(spared) * len(rows) // max(spared, 1)]] = True
+        rules = {f.name: getattr(self, f.name) for f in fields(Grower) if hasattr(self, f.name)}
+        return Booster(
+            sample,
+            rows,
+            sample.weights(rows, self.balanced),
+            validating,
+            np.arange(len(sample.used)) if features is None else features,
+            Grower(**rules | {"feature_share": 1.0}),
+            self.learning_rate,
             self.feature_share,
-            # Leaves that each hold this share of a tree's rows cannot outnumber `leaves`.
-            minWeightFractionPerNode=min(self.row_share / self.leaves, 0.49),
-            subsamplingRate=self.row_share,
-            bootstrap=False,
-            seed=self.seed * 10_000 + first_round,
+            self.row_share,
+            self.sampling,
+            self.monitor,
+            self.seed,
         )
 
-        def sums(term: str) -> Column:
-            totals = (f"sum(weight * {term.format(code=code)})" for code in range(kept.classes))
-            return F.expr(f"array({', '.join(totals)})")
 
-        leaves = (
-            with_leaf_numbers(grown, rows, "leaves")
-            .selectExpr("label", "weight", "p", "posexplode(leaves) AS (tree, leaf)")
-            .groupBy("tree", "leaf")
-            .agg(sums("(double(label = {code}) - p[{code}])"), sums("p[{code}] * (1 - p[{code}])"))
-        )
-        steps = [[] for _ in range(trees)]
-        for tree, _, gradient, curvature in sorted(leaves.collect()):
-            step = gradient / (CURVATURE_BOUND * np.array(curvature) + self.l2_penalty + 1e-12)
-            step = self.learning_rate * step.clip(-LARGEST_STEP, LARGEST_STEP)
-            # Rounding hides the order in which tasks added up, so that a fit can be repeated.
-            steps[tree].append(step.round(6).tolist())
-        return Stage(grown, steps)
+def _model(booster: Booster, trees: Trees, losses: list[float]) -> BoostedModel:
+    sample = booster.sample
+    return BoostedModel(sample.in_values(trees), sample.used, booster.is_present().tolist(), losses)

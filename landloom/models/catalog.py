@@ -9,14 +9,25 @@ from landloom.models.base import Learner
 from landloom.models.boosting import BoostedTrees
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
 from landloom.models.logistic import Logistic
-from landloom.models.search import Range
+from landloom.models.search import Choice, Range
 from landloom.models.stacking import Stack
 from landloom.operators.sampling import FOLDS
 
 BASE_MODELS = {
     "boosted": BoostedTrees(),
     "deep_boosted": BoostedTrees(
-        rounds=500, learning_rate=0.22, leaves=1000, feature_share=0.1, row_share=1.0, patience=None
+        rounds=500,
+        learning_rate=0.22,
+        leaves=1 << 24,
+        feature_share=0.1,
+        row_share=1.0,
+        depth=24,
+        l1_penalty=0.001,
+        l2_penalty=0.01,
+        min_leaf_rows=1,
+        min_leaf_weight=1.0,
+        min_gain=0.00037,
+        patience=None,
     ),
     "bagged_boosted": BaggedBoosting(
         feature_share=1.0,
@@ -29,7 +40,8 @@ BASE_MODELS = {
 
 
 def _final(rounds: int, rate: float, leaves: int, features: float, rows: float) -> BoostedTrees:
-    return BoostedTrees(rounds, rate, leaves, features, rows, patience=None, balanced=False, seed=7)
+    tuned = BoostedTrees(rounds, rate, leaves, features, rows, l1_penalty=0.003, l2_penalty=0.06)
+    return replace(tuned, min_leaf_rows=6, patience=None, balanced=False, seed=7)
 
 
 FINAL_MODELS = {"boosted": _final(161, 0.0083, 51, 0.91, 0.98), "logistic": Logistic()}
@@ -65,6 +77,8 @@ _FOREST_SPACE = {
     "feature_share": _SHARE,
     "row_share": Range(0.1, 0.9999),
 }
+_PENALTIES = {"l1_penalty": Range(0.001, 5.0, log=True), "l2_penalty": Range(0.01, 50.0, log=True)}
+_LEAF_MINIMUMS = {"min_leaf_rows": Range(1, 25), "min_leaf_weight": Range(1e-6, 0.01, log=True)}
 BOOSTING_SPACE = {
     "rounds": Range(600, 4500),
     "learning_rate": Range(0.005, 1.0, log=True),
@@ -73,17 +87,29 @@ BOOSTING_SPACE = {
     "row_share": _SHARE,
 }
 BASE_MODEL_SPACES = {
-    "boosted": BOOSTING_SPACE,
+    "boosted": {
+        **BOOSTING_SPACE,
+        **_PENALTIES,
+        **_LEAF_MINIMUMS,
+        "sampling": Choice(("uniform", "gradient")),
+    },
     "deep_boosted": {
         "rounds": Range(500, 2500),
         "learning_rate": Range(0.08, 1.0, log=True),
         "depth": Range(6, 24),
         "feature_share": _SHARE,
         "row_share": _SHARE,
+        **_PENALTIES,
+        "min_gain": Range(1e-9, 1.0, log=True),
+    },
+    "bagged_boosted": {
+        "learning_rate": Range(0.001, 1.0, log=True),
+        "leaves": Range(20, 72),
+        "min_leaf_rows": Range(2, 25),
+        "l2_penalty": Range(0.001, 20.0, log=True),
     },
-    "bagged_boosted": {"learning_rate": Range(0.001, 1.0, log=True), "leaves": Range(20, 72)},
     "random_forest": _FOREST_SPACE,
-    "extra_trees": _FOREST_SPACE | {"trees": Range(600, 3500)},
+    "extra_trees": _FOREST_SPACE | {"trees": Range(600, 3500), "min_leaf_rows": Range(1, 10)},
     "balanced_forest": _FOREST_SPACE | {"trees": Range(500, 3500)},
 }
 FINAL_MODEL_SPACE = {
@@ -92,17 +118,37 @@ FINAL_MODEL_SPACE = {
     "leaves": Range(16, 80),
     "feature_share": Range(0.2, 1.0),
     "row_share": Range(0.5, 1.0),
-    "l2_penalty": Range(0.01, 15.0, log=True),
+    **_PENALTIES,
+    **_LEAF_MINIMUMS,
 }
 
 
-def with_settings(learner: Learner, settings: dict) -> Learner:
+def _setting_names(learner: Learner) -> set[str]:
+    inner = _setting_names(learner.boosting) if hasattr(learner, "boosting") else set()
+    return {field.name for field in fields(learner)} | inner
+
+
+def _with_shared_settings(learners: Sequence[Learner], settings: dict) -> tuple[Learner, ...]:
+    names = [_setting_names(learner) for learner in learners]
+    if unknown := settings.keys() - set().union(*names):
+        raise ValueError(f"Unknown settings for the base models: {', '.join(sorted(unknown))}")
+    return tuple(
+        with_settings(learner, {name: settings[name] for name in settings.keys() & own})
+        for learner, own in zip(learners, names)
+    )
+
+
+def with_settings(learner: Learner, settings: dict | None) -> Learner:
     """A copy of a learner with other settings.
 
-    Settings that a stack or a bag does not have itself go to its final or its boosted model.
+    Settings that a stack or a bag does not have itself go to its final or its boosted model. Those
+    under the key `base` go to each of a stack's base models that has them.
     """
+    settings = settings or {}
     own = {name: settings[name] for name in settings.keys() & {f.name for f in fields(learner)}}
     rest = {name: value for name, value in settings.items() if name not in own}
+    if "base" in own:
+        own["base"] = _with_shared_settings(learner.base, own["base"])
     for inner in ("final", "boosting"):
         if rest and hasattr(learner, inner):
             own[inner], rest = with_settings(getattr(learner, inner), rest), {}
@@ -119,7 +165,7 @@ def custom_stack(
     passthrough: bool = False,
 ) -> Stack:
     """Put a stack together from model names."""
-    final = with_settings(choose(FINAL_MODELS, final_model, "final model"), final_settings or {})
+    final = with_settings(choose(FINAL_MODELS, final_model, "final model"), final_settings)
     return Stack(_base(*base_models), final, folds, passthrough)
 
 

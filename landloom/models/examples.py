@@ -2,34 +2,19 @@
 
 import threading
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 
-import numpy as np
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.linalg import SparseVector, Vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.values import double
-from landloom.models.trees import BINS, rounded_features
+from landloom.models.sample import Sample
 from landloom.operators.encoding import Labels
-from landloom.operators.ranking import random_fraction
 from landloom.operators.sampling import draw_exactly
 from landloom.schema import MAJORITY_CLASS
 from landloom.storage import materialize
 
 FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 250_000
-# The levels of binned features are quantiles of about this many rows, alike from every class.
-QUANTILE_ROWS = 2000
-# They leave out this share of the values at either end.
-TAIL = 0.01
-
-
-def with_some_features(rows: DataFrame, used: list[int]) -> DataFrame:
-    """Replace the `features` by those at the `used` places."""
-    slicer = VectorSlicer(inputCol="features", outputCol="_used", indices=used)
-    return slicer.transform(rows).selectExpr("* EXCEPT (features, _used)", "_used AS features")
 
 
 @dataclass(frozen=True)
@@ -38,8 +23,8 @@ class Examples:
 
     rows: DataFrame
     labels: Labels
-    is_binned: bool = False
-    _deriving: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    _samples: dict = field(default_factory=dict, init=False, repr=False)
+    _sampling: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def store(cls, rows: DataFrame, labels: Labels) -> "Examples":
@@ -89,51 +74,13 @@ class Examples:
         label = self.labels.code().cast("double").alias("label", metadata=nominal)
         return self.rows.select("*", label).selectExpr("*", f"array({weights})[int(label)] weight")
 
-    def narrowed(self, used: list[int]) -> "Examples":
-        """The examples with only the features at the `used` places."""
-        return replace(self, rows=with_some_features(self.rows, used))
-
-    def without_rare_features(self) -> tuple["Examples", list[int] | None]:
-        """Of sparse features, keep those that binning leaves a level besides 0; list their places.
-
-        However many indicators there are, few of them can be that common.
-        """
-        with self._deriving:
-            if self.is_binned or not any(isinstance(v, SparseVector) for v in self._drawn):
-                return self, None
-            return self._without_rare_features
-
-    def binned(self) -> "Examples":
-        """The examples with each feature rounded to as many levels as trees have bins.
-
-        All fits on these examples share the result. That spares each of them a search for split
-        points, and lets stored rows shrink to a few bits per feature.
-        """
-        with self._deriving:
-            return self if self.is_binned else self._binned
-
-    def randomly_rounded(self, levels: int, seed: int) -> "Examples":
-        """The examples with each feature rounded to a few of its values, drawn at random."""
-        with self._deriving:
-            values = [vector.toArray() for vector in self._drawn]
-        drawn = np.sort(np.random.default_rng(seed).permuted(values, axis=0)[:levels], axis=0)
-        return replace(self, rows=self.rows.withColumn("features", rounded_features(drawn)))
-
-    @cached_property
-    def _drawn(self) -> list[Vector]:
-        is_drawn = random_fraction(0, "id") < F.col("weight") * (QUANTILE_ROWS / self.size)
-        drawn = self.labelled(balanced=True).where(is_drawn).select("features")
-        return [row.features for row in drawn.collect()]
-
-    @cached_property
-    def _without_rare_features(self) -> tuple["Examples", list[int]]:
-        nonzero = sum(vector.toArray() != 0 for vector in self._drawn)
-        used = np.flatnonzero(nonzero >= TAIL * len(self._drawn)).tolist() or [0]
-        return self.narrowed(used), used
-
-    @cached_property
-    def _binned(self) -> "Examples":
-        values = [vector.toArray() for vector in self._drawn]
-        levels = np.quantile(values, np.linspace(TAIL, 1 - TAIL, BINS), axis=0, method="nearest")
-        rows = materialize(self.rows.withColumn("features", rounded_features(levels)))
-        return Examples(rows, self.labels, is_binned=True)
+    def sample(self, most_rows: int, bins: int) -> Sample:
+        """All rows, or a uniform draw of `most_rows`; all fits on these examples share it."""
+        with self._sampling:
+            if (most_rows, bins) not in self._samples:
+                rows, names = self.labelled(), self.labels.names
+                if self.size > most_rows:
+                    rows = rows.where(draw_exactly(rows, self.size, most_rows, seed=0))
+                majority = names.index(MAJORITY_CLASS) if MAJORITY_CLASS in names else None
+                self._samples[most_rows, bins] = Sample.of(rows, self.classes, majority, bins)
+            return self._samples[most_rows, bins]

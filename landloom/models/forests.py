@@ -1,88 +1,114 @@
-"""Random, extremely randomized and balanced forests on Spark ML's distributed trees.
-
-A forest is fitted as several *groves* side by side. Each grove is one Spark ML fit over all its
-rows, and has random draws of its own.
-"""
+"""Random, extremely randomized and balanced forests, whose trees are spread over the cluster."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landloom.models.base import Classifier, TreeLearner, Vote
+from landloom.models.base import Classifier, TreeLearner
 from landloom.models.examples import Examples
-from landloom.models.trees import Trees, grow_trees, load_trees, save_trees, with_class_shares
-from landloom.schema import KEPT_PERCENT, MAJORITY_CLASS
-from landloom.session import map_concurrently
-from landloom.storage import Folder, cached
+from landloom.models.growing import Grower
+from landloom.models.sample import Sample
+from landloom.models.trees import Trees, from_bytes, on_executors, to_bytes, with_probabilities
+from landloom.storage import Folder
 
-TREES_PER_GROVE = 50
-FEWEST_ROWS_PER_TASK = 20_000
-# A grove of extremely randomized trees has this many random split points in each feature.
-RANDOM_SPLITS = 11
+# Trees are grown side by side in groves that draw about this many rows in all.
+ROWS_PER_GROVE = 10_000
 
 
 @dataclass(frozen=True)
-class Grove(Classifier):
-    """The trees of one Spark ML fit."""
+class ForestModel(Classifier):
+    """Trees on the `used` features, with the class shares as their values."""
 
     trees: Trees
-    classes: int
+    used: list[int]
 
     def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the trees' mean class probabilities."""
-        scored = with_class_shares(self.trees, rows, output)
-        # Spark ML knows no fewer than two classes.
-        return scored if self.classes > 1 else scored.withColumn(output, F.slice(output, 1, 1))
+        return with_probabilities(rows, self.trees, self.used, np.asarray, output)
+
+    def summary(self) -> dict[str, float]:
+        """The size that the forest reached."""
+        trees = len(self.trees.roots)
+        return {"trees": trees, "mean_leaves": (len(self.trees.left) / trees + 1) / 2}
 
     def _write(self, folder: Folder) -> dict:
-        save_trees(self.trees, folder, "trees")
-        return {"classes": self.classes}
+        folder.write_file("trees.npz", to_bytes(self.trees))
+        return {"used": self.used}
 
     @classmethod
-    def _read(cls, folder: Folder, saved: dict) -> "Grove":
-        return cls(load_trees(folder, "trees"), **saved)
+    def _read(cls, folder: Folder, saved: dict) -> "ForestModel":
+        return cls(Trees(*from_bytes(folder.read_file("trees.npz"))), **saved)
 
 
 @dataclass(frozen=True)
-class Forest(TreeLearner):
-    """Settings that all forests have.
+class Bootstrap:
+    """How a tree gets its rows: `row_share` of an undersample, drawn with replacement.
 
-    The shares are of features per split and of rows per tree. A leaf needs one in `leaves` of the
-    rows, so a model stays small enough to ship to tasks however large the data grows.
+    With a `shared_seed` all trees have the same undersample; without one, each has its own.
     """
 
+    sample: Sample
+    kept_percent: int
+    shared_seed: int | None
+    row_share: float
+    balanced: bool
+
+    def draw(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of one tree, and their weights."""
+        thinning = random if self.shared_seed is None else np.random.default_rng(self.shared_seed)
+        rows = self.sample.thinned(self.kept_percent, thinning)
+        draws = random.integers(len(rows), size=max(round(self.row_share * len(rows)), 1))
+        weights = np.bincount(draws, None, len(rows)) * self.sample.weights(rows, self.balanced)
+        return rows[weights > 0], weights[weights > 0]
+
+    def grove(self, grower: Grower, trees: int, random: np.random.Generator) -> Trees:
+        """Grow some trees, each on a draw of its own."""
+        levels, labels = self.sample.shipped.value
+        rows, weights = zip(*(self.draw(random) for _ in range(trees)))
+        weights = np.concatenate(weights)[:, None]
+        is_of_class = labels[np.concatenate(rows), None] == np.arange(len(self.sample.class_rows))
+        return grower.grow(levels, rows, weights * is_of_class, weights, random)
+
+
+@dataclass(frozen=True)
+class Forest(TreeLearner):
+    """Settings that all forests have. The shares are of features per split and of rows per tree."""
+
     trees: int
     depth: int
     feature_share: float
     row_share: float
-    leaves: int = 400
-    kept_percent: int = KEPT_PERCENT
+    min_leaf_rows: int = 1
+    balanced: bool = True
     seed: int = 42
 
-    def _fit_groves(self, examples: Examples, grow: Callable[[int, int], Trees]) -> Vote:
-        groves = math.ceil(self.trees / TREES_PER_GROVE)
-        sizes = [(self.trees + number) // groves for number in range(groves)]
-
-        def fit_grove(number: int) -> Grove:
-            return Grove(grow(sizes[number], self.seed + number), examples.classes)
-
-        members = map_concurrently(examples.spark, fit_grove, range(groves))
-        return Vote(members, sizes, examples.classes)
-
-    def _grow(self, rows: DataFrame, size: int, trees: int, seed: int, rate: float = 1.0) -> Trees:
-        return grow_trees(
-            rows,
-            1 + size // FEWEST_ROWS_PER_TASK,
-            trees,
-            self.depth,
-            self.feature_share,
-            minInstancesPerNode=math.ceil(size / self.leaves),
-            subsamplingRate=self.row_share * rate,
-            seed=seed,
+    random_splits: ClassVar[bool] = False
+    undersamples_per_tree: ClassVar[bool] = False
+
+    def bootstrap(self, sample: Sample) -> Bootstrap:
+        """How this forest's trees get their rows."""
+        shared_seed = None if self.undersamples_per_tree else self.seed
+        return Bootstrap(sample, self.kept_percent, shared_seed, self.row_share, self.balanced)
+
+    def fit(self, examples: Examples) -> ForestModel:
+        """Grow the trees. The result does not depend on how many tasks share the work."""
+        sample, trees, seed = self.sample_of(examples), self.trees, self.seed
+        bootstrap = self.bootstrap(sample)
+        grower = Grower(
+            self.depth, self.feature_share, self.random_splits, min_leaf_rows=self.min_leaf_rows
         )
+        per_grove = math.ceil(ROWS_PER_GROVE / len(bootstrap.draw(np.random.default_rng(seed))[0]))
+
+        def grow(number: int) -> Trees:
+            count = min(per_grove, trees - number * per_grove)
+            return bootstrap.grove(grower, count, np.random.default_rng([seed, 1 + number]))
+
+        groves = on_executors(examples.spark, grow, math.ceil(trees / per_grove))
+        grown = Trees.joined([Trees(*arrays) for arrays in groves])
+        return ForestModel(sample.in_values(grown), sample.used)
 
 
 @dataclass(frozen=True)
@@ -93,59 +119,28 @@ class RandomForest(Forest):
     depth: int = 19
     feature_share: float = 0.1
     row_share: float = 0.999
-    balanced: bool = True
-
-    def _fit(self, examples: Examples) -> Vote:
-        kept = examples.binned().thinned(self.kept_percent, self.seed)
-        with cached(kept.labelled(self.balanced)) as rows:
-            return self._fit_groves(kept, lambda *grove: self._grow(rows, kept.size, *grove))
 
 
 @dataclass(frozen=True)
 class ExtraTrees(Forest):
-    """A forest that may split only at a few random points, drawn anew for every grove.
-
-    A grove learns from features that are rounded to a few random ones of their values.
-    """
+    """A forest in which every node draws one random split point for each feature that it tries."""
 
     trees: int = 300
     depth: int = 120
     feature_share: float = 0.1
     row_share: float = 0.9999
-    balanced: bool = True
 
-    def _fit(self, examples: Examples) -> Vote:
-        kept = examples.thinned(self.kept_percent, self.seed)
-
-        def grow(trees: int, seed: int) -> Trees:
-            rounded = kept.randomly_rounded(RANDOM_SPLITS + 1, seed)
-            with cached(rounded.labelled(self.balanced)) as rows:
-                return self._grow(rows, kept.size, trees, seed)
-
-        return self._fit_groves(kept, grow)
+    random_splits: ClassVar[bool] = True
 
 
 @dataclass(frozen=True)
 class BalancedForest(Forest):
-    """A forest in which every tree draws its own undersample of the majority class.
-
-    A grove draws twice the share of the majority class and lists all other rows twice. Each of its
-    trees then samples these rows at half the usual rate.
-    """
+    """A forest in which every tree draws its own undersample of the majority class."""
 
     trees: int = 309
     depth: int = 34
     feature_share: float = 0.69
     row_share: float = 0.77
+    balanced: bool = False
 
-    def _fit(self, examples: Examples) -> Vote:
-        factor = 2 if self.kept_percent <= 50 else 1
-        copies = f"explode(array_repeat(0, if(clase = '{MAJORITY_CLASS}', 1, {factor})))"
-        majority = examples.labels.counts.get(MAJORITY_CLASS, 0)
-        size = examples.size - majority * (100 - self.kept_percent) // 100
-
-        def grow(trees: int, seed: int) -> Trees:
-            rows = examples.binned().thinned(self.kept_percent * factor, seed).labelled()
-            return self._grow(rows.selectExpr("*", copies), size, trees, seed, 1 / factor)
-
-        return self._fit_groves(examples, grow)
+    undersamples_per_tree: ClassVar[bool] = True

@@ -25,9 +25,13 @@ class LandUseModel:
 
     def predict(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Give id, the `kept` columns, the `predicted` class and its probability, `confidence`."""
+        return self.predict_probabilities(rows, *kept).drop("probabilities")
+
+    def predict_probabilities(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Like `predict`, but also with the `probabilities` of all classes in order of name."""
         scored = self.classifier.predict(self.features.transform(rows, *kept))
         named = with_most_probable(scored, self.labels)
-        return named.select("id", *kept, "predicted", "confidence")
+        return named.select("id", *kept, "predicted", "confidence", "probabilities")
 
     def save(self, folder: Folder) -> None:
         """Save all parts."""

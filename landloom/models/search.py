@@ -1,10 +1,11 @@
 """Cross-validated search for model settings that can stop and resume at any trial."""
 
+import json
 import math
 import random
 from collections.abc import Callable
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched, product
 from statistics import fmean
 
@@ -32,6 +33,11 @@ class Range:
         """Whether the setting is an integer."""
         return isinstance(self.low, int) and isinstance(self.high, int)
 
+    @property
+    def sql_type(self) -> str:
+        """The type of the setting's column in a table of trials."""
+        return "int" if self.is_whole else "double"
+
     def draw(self, rng: random.Random, near: float | None = None, spread: float = 0.0) -> float:
         """Draw uniformly, or around `near` with a deviation of `spread` times the range."""
         scale, unscale = (math.log, math.exp) if self.log else (float, float)
@@ -42,12 +48,27 @@ class Range:
         return round(value) if self.is_whole else float(value)
 
 
+@dataclass(frozen=True)
+class Choice:
+    """The names that a categorical setting may take."""
+
+    options: tuple[str, ...]
+    sql_type = "string"
+
+    def draw(self, rng: random.Random, near: str | None = None, spread: float = 0.0) -> str:
+        """Draw any option, or mostly stay with `near`: the more so, the smaller the `spread`."""
+        return rng.choice(self.options) if near is None or rng.random() < 2 * spread else near
+
+
+Space = dict[str, Range | Choice]
+
+
 def best_trial(trials: list[dict]) -> dict:
     """The first trial with the highest score."""
     return max(trials, key=lambda trial: trial["score"])
 
 
-def _propose(space: dict[str, Range], number: int, earlier: list[dict], seed: int) -> dict:
+def _propose(space: Space, number: int, earlier: list[dict], seed: int) -> dict:
     rng = random.Random(f"{seed}/{number}")
     if not earlier:
         return {name: values.draw(rng) for name, values in space.items()}
@@ -57,24 +78,36 @@ def _propose(space: dict[str, Range], number: int, earlier: list[dict], seed: in
     return {name: values.draw(rng, parent[name], spread) for name, values in space.items()}
 
 
+def _claim(log: Folder, definition: dict) -> None:
+    if not log.has_document("search") and not log.has_document("trial_0001"):
+        log.write_document("search", definition)
+    logged = log.read_document("search") if log.has_document("search") else {}
+    for part, value in json.loads(json.dumps(definition)).items():
+        if logged.get(part) != value:
+            raise ValueError(f"{log.path} holds a search with another {part}; name a new run")
+
+
 def search(
     learner_for: Callable[[dict], Learner],
-    space: dict[str, Range],
+    space: Space,
     folds: list[Fold],
     metric: str,
     trial_count: int,
     log: Folder,
+    subject: dict,
     seed: int = 100,
 ) -> list[dict]:
     """Run trials up to `trial_count` or a good enough score, after those already in the log.
 
     Every trial is logged with its settings, fold_scores and score as soon as it is finished.
+    `subject` describes the model and the data. A log that was begun with another subject, space,
+    metric or seed is refused.
     """
+    ranges = {name: asdict(values) for name, values in space.items()}
+    _claim(log, subject | {"space": ranges, "metric": metric, "seed": seed, "folds": len(folds)})
     trials = []
     while len(trials) < trial_count and log.has_document(f"trial_{len(trials) + 1:04}"):
         trials.append(log.read_document(f"trial_{len(trials) + 1:04}"))
-    if trials and trials[0]["settings"].keys() != space.keys():
-        raise ValueError(f"{log.path} holds the trials of another search; choose a new run name")
 
     def score(task: tuple[dict, Fold]) -> float:
         settings, fold = task

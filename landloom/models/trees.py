@@ -1,89 +1,108 @@
-"""The one place where Spark ML's distributed tree learner is called."""
+"""Fitted decision trees as flat arrays: how they are merged, stored and applied to a table."""
 
-import threading
+import io
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.storage import Folder
+LEAF = -1
+# Rows are sent down the trees in groups of about this many rows times trees.
+VISITS_AT_ONCE = 100_000
 
-Trees = RandomForestClassificationModel
 
-# Spark ML grows no tree deeper than this; a larger depth means "as deep as possible".
-DEEPEST_TREE = 30
-# Every node sends a histogram of this many bins per candidate feature through the shuffle.
-BINS = 16
+class Trees(NamedTuple):
+    """The `roots` of some trees, and for every node its split, its `gain` and a value per class.
 
-# Ensembles of ensembles start many fits at once, and each holds its growing trees in memory.
-_running_fits = threading.Semaphore(12)
+    A row goes to node `left` if its `feature` is at most the `threshold`, else to the one after.
+    """
 
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
+    values: np.ndarray
 
-def rounded_features(levels: np.ndarray) -> Column:
-    """Move each feature to the nearest of its levels, which are given as sorted columns.
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        """All trees of the parts, in their order."""
+        firsts = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()
+        moved = [p._replace(roots=p.roots + n, left=p.left + n) for p, n in zip(parts, firsts)]
+        return cls(*map(np.concatenate, zip(*moved)))
 
-    Spark splits halfway between the levels, so trees that learn from rounded features apply to
-    unrounded ones as they are.
-    """
-    borders = (levels[1:] + levels[:-1]) / 2
+    def first(self, count: int) -> "Trees":
+        """The first few of trees that were joined one by one."""
+        end = self.roots[count] if count < len(self.roots) else len(self.left)
+        return Trees(self.roots[:count], *(column[:end] for column in self[1:]))
 
-    @F.arrow_udf("array<double>")
-    def rounded(features: pa.Array) -> pa.Array:
-        values = features.flatten().to_numpy().reshape(-1, levels.shape[1])
-        places = sum((values > border for border in borders), np.zeros(values.shape, np.int8))
-        nearest = np.take_along_axis(levels, places, axis=0)
-        return pa.FixedSizeListArray.from_arrays(nearest.ravel(), levels.shape[1])
+    def leaf_counts(self) -> np.ndarray:
+        """The number of leaves in each of trees that were joined one by one."""
+        return np.add.reduceat(self.feature == LEAF, self.roots, dtype=int)
 
-    return array_to_vector(rounded(vector_to_array("features")))
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """By row and tree, the node that the row ends in."""
+        nodes, flat = np.tile(self.roots, len(matrix)), matrix.ravel()
+        moving = np.flatnonzero(self.feature[nodes] != LEAF)
+        at, row_start = nodes[moving], moving // len(self.roots) * matrix.shape[1]
+        while len(moving):
+            at = self.left[at] + (flat[row_start + self.feature[at]] > self.threshold[at])
+            nodes[moving] = at
+            goes_on = np.flatnonzero(self.feature[at] != LEAF)
+            moving, at, row_start = moving[goes_on], at[goes_on], row_start[goes_on]
+        return nodes.reshape(len(matrix), len(self.roots))
 
+    def sums(self, matrix: np.ndarray) -> np.ndarray:
+        """By row and class, the sum of the values in the row's leaves."""
+        groups = np.array_split(matrix, 1 + len(matrix) * len(self.roots) // VISITS_AT_ONCE)
+        reached = (self.values.take(self.leaves(rows).T, axis=0) for rows in groups)
+        return np.concatenate([values.sum(axis=0, dtype=float) for values in reached])
 
-def grow_trees(
-    rows: DataFrame, tasks: int, trees: int, depth: int, feature_share: float, **options
-) -> Trees:
-    """Grow trees side by side on rows of `label`, `weight` and `features`.
 
-    Every task sends a histogram per node, so few rows are best read by no more than a few `tasks`.
-    """
-    learner = RandomForestClassifier(
-        weightCol="weight",
-        predictionCol="_class",
-        probabilityCol="_probability",
-        rawPredictionCol="",
-        leafCol="_leaf",
-        numTrees=trees,
-        maxDepth=min(depth, DEEPEST_TREE),
-        maxBins=BINS,
-        featureSubsetStrategy=str(float(feature_share)),
-        cacheNodeIds=True,
-        **options,
-    )
-    with _running_fits:
-        return learner.fit(rows.selectExpr("label", "weight", "features").coalesce(tasks))
+def to_bytes(arrays: Sequence[np.ndarray]) -> bytes:
+    """Arrays in NumPy's archive format."""
+    archive = io.BytesIO()
+    np.savez(archive, *arrays)
+    return archive.getvalue()
 
 
-def _with_output(trees: Trees, rows: DataFrame, source: str, output: str) -> DataFrame:
-    routed = trees.transform(rows).withColumn(output, vector_to_array(source))
-    return routed.drop("_class", "_probability", "_leaf")
+def from_bytes(content: bytes) -> list[np.ndarray]:
+    """Undo `to_bytes`."""
+    return list(np.load(io.BytesIO(content)).values())
 
 
-def with_class_shares(trees: Trees, rows: DataFrame, output: str) -> DataFrame:
-    """Add an array with each class's mean share in the leaves that a row reaches."""
-    return _with_output(trees, rows, "_probability", output)
+def on_executors(spark: SparkSession, work: Callable[[int], Sequence], count: int) -> list[list]:
+    """Spread `work(0)` to `work(count - 1)` over the cluster; each returns some arrays."""
 
+    def run(batches):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield pa.record_batch({"id": [number], "arrays": [to_bytes(work(number))]})
 
-def with_leaf_numbers(trees: Trees, rows: DataFrame, output: str) -> DataFrame:
-    """Add an array with the number of the leaf that a row reaches in each tree."""
-    return _with_output(trees, rows, "_leaf", output)
+    numbers = spark.range(count, numPartitions=min(count, spark.sparkContext.defaultParallelism))
+    results = numbers.mapInArrow(run, "id bigint, arrays binary").toArrow().sort_by("id")
+    return [from_bytes(content.as_py()) for content in results["arrays"]]
 
 
-def save_trees(trees: Trees, folder: Folder, name: str) -> None:
-    """Save trees in Spark ML's own format."""
-    trees.write().overwrite().save(folder.path_of(name))
+def with_values(rows: DataFrame, used: list[int], output: str) -> DataFrame:
+    """Add an array of the `features` at the `used` places, which alone leave a sparse vector."""
+    sliced = VectorSlicer(inputCol="features", outputCol=output, indices=used).transform(rows)
+    return sliced.withColumn(output, vector_to_array(output, "float32"))
 
 
-def load_trees(folder: Folder, name: str) -> Trees:
-    """Read saved trees."""
-    return Trees.load(folder.path_of(name))
+def with_probabilities(
+    rows: DataFrame, trees: Trees, used: list[int], odds: Callable, output: str
+) -> DataFrame:
+    """Add class probabilities in proportion to the `odds` that follow from the trees' sums."""
+
+    @F.arrow_udf("array<double>")
+    def probabilities(values: pa.Array) -> pa.Array:
+        shares = odds(trees.sums(values.flatten().to_numpy().reshape(-1, len(used))))
+        shares = shares / shares.sum(axis=1, keepdims=True)
+        return pa.FixedSizeListArray.from_arrays(shares.ravel(), shares.shape[1])
+
+    return with_values(rows, used, output).withColumn(output, probabilities(output))

@@ -1,5 +1,6 @@
 """Scores of predicted against true classes, and voting between models."""
 
+from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.values import constant
 from landloom.operators.encoding import MAX_CLASSES, Labels
+from landloom.operators.ranking import ordered_rank
 from landloom.storage import collect_bounded, materialize
 
 F_BETAS = {"f1": 1.0, "f05": 0.5, "f2": 2.0}
@@ -35,11 +37,12 @@ def _ratio(top: str, bottom: str) -> str:
     return f"coalesce(try_divide({top}, {bottom}), 0D)"
 
 
-def class_scores(predictions: DataFrame, weight: str = "1") -> DataFrame:
+def class_scores(predictions: DataFrame, weight: str = "1", by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F scores of each class that occurs as `clase` or as `predicted`.
 
     `weight` says how often each row counts. A class has `actual` rows, is `claimed` for some and
-    `hits` those that are both. A zero denominator gives 0.
+    `hits` those that are both. A null prediction is a miss, and a zero denominator gives 0. The
+    classes are scored apart for each value of the columns `by`.
     """
     scores = {"precision": _ratio("hits", "claimed"), "recall": _ratio("hits", "actual")}
     for name, beta in F_BETAS.items():
@@ -48,10 +51,11 @@ def class_scores(predictions: DataFrame, weight: str = "1") -> DataFrame:
         truth, if(truth = predicted, times, 0L), times, 0L,
         predicted, 0L, 0L, times) AS (clase, hits, actual, claimed)"""
     return (
-        predictions.selectExpr("clase AS truth", "predicted", f"bigint({weight}) AS times")
+        predictions.selectExpr(*by, "clase AS truth", "predicted", f"bigint({weight}) AS times")
         .where("times > 0")
-        .selectExpr(sides)
-        .groupBy("clase")
+        .selectExpr(*by, sides)
+        .where("clase IS NOT NULL")
+        .groupBy(*by, "clase")
         .agg(*[F.sum(name).alias(name) for name in ("hits", "actual", "claimed")])
         .selectExpr("*", *[f"{sql} AS {name}" for name, sql in scores.items()])
     )
@@ -66,6 +70,34 @@ def macro_scores(predictions: DataFrame, weight: str = "1") -> dict[str, float]:
     return {"accuracy": accuracy} | {n: fmean(row[n] for row in classes) for n in CLASS_METRICS}
 
 
+def roc_auc(predictions: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each class, the share of (positive, negative) pairs that `probabilities` order rightly.
+
+    Only rows with a `clase` and a finite score for every class count. Equal scores count half. No
+    pair is formed: rows are counted by score, and each score meets the negatives below it.
+    """
+    is_finite = "forall(probabilities, p -> coalesce(abs(p) < double('inf'), false))"
+    used = predictions.where(f"clase IS NOT NULL AND size(probabilities) = {len(classes)}")
+    scores = used.where(is_finite).selectExpr(
+        *by, "clase AS truth", "posexplode(probabilities) AS (code, score)"
+    )
+    counts = (
+        scores.withColumn("clase", constant(list(classes), "array<string>")[F.col("code")])
+        .groupBy(*by, "clase", "score")
+        .agg(F.expr("count_if(truth = clase) AS own"), F.expr("count_if(truth != clase) AS other"))
+    )
+    wins = "sum(own * (other_before + other / 2))"
+    return (
+        ordered_rank(counts, [*by, "clase"], ["score"], ["other"])
+        .groupBy(*by, "clase")
+        .agg(
+            F.sum("own").alias("positives"),
+            F.sum("other").alias("negatives"),
+            F.expr(f"try_divide({wins}, double(sum(own)) * sum(other))").alias("roc_auc"),
+        )
+    )
+
+
 def soft_vote(columns: list[str], classes: int, weights: list[float] | None = None) -> Column:
     """The weighted mean of several arrays of class probabilities."""
     weights = weights or [1] * len(columns)

@@ -1,27 +1,21 @@
 """Column statistics, and the imputation and scaling that are fitted from them."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.values import clipped, double, finite, quoted, with_expressions
+from landloom.functions.values import clipped, constant, double, finite, quoted, with_expressions
 from landloom.operators.ranking import ordered_rank
 from landloom.storage import Folder
 
 # A column with more missing values than this is flagged as sparse.
 SPARSE_ABOVE = 20
 
-_MOMENTS = (
-    "column_name string, rows bigint, nulls bigint, present bigint, "
-    "mean double, squares double, low double, high double"
-)
-
 
 def as_vectors(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns as one array of doubles, which reaches Python faster than they do one by one."""
@@ -36,48 +30,29 @@ def as_matrix(vectors: pa.RecordBatch) -> np.ndarray:
 def profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column with its counts of missing values and its basic statistics.
 
-    Each task reduces its rows to a few moments per column. A feature table would need thousands of
-    SQL aggregates for that, which take longer to compile than Arrow batches take to add up.
+    The columns become rows just before a partial aggregation, so that a table of any width takes
+    the same few aggregates, and each task sends one row per column through the shuffle.
     """
-    moments = as_vectors(frame, columns).mapInArrow(partial(_moments, list(columns)), _MOMENTS)
-    weighted_mean = "try_divide(sum(present * mean){0}, sum(present){0})"
-    variance = "try_divide(sum(squares + present * pow(mean - overall, 2)), sum(present))"
+    values = as_vectors(frame, columns).toDF("values").selectExpr("values", "1 AS rows")
+    # A row that counts for nothing gives every column its figures even if the table is empty.
+    blank = f"array_repeat(double(NULL), {len(columns)})"
+    values = values.union(frame.sparkSession.range(1, numPartitions=1).selectExpr(blank, "0"))
     figures = [
         "sum(rows) AS row_count",
-        "sum(nulls) AS null_count",
-        "sum(rows - nulls - present) AS nonfinite_count",
-        f"sum(rows - present) > {SPARSE_ABOVE} AS is_sparse",
-        f"if(min(low) = max(high), min(low), {weighted_mean.format('')}) AS mean_val",
-        f"if(min(low) = max(high), 0, sqrt({variance})) AS std_val",
-        "min(low) AS min_val",
-        "max(high) AS max_val",
+        "sum(rows) - count(given) AS null_count",
+        "count(given) - count(value) AS nonfinite_count",
+        f"sum(rows) - count(value) > {SPARSE_ABOVE} AS is_sparse",
+        "if(min(value) = max(value), min(value), avg(value)) AS mean_val",
+        "if(min(value) = max(value), 0, stddev_pop(value)) AS std_val",
+        "min(value) AS min_val",
+        "max(value) AS max_val",
     ]
-    overall = f"{weighted_mean.format(' OVER (PARTITION BY column_name)')} AS overall"
-    return moments.selectExpr("*", overall).groupBy("column_name").agg(*map(F.expr, figures))
-
-
-def _moments(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pool the moments of a task's batches one by one (Chan, Golub and LeVeque, 1983)."""
-    rows, nulls, present = np.zeros((3, len(names)), np.int64)
-    mean, squares = np.zeros((2, len(names)))
-    low, high = np.full(len(names), np.inf), np.full(len(names), -np.inf)
-    for batch in batches:
-        values = as_matrix(batch)
-        valid = np.isfinite(values)
-        count = valid.sum(axis=0)
-        centre = values.sum(axis=0, where=valid) / np.maximum(count, 1)
-        shift, share = centre - mean, count / np.maximum(present + count, 1)
-        squares += np.square(values - centre).sum(axis=0, where=valid) + present * share * shift**2
-        mean += share * shift
-        low = np.minimum(low, values.min(axis=0, where=valid, initial=np.inf))
-        high = np.maximum(high, values.max(axis=0, where=valid, initial=-np.inf))
-        nulls += np.asarray(batch[0].flatten().is_null()).reshape(values.shape).sum(axis=0)
-        present += count
-        rows += batch.num_rows
-    ends = [pa.array(end, mask=present == 0) for end in (low, high)]
-    yield pa.record_batch(
-        [names, rows, nulls, present, mean, squares, *ends],
-        [field.split()[0] for field in _MOMENTS.split(", ")],
+    return (
+        values.selectExpr("rows", "posexplode(values) AS (column_name, given)")
+        .withColumn("value", F.expr(finite("given")))
+        .groupBy("column_name")
+        .agg(*map(F.expr, figures))
+        .withColumn("column_name", constant(list(columns), "array<string>")[F.col("column_name")])
     )
 
 

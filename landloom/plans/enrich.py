@@ -87,17 +87,26 @@ class EnrichmentState:
 class Enrichment:
     """The map layers, validated and indexed once for any number of plot tables."""
 
-    def __init__(self, tables: Tables, output: Folder, training: DataFrame | None = None):
-        """Fit and save the state on `training` plots or, without any, use the one saved earlier."""
-        self._tables, self._output = tables, output
+    def __init__(
+        self,
+        tables: Tables,
+        output: Folder,
+        training: DataFrame | None = None,
+        saved_in: Folder | None = None,
+    ):
+        """Fit and save the state on `training` plots or, without any, use the one saved earlier.
+
+        The state lies in the output folder, unless it is `saved_in` another.
+        """
+        self._tables, self._output, saved_in = tables, output, saved_in or output
         if training is None:
-            self._index_layers(EnrichmentState.load(output).columns)
+            self._index_layers(EnrichmentState.load(saved_in).columns)
         else:
             fitted = run_concurrently(
                 tables.spark, lambda: LocationClusters.fit(training), self._index_layers
             )
-            EnrichmentState(*fitted).save(output)
-        self._state = EnrichmentState.load(output)
+            EnrichmentState(*fitted).save(saved_in)
+        self._state = EnrichmentState.load(saved_in)
 
     def _index_layers(self, columns: dict[str, str] | None = None) -> dict[str, str]:
         """Build the look-ups; return the count columns, which are named here unless given."""

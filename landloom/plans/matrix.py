@@ -17,9 +17,9 @@ from landloom.plans import neighbourhood
 from landloom.plans.enrich import Enrichment, enrich
 from landloom.plans.postal import POPULATION_DENSITY
 from landloom.schema import BAND_COLUMNS, GEO_CATEGORIES
-from landloom.session import run_concurrently
+from landloom.session import map_concurrently, run_concurrently
 from landloom.sources.tables import Tables
-from landloom.storage import Folder, materialize
+from landloom.storage import Folder, materialize, materialize_columns
 
 LOG = logging.getLogger(__name__)
 
@@ -45,9 +45,7 @@ def _numeric_features(derived: DataFrame) -> list[str]:
     return sorted(numbers - NOT_FEATURES)
 
 
-def _derive(
-    enriched: DataFrame, residuals: DataFrame, origin: list, components: Components
-) -> DataFrame:
+def _derive(enriched: DataFrame, origin: list, components: Components) -> DataFrame:
     features = (
         plot_features.coordinate_features(origin)
         | plot_features.band_summaries()
@@ -55,17 +53,23 @@ def _derive(
         | plot_features.quality_grades()
         | {"population_density": POPULATION_DENSITY}
     )
-    return with_expressions(components.transform(enriched), features).join(residuals, "id")
+    return with_expressions(components.transform(enriched), features)
 
 
-def _fit_statistics(derived: DataFrame) -> tuple[Statistics, Statistics]:
+def _fit_statistics(derived: DataFrame, residuals: DataFrame) -> tuple[Statistics, Statistics]:
     """Summarize the features as they are, and as they will be once imputed and clipped.
 
-    One pass serves both, since all missing values of a feature become the same number.
+    One pass serves both, since all missing values of a feature become the same number. The
+    residuals are summarized where they lie, so the wide rows are neither joined nor stored for it.
     """
-    names = _numeric_features(derived)
     limited = {f"clipped_{n}": clipped(finite(n), *ends) for n, ends in VALID_RANGES.items()}
-    found = Statistics.fit(with_expressions(derived, limited), [*names, *limited])
+    own, compared = map_concurrently(
+        derived.sparkSession,
+        lambda rows: Statistics.fit(rows, _numeric_features(rows)),
+        [with_expressions(derived, limited), residuals],
+    )
+    found = own | compared
+    names = sorted(found.keys() - limited.keys())
     finished = Statistics({name: found[name].filled_with(found[name].mean) for name in names})
     for name, (low, high) in VALID_RANGES.items():
         if found[name].present:
@@ -126,30 +130,32 @@ def prepare_training(enriched: DataFrame, output: Folder, scaler: str = "standar
     unknown_grades = ungraded.groupBy("cadastralqualityid").count()
     residuals, components, origin, labels, *_ = run_concurrently(
         output.spark,
-        lambda: materialize(neighbourhood.residuals(enriched, enriched)),
+        lambda: materialize_columns(neighbourhood.residuals(enriched, enriched)),
         lambda: Components.fit(enriched, BAND_COLUMNS),
         lambda: exact_means(enriched, "x", "y"),
         lambda: Labels.fit(enriched),
         lambda: state.write_table("neighbours", neighbourhood.comparable(enriched)),
         lambda: output.write_table("unknown_grades", unknown_grades),
     )
-    derived = materialize(_derive(enriched, residuals, origin, components))
-    before, after = _fit_statistics(derived)
+    derived = _derive(enriched, origin, components)
+    before, after = _fit_statistics(derived, residuals)
     recipe = Recipe(origin, components, before, after, scaler)
     gaps = {name: {"before": before[name].missing, "after": after[name].missing} for name in before}
     output.write_document("missing_values_training_matrix", gaps)
     labels.save(state)
     recipe.save(state)
-    matrix = recipe.finish(derived.withColumn("label_code", labels.code()), "clase", "label_code")
-    return output.write_table("training_matrix", matrix)
+    labelled = derived.join(residuals, "id").withColumn("label_code", labels.code())
+    return output.write_table("training_matrix", recipe.finish(labelled, "clase", "label_code"))
 
 
-def prepare_scoring(enriched: DataFrame, output: Folder) -> DataFrame:
+def prepare_scoring(
+    enriched: DataFrame, output: Folder, saved_in: Folder | None = None
+) -> DataFrame:
     """Write and return `scoring_matrix` by the saved recipe, in the training matrix's order."""
-    state, enriched = output / STATE, _with_plain_names(enriched)
+    state, enriched = (saved_in or output) / STATE, _with_plain_names(enriched)
     recipe = Recipe.load(state)
     residuals = neighbourhood.residuals(enriched, state.read_table("neighbours"))
-    derived = _derive(enriched, residuals, recipe.origin, recipe.components)
+    derived = _derive(enriched, recipe.origin, recipe.components).join(residuals, "id")
     fitted, found = set(recipe.scaling), set(_numeric_features(derived))
     one_sided = {"training_only": sorted(fitted - found), "scoring_only": sorted(found - fitted)}
     output.write_document("one_sided_columns", one_sided)
@@ -179,9 +185,10 @@ def training_matrix(
     return prepare_training(enrich(tables, plots, "train", output), output, scaler)
 
 
-def scoring_matrix(tables: Tables, output: Folder) -> DataFrame:
+def scoring_matrix(tables: Tables, output: Folder, saved_in: Folder | None = None) -> DataFrame:
     """Enrich and prepare the unlabelled plots by the state that `training_matrix` saved."""
-    return prepare_scoring(enrich(tables, tables.spread("new_plots"), "test", output), output)
+    enrichment = Enrichment(tables, output, saved_in=saved_in)
+    return prepare_scoring(enrichment.write(tables.spread("new_plots"), "test"), output, saved_in)
 
 
 def both_matrices(tables: Tables, output: Folder, reuse: bool = False) -> list[DataFrame]:

@@ -1,7 +1,7 @@
-"""Queries that train, measure and tune land-use classifiers, always on all labelled plots.
+"""Queries that train, measure and tune land-use classifiers.
 
-A single model has its tuned size. Stacks and searches fit dozens of models, so they keep to the
-`QUICK` budget unless they are given another; `FULL` has the tuned sizes and all trials.
+Every model has its tuned size. `settings` changes any of that by name, as in `{"trees": 100}`; in a
+stack they go to the final model, and those under the key `base` to the base models.
 """
 
 from collections.abc import Sequence
@@ -10,66 +10,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions.names import choose
 from landloom.models import catalog
-from landloom.models.budget import FULL, QUICK, Budget
+from landloom.models.boosting import BoostedTrees
 from landloom.models.folds import folds_of_plots
-from landloom.models.land_use import LandUseModel
-from landloom.models.stacking import out_of_fold_votes, vote_column
-from landloom.plans import tune
-from landloom.plans.classify import classify, submit
+from landloom.models.stacking import Stack, out_of_fold_votes, vote_column
+from landloom.plans import classify, insights, tune
 from landloom.plans.end_to_end import files_to_submission
 from landloom.plans.evaluate import Holdout
-from landloom.plans.matrix import both_matrices, scoring_matrix
+from landloom.plans.matrix import training_matrix
 from landloom.sources.tables import Tables
 from landloom.storage import Folder
 
 _STACK_RESULT = ["id", "clase", "held_out", "evaluated", "predicted"]
 
 
-def _single_model(tables: Tables, output: str | None, name: str, budget: Budget) -> DataFrame:
+def _single_model(tables: Tables, output: str | None, name: str, settings: dict | None) -> DataFrame:
+    learner = catalog.with_settings(catalog.MODELS[name], settings)
     holdout = Holdout.of_plots(tables.spread("plots"), Folder.for_output(tables.spark, output))
-    return holdout.evaluate(budget.apply(catalog.MODELS[name]), name).predictions.drop("evaluated")
+    return holdout.evaluate(learner, name).predictions.drop("evaluated")
+
+
+def _stack(name: str, settings: dict | None) -> Stack:
+    return catalog.with_settings(choose(catalog.STACKS, name, "stack"), settings)
 
 
 def random_forest_classifier(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """Holdout predictions of a class-weighted random forest."""
-    return _single_model(Tables(spark, sf_dir), output, "random_forest", budget)
+    return _single_model(Tables(spark, sf_dir), output, "random_forest", settings)
 
 
 def extra_trees_classifier(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """Holdout predictions of a forest of extremely randomized trees."""
-    return _single_model(Tables(spark, sf_dir), output, "extra_trees", budget)
+    return _single_model(Tables(spark, sf_dir), output, "extra_trees", settings)
 
 
 def boosted_trees_classifier(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """Holdout predictions of gradient-boosted trees that stop early."""
-    return _single_model(Tables(spark, sf_dir), output, "boosted", budget)
+    return _single_model(Tables(spark, sf_dir), output, "boosted", settings)
 
 
 def balanced_forest_classifier(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """Holdout predictions of a forest in which every tree has its own undersample."""
-    return _single_model(Tables(spark, sf_dir), output, "balanced_forest", budget)
+    return _single_model(Tables(spark, sf_dir), output, "balanced_forest", settings)
 
 
 def logistic_classifier(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = FULL
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """Holdout predictions of a multinomial logistic regression, as a baseline."""
-    return _single_model(Tables(spark, sf_dir), output, "logistic", budget)
+    return _single_model(Tables(spark, sf_dir), output, "logistic", settings)
 
 
 def out_of_fold_probabilities(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """Each labelled plot's class probabilities from six base models that never saw it."""
-    learners = [budget.apply(learner) for learner in catalog.BASE_MODELS.values()]
+    learners = _stack("full", settings).base
     votes = out_of_fold_votes(folds_of_plots(Tables(spark, sf_dir)["plots"]), learners)
     names = {vote_column(place): name for place, name in enumerate(catalog.BASE_MODELS)}
     rows = votes.withColumnsRenamed(names).unpivot(
@@ -91,13 +94,13 @@ def evaluate_stack(
     run: str = "stack",
     encoder: str = "target",
     thin_majority: bool = True,
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
     """Holdout predictions and macro F1 of a named stack; a saved matrix and split are reused.
 
     With `thin_majority`, the metrics are taken on the class mix that is expected of new plots.
     """
-    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    learner = _stack(stack, settings)
     holdout = _holdout(spark, sf_dir, output, encoder=encoder, thin_majority=thin_majority)
     return holdout.evaluate(learner, run).with_macro_f1(*_STACK_RESULT)
 
@@ -113,11 +116,12 @@ def evaluate_custom_stack(
     encoder: str = "one_hot",
     passthrough: bool = True,
     run: str = "custom_stack",
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
     """Holdout predictions and macro F1 of a stack that is put together from model names."""
     stack = catalog.custom_stack(base_models, final_model, final_settings, folds, passthrough)
-    evaluation = _holdout(spark, sf_dir, output, encoder=encoder).evaluate(budget.apply(stack), run)
+    stack = catalog.with_settings(stack, settings)
+    evaluation = _holdout(spark, sf_dir, output, encoder=encoder).evaluate(stack, run)
     return evaluation.with_macro_f1(*_STACK_RESULT)
 
 
@@ -126,26 +130,22 @@ def evaluate_bagged_boosting(
     sf_dir: str,
     output: str | None = None,
     run: str = "bagged_boosting",
-    budget: Budget = FULL,
+    settings: dict | None = None,
 ) -> DataFrame:
     """Holdout predictions and macro F1 of five boosted models on their own undersamples."""
-    bag = budget.apply(catalog.MODELS["bagged_boosting"])
+    bag = catalog.with_settings(catalog.MODELS["bagged_boosting"], settings)
     evaluation = _holdout(spark, sf_dir, output, thin_majority=False).evaluate(bag, run)
     return evaluation.with_macro_f1("id", "clase", "held_out", "predicted")
 
 
 def compare_stack_variants(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """The five final stacks, ranked by their holdout metrics."""
-    stacks = {name: budget.apply(stack) for name, stack in catalog.STACKS.items()}
+    stacks = {name: _stack(name, settings) for name in catalog.STACKS}
     return _holdout(spark, sf_dir, output).compare(stacks)
 
 
-def _tuning(holdout: Holdout, space: dict, run: str, trials: int, budget: Budget) -> tune.Tuning:
-    return tune.Tuning(holdout, budget.narrow(space), run, budget.limit("trials", trials))
-
-
 def tune_stack(
     spark: SparkSession,
     sf_dir: str,
@@ -154,13 +154,13 @@ def tune_stack(
     run: str = "stack_search",
     trials: int = 50,
     reuse: bool = True,
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
     """The trials of a search for the settings of a stack's final model."""
-    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    learner = _stack(stack, settings)
     holdout = _holdout(spark, sf_dir, output, reuse=reuse)
-    tuning = _tuning(holdout, catalog.FINAL_MODEL_SPACE, run, trials, budget)
-    return tuning.final_model(learner).drop("feature_share", "row_share", "l2_penalty")
+    found = tune.Tuning(holdout, catalog.FINAL_MODEL_SPACE, run, trials).final_model(learner)
+    return found.drop(*catalog.FINAL_MODEL_SPACE.keys() - {"rounds", "learning_rate", "leaves"})
 
 
 def tune_base_model(
@@ -170,12 +170,12 @@ def tune_base_model(
     model: str = "random_forest",
     run: str = "base_model_search",
     trials: int = 50,
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
     """The trials of a search for the settings of one base model."""
     space = choose(catalog.BASE_MODEL_SPACES, model, "base model")
-    tuning = _tuning(_holdout(spark, sf_dir, output), space, run, trials, budget)
-    return tuning.base_model(budget.apply(catalog.BASE_MODELS[model]))
+    learner = catalog.with_settings(catalog.BASE_MODELS[model], settings)
+    return tune.Tuning(_holdout(spark, sf_dir, output), space, run, trials).base_model(learner)
 
 
 def tune_boosted_trees(
@@ -184,38 +184,105 @@ def tune_boosted_trees(
     output: str | None = None,
     run: str = "boosting_search",
     trials: int = 40,
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
     """The trials of a search for the settings of class-weighted boosted trees."""
-    tuning = _tuning(_holdout(spark, sf_dir, output), catalog.BOOSTING_SPACE, run, trials, budget)
-    return tuning.weighted_model(catalog.BASE_MODELS["boosted"])
+    learner = catalog.with_settings(catalog.BASE_MODELS["boosted"], settings)
+    tuning = tune.Tuning(_holdout(spark, sf_dir, output), catalog.BOOSTING_SPACE, run, trials)
+    return tuning.weighted_model(learner)
 
 
-def tune_undersampling_share(spark: SparkSession, sf_dir: str, budget: Budget = QUICK) -> DataFrame:
+def tune_undersampling_share(
+    spark: SparkSession, sf_dir: str, settings: dict | None = None
+) -> DataFrame:
     """How well a random forest does with each share of the majority class."""
-    forest = budget.apply(catalog.BASE_MODELS["random_forest"])
+    forest = catalog.with_settings(catalog.BASE_MODELS["random_forest"], settings)
     return tune.compare_kept_shares(Tables(spark, sf_dir)["plots"], forest)
 
 
+def boosting_learning_curve(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    run: str = "learning_curve",
+    rounds: int = BoostedTrees.rounds,
+    l1_penalty: float = BoostedTrees.l1_penalty,
+    l2_penalty: float = BoostedTrees.l2_penalty,
+    min_leaf_rows: int = BoostedTrees.min_leaf_rows,
+    min_leaf_weight: float = BoostedTrees.min_leaf_weight,
+    min_gain: float = BoostedTrees.min_gain,
+    settings: dict | None = None,
+) -> DataFrame:
+    """The boosted model's losses and holdout macro F2 after every round."""
+    learner = BoostedTrees(
+        rounds=rounds,
+        row_share=1.0,
+        l1_penalty=l1_penalty,
+        l2_penalty=l2_penalty,
+        min_leaf_rows=min_leaf_rows,
+        min_leaf_weight=min_leaf_weight,
+        min_gain=min_gain,
+    )
+    learner = catalog.with_settings(learner, settings)
+    return insights.learning_curve(_holdout(spark, sf_dir, output), learner, run)
+
+
+def feature_importances(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    reuse: bool = False,
+    settings: dict | None = None,
+) -> DataFrame:
+    """Every feature of the training matrix, ranked by what it gains the boosted model."""
+    learner = catalog.with_settings(catalog.BASE_MODELS["boosted"], settings)
+    matrix = training_matrix(Tables(spark, sf_dir), Folder.for_output(spark, output), reuse)
+    return insights.feature_importances(matrix, learner)
+
+
 def classify_new_plots(
     spark: SparkSession,
     sf_dir: str,
     output: str | None = None,
     stack: str = "full",
     reuse: bool = False,
-    retrain: bool = True,
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
-    """The land use of every unlabelled plot, by a stack trained on all labelled ones.
+    """The land use of every unlabelled plot, by a stack trained on the labelled ones.
 
-    `reuse` takes the matrices of an earlier run. Without `retrain`, the state and the model of an
-    earlier run score whatever unlabelled plots the input holds now.
+    `reuse` takes the matrices of an earlier run.
     """
-    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
     tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
-    if not retrain:
-        return submit(LandUseModel.load(folder / "model"), scoring_matrix(tables, folder), folder)
-    return classify(*both_matrices(tables, folder, reuse), learner, folder, stack)
+    predictions = classify.classify(tables, _stack(stack, settings), folder, stack, reuse)
+    return predictions.drop("probabilities")
+
+
+def score_delivery(
+    spark: SparkSession, sf_dir: str, output: str, delivery: str = "latest"
+) -> DataFrame:
+    """The land use of the unlabelled plots, by the state that is saved in the output folder.
+
+    Nothing is fitted, and it is an error if there is no complete state. The predictions and the
+    submission go to `deliveries/<delivery>`.
+    """
+    state, shown = Folder(spark, output), ("area", "year_residual", "postal_code_encoded")
+    results = state / "deliveries" / delivery
+    scored = classify.score_delivery(Tables(spark, sf_dir), state, results, *shown)
+    scored = scored.select("id", "clase", "confidence", "probabilities", *shown)
+    return scored.withColumnRenamed("postal_code_encoded", "postal_enc")
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    stack: str = "full",
+    settings: dict | None = None,
+) -> DataFrame:
+    """Like `score_delivery`, but first trains and saves the stack if these inputs have none yet."""
+    state = Folder.for_output(spark, output)
+    classify.ensure_trained(Tables(spark, sf_dir), _stack(stack, settings), state, stack)
+    return score_delivery(spark, sf_dir, state.path)
 
 
 def plot_files_to_submission(
@@ -223,8 +290,8 @@ def plot_files_to_submission(
     sf_dir: str,
     output: str | None = None,
     stack: str = "full",
-    budget: Budget = QUICK,
+    settings: dict | None = None,
 ) -> DataFrame:
     """The position, zone and land use of every unlabelled plot in the delivered files."""
-    learner = budget.apply(choose(catalog.STACKS, stack, "stack"))
+    learner = _stack(stack, settings)
     return files_to_submission(Tables(spark, sf_dir), learner, Folder.for_output(spark, output))

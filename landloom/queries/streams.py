@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.models.budget import QUICK, Budget
-from landloom.models.catalog import MODELS
+from landloom.models.catalog import MODELS, with_settings
 from landloom.models.land_use import LandUseModel, TrainingSet
 from landloom.operators.calibration import Calibration
 from landloom.plans.deliveries import CurrentPlots
@@ -11,7 +10,7 @@ from landloom.queries.loading import CALIBRATED_COLUMNS, CURRENT_COLUMNS
 from landloom.sources.tables import Tables
 from landloom.storage import Folder
 from landloom.streaming import deliveries, new_plots
-from landloom.streaming.runner import read_batches
+from landloom.streaming.runner import read_batches, read_published
 
 
 def stream_calibrate_plot_files(
@@ -39,7 +38,7 @@ def stream_daily_class_mix(
     folder = Folder.for_output(spark, output)
     lines = Tables(spark, sf_dir).stream("plot_lines")
     deliveries.start_class_mix(lines, folder).awaitTermination()
-    return folder.read_table("daily_class_mix")
+    return read_published(folder, "daily_class_mix")
 
 
 def stream_enrich_new_plots(
@@ -52,7 +51,7 @@ def stream_enrich_new_plots(
 
 
 def stream_classify_new_plots(
-    spark: SparkSession, sf_dir: str, output: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:
     """What a saved forest predicts for arriving plots, next to its answer outside the stream.
 
@@ -63,7 +62,7 @@ def stream_classify_new_plots(
     if LandUseModel.is_saved(saved):
         model = LandUseModel.load(saved)
     else:
-        forest = budget.apply(MODELS["random_forest"])
+        forest = with_settings(MODELS["random_forest"], settings)
         model = TrainingSet.of(tables["plots"], "register").train(forest)
         model.save(saved)
     new_plots.start_classification(tables.stream("new_plots"), saved, folder).awaitTermination()

@@ -20,6 +20,8 @@ CATEGORY_COLUMNS = ["cadastralqualityid", "codigo_municipio"]
 # The text features that a plot gets from its position.
 GEO_CATEGORIES = ["noise", "postal_code", "metro_zone", "air_zone"]
 
+# The order of the entries in the `probabilities` of stored predictions.
+LAND_USES = ("AGRICULTURE", "INDUSTRIAL", "OFFICE", "OTHER", "PUBLIC", "RESIDENTIAL", "RETAIL")
 # The land use that most plots have, and how much of it is kept when classes are balanced.
 MAJORITY_CLASS = "RESIDENTIAL"
 KEPT_PERCENT = 11
@@ -77,6 +79,10 @@ TABLE_SCHEMAS = {
     "traffic_sensors": "fid bigint, hp_t string, valor_hp_t string, wkt string",
     "pois": "fid bigint, layer string, etiqueta string, wkt string",
     "bus_triples": "subj string, pred string, obj string, is_literal boolean, feed string",
+    "predictions": (
+        "prediction_no bigint, run_name string, id string, clase string, predicted string, "
+        "probabilities array<double>"
+    ),
 }
 
 POINTS = ("POINT",)
@@ -104,3 +110,5 @@ MAP_TABLES = {
     "roads": MapTable(LINES, projected=False, layer_column="road"),
     "traffic_sensors": MapTable(POINTS + LINES, projected=False),
 }
+# All that the geographic features of a plot are looked up in.
+ENRICHMENT_TABLES = (*MAP_TABLES, "census", "bus_triples")

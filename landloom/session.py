@@ -7,27 +7,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Settings that only a new session can take.
-STARTUP_SETTINGS = {
+# What `build_session` starts with. No job changes a session that it is given.
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-# Settings that any session can take while it runs.
-QUERY_SETTINGS = {
-    # Fusing a projection of many columns gives a method too long for the JVM to compile, which
-    # then runs ten times slower. These limits make Spark generate small methods instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.maxFields": "40",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lines may be sent again at any time, so the streams' state has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # The JVM never compiles a longer method, so Spark should not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 CONCURRENT_ACTIONS = 8
@@ -36,16 +26,8 @@ CONCURRENT_ACTIONS = 8
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("landloom")
-    builder = builder.config(map=STARTUP_SETTINGS | (settings or {}))
-    return apply_query_settings((builder.master(master) if master else builder).getOrCreate())
-
-
-def apply_query_settings(spark: SparkSession) -> SparkSession:
-    """Give a session those `QUERY_SETTINGS` that its owner has not chosen."""
-    for key, value in QUERY_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    builder = builder.config(map=SESSION_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

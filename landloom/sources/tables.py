@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.schema import MAP_TABLES, TABLE_SCHEMAS
-from landloom.session import apply_query_settings
 from landloom.sources.bus_feeds import read_bus_feeds
 from landloom.sources.census import read_census_sheet
 from landloom.sources.layer_folders import read_layer_folders
@@ -33,7 +32,7 @@ class Tables:
     """Looks up `tables[name]` as `<name>.parquet`, or else in its raw form."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = apply_query_settings(spark)
+        self.spark = spark
         self.folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
 
@@ -56,6 +55,13 @@ class Tables:
         _, read_raw = RAW_FORMS[name]
         return read_raw(self.spark, path)
 
+    def version(self, *names: str) -> int | None:
+        """A number that changes when a file of these tables comes, goes or is written anew."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.folder.path_of(self._entry(name)) for name in names])
+        stamp = "xxhash64(element_at(split(path, '/'), -1), length, modificationTime)"
+        return files.selectExpr(f"bit_xor({stamp})").first()[0]
+
     def spread(self, name: str) -> DataFrame:
         """The table, ready for costly work on each row.
 

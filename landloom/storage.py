@@ -198,12 +198,20 @@ class Folder:
         return self.exists(f"{name}.json")
 
     def write_document(self, name: str, content) -> None:
-        """Save a small JSON document. It appears under its name only once it is complete."""
-        file_system, path = self._locate(f"{name}.json")
+        """Save a small JSON document."""
+        self.write_file(f"{name}.json", json.dumps(content).encode())
+
+    def read_document(self, name: str):
+        """Load a JSON document."""
+        return json.loads(self.read_file(f"{name}.json"))
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Save a file. It appears under its name only once it is complete."""
+        file_system, path = self._locate(name)
         _, draft = self._locate(f"_draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         hadoop = self.spark._jvm.org.apache.hadoop.fs
@@ -212,41 +220,18 @@ class Folder:
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(draft, path, options)
 
-    def read_document(self, name: str):
-        """Load a JSON document."""
-        file_system, path = self._locate(f"{name}.json")
+    def read_file(self, name: str) -> bytes:
+        """Load a file."""
+        file_system, path = self._locate(name)
         if not file_system.exists(path):
             raise FileNotFoundError(f"No saved {name} in {self.path}; run the job that fits it")
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
 
-class RollingTable:
-    """The state of an iteration, written to the shared folder one version after the other.
-
-    Each version cuts the lineage. Only the latest is kept, and none once the `with` block ends.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark, self._name, self._version = spark, uuid.uuid4().hex, 0
-
-    def __enter__(self) -> "RollingTable":
-        return self
-
-    def __exit__(self, *_) -> None:
-        _remove_own_tables(self._spark, self._name)
-
-    def replace(self, frame: DataFrame) -> DataFrame:
-        """Write the next version, which may be computed from the last, and return its rows."""
-        stored = (_own_tables(self._spark) / self._name).write_table(f"{self._version + 1}", frame)
-        _remove_own_tables(self._spark, self._name, f"{self._version}")
-        self._version += 1
-        return stored
-
-
 class ScratchTables:
     """The intermediate tables of one operator, kept in the shared folder during a `with` block.
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landloom.operators.calibration import Calibration
 from landloom.plans.deliveries import CurrentPlots
 from landloom.sources.plot_files import IS_LABELLED, bad_lines, good_lines, parse_lines
-from landloom.storage import Folder, materialize
-from landloom.streaming.runner import append_batch, resumable, start_batches
+from landloom.storage import Folder, cached
+from landloom.streaming.runner import append_batch, publish, start_batches
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400)))"
 
@@ -23,9 +23,9 @@ def start_calibration(
     """Append each good line, located, to `calibrated` and each bad one to `quarantined`."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(batch)
-        append_batch(output, "calibrated", calibration.locate(good_lines(parsed)), batch_no)
-        append_batch(output, "quarantined", bad_lines(parsed), batch_no)
+        with cached(batch) as parsed:
+            append_batch(output, "calibrated", calibration.locate(good_lines(parsed)), batch_no)
+            append_batch(output, "quarantined", bad_lines(parsed), batch_no)
 
     return start_batches(parse_lines(lines), store, output, "calibration", every)
 
@@ -35,7 +35,8 @@ def start_upserts(lines: DataFrame, output: Folder, every: str | None = None) ->
     table = CurrentPlots(output / "current_plots")
 
     def store(batch: DataFrame, _: int) -> None:
-        table.merge(materialize(good_lines(parse_lines(batch))))
+        with cached(good_lines(parse_lines(batch))) as good:
+            table.merge(good)
 
     return start_batches(lines, store, output, "upserts", every)
 
@@ -51,7 +52,6 @@ def start_class_mix(lines: DataFrame, output: Folder, every: str | None = None)
     share = "line_count / sum(line_count) OVER (PARTITION BY export_day) AS class_share"
 
     def store(totals: DataFrame, _: int) -> None:
-        output.write_table("daily_class_mix", totals.selectExpr("*", share))
+        publish(output, "daily_class_mix", totals.selectExpr("*", share))
 
-    writer = resumable(counts, output, "class_mix", every).outputMode("complete")
-    return writer.foreachBatch(store).start()
+    return start_batches(counts, store, output, "class_mix", every, "complete")

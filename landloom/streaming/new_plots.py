@@ -1,5 +1,7 @@
 """Streams over unlabelled plots."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from landloom.plans.geography import AmenityCounts, ContainingAreas, NearestFeat
 from landloom.session import map_concurrently, run_concurrently
 from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
-from landloom.storage import Folder, materialize
+from landloom.storage import Folder, ScratchTables
 from landloom.streaming.runner import append_batch, resumable, start_batches
 
 STREAMED_FEATURES = [
@@ -39,11 +41,12 @@ def start_enrichment(
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        points, enriched = materialize(batch.select("id", "lon", "lat").repartition("id")), batch
-        for found in map_concurrently(spark, lambda each: materialize(each.of(points)), look_ups):
-            enriched = enriched.join(found, "id")
-        enriched = enriched.selectExpr(*batch.columns, *STREAMED_FEATURES)
-        append_batch(output, "enriched", enriched, batch_no)
+        with ScratchTables(spark) as scratch:
+            points = scratch.store(batch.select("id", "lon", "lat").repartition("id"))
+            found = map_concurrently(spark, lambda each: each.of(points), look_ups)
+            enriched = reduce(lambda rows, features: rows.join(features, "id"), found, batch)
+            enriched = enriched.selectExpr(*batch.columns, *STREAMED_FEATURES)
+            append_batch(output, "enriched", enriched, batch_no)
 
     return start_batches(plots, store, output, "enrichment", every)
 

@@ -5,8 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landloom.session import settings_for_now
 from landloom.storage import Folder
 
+# Lines may be sent again at any time, so the streams' state has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def resumable(stream: DataFrame, output: Folder, name: str, every: str | None) -> DataStreamWriter:
     """A writer that keeps its progress in `output`, so that a restart goes on where it stopped.
@@ -24,9 +32,11 @@ def start_batches(
     output: Folder,
     name: str,
     every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to `store`, which must do no harm if it gets the same batch again."""
-    return resumable(stream, output, name, every).foreachBatch(store).start()
+    with settings_for_now(stream.sparkSession, STATE_SETTINGS):
+        return resumable(stream, output, name, every).outputMode(mode).foreachBatch(store).start()
 
 
 def append_batch(output: Folder, table: str, rows: DataFrame, batch_no: int) -> None:
@@ -37,3 +47,17 @@ def append_batch(output: Folder, table: str, rows: DataFrame, batch_no: int) ->
 def read_batches(output: Folder, table: str) -> DataFrame:
     """Read all that a stream has added to a table."""
     return output.spark.read.parquet(output.path_of(table)).drop("batch_no")
+
+
+def publish(output: Folder, table: str, rows: DataFrame) -> None:
+    """Replace a table at one stroke: write the version that is not current, then switch to it."""
+    folder = output / table
+    spare = 1 - folder.read_document("current") if folder.has_document("current") else 0
+    folder.write_table(f"version_{spare}", rows)
+    folder.write_document("current", spare)
+
+
+def read_published(output: Folder, table: str) -> DataFrame:
+    """Read the version of a table that was last published in full."""
+    folder = output / table
+    return folder.read_table(f"version_{folder.read_document('current')}")

@@ -32,11 +32,12 @@ def assert_same(actual, wanted: pd.DataFrame, keys=("id",), atol: float = 1e-12)
 
 
 def macro_scores(truth, predicted) -> dict[str, float]:
-    """Macro recall and F1 over the classes that occur on either side."""
+    """Macro recall, F1 and F2 over the classes that occur on either side."""
     truth, predicted = np.asarray(truth), np.asarray(predicted)
-    recall, f1 = [], []
+    recall, f1, f2 = [], [], []
     for name in {*truth, *predicted}:
         actual, claimed = truth == name, predicted == name
         recall.append((actual & claimed).sum() / max(actual.sum(), 1))
         f1.append(2 * (actual & claimed).sum() / (actual.sum() + claimed.sum()))
-    return {"recall": np.mean(recall), "f1": np.mean(f1)}
+        f2.append(5 * (actual & claimed).sum() / (4 * actual.sum() + claimed.sum()))
+    return {"recall": np.mean(recall), "f1": np.mean(f1), "f2": np.mean(f2)}

@@ -17,7 +17,7 @@ def test_parameters_become_typed_options():
     parsed = options("evaluate-custom-stack", "in", "out", *chosen, *settings)
     assert parsed["base_models"] == ["boosted", "extra_trees"]
     assert parsed["final_settings"] == {"l2_penalty": 2}
-    assert (parsed["folds"], parsed["passthrough"], parsed["budget"]) == (5, False, "full")
+    assert (parsed["folds"], parsed["passthrough"], parsed["settings"]) == (5, False, None)
 
 
 def test_every_command_has_help(capsys):

@@ -1,5 +1,7 @@
 """The training, evaluation and tuning jobs, measured on held-out plots."""
 
+import json
+import random
 from pathlib import Path
 
 import numpy as np
@@ -7,11 +9,14 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from landloom.models.budget import QUICK
+from landloom.models import catalog
+from landloom.models.folds import Fold
 from landloom.models.land_use import LandUseModel
 from landloom.operators.sampling import with_holdout
-from landloom.plans import classify, end_to_end
+from landloom.plans import classify, end_to_end, evaluate, insights
+from landloom.plans.evaluate import Evaluation, Holdout
 from landloom.queries import modelling
 from landloom.sources.run_log import read_run_log
 from landloom.sources.submission import read_submission
@@ -54,7 +59,7 @@ def assert_good_holdout(result: pd.DataFrame, plain: Expected) -> None:
     ],
 )
 def test_single_models(spark, plain_inputs, plain, query):
-    result = rows_of(query(spark, plain_inputs, budget=QUICK))
+    result = rows_of(query(spark, plain_inputs))
     assert_good_holdout(result, plain)
     assert (result.confidence.between(1 / 7, 1) == result.held_out).all()
 
@@ -76,7 +81,7 @@ def test_out_of_fold_probabilities(spark, plain_inputs, plain):
 )
 def test_evaluations_are_logged_and_their_models_saved(spark, plain_inputs, plain, shared, query):
     run = query.__name__
-    result = rows_of(query(spark, plain_inputs, shared.path, run=run, budget=QUICK))
+    result = rows_of(query(spark, plain_inputs, shared.path, run=run))
     assert_good_holdout(result, plain)
     evaluated = result[result.get("evaluated", result.held_out)]
     (entry,) = read_run_log(shared).where(f"run = '{run}'").collect()
@@ -113,6 +118,81 @@ def test_searches(spark, plain_inputs, shared, query, least):
         assert (trials.holdout_macro_f1.notna() == trials.is_best).all()
 
 
+@pytest.mark.parametrize(
+    ("query", "count", "ranges"),
+    [
+        (modelling.tune_stack, 50, {"rounds": (80, 500), "learning_rate": (0.005, 0.05)}),
+        (modelling.tune_base_model, 50, {"trees": (800, 3500), "depth": (6, 50)}),
+        (modelling.tune_boosted_trees, 40, {"rounds": (600, 4500), "learning_rate": (0.005, 1)}),
+    ],
+)
+def test_searches_run_all_trials_over_their_whole_ranges(
+    spark, plain_inputs, shared, monkeypatch, query, count, ranges
+):
+    fitted = []
+
+    def score_without_fitting(_, learner) -> dict:
+        fitted.append(learner)
+        return dict.fromkeys(["accuracy", "f2"], random.Random(repr(learner)).uniform(0.5, 0.9))
+
+    monkeypatch.setattr(Fold, "scores", score_without_fitting)
+    monkeypatch.setattr(Holdout, "evaluate", lambda *_: Evaluation({"f1": 0.5}, None))
+    trials = rows_of(query(spark, plain_inputs, shared.path, run=f"all_{query.__name__}"))
+    assert len(trials) == count and len(fitted) == 3 * count
+    for name, (low, high) in ranges.items():
+        assert {getattr(learner, name) for learner in fitted} == set(trials[name])
+        assert trials[name].between(low, high).all() and np.ptp(trials[name]) > (high - low) / 2
+
+
+def test_the_learning_curve_ends_when_the_holdout_stalls(spark, plain_inputs, shared):
+    curve = rows_of(modelling.boosting_learning_curve(spark, plain_inputs, shared.path))
+    best = curve.holdout_macro_f2.idxmax()
+    assert curve.round_no.tolist() == list(range(1, min(best + 301, 2732) + 1))
+    assert (curve.is_best == (curve.index == best)).all() and curve.most_leaves.max() <= 59
+    assert (curve.train_loss.diff()[1:50] < 0).all() and 0.5 < curve.holdout_macro_f2[best] < 0.99
+    (entry,) = read_run_log(shared).where("run = 'learning_curve'").collect()
+    assert entry.metrics["best_round"] == best + 1
+    assert json.loads(entry.settings)["min_leaf_rows"] == 21
+
+    model = LandUseModel.load(shared / "runs" / "learning_curve" / "model")
+    split = with_holdout(shared.read_table("training_matrix"), shared.read_table("holdout_cutoffs"))
+    scored = rows_of(model.predict_probabilities(split.where("held_out"), "clase"))
+    own = [p[model.labels.names.index(c)] for p, c in zip(scored.probabilities, scored.clase)]
+    assert -np.log(own).mean() == pytest.approx(curve.holdout_loss[best])
+    f2 = macro_scores(scored.clase, scored.predicted)["f2"]
+    assert f2 == pytest.approx(curve.holdout_macro_f2[best])
+
+    short = modelling.boosting_learning_curve(spark, plain_inputs, shared.path, "short", rounds=20)
+    assert_same(short.drop("is_best"), curve.drop(columns="is_best")[:20], ["round_no"], 1e-6)
+
+
+def test_the_feature_that_decides_the_label_ranks_first(spark, plain_inputs, shared):
+    ranked = rows_of(modelling.feature_importances(spark, plain_inputs, shared.path, reuse=True))
+    matrix = shared.read_table("training_matrix")
+    assert set(ranked.feature) == set(matrix.columns) - {"id", "clase", "label_code"}
+    assert ranked.gain_share.is_monotonic_decreasing and ranked.gain_share.sum() == pytest.approx(1)
+    assert (ranked.splits > 0).sum() >= 20 and ((ranked.splits > 0) == (ranked.gain_share > 0)).all()
+
+    relabelled = matrix.drop("clase", "area").selectExpr(
+        "*", "if(maxbuildingfloor > 0, 'HIGH', 'LOW') AS clase", "1D AS area"
+    )
+    ranked = rows_of(insights.feature_importances(relabelled, catalog.MODELS["boosted"]))
+    assert ranked.feature[0] == "maxbuildingfloor" and not ranked.set_index("feature").splits["area"]
+
+
+def test_held_out_labels_have_no_influence(spark, plain_inputs, output, monkeypatch):
+    def predictions() -> pd.DataFrame:
+        result = modelling.random_forest_classifier(spark, plain_inputs, output.path, {"trees": 20})
+        return rows_of(result.drop("clase"))
+
+    def split_and_relabel(plots):
+        return with_holdout(plots).withColumn("clase", F.expr("if(held_out, 'OTHER', clase)"))
+
+    honest = predictions()
+    monkeypatch.setattr(evaluate, "with_holdout", split_and_relabel)
+    assert_same(predictions(), honest)
+
+
 def test_kept_shares_are_compared(spark, plain_inputs):
     result = rows_of(modelling.tune_undersampling_share(spark, plain_inputs))
     assert result.kept_percent.tolist() == [5, 11, 25, 50, 100] and result.macro_f2.max() > 0.45
@@ -129,16 +209,35 @@ def test_every_new_plot_is_submitted_and_the_saved_model_scores_later_ones(
     np.testing.assert_allclose(result.class_share, shares)
     assert_same(read_submission(shared), result[["id", "clase"]])
 
+    def saved_state() -> dict:
+        folders = (Path(shared.path, name) for name in ("model", "matrix_state", "enrichment_state"))
+        return {file: file.stat().st_mtime_ns for folder in folders for file in folder.rglob("*")}
+
+    before = saved_state()
+    again = rows_of(modelling.score_with_saved_model(spark, plain_inputs, shared.path, "four"))
+    assert saved_state() == before and again.notna().all(axis=None)
+    assert_same(again[["id", "clase", "confidence"]], result[["id", "clase", "confidence"]])
+    assert_same(shared.read_table("scoring_matrix")["id", "area"], again[["id", "area"]])
+
     further = pq.read_table(test_data / "sf0.1" / "plots.parquet")
     further = further.filter(~pc.field("id").isin(plain.plots().id))[:3000]
     later_inputs = copy_tables(Path(plain_inputs), tmp_path)
     pq.write_table(further.drop("clase"), tmp_path / "new_plots.parquet")
-    later = rows_of(modelling.classify_new_plots(spark, later_inputs, shared.path, retrain=False))
+    later = rows_of(modelling.score_delivery(spark.newSession(), later_inputs, shared.path))
     later = later.merge(further.to_pandas(), on="id", suffixes=("", "_true"))
     assert len(later) == 3000 and macro_scores(later.clase_true, later.clase)["recall"] > 0.5
 
 
-def test_the_whole_chain_resumes_after_a_stop(spark, plain_inputs, plain, output, monkeypatch):
+def test_scoring_needs_a_complete_state(spark, plain_inputs, output):
+    with pytest.raises(FileNotFoundError, match="No complete saved state"):
+        modelling.score_delivery(spark, plain_inputs, output.path)
+
+
+def test_the_whole_chain_resumes_after_a_stop_and_starts_over_after_a_delivery(
+    spark, plain_inputs, plain, output, monkeypatch, tmp_path
+):
+    plain_inputs = copy_tables(Path(plain_inputs), tmp_path)
+
     def stop(*_, **__):
         raise InterruptedError
 
@@ -155,3 +254,15 @@ def test_the_whole_chain_resumes_after_a_stop(spark, plain_inputs, plain, output
     np.testing.assert_array_equal(result.postal_code, codes)
     assert result.clase.nunique() >= 3 and result.clase.mode().tolist() == ["RESIDENTIAL"]
     assert_same(read_submission(output), result[["id", "clase"]])
+
+    monkeypatch.setattr(classify, "train", stop)
+    assert_same(modelling.plot_files_to_submission(spark, plain_inputs, output.path), result)
+    with pytest.raises(InterruptedError):
+        modelling.plot_files_to_submission(spark, plain_inputs, output.path, "four")
+    assert len(output.read_document("finished_stages")) == 3
+
+    lines = pq.read_table(tmp_path / "plot_lines.parquet")
+    pq.write_table(lines[1:], tmp_path / "plot_lines.parquet")
+    with pytest.raises(InterruptedError):
+        modelling.plot_files_to_submission(spark, plain_inputs, output.path)
+    assert output.read_document("finished_stages") == []

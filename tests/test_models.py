@@ -12,13 +12,13 @@ from landloom.models import catalog
 from landloom.models.bagging import BaggedBoosting
 from landloom.models.base import Classifier
 from landloom.models.boosting import BoostedTrees
-from landloom.models.budget import FULL, QUICK
 from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
 from landloom.models.logistic import Logistic
-from landloom.models.search import Range, search
+from landloom.models.search import Choice, Range, search
 from landloom.models.stacking import Stack, out_of_fold_votes
+from landloom.models.trees import LEAF
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import confusion_matrix, macro_scores
 from tests.compare import rows_of
@@ -26,6 +26,7 @@ from tests.compare import rows_of
 CLASSES = ["ABSENT", "OFFICE", "RESIDENTIAL", "RETAIL"]
 BOOSTING = BoostedTrees(rounds=8, learning_rate=0.25, feature_share=1.0, patience=None)
 FOREST = RandomForest(trees=10, depth=5, feature_share=0.5)
+SPACE = {"share": Range(0.1, 1.0)}
 LEARNERS = {
     "forest": replace(FOREST, trees=60),
     "extra": ExtraTrees(trees=10, depth=6, feature_share=0.5),
@@ -68,36 +69,87 @@ def test_a_learner_generalizes_and_survives_saving(spark, output, name):
     np.testing.assert_array_equal(probabilities(Classifier.load(output), unseen)[0], shares)
 
 
-def test_trees_skip_rare_indicators_and_still_score_whole_vectors(spark):
-    rows = [
-        (str(n), CLASSES[1::2][n % 2], Vectors.sparse(100_000, {0: 1, 7: n % 2, 100 + n: 1}))
-        for n in range(400)
-    ]
-    frame = spark.createDataFrame(rows, ["id", "clase", "features"])
-    examples = Examples.store(frame, Labels(dict(zip(CLASSES, [0, 200, 0, 200]))))
-    model = replace(LEARNERS["bagged"], feature_share=1.0).fit(examples)
-    shares, truth = probabilities(model, examples)
-    assert model.used == [0, 7] and (shares.argmax(axis=1) == truth).all()
+@pytest.mark.parametrize("learner", [replace(BOOSTING, min_leaf_rows=1), FOREST])
+def test_trees_learn_from_an_indicator_that_one_row_in_500_has(spark, learner):
+    def indicated(numbers: range) -> Examples:
+        rows = [
+            (str(n), CLASSES[1 if n % 500 == 7 else 3], Vectors.sparse(100_000, {n % 500 * 99: 1}))
+            for n in numbers
+        ]
+        frame = spark.createDataFrame(rows, ["id", "clase", "features"])
+        return Examples.store(frame, Labels(dict.fromkeys(CLASSES, 0) | Labels.fit(frame).counts))
 
+    model = replace(learner, feature_share=1.0).fit(indicated(range(5000)))
+    shares, truth = probabilities(model, indicated(range(5000, 6000)))
+    assert len(model.used) == 500 and (shares.argmax(axis=1) == truth).all()
 
-def test_boosting_improves_by_stages_stops_early_and_respects_its_leaves(spark):
+
+def test_boosting_improves_every_round_stops_early_and_respects_its_leaves(spark):
     training, unseen = blobs(spark, 3, separation=1), blobs(spark, 4, separation=1)
     learner = replace(BOOSTING, rounds=400, leaves=5, patience=8, kept_percent=100, balanced=False)
     model = learner.fit(training)
     summary = model.summary()
-    assert 4 < summary["rounds_run"] - 8 <= summary["rounds_kept"] <= summary["rounds_run"] < 100
-    assert max(len(tree) for stage in model.stages for tree in stage.steps) <= 5
+    assert 4 < summary["rounds_run"] - 8 == summary["rounds_kept"] and summary["rounds_run"] < 100
+    assert set(model.trees.leaf_counts()) == {5} and (np.diff(model.losses) < 0).all()
 
     def log_loss(classifier: Classifier) -> float:
         shares, truth = probabilities(classifier, unseen)
         return -np.log(shares[range(len(truth)), truth]).mean()
 
-    assert log_loss(model) < log_loss(replace(model, stages=model.stages[:1]))
+    assert log_loss(model) < log_loss(model.as_of(4))
+    labelled = unseen.rows.withColumn("label", unseen.labels.code())
+    outcomes = rows_of(model.outcomes_by_round(labelled)).query("round_no == 4")
+    assert outcomes.loss.sum() / outcomes.plots.sum() == pytest.approx(log_loss(model.as_of(4)))
+
+
+def test_every_boosting_setting_takes_effect(spark):
+    training = blobs(spark, 3, separation=1)
+
+    def fit(**settings):
+        return replace(BOOSTING, **settings).fit(training)
+
+    slow, fast = (probabilities(fit(learning_rate=rate), training)[0] for rate in (0.005, 0.5))
+    assert (slow.argmax(axis=1) != fast.argmax(axis=1)).any()
+    trees = fit(feature_share=0.25).trees
+    used = [set(own) - {LEAF} for own in np.split(trees.feature, trees.roots[1:])]
+    assert {len(own) for own in used} == {1} and len(set().union(*used)) > 1
+    plain = fit()
+    for settings in {"min_leaf_rows": 100}, {"min_leaf_weight": 60.0}, {"min_gain": 20.0}:
+        assert 1 < fit(**settings).summary()["most_leaves"] < plain.summary()["most_leaves"]
+    for settings in {"l1_penalty": 5.0}, {"l2_penalty": 50.0}:
+        assert fit(**settings).losses[-1] > plain.losses[-1]
+    assert fit(sampling="gradient").losses != plain.losses
+    assert list(BOOSTING.fit_in_stages(training, 3))[-1].losses == plain.losses
 
 
 def test_boosting_on_too_few_rows_to_validate_still_stops_early(spark):
     examples = examples_of(spark, np.eye(4), np.array(["OFFICE", "RETAIL"] * 2))
-    assert replace(BOOSTING, rounds=3000, patience=4).fit(examples).rounds_run == 8
+    assert replace(BOOSTING, rounds=3000, patience=4).fit(examples).summary()["rounds_run"] == 5
+
+
+def test_only_extra_trees_each_draw_their_own_split_points(spark):
+    values = np.linspace(0, 1, 2000)[:, None]
+    examples = examples_of(spark, values, np.where(values[:, 0] > 0.5, "OFFICE", "RETAIL"))
+    plain, extra = (kind(trees=40).fit(examples).trees for kind in (RandomForest, ExtraTrees))
+    assert np.ptp(plain.threshold[plain.roots]) < 0.02
+    assert np.ptp(extra.threshold[extra.roots]) > 0.7 and len(set(extra.threshold[extra.roots])) > 30
+
+
+def test_only_the_balanced_forest_draws_an_undersample_for_each_tree(spark):
+    sample, random = FOREST.sample_of(blobs(spark, 1)), np.random.default_rng(0)
+    majority = set(np.flatnonzero(sample.shipped.value[1] == sample.majority))
+    for forest, reached in (RandomForest(), 0.11), (BalancedForest(), 1):
+        draws = [majority & set(forest.bootstrap(sample).draw(random)[0]) for _ in range(100)]
+        assert max(map(len, draws)) <= 0.11 * len(majority)
+        assert len(set().union(*draws)) / len(majority) == pytest.approx(reached, abs=0.01)
+
+
+def test_forests_grow_finer_with_more_rows_up_to_their_bound(spark):
+    examples, forest = blobs(spark, 1, separation=0), replace(FOREST, depth=120, kept_percent=100)
+    few, many = (replace(forest, fit_rows=rows) for rows in (300, 5000))
+    assert [f.sample_of(examples).class_rows.sum() for f in (few, many)] == [300, 1500]
+    leaves = [f.fit(examples).summary()["mean_leaves"] for f in (few, many)]
+    assert leaves[1] > 3 * leaves[0]
 
 
 def test_votes_come_from_models_that_never_saw_the_row(spark):
@@ -145,7 +197,7 @@ class ScriptedFold:
 
 def test_a_search_resumes_after_its_last_logged_trial(output):
     def run(trials: int, log: str, fold: ScriptedFold) -> list[dict]:
-        return search(dict, {"share": Range(0.1, 1.0)}, [fold], "accuracy", trials, output / log)
+        return search(dict, SPACE, [fold], "accuracy", trials, output / log, {})
 
     unbroken, resumed = run(25, "unbroken", ScriptedFold(0.9)), ScriptedFold(0.9)
     run(13, "stopped", ScriptedFold(0.9))
@@ -158,12 +210,24 @@ def test_a_search_resumes_after_its_last_logged_trial(output):
     assert last["score"] >= 0.98 and all(trial["score"] < 0.98 for trial in earlier)
 
 
-def test_budgets_shrink_copies_and_leave_the_catalog_alone():
+def test_a_search_refuses_the_log_of_another(output):
+    def run(space: dict, model: str) -> list[dict]:
+        return search(dict, space, [ScriptedFold(0.9)], "accuracy", 20, output, {"model": model})
+
+    space = SPACE | {"kind": Choice(("a", "b"))}
+    assert {trial["settings"]["kind"] for trial in run(space, "forest")} == {"a", "b"}
+    with pytest.raises(ValueError, match="another model"):
+        run(space, "extra trees")
+    with pytest.raises(ValueError, match="another space"):
+        run(space | {"share": Range(0.2, 1.0)}, "forest")
+
+
+def test_settings_reach_every_model_of_a_copy_and_leave_the_catalog_alone():
     tuned = catalog.STACKS["full"]
-    quick = QUICK.apply(tuned)
-    assert FULL.apply(tuned) == tuned and tuned.base[0].rounds == 2732
-    assert quick.base[0].rounds == quick.base[2].boosting.rounds == QUICK.limits["rounds"]
-    assert quick.final == tuned.final
+    small = catalog.with_settings(tuned, {"leaves": 9, "base": {"rounds": 16, "trees": 24}})
+    assert catalog.with_settings(tuned, None) == tuned and tuned.base[0].rounds == 2732
+    assert small.base[0].rounds == small.base[2].boosting.rounds == 16
+    assert small.base[3].trees == 24 and small.final == replace(tuned.final, leaves=9)
 
 
 @pytest.mark.parametrize(

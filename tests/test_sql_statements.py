@@ -2,7 +2,7 @@
 
 import pytest
 
-from landloom.queries import features, geography, loading, streams
+from landloom.queries import features, geography, loading, reports, streams
 from tests.compare import assert_same
 
 KEYS = {
@@ -27,6 +27,8 @@ KEYS = {
     features.target_encode_new_plots: "id",
     geography.nearest_bus_stop: "id",
     geography.bus_stop_counts: "id",
+    reports.class_report: "run_name clase",
+    reports.class_roc_auc: "run_name clase",
     streams.stream_upsert_plots: "id",
     streams.stream_daily_class_mix: "export_day clase",
 }

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,8 +16,8 @@ from landloom.sources.plot_files import good_lines, parse_lines
 from landloom.sources.tables import Tables
 from landloom.storage import Folder, materialize
 from landloom.streaming import deliveries, new_plots
-from landloom.streaming.runner import read_batches
-from tests.compare import assert_same, rows_of
+from landloom.streaming.runner import publish, read_batches, read_published
+from tests.compare import assert_same, macro_scores, rows_of
 from tests.test_loading import calibrated_lines
 
 
@@ -61,7 +62,7 @@ def test_late_lines_count_for_their_own_day(spark, inputs, expected, output):
 
     run_in_batches(spark, inputs, "plot_lines", output, start)
     wanted = expected.sql("stream_daily_class_mix")
-    assert_same(output.read_table("daily_class_mix"), wanted, ["export_day", "clase"])
+    assert_same(read_published(output, "daily_class_mix"), wanted, ["export_day", "clase"])
 
 
 def test_arriving_plots_are_enriched_whatever_their_batch(spark, inputs, expected, output):
@@ -83,6 +84,33 @@ def test_the_saved_model_classifies_a_stream_as_it_did_a_batch(spark, inputs, ex
     assert result.confidence.between(0, 1, "right").all()
 
 
+def test_arriving_plots_are_classified_well(spark, test_data, tmp_path, output):
+    plots = pq.read_table(test_data / "sf0.01" / "plots.parquet")
+    further = pq.read_table(test_data / "sf0.1" / "plots.parquet")
+    further = further.filter(~pc.field("id").isin(plots["id"]))[:3000]
+    pq.write_table(plots, tmp_path / "plots.parquet")
+    pq.write_table(further.drop("clase"), tmp_path / "new_plots.parquet")
+    result = rows_of(streams.stream_classify_new_plots(spark, str(tmp_path), output.path))
+    result = result.merge(further.to_pandas(), on="id")
+    assert macro_scores(result.clase, result.predicted)["recall"] > 0.5
+
+
+def test_a_stopped_write_leaves_the_published_table(spark, output):
+    for size in 1, 2, 3:
+        publish(output, "table", spark.range(size))
+    with pytest.raises(Exception, match="stopped"):
+        publish(output, "table", spark.range(1).selectExpr("string(raise_error('stopped')) AS id"))
+    assert read_published(output, "table").count() == 3
+
+
+def test_jobs_leave_the_session_as_it_was(spark, inputs, output):
+    session = spark.newSession()
+    before = session.conf.getAll
+    streams.stream_daily_class_mix(session, inputs, output.path)
+    assert session.conf.getAll == before
+    assert "RocksDB" in Path(output.path, "progress", "class_mix", "offsets", "0").read_text()
+
+
 def test_a_stopped_merge_leaves_the_last_table(spark, inputs, expected, output, monkeypatch):
     monkeypatch.setattr(plans, "PARTS_PER_FOLD", 2)
     lines = materialize(good_lines(parse_lines(Tables(spark, inputs)["plot_lines"])))
