@@ -15,6 +15,9 @@ LOG = logging.getLogger(__name__)
 # Shapefile records are numbered from here on, after the fids that text layers bring along.
 FIRST_SHAPEFILE_FID = 2**48
 
+# The same projection on an older datum. It is loaded unshifted, some 200 metres off.
+ED50_UTM_30N = "EPSG:23030"
+
 # Column -> the names that the publishers' shapefiles have for it, besides its own.
 ATTRIBUTE_NAMES = {
     "etiqueta": ["ETIQUETA"],
@@ -31,7 +34,8 @@ def read_layer_folders(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     The text files have the table's columns but for the layer, which is the folder's name. A garbled
     row has no usable shape and shows in the layer report. A shapefile that is unreadable, or in
-    the wrong kind of coordinates, is logged and skipped. Neither stops the other layers.
+    other coordinates than the table's, is logged and skipped; one that names none is taken at
+    face value. Nothing of this stops the other layers.
     """
     folder, schema = Folder(spark, path), StructType.fromDDL(TABLE_SCHEMAS[table])
     readers = {"*/*.csv": _read_text_layers, "*/*.shp": _read_shapefile_layers}
@@ -58,10 +62,14 @@ def _read_text_layers(folder: Folder, table: str, schema: StructType) -> DataFra
 
 def _read_shapefile_layers(folder: Folder, table: str, schema: StructType) -> DataFrame:
     features, failures = read_shapefile_folders(folder.spark, folder.path)
-    misplaced = f"coalesce((crs = 'EPSG:4326') = {MAP_TABLES[table].projected}, false)"
-    refused = features.where(misplaced).selectExpr("layer", "concat('it is in ', crs)").distinct()
-    for layer, error in failures.union(refused).toLocalIterator():
+    expected = ["EPSG:25830", ED50_UTM_30N] if MAP_TABLES[table].projected else ["EPSG:4326"]
+    for layer, error in failures.toLocalIterator():
         LOG.warning("Skipping layer %s of %s: %s", layer, table, error)
+    for layer, crs in features.select("layer", "crs").dropna().distinct().toLocalIterator():
+        if crs not in expected:
+            LOG.warning("Skipping layer %s of %s: it is in %s", layer, table, crs)
+        elif crs == ED50_UTM_30N:
+            LOG.warning("Layer %s of %s is on the ED50 datum, which is not shifted", layer, table)
 
     values = {
         column: "coalesce({})".format(", ".join(f"attributes['{n}']" for n in [*names, column]))
@@ -71,4 +79,5 @@ def _read_shapefile_layers(folder: Folder, table: str, schema: StructType) -> Da
     values["geocodigo"] = f"try_cast({values['geocodigo']} AS double)"
     values |= {"fid": f"{FIRST_SHAPEFILE_FID} + feature_no", "wkt": "wkt"}
     values[MAP_TABLES[table].layer_column] = "layer"
-    return _as_table(features.where(f"NOT {misplaced}"), schema, values)
+    placed = features.where(features.crs.isNull() | features.crs.isin(expected))
+    return _as_table(placed, schema, values)

@@ -137,7 +137,11 @@ def _read_bytes(part: dict, extension: str, offset: int, size: int) -> bytes:
         file_system, path = pyarrow.fs.LocalFileSystem(), unquote(uri.path)
     else:
         file_system, path = pyarrow.fs.FileSystem.from_uri(uri.geturl().replace("s3a:", "s3:", 1))
-    with file_system.open_input_file(path) as file:
+    try:
+        file = file_system.open_input_file(path)
+    except OSError as error:
+        raise ValueError(f"the .{extension} file cannot be opened: {error}") from error
+    with file:
         if min(offset, size) < 0 or offset + size > file.size():
             raise ValueError(f"the .{extension} file is cut off")
         return file.read_at(size, offset)

@@ -8,11 +8,12 @@ import pytest
 
 from landloom.queries import loading
 from landloom.schema import FIGURES
+from landloom.sources import shapefiles
 from landloom.sources.plot_files import read_plot_files
 from landloom.sources.run_log import log_run, read_run_log
 from landloom.sources.shapefiles import read_shapefile_folders
 from landloom.sources.submission import write_submission
-from landloom.storage import RollingTable, shared_folder
+from landloom.storage import ScratchTables, shared_folder
 from tests.odd_rows import line
 
 CLOCKWISE = [(0, 0), (0, 9), (9, 9), (9, 0), (0, 0)]
@@ -114,6 +115,30 @@ def test_a_postal_map_is_read_from_shapefiles_in_degrees_only(spark, tmp_path, c
     assert "Skipping layer metres of postal_areas: it is in EPSG:25830" in caplog.text
 
 
+def test_only_layers_in_the_expected_projection_are_loaded(spark, tmp_path, caplog):
+    names = {"new": "ETRS89_UTM_zone_30N", "old": "ED50_UTM_zone_30N", "west": "ETRS89_UTM_zone_29N"}
+    files = {f"pois/{layer}/map.prj": f'PROJCS["{name}"]' for layer, name in names.items()}
+    for layer in names:
+        files |= shapefile(f"pois/{layer}/map", [point(440000, 4470000)], b"")
+    pois = loading.load_poi_layers(spark, write_files(tmp_path, files))
+    assert sorted(row.layer for row in pois.collect()) == ["new", "old"]
+    assert "Skipping layer west of pois: it is in ETRS89_UTM_zone_29N" in caplog.text
+    assert "Layer old of pois is on the ED50 datum" in caplog.text
+
+
+def test_a_file_that_cannot_be_opened_fails_only_its_layer(spark, tmp_path, monkeypatch):
+    def list_with_a_vanished_file(*arguments):
+        layers = list_layers(*arguments)
+        return layers.selectExpr("* EXCEPT (shp)", "replace(shp, 'lost/map', 'lost/gone') AS shp")
+
+    list_layers = shapefiles._list_layers
+    monkeypatch.setattr(shapefiles, "_list_layers", list_with_a_vanished_file)
+    files = shapefile("lost/map", [point(1, 2)], b"") | shapefile("sound/map", [point(1, 2)], b"")
+    features, failures = read_shapefile_folders(spark, write_files(tmp_path, files))
+    assert [row.layer for row in features.collect()] == ["sound"]
+    assert dict(failures.collect())["lost"].startswith("the .shp file cannot be opened")
+
+
 def test_shapefiles_are_read_in_ranges_and_failures_reported(spark, tmp_path):
     areas = [paths(5, CLOCKWISE, ISLAND, HOLE), struct.pack("<i", 0), paths(3, HOLE[:2])]
     cut_off = shapefile("cut/cut", [point(1, 2)] * 3, b"")
@@ -183,11 +208,10 @@ def test_a_table_never_replaces_other_files(spark, output):
     assert Path(output.path, "census/notes.txt").read_text() == "mine"
 
 
-def test_a_rolling_table_lives_in_the_shared_folder_and_leaves_nothing_behind(spark):
-    with RollingTable(spark) as state:
-        first = state.replace(spark.range(5))
-        second = state.replace(first.selectExpr("id * 2 AS id"))
+def test_scratch_tables_live_in_the_shared_folder_and_only_kept_ones_stay(spark):
+    with ScratchTables(spark) as scratch:
+        first = scratch.store(spark.range(5))
+        second = scratch.keep(first.selectExpr("id * 2 AS id"))
         old, new = (Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (first, second))
-        assert second.groupBy().sum().first()[0] == 20
-        assert new.is_relative_to(shared_folder(spark).removeprefix("file:")) and not old.exists()
-    assert not new.exists()
+    assert second.groupBy().sum().first()[0] == 20
+    assert new.is_relative_to(shared_folder(spark).removeprefix("file:")) and not old.exists()
