@@ -25,13 +25,14 @@ from landloom.storage import Folder, remove_intermediate_tables
 _MODULES = (loading, geography, features, sampling, preparation, modelling, reports, streams)
 
 
-def commands() -> dict[str, Callable]:
-    """The public functions of the query modules, by their names with dashes."""
+def commands(modules: Sequence = _MODULES) -> dict[str, Callable]:
+    """The modules' public functions of (spark, sf_dir), by their names with dashes."""
     return {
         name.replace("_", "-"): function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
     }
 
 
@@ -47,12 +48,12 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {"type": type(default), "default": default}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence = _MODULES) -> argparse.ArgumentParser:
     """A parser with one sub-command for each query."""
-    parser = argparse.ArgumentParser(prog="landloom", description="Enrich and classify plots.")
+    parser = argparse.ArgumentParser(prog="landloom", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     sub_commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = sub_commands.add_parser(name, help=summary, description=text)
@@ -67,10 +68,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(
-    spark: SparkSession, command: str, inputs: str, output: str, csv: bool = False, **options
+    spark: SparkSession,
+    command: str,
+    inputs: str,
+    output: str,
+    csv: bool = False,
+    modules: Sequence = _MODULES,
+    **options,
 ) -> DataFrame:
     """Run one command, and store and return its result as the table `results/<command>`."""
-    function = commands()[command]
+    function = commands(modules)[command]
     if "output" in inspect.signature(function).parameters:
         options["output"] = output
     results = Folder(spark, output) / "results"
@@ -82,13 +89,13 @@ def run(
     return result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence = _MODULES) -> None:
     """Run the command that the arguments name and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     try:
-        run(spark, **options).show()
+        run(spark, modules=modules, **options).show()
     finally:
         remove_intermediate_tables(spark)
