@@ -41,6 +41,8 @@ COMMON_FROM = 32
 # Of the overlap that a link takes, one shingle in so many is sure to be among the leading ones.
 SURE_ONE_IN = 16
 
+_LINK = np.dtype([("doc_id", np.int64), ("linked_id", np.int64), ("jaccard", np.float64)])
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -70,27 +72,33 @@ class JaccardJoin:
 
         Columns other than `doc_id` and `text` are ignored.
         """
-        documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         with ScratchTables(documents.sparkSession) as scratch:
-            profiles = scratch.store(_profiles(documents, self.shingle_words, self.percent))
-            sets = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            first, size = F.min("doc_id").alias("linked_id"), F.min("n_shingles").alias("size")
-            originals = summary_by(sets, "digest", first, size)
-            copies = sets.join(originals, "digest").select("doc_id", "linked_id")
-            sizes = originals.groupBy("linked_id").min("size").toDF("doc_id", "n_shingles")
-            members = scratch.store(self._needed_hubs(_hubs(sets).join(sizes, "doc_id")))
-            members = scratch.store(self._in_shared_blocks(members))
-            wanted = members.select("doc_id").distinct().hint("shuffle_hash")
-            texts = scratch.store(documents.join(wanted, "doc_id").distinct())
-
+            profiles, copies, members, texts = self._forest(documents, scratch)
             link = partial(_links, texts=texts, width=self.shingle_words, percent=self.percent)
-            found = connected_components(scratch.store(link(_single_tiles(members)).union(copies)))
-            tile_pairs = scratch.store(self._paired_tiles(members.where("tiles > 1"), found))
+            found = connected_components(scratch.store(link(_single_tiles(members))).union(copies))
+            tile_pairs = scratch.store(self._open_tile_pairs(members.where("tiles > 1"), found))
             if tile_pairs.count():
                 further = scratch.store(link(tile_pairs))
                 found = connected_components(found.union(further)) if further.count() else found
             return scratch.keep(_with_component(profiles.select("doc_id", "n_shingles"), found))
 
+    def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """List the links between different sets, and who has each set.
+
+        A set goes by its smallest document. The links have `doc_id`, the larger `linked_id` and
+        `jaccard`; the second table names the `original_id` of each `doc_id` with a shingle. Unlike
+        `components`, this grows with the square of a group of near copies.
+        """
+        with ScratchTables(documents.sparkSession) as scratch:
+            _, copies, members, texts = self._forest(documents, scratch)
+            tiles = F.ceil(self._load(self.paired_tile_documents) / self.tile_shingles)
+            members = members.join(summary_by(members, "hub", tiles.alias("open")), "hub")
+            alone = members.selectExpr("*", "doc_id AS component_id")
+            placed = _in_tile_pairs(alone, "pmod(hash(doc_id), open)", "open")
+            links = _links(placed, texts, self.shingle_words, self.percent, every_link=True)
+            membership = copies.withColumnRenamed("linked_id", "original_id")
+            return scratch.keep(links.distinct()), scratch.keep(membership)
+
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each component, with all its columns: the smallest `doc_id`, then text.
 
@@ -103,6 +111,20 @@ class JaccardJoin:
         kept = named.withColumn("place", place).where("place = 1").select("row.*")
         return kept.union(documents.where("doc_id IS NULL"))
 
+    def _forest(self, documents: DataFrame, scratch: ScratchTables) -> tuple[DataFrame, ...]:
+        """The profiles, the links from copies to originals, the blocks' members and their texts."""
+        documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        profiles = scratch.store(_profiles(documents, self.shingle_words, self.percent))
+        sets = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        first, size = F.min("doc_id").alias("linked_id"), F.min("n_shingles").alias("size")
+        originals = summary_by(sets, "digest", first, size)
+        copies = sets.join(originals, "digest").select("doc_id", "linked_id")
+        sizes = originals.groupBy("linked_id").min("size").toDF("doc_id", "n_shingles")
+        members = scratch.store(self._needed_hubs(_hubs(sets).join(sizes, "doc_id")))
+        members = scratch.store(self._in_shared_blocks(members))
+        wanted = members.select("doc_id").distinct().hint("shuffle_hash")
+        return profiles, copies, members, scratch.store(documents.join(wanted, "doc_id").distinct())
+
     def _needed_hubs(self, hubs: DataFrame) -> DataFrame:
         """Drop documents that share too few leaders for any link, and the others' least hubs."""
         smallest_partner = F.ceil(F.col("n_shingles") * self.percent / 100)
@@ -123,7 +145,7 @@ class JaccardJoin:
         blocks = summary_by(members, "hub", F.count("*").alias("size"), tiles.alias("tiles"))
         return members.join(blocks.where("size > 1").drop("size"), "hub")
 
-    def _paired_tiles(self, members: DataFrame, found: DataFrame) -> DataFrame:
+    def _open_tile_pairs(self, members: DataFrame, found: DataFrame) -> DataFrame:
         """Send members to every pair of tiles, except those within a block's largest component."""
         members = _with_component(members.drop("tiles"), found)
         loads = members.groupBy("hub", "component_id").agg(
@@ -136,14 +158,10 @@ class JaccardJoin:
             F.ceil(F.max("load") / self.tile_shingles).alias("settled"),
             F.ceil((F.sum("load") - F.max("load")) / self.tile_shingles).alias("open"),
         )
-        placed = members.join(blocks.where("open > 0"), "hub").selectExpr(
-            "*",
-            "if(component_id = largest, open + pmod(hash(doc_id), settled),"
-            " pmod(hash(doc_id), open)) AS own",
-            "explode(sequence(0, open - 1 + if(component_id = largest, 0, settled))) AS other",
-        )
-        unit = "array(hub, least(own, other), greatest(own, other)) AS unit"
-        return placed.selectExpr("doc_id", "component_id", unit)
+        is_settled = "component_id = largest"
+        own = f"if({is_settled}, open + pmod(hash(doc_id), settled), pmod(hash(doc_id), open))"
+        partners = f"open + if({is_settled}, 0, settled)"
+        return _in_tile_pairs(members.join(blocks.where("open > 0"), "hub"), own, partners)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -242,21 +260,40 @@ def _single_tiles(members: DataFrame) -> DataFrame:
     return tilings.selectExpr("doc_id", "doc_id AS component_id", unit)
 
 
-def _links(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Build a tree for each `unit`, and link the components that it finds connected."""
+def _in_tile_pairs(members: DataFrame, own: str, partners: str) -> DataFrame:
+    """Send members to where their `own` tile meets each of the block's first `partners` tiles."""
+    paired = members.selectExpr("*", f"{own} AS own", f"explode(sequence(0, {partners} - 1)) other")
+    unit = "array(hub, least(own, other), greatest(own, other)) AS unit"
+    return paired.selectExpr("doc_id", "component_id", unit)
+
 
-    def link(unit: pa.Table) -> pa.Table:
+def _links(
+    placed: DataFrame, texts: DataFrame, width: int, percent: int, every_link: bool = False
+) -> DataFrame:
+    """Build a tree for each `unit`, and give every link or just enough to connect the same."""
+
+    def tree_of(unit: pa.Table) -> tuple[SignatureTree, np.ndarray]:
         parts = chunks(unit.to_batches())
         sets = [shingles for chunk in parts for shingles in shingle_sets(chunk["text"], width)]
-        order = sorted(range(len(sets)), key=lambda n: (sets[n][:1].tolist(), len(sets[n])))
-        order = [n for n in order if len(sets[n])]
+        filled = (n for n, shingles in enumerate(sets) if len(shingles))
+        order = sorted(filled, key=lambda n: (sets[n][0], len(sets[n])))
         labels = unit["component_id"].to_numpy()[order]
-        merged = SignatureTree([sets[n] for n in order], percent).merge_labels(labels)
-        moved = labels != merged
-        return pa.table({"doc_id": labels[moved], "linked_id": merged[moved]})
+        return SignatureTree([sets[n] for n in order], percent), labels
+
+    def connect(unit: pa.Table) -> pa.Table:
+        tree, labels = tree_of(unit)
+        merged = tree.merge_labels(labels)
+        return pa.table({"doc_id": labels, "linked_id": merged}).filter(labels != merged)
+
+    def list_all(unit: pa.Table) -> pa.Table:
+        tree, labels = tree_of(unit)
+        links = np.fromiter(tree.links(labels), _LINK)
+        return pa.table({name: links[name] for name in _LINK.names})
 
     units = placed.join(texts, "doc_id").groupBy("unit")
-    return units.applyInArrow(link, "doc_id long, linked_id long")
+    if every_link:
+        return units.applyInArrow(list_all, "doc_id long, linked_id long, jaccard double")
+    return units.applyInArrow(connect, "doc_id long, linked_id long")
 
 
 def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -92,7 +93,7 @@ class SignatureTree:
                 left, right = one.children
                 pending += [(left, right), (right, right), (left, left)]
             else:
-                pending += [(a, b) for a in one.children or [one] for b in other.children or [other]]
+                pending += product(one.children or [one], other.children or [other])
 
     def _candidates(self, one: slice, other: slice) -> tuple[np.ndarray, np.ndarray]:
         common_bits = np.bitwise_count(self.bitmaps[one, None] & self.bitmaps[None, other])
@@ -102,9 +103,18 @@ class SignatureTree:
         left, right = left + one.start, right + other.start
         return left[left < right], right[left < right]
 
-    def _is_link(self, one: int, other: int) -> bool:
+    def _link_strength(self, one: int, other: int) -> float:
+        """The exact similarity of two sets if it is enough for a link, else 0."""
         overlap = len(np.intersect1d(self.sets[one], self.sets[other], assume_unique=True))
-        return self._suffices(overlap, self.sizes[one] + self.sizes[other])
+        summed_sizes = self.sizes[one] + self.sizes[other]
+        return overlap / (summed_sizes - overlap) if self._suffices(overlap, summed_sizes) else 0.0
+
+    def links(self, labels: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The two labels, smaller first, and the similarity of every link between labels."""
+        for leaves in self.leaf_pairs(labels):
+            for one, other in zip(*self._candidates(*leaves)):
+                if labels[one] != labels[other] and (strength := self._link_strength(one, other)):
+                    yield *sorted((labels[one], labels[other])), strength
 
     def merge_labels(self, labels: np.ndarray) -> np.ndarray:
         """Give each set the smallest label that it reaches through links and equal labels."""
@@ -113,7 +123,7 @@ class SignatureTree:
             left, right = self._candidates(*leaves)
             while (is_open := labels[left] != labels[right]).any():
                 left, right = left[is_open], right[is_open]
-                if self._is_link(left[0], right[0]):
+                if self._link_strength(left[0], right[0]):
                     low, high = sorted((labels[left[0]], labels[right[0]]))
                     labels[labels == high] = low
                 left, right = left[1:], right[1:]

@@ -10,7 +10,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landloom.llm import queries
 from landloom.llm.components import connected_components
 from landloom.llm.jaccard import JaccardJoin
 from landloom.llm.signature_tree import SignatureTree
@@ -69,10 +68,17 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert Counter(map(tuple, join.components(table(spark, rows)).collect())) == expected_rows(rows)
 
 
-def test_the_query_on_the_sample_corpus(spark, plain_inputs):
-    rows = queries.read_table(spark, plain_inputs, "documents")["doc_id", "text"].collect()
-    found = queries.near_duplicate_components(spark, plain_inputs)
-    assert Counter(map(tuple, found.collect())) == expected_rows(rows)
+def test_pairs_lose_no_link_between_different_sets(spark):
+    rows = dict(row for row in families() if row[0] is not None)
+    sets = {n: frozenset(shingles(text)) for n, text in rows.items() if words(text)}
+    originals = {own: n for n, own in sorted(sets.items(), reverse=True)}
+    links, membership = JaccardJoin(paired_tile_documents=30).pairs(table(spark, rows.items()))
+    assert dict(membership.collect()) == {n: originals[own] for n, own in sets.items()}
+    similarities = [
+        (*sorted((originals[a], originals[b])), len(a & b) / len(a | b))
+        for a, b in combinations(originals, 2)
+    ]
+    assert sorted(links.collect()) == sorted(link for link in similarities if link[2] >= 0.75)
 
 
 def test_one_row_of_each_group_stays(spark):
