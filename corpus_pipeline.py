@@ -32,7 +32,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweight the sources, of which null is one. A document comes 0 to 3 times, with its own id."""
+    """Reweight the sources, null being one. A document comes 0 to 3 times, with its own id."""
     return apply_mix(docs, plan_mix(docs, source_weights))
 
 
