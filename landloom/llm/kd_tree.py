@@ -7,7 +7,7 @@ import numpy as np
 
 
 class Split(NamedTuple):
-    """Points below the `threshold` on the `axis` are left. A child is a split or a leaf's number."""
+    """Points below the `threshold` on the `axis` go left. A child is a split or a leaf number."""
 
     axis: int
     threshold: float

@@ -6,7 +6,6 @@ of all languages that contain it. A text goes to the language with the most set
 that each filter would give by chance are taken off.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ CELL_BITS = 19
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 _SPACE = ord(" ")
-_ONLY_LETTERS = bytes(b if b > 127 or chr(b) in string.ascii_letters else _SPACE for b in range(256))
+_ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256))
 
 
 def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

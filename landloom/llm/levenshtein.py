@@ -35,7 +35,7 @@ class FuzzyLexicon:
         self._state_of([(0, 0)])
 
     def _state_of(self, pending: list[tuple[int, int]]) -> int:
-        """The state for some (node, edits), and all that they reach by skipping a term's letters."""
+        """The state for some (node, edits), and all they reach by skipping a term's letters."""
         fewest: dict[int, int] = {}
         while pending:
             node, edits = pending.pop()

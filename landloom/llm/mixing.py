@@ -161,7 +161,8 @@ def plan_mix(
         totals = rows.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
         sources = collect_bounded(totals, MOST_SOURCES, "sources")
         sources.sort(key=lambda row: (row.source is None, row.source))
-        names, sizes = [row.source for row in sources], np.array([row.words for row in sources], int)
+        names = [row.source for row in sources]
+        sizes = np.array([row.words for row in sources], int)
         given = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
         targets = capped_targets(np.array(given, float), most_copies * sizes, share * sizes.sum())
 

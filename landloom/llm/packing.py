@@ -22,7 +22,7 @@ from landloom.storage import materialize_columns
 
 
 def _fullest_pair(others: list[int], room: int) -> tuple[int, int]:
-    """The places of the two lengths with the largest sum that fits; the longer as long as can be."""
+    """The places of the two lengths with the largest sum that fits; on a tie, the most unequal."""
     lengths = np.array(others[: bisect_right(others, room - others[0])])
     longer = np.arange(len(lengths) - 1, 0, -1)
     shorter = np.minimum(np.searchsorted(lengths, room - lengths[longer], "right"), longer) - 1
@@ -115,7 +115,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 25_
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` in one piece, and the `doc_ids` and `offsets` of its parts."""
+    """One row per sequence: its joined `ids`, and the `doc_ids` and `offsets` of its parts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

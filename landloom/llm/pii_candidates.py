@@ -119,7 +119,8 @@ FINDERS = (
         "address",
         _DIGIT,
         rf"\b([0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} (?:Avenue|Drive|Lane|Road|Street)"
-        rf"|(?:(?:Avenida|Calle|Rue)(?: \w{{1,24}}){{1,3}}?,?|{_CAPITALISED}straße) [0-9]{{1,4}})\b",
+        rf"|(?:(?:Avenida|Calle|Rue)(?: \w{{1,24}}){{1,3}}?,?"
+        rf"|{_CAPITALISED}straße) [0-9]{{1,4}})\b",
     ),
     Finder("name", _TITLED, rf"{_TITLED}\b"),
     Finder("name", _NAMED, rf"{_NAMED}\b"),

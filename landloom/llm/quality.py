@@ -38,7 +38,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document that fails a `fatal` rule, or more than `tolerated` of the `minor` ones."""
+    """Rejects a document that fails a `fatal` rule, or more `minor` ones than are `tolerated`."""
 
     fatal: tuple[str, ...]
     minor: tuple[str, ...] = ()
@@ -95,8 +95,10 @@ def _repeated_words(words: Column) -> Column:
         return F.when(_repeats(windows) > 0, _given(starts, _covered_words)).otherwise(0)
 
     # The last few windows are cut short, each to another length, so they equal no other.
-    windows = F.transform(words, lambda _, n: F.concat_ws(" ", F.slice(words, n + 1, REPEAT_WINDOW)))
-    return _given(windows, count)
+    def window_at(_: Column, place: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, place + 1, REPEAT_WINDOW))
+
+    return _given(F.transform(words, window_at), count)
 
 
 def _measurements(text: Column) -> Column:

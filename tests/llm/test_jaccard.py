@@ -57,7 +57,8 @@ def families():
     texts += ["a b c d e f g", "a b c d e f g h", "i j k l m n o p q", "i j k l m n o p q r s"]
     texts += [prose(4, 20_000), edited(prose(4, 20_000), 300, 0)]
     random.Random(0).shuffle(texts)
-    return [*enumerate(texts, -5), (0, texts[5]), (None, base), (7, prose(5, 9)), (999, prose(5, 9))]
+    odd_ids = [(0, texts[5]), (None, base), (7, prose(5, 9)), (999, prose(5, 9))]
+    return [*enumerate(texts, -5), *odd_ids]
 
 
 @pytest.mark.parametrize(

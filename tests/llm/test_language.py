@@ -22,7 +22,7 @@ ALPHABETS = dict(enumerate("abc def ghi jkl mno pqr stu vwx äöü αβγ".split
 def test_held_out_accuracy_on_the_sample_corpus(spark, plain_inputs):
     documents = queries.read_table(spark, plain_inputs, "documents")
     found = queries.predict_languages(spark, plain_inputs).join(documents, "doc_id").collect()
-    held_out = [row.lang_pred == row.lang for row in found if row.held_out and row.lang and row.text]
+    held_out = [r.lang_pred == r.lang for r in found if r.held_out and r.lang and r.text]
     assert len(found) == documents.count() and np.mean(held_out) >= 0.97
     assert all(0 <= row.score <= 1 for row in found)
 
@@ -43,7 +43,8 @@ def test_many_languages_and_odd_rows(spark):
 
 def test_nothing_to_learn_from(spark):
     filters = fit_language_filters(table(spark, [], SCHEMA))
-    assert identify_languages(table(spark, [(None, "text")]), filters).collect() == [(None, "und", 0)]
+    found = identify_languages(table(spark, [(None, "text")]), filters)
+    assert found.collect() == [(None, "und", 0)]
     assert identify_languages(table(spark, []), filters).count() == 0
 
 

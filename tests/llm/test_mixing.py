@@ -56,7 +56,8 @@ def test_odd_rows_are_planned_and_repeated(spark):
     rows += [(7, "a b", None), (7, "a b", None), (None, "w " * 30_000, "long"), (8, None, "void")]
     documents = table(spark, rows, SCHEMA)
     plan = plan_mix(documents, {"odd": 1, None: 1, "void": 1}, traits=["size", "double('nan')"])
-    assert Counter(plan["doc_id", "size"].collect()) == Counter((r[0], len(words(r[1]))) for r in rows)
+    sizes = Counter((doc_id, len(words(text))) for doc_id, text, _ in rows)
+    assert Counter(plan["doc_id", "size"].collect()) == sizes
     mixed = apply_mix(documents, plan)
     assert mixed.columns == documents.columns
     assert Counter(row[:3] for row in mixed.collect()) == Counter(rows[:8] * 3)

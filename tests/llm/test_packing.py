@@ -17,7 +17,11 @@ from landloom.llm import queries, tokens
 from landloom.llm.packing import assemble_sequences, best_fit, pack_pieces, reduce_instance
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
-TRICKY = ["It's e\u0301 \u0301x ΟΔΟΣ İ 12,5%", "a<|endoftext|>b <|startoftext|>", "a\u2003b\x85c 's"]
+TRICKY = [
+    "It's e\u0301 \u0301x ΟΔΟΣ İ 12,5%",
+    "a<|endoftext|>b <|startoftext|>",
+    "a\u2003b\x85c 's",
+]
 
 
 @cache
@@ -100,7 +104,8 @@ def test_the_query_on_the_sample_corpus(spark, plain_inputs):
 
 
 def test_odd_pieces(spark):
-    pieces = spark.createDataFrame([(None, "a", 9), (5, "b", 9)], "length int, n string, Offset int")
+    rows = [(None, "a", 9), (5, "b", 9)]
+    pieces = spark.createDataFrame(rows, "length int, n string, Offset int")
     packed = pack_pieces(pieces, 5)
     assert packed.columns == ["length", "n", "sequence_id", "offset"]
     assert packed.orderBy("n").collect() == [(None, "a", 0, 5), (5, "b", 0, 0)]

@@ -72,7 +72,8 @@ def test_the_linear_patterns_match_as_the_plain_ones(parts):
 def test_reliabilities_are_recovered_without_labels():
     draw, true = np.random.default_rng(0), np.array([0.95, 0.8, 0.6, 0.9])
     truth = np.where(draw.random((20_000, 1)) < pii.BASE_RATE, 1, -1)
-    votes = np.where(draw.random((20_000, 4)) < true, truth, -truth) * (draw.random((20_000, 4)) < 0.7)
+    votes = np.where(draw.random((20_000, 4)) < true, truth, -truth)
+    votes *= draw.random(votes.shape) < 0.7
     estimated = pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert estimated == pytest.approx(true, abs=0.02)
 

@@ -26,10 +26,11 @@ def judged(url):
 
 
 def test_the_longest_fitting_rule_wins(spark):
-    hosts = ["example.org", "A.EXAMPLE.ORG", "myexample.org", "org", "xorg", "É.com", "a.org:80", ""]
+    hosts = ["example.org", "A.EXAMPLE.ORG", "myexample.org", "org", "xorg", "É.com", "org:80", ""]
     paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/12?q#f", "/de/\n", "/fr/x", "?/es/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
-    urls += [None, "", "example.org/es/", "a://b.net/c://example.org/es/", "x://org/" + "a" * 70_000]
+    urls += [None, "", "example.org/es/", "a://b.net/c://example.org/es/"]
+    urls += ["x://org/" + "a" * 70_000]
     rows = [*enumerate(urls), (1, urls[1]), (None, urls[3])]
     found = judge_urls(table(spark, rows, SCHEMA), rule_table(spark, queries.SITE_RULES))
     assert found.first().row == "mine" and "Verdict" not in found.columns
