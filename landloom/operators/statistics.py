@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.values import clipped, constant, double, finite, quoted, with_expressions
@@ -139,12 +139,20 @@ def clip(frame: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
     return with_expressions(frame, {name: clipped(name, *ends) for name, ends in ranges.items()})
 
 
+def exact_totals(name: str) -> Column:
+    """An aggregate of an integer column: its exact sum, which no row order changes, and count."""
+    return F.expr(f"struct(sum(cast({name} AS decimal(38))), count({name}))")
+
+
+def pooled_mean(totals: Iterable[tuple]) -> float | None:
+    """The mean behind some results of `exact_totals`."""
+    filled = [(int(total), count) for total, count in totals if count]
+    return sum(total for total, _ in filled) / sum(n for _, n in filled) if filled else None
+
+
 def exact_means(frame: DataFrame, *columns: str) -> list[float | None]:
-    """Means of integer columns from exact sums, so that row order cannot change a digit."""
-    totals = frame.selectExpr(
-        *[f"struct(sum(cast({name} AS decimal(38))), count({name}))" for name in columns]
-    ).first()
-    return [int(total) / count if count else None for total, count in totals]
+    """Means of integer columns from exact sums."""
+    return [pooled_mean([totals]) for totals in frame.agg(*map(exact_totals, columns)).first()]
 
 
 def grouped_median(frame: DataFrame, key: str, column: str) -> DataFrame:

@@ -4,22 +4,23 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landloom.functions import plot_features
 from landloom.functions.names import choose, plain_names
 from landloom.functions.plot_features import VALID_RANGES
 from landloom.functions.values import category_or_placeholder, clipped, finite, with_expressions
 from landloom.operators.components import Components
-from landloom.operators.encoding import Labels
+from landloom.operators.encoding import MAX_CLASSES, Labels
 from landloom.operators.sampling import uniform_sample
-from landloom.operators.statistics import Statistics, Summary, exact_means
+from landloom.operators.statistics import Statistics, Summary, exact_totals, pooled_mean
 from landloom.plans import neighbourhood
 from landloom.plans.enrich import Enrichment, enrich
 from landloom.plans.postal import POPULATION_DENSITY
 from landloom.schema import BAND_COLUMNS, GEO_CATEGORIES
 from landloom.session import map_concurrently, run_concurrently
 from landloom.sources.tables import Tables
-from landloom.storage import Folder, materialize, materialize_columns
+from landloom.storage import Folder, collect_bounded, materialize, materialize_columns
 
 LOG = logging.getLogger(__name__)
 
@@ -56,6 +57,14 @@ def _derive(enriched: DataFrame, origin: list, components: Components) -> DataFr
     return with_expressions(components.transform(enriched), features)
 
 
+def _labels_and_origin(enriched: DataFrame) -> tuple[Labels, list[float | None]]:
+    """The classes, and the mean of the register coordinates, from one aggregation."""
+    totals = enriched.groupBy("clase").agg(F.count("*"), exact_totals("x"), exact_totals("y"))
+    rows = sorted(collect_bounded(totals, MAX_CLASSES, "classes"))
+    origin = [pooled_mean(row[place] for row in rows) for place in (2, 3)]
+    return Labels(dict(row[:2] for row in rows)), origin
+
+
 def _fit_statistics(derived: DataFrame, residuals: DataFrame) -> tuple[Statistics, Statistics]:
     """Summarize the features as they are, and as they will be once imputed and clipped.
 
@@ -87,12 +96,16 @@ class Recipe:
     fill_ins: Statistics
     scaling: Statistics
     scaler: str
+    keep_gaps: bool = False
 
     def _finished(self, name: str) -> str:
         value = self.fill_ins[name].imputed(name)
         if name in VALID_RANGES:
             value = clipped(value, *VALID_RANGES[name])
-        return f"coalesce({SCALERS[self.scaler](self.scaling[name], value)}, 0D) AS {name}"
+        scaled = f"coalesce({SCALERS[self.scaler](self.scaling[name], value)}, 0D)"
+        if self.keep_gaps and name in VALID_RANGES:
+            scaled = f"if({finite(name)} IS NULL, NULL, {scaled})"
+        return f"{scaled} AS {name}"
 
     def finish(self, derived: DataFrame, *kept: str) -> DataFrame:
         """Impute, clip and scale the fitted features that the rows have; fill in the text ones."""
@@ -109,7 +122,8 @@ class Recipe:
         self.components.save(state, "band_components")
         self.fill_ins.save(state, "fill_ins")
         self.scaling.save(state, "scaling")
-        state.write_document("recipe", {"origin": self.origin, "scaler": self.scaler})
+        choices = {"scaler": self.scaler, "keep_gaps": self.keep_gaps}
+        state.write_document("recipe", {"origin": self.origin} | choices)
 
     @classmethod
     def load(cls, state: Folder) -> "Recipe":
@@ -122,24 +136,28 @@ class Recipe:
         )
 
 
-def prepare_training(enriched: DataFrame, output: Folder, scaler: str = "standard") -> DataFrame:
-    """Write and return `training_matrix`, with its recipe and reports on what was missing."""
+def prepare_training(
+    enriched: DataFrame, output: Folder, scaler: str = "standard", keep_gaps: bool = False
+) -> DataFrame:
+    """Write and return `training_matrix`, with its recipe and reports on what was missing.
+
+    With `keep_gaps`, missing floors and building qualities stay null in both matrices.
+    """
     choose(SCALERS, scaler, "scaler")
     state, enriched = output / STATE, _with_plain_names(enriched)
     ungraded = enriched.where(plot_features.quality_grades()["is_unknown"])
     unknown_grades = ungraded.groupBy("cadastralqualityid").count()
-    residuals, components, origin, labels, *_ = run_concurrently(
+    residuals, components, (labels, origin), *_ = run_concurrently(
         output.spark,
         lambda: materialize_columns(neighbourhood.residuals(enriched, enriched)),
         lambda: Components.fit(enriched, BAND_COLUMNS),
-        lambda: exact_means(enriched, "x", "y"),
-        lambda: Labels.fit(enriched),
+        lambda: _labels_and_origin(enriched),
         lambda: state.write_table("neighbours", neighbourhood.comparable(enriched)),
         lambda: output.write_table("unknown_grades", unknown_grades),
     )
     derived = _derive(enriched, origin, components)
     before, after = _fit_statistics(derived, residuals)
-    recipe = Recipe(origin, components, before, after, scaler)
+    recipe = Recipe(origin, components, before, after, scaler, keep_gaps)
     gaps = {name: {"before": before[name].missing, "after": after[name].missing} for name in before}
     output.write_document("missing_values_training_matrix", gaps)
     labels.save(state)
@@ -171,18 +189,18 @@ def align(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
 
 def training_matrix(
-    tables: Tables, output: Folder, reuse: bool = False, scaler: str = "standard", sample: int = 0
+    tables: Tables, output: Folder, reuse: bool = False, sample: int = 0, **recipe
 ) -> DataFrame:
     """Enrich and prepare the labelled plots, or for a quick trial a `sample` of that many.
 
-    With `reuse`, a finished matrix is taken as it is.
+    With `reuse`, a finished matrix is taken as it is. `recipe` goes to `prepare_training`.
     """
     if reuse and output.has_table("training_matrix", newer_than="enriched_train"):
         return output.read_table("training_matrix")
     plots = tables.spread("plots")
     if sample:
         plots = materialize(uniform_sample(tables["plots"], sample).drop("draw_no"))
-    return prepare_training(enrich(tables, plots, "train", output), output, scaler)
+    return prepare_training(enrich(tables, plots, "train", output), output, **recipe)
 
 
 def scoring_matrix(tables: Tables, output: Folder, saved_in: Folder | None = None) -> DataFrame:

@@ -69,13 +69,15 @@ def prepare_training_matrix(
     reuse: bool = False,
     scaler: str = "standard",
     sample: int = 0,
+    keep_gaps: bool = False,
 ) -> DataFrame:
     """The main features of the labelled plots, imputed and scaled as standard, minmax or none.
 
-    All plots are prepared, unless a quick trial asks for a `sample` of some size.
+    All plots are prepared, unless a quick trial asks for a `sample` of some size. `keep_gaps`
+    leaves missing floors and qualities null, for outside learners that handle gaps themselves.
     """
-    folder = Folder.for_output(spark, output)
-    matrix = training_matrix(Tables(spark, sf_dir), folder, reuse, scaler, sample)
+    tables, folder = Tables(spark, sf_dir), Folder.for_output(spark, output)
+    matrix = training_matrix(tables, folder, reuse, sample, scaler=scaler, keep_gaps=keep_gaps)
     return matrix.select("id", "label_code", *MAIN_FEATURES)
 
 

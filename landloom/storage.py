@@ -1,6 +1,8 @@
 """Durable intermediate results, size-checked broadcasts and the output folders of jobs."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import threading
 import uuid
@@ -29,7 +31,8 @@ _OWN_TABLES = f"tables-{uuid.uuid4().hex}"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors reach, and make it the checkpoint folder.
 
-    A cluster names it in `spark.checkpoint.dir`. Only a local session may leave that unset.
+    A cluster names it in `spark.checkpoint.dir`. Only a local session may leave that unset; it
+    gets a new temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
@@ -38,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="landloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder

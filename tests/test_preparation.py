@@ -109,10 +109,14 @@ def test_copies_of_labelled_plots_get_their_rows_without_one_sided_columns(prepa
     np.testing.assert_allclose([rows.area.min(), rows.area.max()], [0, 1])
 
 
-def test_a_trial_matrix_can_be_sampled_and_left_unscaled(spark, inputs, expected):
-    matrix = rows_of(preparation.prepare_training_matrix(spark, inputs, scaler="none", sample=50))
-    areas = matrix.id.map(expected.plots().set_index("id").area)
-    assert len(matrix) == 50
+def test_a_trial_matrix_can_be_sampled_and_left_unscaled_with_its_gaps(spark, inputs, expected):
+    options = {"scaler": "none", "sample": 300, "keep_gaps": True}
+    matrix = rows_of(preparation.prepare_training_matrix(spark, inputs, **options))
+    plots = expected.plots().set_index("id")
+    areas = matrix.id.map(plots.area)
+    has_floors = np.isfinite(matrix.id.map(plots.maxbuildingfloor))
+    assert len(matrix) == 300
+    assert (matrix.maxbuildingfloor.notna() == has_floors).all() and not has_floors.all()
     np.testing.assert_allclose(matrix.area, areas.fillna(areas.mean()))
 
 
