@@ -78,7 +78,8 @@ class BoostedModel(Classifier):
         shape = len(trees.roots), len(start) + 1, len(start)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            plots, loss, step = np.zeros(shape, int), np.zeros(shape), 1 + VISITS_AT_ONCE // shape[0]
+            plots, loss = np.zeros(shape, int), np.zeros(shape)
+            step = 1 + VISITS_AT_ONCE // len(trees.roots)
             for part in (b.slice(n, step) for b in batches for n in range(0, len(b), step)):
                 matrix = part["values"].flatten().to_numpy().reshape(-1, width)
                 labels = part["label"].to_numpy()
@@ -92,7 +93,8 @@ class BoostedModel(Classifier):
             yield pa.record_batch(columns, ["round_no", "clase", "predicted", "plots", "loss"])
 
         schema = "round_no bigint, clase bigint, predicted bigint, plots bigint, loss double"
-        tallies = with_values(rows, self.used, "values")["label", "values"].mapInArrow(tally, schema)
+        narrow = with_values(rows, self.used, "values").select("label", "values")
+        tallies = narrow.mapInArrow(tally, schema)
         totals = [F.sum(name).alias(name) for name in ("plots", "loss")]
         return tallies.groupBy("round_no", "clase", "predicted").agg(*totals)
 

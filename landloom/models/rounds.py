@@ -55,7 +55,7 @@ SAMPLINGS = {"uniform": _uniform, "gradient": _by_gradient}
 
 @dataclass(frozen=True)
 class Booster:
-    """Boosts on the `rows` of a sample, with its `features`, and checks on the `validating` rows."""
+    """Boosts on the `rows` of a sample, with some `features`; `validating` rows only check."""
 
     sample: Sample
     rows: np.ndarray
@@ -71,7 +71,7 @@ class Booster:
     seed: int
 
     def run(self, rounds: int, patience: int | None, earlier: Trees | None = None) -> list:
-        """Go on from `earlier` trees. Return the new rounds' losses, validation scores and trees."""
+        """Go on from `earlier` trees; give the new rounds' losses, validation scores and trees."""
         labels = self.sample.shipped.value[1][self.rows]
         trees, losses, checks, best = [], [], [], 0
         for tree, shares in self._rounds(rounds, earlier):

@@ -51,14 +51,14 @@ class Sample:
         return cls(shipped, used, np.array(borders), np.bincount(labels, None, classes), majority)
 
     def thinned(self, percent: int, random: np.random.Generator) -> np.ndarray:
-        """The numbers of a random `percent` of the majority's rows, rounded down, and all others."""
+        """A random `percent` of the majority's row numbers, rounded down, and all others."""
         is_majority = self.shipped.value[1] == self.majority
         majority, others = np.flatnonzero(is_majority), np.flatnonzero(~is_majority)
         kept = len(majority) * percent // 100 if len(others) else len(majority)
         return np.sort(np.append(others, random.choice(majority, kept, replace=False)))
 
     def weights(self, rows: np.ndarray, balanced: bool) -> np.ndarray:
-        """A weight for each of some rows; if `balanced`, one that makes their classes count alike."""
+        """Weights for some rows; if `balanced`, such that all their classes count alike."""
         labels = self.shipped.value[1][rows]
         counts = np.bincount(labels)
         even = len(rows) / np.count_nonzero(counts) / counts[labels]
@@ -89,7 +89,7 @@ def _varying_columns(table: pa.Table):
 
 
 def _borders(column: np.ndarray, bins: int) -> np.ndarray:
-    """Borders between all distinct values if they are few, else between quantiles; then infinity."""
+    """Borders between all distinct values if these are few, else at quantiles; then infinity."""
     distinct = np.unique(column)
     below = np.arange(len(distinct) - 1)
     if len(distinct) > bins:

@@ -42,8 +42,8 @@ class Cells(NamedTuple):
 
     def tightened(self, vectors: np.ndarray) -> "Cells":
         """Shrink each box to the fitted vectors in it."""
-        points = vectors @ self.axes
-        lows, highs = zip(*((points[own].min(axis=0), points[own].max(axis=0)) for own in self.rows))
+        members = (vectors[own] @ self.axes for own in self.rows)
+        lows, highs = zip(*((points.min(axis=0), points.max(axis=0)) for points in members))
         return self._replace(lows=np.array(lows), highs=np.array(highs))
 
     def squared_gaps(self, vectors: np.ndarray) -> np.ndarray:

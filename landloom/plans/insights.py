@@ -60,7 +60,8 @@ def learning_curve(holdout: Holdout, learner: BoostedTrees, run: str) -> DataFra
             break
     rows = [row | {"is_best": row["round_no"] == best} for row in rounds[:last]]
     training.model(model.as_of(best)).save(holdout.run_folder(run) / "model")
-    figures = {"best_round": best, "f2": rows[best - 1]["holdout_macro_f2"], "rounds_run": len(rows)}
+    best_score = rows[best - 1]["holdout_macro_f2"]
+    figures = {"best_round": best, "f2": best_score, "rounds_run": len(rows)}
     in_effect = {"validation_share": 0.0, "monitor": "holdout_macro_f2"}
     log_run(holdout.output, run, figures, describe(learner) | in_effect)
     return small_frame(holdout.output.spark, rows, _CURVE)

@@ -23,7 +23,9 @@ from landloom.storage import Folder
 _STACK_RESULT = ["id", "clase", "held_out", "evaluated", "predicted"]
 
 
-def _single_model(tables: Tables, output: str | None, name: str, settings: dict | None) -> DataFrame:
+def _single_model(
+    tables: Tables, output: str | None, name: str, settings: dict | None
+) -> DataFrame:
     learner = catalog.with_settings(catalog.MODELS[name], settings)
     holdout = Holdout.of_plots(tables.spread("plots"), Folder.for_output(tables.spark, output))
     return holdout.evaluate(learner, name).predictions.drop("evaluated")

@@ -1,16 +1,21 @@
 """Queries that judge the stored predictions of earlier model runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.operators.metrics import F_BETAS, class_scores, roc_auc
+from landloom.operators.metrics import CLASS_METRICS, F_BETAS, class_scores, roc_auc
 from landloom.schema import LAND_USES
 from landloom.sources.tables import Tables
 
 
-def class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Precision, recall and F scores of each class in each run, over the rows with a known truth."""
+def _scores_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = Tables(spark, sf_dir)["predictions"].where("clase IS NOT NULL")
-    return class_scores(known, by=["run_name"]).selectExpr(
+    return class_scores(known, by=["run_name"])
+
+
+def class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision, recall and F scores of each class in each run, over rows with a known truth."""
+    return _scores_by_run(spark, sf_dir).selectExpr(
         "run_name",
         "clase",
         "actual AS true_count",
@@ -22,6 +27,16 @@ def class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def run_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accuracy and macro metrics of each run, the best macro F2 first."""
+    by_run = _scores_by_run(spark, sf_dir).groupBy("run_name")
+    return by_run.agg(
+        F.sum("actual").alias("scored_rows"),
+        (F.sum("hits") / F.sum("actual")).alias("accuracy"),
+        *[F.avg(name).alias(f"macro_{name}") for name in CLASS_METRICS],
+    ).orderBy(F.desc("macro_f2"), "run_name")
+
+
 def class_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each run's probabilities separate each land use from all others."""
     return roc_auc(Tables(spark, sf_dir)["predictions"], LAND_USES, by=["run_name"])

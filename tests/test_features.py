@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from landloom.functions.names import plain_names
-from landloom.operators.clusters import LocationClusters
+from landloom.operators.clusters import CLUSTER_COLUMNS, LocationClusters
 from landloom.operators.encoding import Indicators
 from landloom.operators.spectral import MeanIndices, mean_bands
 from landloom.operators.statistics import Statistics
@@ -149,7 +149,7 @@ def test_geographic_categories_are_target_encoded(spark, inputs, expected):
 def assert_assigned_to_nearest_centres(rows: pd.DataFrame, training: pd.DataFrame) -> None:
     """`rows` have positions and cluster columns; the scaling is that of `training`."""
     fitted, placed = training[["lat", "lon"]].dropna(), rows.dropna(subset=["lat", "lon"])
-    assert rows.drop(placed.index)[clusters.CLUSTER_COLUMNS].isna().all(axis=None)
+    assert rows.drop(placed.index)[CLUSTER_COLUMNS].isna().all(axis=None)
     points = ((placed[["lat", "lon"]] - fitted.mean()) / fitted.std(ddof=0)).to_numpy()
     np.testing.assert_allclose(placed[["lat_z", "lon_z"]], points, atol=1e-7)
     own = placed[["centre_lat_z", "centre_lon_z"]]

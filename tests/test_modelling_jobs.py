@@ -17,7 +17,7 @@ from landloom.models.land_use import LandUseModel
 from landloom.operators.sampling import with_holdout
 from landloom.plans import classify, end_to_end, evaluate, insights
 from landloom.plans.evaluate import Evaluation, Holdout
-from landloom.queries import modelling
+from landloom.queries import features, modelling
 from landloom.sources.run_log import read_run_log
 from landloom.sources.submission import read_submission
 from landloom.storage import Folder
@@ -171,13 +171,15 @@ def test_the_feature_that_decides_the_label_ranks_first(spark, plain_inputs, sha
     matrix = shared.read_table("training_matrix")
     assert set(ranked.feature) == set(matrix.columns) - {"id", "clase", "label_code"}
     assert ranked.gain_share.is_monotonic_decreasing and ranked.gain_share.sum() == pytest.approx(1)
-    assert (ranked.splits > 0).sum() >= 20 and ((ranked.splits > 0) == (ranked.gain_share > 0)).all()
+    assert (ranked.splits > 0).sum() >= 20
+    assert ((ranked.splits > 0) == (ranked.gain_share > 0)).all()
 
     relabelled = matrix.drop("clase", "area").selectExpr(
         "*", "if(maxbuildingfloor > 0, 'HIGH', 'LOW') AS clase", "1D AS area"
     )
     ranked = rows_of(insights.feature_importances(relabelled, catalog.MODELS["boosted"]))
-    assert ranked.feature[0] == "maxbuildingfloor" and not ranked.set_index("feature").splits["area"]
+    assert ranked.feature[0] == "maxbuildingfloor"
+    assert not ranked.set_index("feature").splits["area"]
 
 
 def test_held_out_labels_have_no_influence(spark, plain_inputs, output, monkeypatch):
@@ -210,7 +212,7 @@ def test_every_new_plot_is_submitted_and_the_saved_model_scores_later_ones(
     assert_same(read_submission(shared), result[["id", "clase"]])
 
     def saved_state() -> dict:
-        folders = (Path(shared.path, name) for name in ("model", "matrix_state", "enrichment_state"))
+        folders = (Path(shared.path, n) for n in ("model", "matrix_state", "enrichment_state"))
         return {file: file.stat().st_mtime_ns for folder in folders for file in folder.rglob("*")}
 
     before = saved_state()
@@ -218,6 +220,8 @@ def test_every_new_plot_is_submitted_and_the_saved_model_scores_later_ones(
     assert saved_state() == before and again.notna().all(axis=None)
     assert_same(again[["id", "clase", "confidence"]], result[["id", "clase", "confidence"]])
     assert_same(shared.read_table("scoring_matrix")["id", "area"], again[["id", "area"]])
+    encoded = features.encode_geo_categories(spark, plain_inputs).where("dataset = 'test'")
+    assert_same(encoded.select("id", "postal_enc"), again[["id", "postal_enc"]])
 
     further = pq.read_table(test_data / "sf0.1" / "plots.parquet")
     further = further.filter(~pc.field("id").isin(plain.plots().id))[:3000]

@@ -132,7 +132,8 @@ def test_only_extra_trees_each_draw_their_own_split_points(spark):
     examples = examples_of(spark, values, np.where(values[:, 0] > 0.5, "OFFICE", "RETAIL"))
     plain, extra = (kind(trees=40).fit(examples).trees for kind in (RandomForest, ExtraTrees))
     assert np.ptp(plain.threshold[plain.roots]) < 0.02
-    assert np.ptp(extra.threshold[extra.roots]) > 0.7 and len(set(extra.threshold[extra.roots])) > 30
+    assert np.ptp(extra.threshold[extra.roots]) > 0.7
+    assert len(set(extra.threshold[extra.roots])) > 30
 
 
 def test_only_the_balanced_forest_draws_an_undersample_for_each_tree(spark):

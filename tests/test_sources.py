@@ -116,7 +116,11 @@ def test_a_postal_map_is_read_from_shapefiles_in_degrees_only(spark, tmp_path, c
 
 
 def test_only_layers_in_the_expected_projection_are_loaded(spark, tmp_path, caplog):
-    names = {"new": "ETRS89_UTM_zone_30N", "old": "ED50_UTM_zone_30N", "west": "ETRS89_UTM_zone_29N"}
+    names = {
+        "new": "ETRS89_UTM_zone_30N",
+        "old": "ED50_UTM_zone_30N",
+        "west": "ETRS89_UTM_zone_29N",
+    }
     files = {f"pois/{layer}/map.prj": f'PROJCS["{name}"]' for layer, name in names.items()}
     for layer in names:
         files |= shapefile(f"pois/{layer}/map", [point(440000, 4470000)], b"")
