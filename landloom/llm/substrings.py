@@ -18,11 +18,12 @@ import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def remove_repeats(
     documents = documents.selectExpr(
         "bigint(doc_id) AS doc_id",
         "text",
-        "coalesce(bigint(doc_id), 0) AS id",
+        "coalesce(bigint(doc_id), xxhash64(text)) AS id",
         "hash(text) AS version",
     )
     with ScratchTables(documents.sparkSession) as scratch:
@@ -131,14 +132,15 @@ def _suspects(anchors: DataFrame, crowd: int) -> DataFrame:
 def _passages(documents: DataFrame, window: int) -> DataFrame:
     """Cut the suspect passages out of their texts."""
 
-    def cut(chunk: pa.RecordBatch) -> Iterable:
-        found = []
-        for row in chunk.to_pylist():
-            words, key = row["text"].encode().split(), (row["id"], row["version"])
-            for anchor, start, windows, crowded in map(dict.values, row["suspects"]):
-                text = b" ".join(words[start : start + windows + window - 1])
-                found.append((*key, anchor, text, 1, start, windows, crowded))
-        return zip(*found)
+    def cut(chunk: pa.RecordBatch) -> list:
+        words, row = Words(chunk["text"]), pc.list_parent_indices(chunk["suspects"]).to_numpy()
+        anchor, start, windows, crowded = chunk["suspects"].flatten().flatten()
+        sizes = windows.to_numpy() + window - 1
+        places = np.repeat(words.offsets[row] + start.to_numpy(), sizes) + places_within(sizes)
+        offsets = np.append(0, sizes.cumsum())
+        listed = pa.ListArray.from_arrays(offsets, words.strings().take(places))
+        keys, copies = chunk.select(_KEY).take(row).columns, np.ones(len(row), np.int64)
+        return [*keys, anchor, pc.binary_join(listed, " "), copies, start, windows, crowded]
 
     schema = "anchor long, text string, copies long, start int, windows int, crowded boolean"
     return map_batches(
@@ -167,7 +169,8 @@ def _most_words(passages: DataFrame, window: int) -> int:
 
 def _shards(batches: Iterable[pa.RecordBatch], sharding: Sharding) -> Iterator[list[Passage]]:
     """Cut rows that are sorted by anchor into shards, never within an anchor."""
-    rows = (Passage(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+    columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+    rows = (Passage(*row) for values in columns for row in zip(*values))
     shard, words = [], 0
     for _, passages in groupby(rows, key=lambda passage: passage.anchor):
         for passage in passages:
@@ -201,13 +204,14 @@ def _stream_documents(
     shipped = documents.sparkSession.sparkContext.broadcast(built)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        automata = [SuffixAutomaton(*pickle.loads(one)) for one in shipped.value]
         for chunk in chunks(batches):
-            texts = chunk["text"].fill_null("").to_pylist()
-            starts = [set() for _ in texts]
-            for automaton in (SuffixAutomaton(*pickle.loads(one)) for one in shipped.value):
-                for text, found in zip(texts, starts):
-                    found.update(np.flatnonzero(_is_repeated(automaton, text, window)).tolist())
-            yield _without_windows(chunk, starts, window)
+            words, texts = Words(chunk["text"]), chunk["text"].fill_null("").to_pylist()
+            is_start = np.zeros(len(words.starts), bool)
+            for automaton in automata:
+                for first, text in zip(words.offsets, texts):
+                    is_start[first + np.flatnonzero(_is_repeated(automaton, text, window))] = True
+            yield _without_windows(chunk, words, is_start, window)
 
     return map_batches(documents.select("doc_id", "text"), stream, _RESULT_SCHEMA)
 
@@ -237,24 +241,30 @@ def _route_passages(reference: DataFrame, window: int, sharding: Sharding) -> Da
 
 
 def _cut_suspects(documents: DataFrame, window: int) -> DataFrame:
-    def repeated(suspects: list[dict] | None, cleared: list[int] | None) -> set[int]:
-        runs = (range(one["start"], one["start"] + one["windows"]) for one in suspects or [])
-        return set().union(*runs).difference(cleared or [])
+    """Remove the windows of the `suspects`, except those that are `cleared`."""
 
     def cut(chunk: pa.RecordBatch) -> list:
-        starts = map(repeated, chunk["suspects"].to_pylist(), chunk["cleared"].to_pylist())
-        return _without_windows(chunk, starts, window)
+        words, suspects, cleared = Words(chunk["text"]), chunk["suspects"], chunk["cleared"]
+        start, windows = (suspects.flatten().field(n).to_numpy() for n in ("start", "windows"))
+        start = start + words.offsets[pc.list_parent_indices(suspects).to_numpy()]
+        is_start = np.zeros(len(words.starts), bool)
+        is_start[np.repeat(start, windows) + places_within(windows)] = True
+        first = words.offsets[pc.list_parent_indices(cleared).to_numpy()]
+        is_start[first + cleared.flatten().to_numpy()] = False
+        return _without_windows(chunk, words, is_start, window)
 
     return map_batches(documents, lambda batches: map(cut, chunks(batches)), _RESULT_SCHEMA)
 
 
-def _without_windows(chunk: pa.RecordBatch, starts: Iterable[set[int]], window: int) -> list:
-    """The result columns, given where the repeated windows of each text start."""
-    words, texts = Words(chunk["text"]), chunk["text"].to_pylist()
-    removed = [_maximal_spans(own, window) for own in starts]
-    for row, spans in enumerate(removed):
-        if spans:
-            texts[row] = _remaining_text(words, row, spans)
+def _without_windows(
+    chunk: pa.RecordBatch, words: Words, is_start: np.ndarray, window: int
+) -> list:
+    """The result columns, given at which of the chunk's words a repeated window starts."""
+    texts, removed = chunk["text"].to_numpy(zero_copy_only=False), []
+    for row, (first, end) in enumerate(pairwise(words.offsets)):
+        removed.append(_maximal_spans(np.flatnonzero(is_start[first:end]), window))
+        if removed[row]:
+            texts[row] = _remaining_text(words, row, removed[row])
     totals = [sum(end - start for start, end in spans) for spans in removed]
     return [chunk["doc_id"], texts, np.diff(words.offsets), totals, removed]
 
@@ -284,11 +294,8 @@ def _automaton_of(copies: Counter) -> SuffixAutomaton:
     return SuffixAutomaton.build((text.encode().split(), n) for text, n in copies.items())
 
 
-def _maximal_spans(starts: set[int], window: int) -> list[tuple[int, int]]:
-    if not starts:
-        return []
-    ordered = np.sort(np.fromiter(starts, np.int64, len(starts)))
-    runs = np.split(ordered, np.flatnonzero(np.diff(ordered) > window) + 1)
+def _maximal_spans(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
+    runs = np.split(starts, np.flatnonzero(np.diff(starts) > window) + 1) if len(starts) else []
     return [(int(run[0]), int(run[-1]) + window) for run in runs]
 
 
