@@ -71,12 +71,17 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def has_twin(entry: Column, place: Column) -> Column:
-        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-        return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
+def _starts_with_a_twin(entries: Column) -> Column:
+    """The sorted `start` of all entries whose `key` another one has too."""
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (entry["key"] == before["key"]) | (entry["key"] == after["key"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+    return _given(F.sort_array(entries), among)
 
 
 def _covered_words(starts: Column) -> Column:
@@ -87,18 +92,25 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice; equal windows meet by sorting."""
+    """How many words lie in a window that the text has twice.
+
+    Windows meet by their hashes; only those that find a twin are spelled out and compared again.
+    The last few are cut short, each to another length, so they equal no other.
+    """
+
+    def entry(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, n: F.struct(w.alias("words"), n.alias("start")))
-        starts = _given(F.sort_array(placed), _starts_of_repeats)
-        return F.when(_repeats(windows) > 0, _given(starts, _covered_words)).otherwise(0)
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + shift) for shift in range(REPEAT_WINDOW)]
 
-    # The last few windows are cut short, each to another length, so they equal no other.
-    def window_at(_: Column, place: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, place + 1, REPEAT_WINDOW))
+    def count(hashes: Column) -> Column:
+        suspects = _starts_with_a_twin(F.transform(hashes, entry))
+        spelled = F.transform(suspects, lambda n: entry(F.concat_ws(" ", *window_at(n)), n))
+        covered = _given(_starts_with_a_twin(spelled), _covered_words)
+        return F.when(_repeats(hashes) > 0, covered).otherwise(0)
 
-    return _given(F.transform(words, window_at), count)
+    return _given(F.transform(words, lambda _, start: F.xxhash64(*window_at(start))), count)
 
 
 def _measurements(text: Column) -> Column:
