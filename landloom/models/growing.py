@@ -50,61 +50,59 @@ class Grower:
         `levels` has a row for each feature. `targets` and `weights` have one for each listed row.
         """
         sizes, rows, layers = np.array([len(own) for own in rows]), np.concatenate(rows), []
-        roots, made = np.arange(len(sizes)), len(sizes)
-        while len(sizes):
-            count = len(sizes)
-            sums, total = _sums(targets, sizes), _sums(weights, sizes)
-            values, scores = self._fit(sums, total)
+        roots, made, classes = np.arange(len(sizes)), len(sizes), targets.shape[1]
+        # One table moves with the rows: their targets, their weights, and the weights' sum.
+        table = np.hstack([targets, weights, weights.sum(axis=1, keepdims=True)])
+        values, scores = self._fit(sums := _sums(table, sizes), classes)
+        while count := len(sizes):
             feature, threshold, left, gain = *np.full((3, count), LEAF, np.int32), np.zeros(count)
             layers.append((feature, threshold, left, gain, values.astype(np.float32)))
-
-            weight, total = weights.sum(axis=1), total.sum(axis=1)
-            residuals = _projected_residuals(targets, weight, sizes, random)
             room = count if self.leaves is None else self.leaves - (made + len(roots)) // 2
-            is_open = (sizes >= 2 * self.min_leaf_rows) & (total > 2 * self.min_leaf_weight)
-            is_open &= _sums(np.abs(residuals), sizes) > 1e-9 * total
+            is_open = (sizes >= 2 * self.min_leaf_rows) & (sums[:, -1] > 2 * self.min_leaf_weight)
             if len(layers) > self.depth or room < 1 or not is_open.any():
                 break
-            nodes, kept = np.flatnonzero(is_open), np.flatnonzero(np.repeat(is_open, sizes))
-            sizes = sizes[nodes]
-            splits = self._search(levels, rows[kept], sizes, residuals[kept], weight[kept], random)
+            residuals = _projected_residuals(table, sums, sizes, classes, random)
+            is_open &= _sums(np.abs(residuals), sizes) > 1e-9 * sums[:, -1]
+            (nodes,), (kept,) = is_open.nonzero(), is_open.repeat(sizes).nonzero()
+            if not len(nodes):
+                break
+            sizes, own = sizes[nodes], rows[kept]
+            splits = self._search(levels, own, sizes, residuals[kept], table[:, -1][kept], random)
 
-            node = np.repeat(np.arange(len(nodes)), sizes)
-            child = 2 * node + (levels[splits[0, node], rows[kept]] > splits[1, node])
-            kept = kept[np.argsort(child, kind="stable")]
+            node = np.arange(len(nodes)).repeat(sizes)
+            child = 2 * node + (levels[splits[0][node], own] > splits[1][node])
+            kept = kept[child.argsort(kind="stable")]
             sizes = np.bincount(child, minlength=2 * len(nodes))
-            gains = self._gains(targets[kept], weights[kept], sizes, scores[nodes])
+            rows, table, before = rows[kept], table.take(kept, axis=0), scores[nodes]
+            values, scores = self._fit(sums := _sums(table, sizes), classes)
+            scores[(sizes < self.min_leaf_rows) | (sums[:, -1] < self.min_leaf_weight)] = -np.inf
+            gains = scores[::2] + scores[1::2] - before
             is_made = gains > self.min_gain
-            is_made[np.argsort(-gains, kind="stable")[room:]] = False
+            is_made[(-gains).argsort(kind="stable")[room:]] = False
 
-            nodes, is_child = nodes[is_made], np.repeat(is_made, 2)
+            nodes, is_child = nodes[is_made], is_made.repeat(2)
             (feature[nodes], threshold[nodes]), gain[nodes] = splits[:, is_made], gains[is_made]
             left[nodes], made = made + 2 * np.arange(len(nodes)), made + 2 * len(nodes)
-            kept, sizes = kept[np.repeat(is_child, sizes)], sizes[is_child]
-            rows, targets, weights = rows[kept], targets[kept], weights[kept]
+            if not is_made.all():
+                rows, table = (by_row[is_child.repeat(sizes)] for by_row in (rows, table))
+                sizes, sums, values, scores = (a[is_child] for a in (sizes, sums, values, scores))
         return Trees(roots, *map(np.concatenate, zip(*layers)))
 
-    def _fit(self, sums: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _fit(self, sums: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
         """The values of nodes, and by how much each node's values lower the loss."""
-        shrunk = sums - sums.clip(-self.l1_penalty, self.l1_penalty)
-        values = shrunk / (total + self.l2_penalty + 1e-12)
-        return values, (values * shrunk).sum(axis=1) / 2
-
-    def _gains(self, targets, weights, sizes, parent_scores) -> np.ndarray:
-        """The gain of each pair of children, or minus infinity if one of them is too small."""
-        total = _sums(weights, sizes)
-        scores = self._fit(_sums(targets, sizes), total)[1]
-        scores[(sizes < self.min_leaf_rows) | (total.sum(axis=1) < self.min_leaf_weight)] = -np.inf
-        return scores[::2] + scores[1::2] - parent_scores
+        targets, weights = sums[:, :classes], sums[:, classes:-1]
+        shrunk = np.copysign(np.maximum(np.abs(targets) - self.l1_penalty, 0), targets)
+        values = shrunk / (weights + (self.l2_penalty + 1e-12))
+        return values, np.vecdot(values, shrunk) / 2
 
     def _search(self, levels, rows, sizes, residuals, weight, random) -> np.ndarray:
         """Each node's best feature and threshold; without any, one that sends all rows left."""
-        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        first, size, total = starts[node], sizes[node], _sums(weight, sizes)[node]
+        starts, node = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
+        first, size, total = starts[node], sizes[node], np.add.reduceat(weight, starts)[node]
         place = np.arange(len(rows)) - first
         # Both parts sum to 0 in every node, so one running sum serves all nodes and both parts.
         amounts = np.empty(len(rows), np.complex64)
-        amounts.real = residuals / _sums(np.abs(residuals), sizes)[node]
+        amounts.real = residuals / np.add.reduceat(np.abs(residuals), starts)[node]
         amounts.imag = weight / total - 1 / size
         even_share = ((place + 1) / size - 0.5).astype(np.float32)
         widest = (0.25 + self.l2_penalty / total + _ROUNDING).astype(np.float32)
@@ -117,15 +115,24 @@ class Grower:
         bare_keys, place_mask = (node << 8 + shift | place).astype(key_type), (1 << shift) - 1
         best, splits = np.zeros(len(sizes)), np.tile([[0], [255]], len(sizes))
         for features, found in self._candidates(levels, rows, sizes, random):
-            keys = found.astype(key_type) << shift | bare_keys
+            # This loop takes most of a fit's time, so its arrays are changed in place.
+            keys = found.astype(key_type)
+            keys <<= shift
+            keys |= bare_keys
             keys.sort(axis=1)
-            running = amounts.take((keys & place_mask) + first).cumsum(axis=1)
+            sources = keys & place_mask
+            sources += first.astype(key_type)
+            running = amounts.take(sources, mode="wrap")
+            running.cumsum(axis=1, out=running)
             keys >>= shift
-            skew = np.square(running.imag + even_share)
-            merits = np.square(running.real) / (widest - skew)
-            merits[:, :-1] *= keys[:, :-1] != keys[:, 1:]
-            if self.min_leaf_weight:
-                merits *= skew <= most_skew
+            skew, merits = running.imag.copy(), running.real.copy()
+            skew += even_share
+            skew *= skew
+            is_border = skew <= most_skew
+            is_border.ravel()[:-1] &= keys.ravel()[:-1] != keys.ravel()[1:]
+            merits *= merits
+            merits /= np.subtract(widest, skew, out=skew)
+            merits *= is_border
             if self.random_splits:
                 low, high = keys[:, starts], keys[:, starts + sizes - 1]
                 is_left = keys <= np.repeat(random.uniform(low, high), sizes, axis=1)
@@ -157,12 +164,12 @@ class Grower:
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sum consecutive runs of rows. What an empty run gets has no meaning."""
-    return np.add.reduceat(values, np.minimum(np.cumsum(sizes) - sizes, len(values) - 1))
+    return np.add.reduceat(values, np.minimum(sizes.cumsum() - sizes, len(values) - 1))
 
 
-def _projected_residuals(targets, weight, sizes, random) -> np.ndarray:
+def _projected_residuals(table, sums, sizes, classes, random) -> np.ndarray:
     """How far each row's targets lie from its share of the node's, along the node's direction."""
-    directions = np.repeat(random.normal(size=(len(sizes), targets.shape[1])), sizes, axis=0)
-    projected = np.einsum("ij,ij->i", targets, directions)
-    means = _sums(projected, sizes) / np.maximum(_sums(weight, sizes), 1e-12)
-    return projected - weight * np.repeat(means, sizes)
+    directions = random.normal(size=(len(sizes), classes))
+    means = np.vecdot(sums[:, :classes], directions) / np.maximum(sums[:, -1], 1e-12)
+    projected = np.einsum("ij,ij->i", table[:, :classes], directions.repeat(sizes, axis=0))
+    return projected - table[:, -1] * means.repeat(sizes)
