@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, so Spark should not fuse a stage into one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 CONCURRENT_ACTIONS = 8
