@@ -53,8 +53,8 @@ def dominant_partners(others: list[int], room: int) -> list[int] | None:
 
 def reduce_instance(lengths: list[int], capacity: int) -> tuple[list[list[int]], list[int]]:
     """Return the sequences that dominance fixes, and the remaining lengths in ascending order."""
-    free, fixed = sorted(lengths), []
-    for length in sorted(set(lengths), reverse=True):
+    free, fixed = sorted(filter(None, lengths)), []
+    for length in sorted(set(free), reverse=True):
         while (place := bisect_right(free, length) - 1) >= 0 and free[place] == length:
             del free[place]
             partners = dominant_partners(free, capacity - length)
@@ -62,7 +62,9 @@ def reduce_instance(lengths: list[int], capacity: int) -> tuple[list[list[int]],
                 free.insert(place, length)
                 break
             fixed.append([length, *map(free.pop, partners)])
-    return fixed, free
+    # Empty pieces fit anywhere, and must never be all that is left to open a sequence for.
+    empty = [0] * lengths.count(0)
+    return ([fixed[0] + empty, *fixed[1:]], free) if fixed else ([], empty + free)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:

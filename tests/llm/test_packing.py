@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -46,6 +46,8 @@ def fewest_sequences(lengths, capacity, rooms=()):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.integers(0, 30) | st.integers(7, 15), max_size=10))
+@example([0, 0, 0])
+@example([20, 10, 0])
 def test_the_reduction_keeps_an_optimal_packing_within_reach(lengths):
     fixed, remaining = reduce_instance(lengths, 30)
     assert len(fixed) + fewest_sequences(tuple(remaining), 30) == (
