@@ -7,6 +7,7 @@ minimise a convex dual; each Newton step gets its gradient and Hessian from one
 all documents. The rates are then rounded into whole copies.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from landloom.functions.values import quoted
 from landloom.llm.text import words_of
 from landloom.storage import ScratchTables, collect_bounded
 
+LOG = logging.getLogger(__name__)
+
 MOST_SOURCES = 100_000
 MOST_NEWTON_STEPS = 60
 TOLERANCE = 1e-7
@@ -129,6 +132,8 @@ class Dual:
                 (multipliers, tilt), at, longest_step = trial, there, 2 * longest_step
             else:
                 longest_step = share * length / 2
+        else:
+            LOG.warning("The rates have not settled after %d Newton steps", MOST_NEWTON_STEPS)
         # Rounding hides the order in which tasks added up, so that reruns agree.
         return multipliers.round(7), tilt.round(7)
 

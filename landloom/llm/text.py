@@ -62,14 +62,16 @@ def map_texts(
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Give each row its `keep` columns and those that `compute` makes of a chunk of texts."""
-    rows = documents.select(*map(quoted, dict.fromkeys([*keep, "text"])))
-    fields = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(schema)])
+    # The kept columns travel in a struct, where no name of theirs can be in the way.
+    rows = documents.select(F.struct(*map(quoted, keep)).alias("kept"), "text")
+    added = StructType.fromDDL(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in chunks(batches):
-            yield [*(chunk[name] for name in keep), *compute(chunk["text"])]
+            yield [chunk["kept"], *compute(chunk["text"])]
 
-    return map_batches(rows, work, fields)
+    computed = map_batches(rows, work, StructType([rows.schema["kept"], *added]))
+    return computed.select("kept.*", *added.names)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

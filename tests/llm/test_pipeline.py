@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from landloom.storage import Folder
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table
@@ -30,6 +32,25 @@ def test_every_stage_takes_effect(spark, output):
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids["mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality", {9}),
+        ("near_duplicates", {*range(6), 9, None}),
+        ("personal_data", {*range(6), 9, None}),
+        ("mixing", {*range(6), 9, None}),
+        ("packing", {*range(6), 9, None}),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_columns_by_itself(spark, name, ids):
+    texts = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (9, prose(0, 20_000)), (None, None)]
+    docs = table(spark, [(*row, None, None, None) for row in texts], SCHEMA)
+    docs = docs.selectExpr("*", "map('a', 1) AS `odd.name`")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert {row.doc_id for row in result.collect()} == ids
+    assert result.dtypes == docs.dtypes or name == "packing"
+
+
 def test_an_empty_corpus_gives_no_sequence(spark, tmp_path):
     Folder(spark, str(tmp_path)).write_table("documents.parquet", table(spark, [], SCHEMA))
     packed = corpus_pipeline.run(spark, str(tmp_path))
