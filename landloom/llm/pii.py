@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +22,10 @@ from landloom.llm.pii_candidates import (
     KINDS,
     LABELERS,
     Candidate,
-    features_of,
+    Description,
     find_candidates,
-    votes_on,
 )
+from landloom.llm.skew import smallest_draws
 from landloom.llm.text import chunks, columns_besides, map_batches, map_texts
 from landloom.storage import ScratchTables
 
@@ -39,6 +38,7 @@ EM_STEPS = 200
 HIDDEN_VOTES = 0.25
 
 _SPAN = "struct<kind: string, start: long, end: long, certain: boolean, score: double>"
+_DESCRIPTION = "votes array<tinyint>, kind int, shape array<double>, context array<smallint>"
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -76,9 +76,13 @@ class SpanClassifier:
     weights: np.ndarray
     threshold: float = 0.5
 
+    def score(self, span: Candidate) -> float:
+        """The chance that a span is personal data."""
+        return float(sigmoid(Description.of(span).features() @ self.weights))
+
     def accept(self, candidates: list[Candidate]) -> list[tuple[Candidate, float]]:
         """A text's certain spans, and the others that score well and overlap no better one."""
-        scored = [(span, float(sigmoid(features_of(span) @ self.weights))) for span in candidates]
+        scored = [(span, self.score(span)) for span in candidates]
         accepted = [(span, score) for span, score in scored if span.is_certain]
         taken = _merged([span for span, _ in accepted])
         for span, score in sorted(scored, key=lambda entry: (-entry[1], entry[0].start)):
@@ -92,27 +96,31 @@ class SpanClassifier:
 def _describe_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for chunk in chunks(batches):
         spans = [span for own in find_candidates(chunk["text"]).values() for span in own]
-        starts = [span.start for span in spans]
-        yield [starts, list(map(votes_on, spans)), list(map(features_of, spans))]
+        if spans:
+            yield [[span.start for span in spans], *zip(*map(Description.of, spans))]
 
 
 def fit_span_classifier(documents: DataFrame, most_spans: int = 20_000) -> SpanClassifier:
     """Estimate reliabilities on all candidates, and train on at most `most_spans` of them.
 
-    Without any candidate, the classifier is the weighted vote under the prior reliabilities.
+    The copies of a span, which agree in place and description, are drawn as one, so that a much
+    copied text cannot fill the sample. Without any candidate, the classifier is the weighted vote
+    under the prior reliabilities.
     """
-    schema = "start long, votes array<int>, features array<double>"
+    schema, fields = f"start long, {_DESCRIPTION}", Description._fields
+    described = map_batches(documents.select("text"), _describe_candidates, schema)
     with ScratchTables(documents.sparkSession) as scratch:
-        spans = scratch.store(map_batches(documents.select("text"), _describe_candidates, schema))
+        spans = scratch.store(described.groupBy("start", *fields).count())
         # There are at most three to the power of the labelers such patterns.
-        patterns = sorted(spans.groupBy("votes").count().collect())
-        sample = spans.orderBy(F.xxhash64("start", "features")).limit(most_spans).toArrow()
+        patterns = sorted(spans.groupBy("votes").sum("count").collect())
+        drawn = smallest_draws(spans, spans.count(), most_spans, F.xxhash64("start", *fields))
+        sample = [Description(**row) for row in drawn.select(*fields).toArrow().to_pylist()]
     votes = np.array([pattern for pattern, _ in patterns]).reshape(-1, len(LABELERS))
     reliabilities = estimate_reliabilities(votes, np.array([count for _, count in patterns]))
 
     weighted_vote = np.zeros(FEATURES)
     weighted_vote[: 1 + len(LABELERS)] = logit(np.append(BASE_RATE, reliabilities))
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, FEATURES)
+    features = np.array([span.features() for span in sample]).reshape(-1, FEATURES)
     soft_labels = sigmoid(features @ weighted_vote)
     # Each span is also shown with some votes hidden, so that shape and context have to stand in.
     thinned, draws = features.copy(), np.random.default_rng(0).random((len(sample), len(LABELERS)))

@@ -209,14 +209,26 @@ _CHARACTER_CLASSES = (str.isdigit, str.isalpha, str.isupper, str.isspace)
 FEATURES = 1 + len(LABELERS) + len(KINDS) + len(_CHARACTER_CLASSES) + CONTEXT_BUCKETS
 
 
-def votes_on(span: Candidate) -> list[int]:
-    """The vote of each labeler."""
-    return [labeler(span) for labeler in LABELERS.values()]
-
-
-def features_of(span: Candidate) -> np.ndarray:
-    """A constant and the votes, then what no labeler weighs: kind, shape and hashed context."""
-    shape = [sum(map(is_of, span.value)) / len(span.value) for is_of in _CHARACTER_CLASSES]
-    context = np.zeros(CONTEXT_BUCKETS)
-    context[[zlib.crc32(word.encode()) % CONTEXT_BUCKETS for word in span.before]] = 1
-    return np.hstack([1, votes_on(span), [span.kind == kind for kind in KINDS], shape, context])
+class Description(NamedTuple):
+    """The labelers' `votes` on a span, and what none of them weighs: kind, shape and context."""
+
+    votes: list[int]
+    kind: int
+    shape: list[float]
+    context: list[int]
+
+    @classmethod
+    def of(cls, span: Candidate) -> "Description":
+        """Describe a span, in a way that keeps none of its text."""
+        return cls(
+            [labeler(span) for labeler in LABELERS.values()],
+            KINDS.index(span.kind),
+            [sum(map(is_of, span.value)) / len(span.value) for is_of in _CHARACTER_CLASSES],
+            [zlib.crc32(word.encode()) % CONTEXT_BUCKETS for word in span.before],
+        )
+
+    def features(self) -> np.ndarray:
+        """A constant and the fields in order, with an indicator for each kind and each context."""
+        kinds, contexts = np.zeros(len(KINDS)), np.zeros(CONTEXT_BUCKETS)
+        kinds[self.kind] = contexts[self.context] = 1
+        return np.concatenate([[1], self.votes, kinds, self.shape, contexts])

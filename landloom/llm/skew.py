@@ -1,4 +1,4 @@
-"""Aggregates that can be joined back to rows among which one key is very frequent."""
+"""Aggregates and samples that never bring a large share of the rows to one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,14 @@ def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """
     groups = rows.groupBy(F.col(key).alias("_group"))
     return groups.agg(F.min(key).alias(key), *aggregates).drop("_group")
+
+
+def smallest_draws(rows: DataFrame, count: int, most: int, draw: Column) -> DataFrame:
+    """Of `count` rows, the `most` with the smallest `draw`, a 64-bit hash that no two share.
+
+    A sort with a limit alone would send `most` rows of every partition to one task. So only the
+    lowest range of hashes is sorted, which is wide enough to hold twice as many rows and more.
+    """
+    share = min((2 * most + 100) / max(count, 1), 1)
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return rows.where(draw <= highest).orderBy(draw).limit(most)

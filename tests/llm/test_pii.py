@@ -107,3 +107,12 @@ def test_the_query_on_the_sample_corpus(spark, plain_inputs):
         assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
+
+
+def test_a_much_copied_span_enters_the_sample_once(spark, monkeypatch):
+    texts = ["write to ann@mail.test"] * 3000 + [f"{'x' * n} host 10.0.0.{n}" for n in range(20)]
+    trained_on = []
+    monkeypatch.setattr(pii, "fit_logistic", lambda features, *_: trained_on.append(features))
+    pii.fit_span_classifier(table(spark, enumerate(texts)), most_spans=50)
+    # Each span is shown twice, once with some votes hidden.
+    assert len(trained_on[0]) == 2 * 21
