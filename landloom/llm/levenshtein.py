@@ -14,9 +14,11 @@ class FuzzyLexicon:
     A state is the set of trie nodes that the letters so far can reach, each with the fewest edits
     that it takes. States and moves are made when first needed and then remembered, so a word soon
     costs one look-up per letter, and most words leave the automaton after three or four.
+
+    With `swaps`, two neighbouring letters in the wrong order count as one edit instead of two.
     """
 
-    def __init__(self, terms: Iterable[str], most_edits: int = 1):
+    def __init__(self, terms: Iterable[str], most_edits: int = 1, swaps: bool = False):
         self._most_edits = most_edits
         self._children: list[dict[str, int]] = [{}]
         self._terms: dict[int, str] = {}
@@ -27,8 +29,19 @@ class FuzzyLexicon:
                 if node == len(self._children):
                     self._children.append({})
             self._terms[node] = term
+        self._detours: dict[tuple[int, str], list[int]] = {}
+        if swaps:
+            self._add_detours()
         self._restart()
 
+    def _add_detours(self) -> None:
+        """Beside every two steps of the trie, put a node through which they come in reverse."""
+        for node, children in enumerate(list(self._children)):
+            for first, child in children.items():
+                for second, grandchild in self._children[child].items():
+                    self._detours.setdefault((node, second), []).append(len(self._children))
+                    self._children.append({first: grandchild})
+
     def _restart(self) -> None:
         self._numbers, self._reached, self._moves, self._matches = {}, [], [], []
         self._state_of([])
@@ -54,6 +67,7 @@ class FuzzyLexicon:
         pending = []
         for node, edits in self._reached[state]:
             pending.append((node, edits + 1))
+            pending += [(detour, edits + 1) for detour in self._detours.get((node, letter), ())]
             for expected, child in self._children[node].items():
                 pending.append((child, edits + (expected != letter)))
         target = self._moves[state][letter] = self._state_of(pending)

@@ -1,15 +1,16 @@
 """Toxicity scores from fuzzy lexicon hits and the words around them.
 
 The lexicon starts from a few seed terms and grows by the words that labelled documents show to be
-abusive, in any language. A Levenshtein automaton over its trie also finds misspellings, unless the
-labels show such a word to be an ordinary one. The window around a hit tells whether it is quoted or
-reported, or aimed at someone, and a logistic model turns a document's hits into its score.
+abusive, in any language. A Levenshtein automaton over its trie also finds misspellings, swapped
+letters and disguises by look-alike signs or stretched letters, unless the labels show such a word
+to be an ordinary one. The window around a hit tells whether it is quoted or reported, or aimed at
+someone, and a logistic model turns a document's hits into its score.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from landloom.llm.jaccard import shingle_sets
 from landloom.llm.levenshtein import FuzzyLexicon
 from landloom.llm.logistic import fit_logistic, logit, sigmoid
+from landloom.llm.skew import smallest_draws
 from landloom.llm.text import WHITE_SPACE, Words, chunks, map_batches, map_texts, scramble
 from landloom.storage import ScratchTables
 
@@ -67,6 +69,28 @@ PRIOR_WEIGHTS = {
 _SEPARATORS = WHITE_SPACE + b"!\"#%&'()+,-./:;<=>?[\\]^_`{|}~"
 _TRIMMED = "*“”„«»‘’¿¡…"
 _QUOTATION = re.compile(r'(?<!\w)"(?=\S)[^"\n]*"|“[^”\n]*”|„[^“\n]*“|«[^»\n]*»')
+# The letters that digits and signs customarily stand in for.
+_LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
+_STRETCH = re.compile(r"(.)\1{2,}")
+
+
+def term_matcher(terms: Iterable[str], most_edits: int) -> Callable[[str], dict[str, int]]:
+    """Gives a word the terms that it may spell, with their edits; a whole disguise is one edit."""
+    within_reach = FuzzyLexicon(terms, most_edits, swaps=True).matches
+
+    def matches(word: str) -> dict[str, int]:
+        found = within_reach(word)
+        if found or not most_edits or word.isdigit() or not _is_disguised(word):
+            return found
+        lettered = word.translate(_LOOK_ALIKES)
+        spellings = (_STRETCH.sub(shortened, lettered) for shortened in (r"\1", r"\1\1"))
+        return {spelling: 1 for spelling in spellings if spelling in within_reach(spelling)}
+
+    return matches
+
+
+def _is_disguised(word: str) -> bool:
+    return not word.isalpha() or bool(_STRETCH.search(word))
 
 
 @dataclass(frozen=True)
@@ -94,8 +118,8 @@ class Lexicon:
         """How surely a word is abusive. A training document's `own_label` is left out of that."""
         priors = [SEED_BELIEF if word in self.seeds else self.base_belief]
         for term, edits in matches.items():
-            # A short term is one edit away from many harmless words, unless a sign disguises it.
-            closeness = 1 - 2.5 * edits / len(term) if word.isalpha() else 1 - edits / len(term)
+            # A short term is one edit away from many harmless words, unless it is in disguise.
+            closeness = 1 - (1 if _is_disguised(word) else 2.5) * edits / len(term)
             priors.append(SEED_BELIEF * closeness * self.terms[term] if edits else 0)
         toxic, total = self.counts.get(word, (0, 0))
         if total and own_label is not None:
@@ -141,7 +165,7 @@ class Scanner:
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
-        self.matches = FuzzyLexicon(lexicon.terms, lexicon.most_edits).matches
+        self.matches = term_matcher(lexicon.terms, lexicon.most_edits)
 
     def features(self, texts: pa.Array, labels: list[int] | None = None) -> np.ndarray:
         """One row per text. With `labels`, each is seen as if it had not been learned from."""
@@ -188,8 +212,8 @@ def fit_toxicity_model(
     for one id the higher counts. Without any label, the seeds and the prior weights remain.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
+    by_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = smallest_draws(by_id, by_id.count(), most_labelled, F.xxhash64("doc_id"))
     with ScratchTables(documents.sparkSession) as scratch:
         texts = documents.select("doc_id", "text")
         sample = scratch.store(texts.join(F.broadcast(drawn), "doc_id"))
@@ -266,7 +290,7 @@ def _fit_lexicon(counts: DataFrame, seeds: frozenset[str], most_edits: int) -> L
     lexicon = replace(lexicon, counts=suspects)
     beliefs = {word: lexicon.belief(word, {}) for word in [*sorted(seeds), *suspects] if word}
     terms = {word: b for word, b in Counter(beliefs).most_common(MOST_TERMS) if b >= LEAST_BELIEF}
-    matches = FuzzyLexicon(terms, most_edits).matches
+    matches = term_matcher(terms, most_edits)
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:

@@ -45,6 +45,20 @@ def test_the_automaton_finds_exactly_the_terms_within_reach(terms, probes, reach
         assert lexicon.matches(word) == {term: d for term, d in distances.items() if d <= reach}
 
 
+@given(st.sets(st.text("abé", min_size=1, max_size=6)), st.text("abéx", max_size=7))
+def test_a_swap_of_neighbours_can_count_as_one_edit(terms, word):
+    swapped = {word[:n] + word[n : n + 2][::-1] + word[n + 2 :] for n in range(len(word))}
+    wanted = dict.fromkeys(swapped & terms, 1) | FuzzyLexicon(terms).matches(word)
+    assert FuzzyLexicon(terms, swaps=True).matches(word) == wanted
+
+
+def test_disguised_abuse_is_caught_and_codes_are_not(spark, unfitted):
+    abuse = ["you 1d10t", "You MOROOOON", "$7up1d l0$3r", "you stpuid imbceile", "you jackasssss"]
+    harmless = ["you owe 105357 for part 1d10", "Sooooo good of you", 'He wrote "you 1d10t" there.']
+    assert min(scores(spark, unfitted, abuse)) >= queries.TOXIC_FROM
+    assert max(scores(spark, unfitted, harmless)) < queries.TOXIC_FROM
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, unfitted):
     abuse = ["You idiot!", "you are an id1ot", "What a stuppid imbecille.", "Stupid, stupid MORON"]
     abuse += [f"{prose(0, 30_000)} you stupid moron", 'A "good" idea, you idiot, a "fine" one']
