@@ -8,7 +8,7 @@ import pytest
 
 from landloom.queries import loading
 from landloom.schema import FIGURES
-from landloom.sources import shapefiles
+from landloom.sources import shapefiles, submission
 from landloom.sources.plot_files import read_plot_files
 from landloom.sources.run_log import log_run, read_run_log
 from landloom.sources.shapefiles import read_shapefile_folders
@@ -182,6 +182,17 @@ def test_awkward_ids_survive_the_submission(spark, output):
     assert text.startswith("ID|CLASE\n") and "\nplain|OTHER\n" in text
 
 
+@pytest.mark.parametrize(("count", "parts"), [(0, 1), (100, 4)])
+def test_the_parts_of_a_submission_join_into_one_text(spark, output, monkeypatch, count, parts):
+    monkeypatch.setattr(submission, "LINES_PER_FILE", 30)
+    plots = spark.range(count).selectExpr("string(id) AS id", "'OTHER' AS clase")
+    assert write_submission(plots, plots, output).count() == count
+    files = sorted(Path(output.path, "submission").glob("*.csv"))
+    header, *lines = "".join(file.read_text("utf-8") for file in files).splitlines()
+    assert len(files) == parts and header == "ID|CLASE"
+    assert sorted(lines) == sorted(f"{number}|OTHER" for number in range(count))
+
+
 def test_a_submission_must_have_each_plot_once(spark, output):
     plots = spark.createDataFrame([("a", "OTHER"), ("b", "OTHER")], ["id", "clase"])
     with pytest.raises(ValueError, match="each plot once"):
