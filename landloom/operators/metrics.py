@@ -70,19 +70,46 @@ def macro_scores(predictions: DataFrame, weight: str = "1") -> dict[str, float]:
     return {"accuracy": accuracy} | {n: fmean(row[n] for row in classes) for n in CLASS_METRICS}
 
 
+def _score_of_each_class(
+    predictions: DataFrame, classes: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """The `truth`, and each `clase` with its `score`, for the rows that have all of them."""
+    is_finite = "forall(probabilities, p -> coalesce(abs(p) < double('inf'), false))"
+    used = predictions.where(f"clase IS NOT NULL AND size(probabilities) = {len(classes)}")
+    scores = used.where(is_finite).selectExpr(
+        *by, "clase AS truth", "posexplode(probabilities) AS (code, score)"
+    )
+    return scores.withColumn("clase", constant(list(classes), "array<string>")[F.col("code")])
+
+
+def calibration(
+    predictions: DataFrame, classes: Sequence[str], by: Sequence[str] = (), bands: int = 10
+) -> DataFrame:
+    """For each class and band of probability, the mean probability and how often it came true.
+
+    Only rows with a `clase` and a finite score for every class count. Bands are equally wide,
+    numbered from 0, and include their lower end; the outer two also take all scores beyond them.
+    """
+    band = F.expr(f"int(least(greatest(score * {bands}, 0), {bands - 1})) AS band_no")
+    return (
+        _score_of_each_class(predictions, classes, by)
+        .groupBy(*by, "clase", band)
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.avg("score").alias("mean_probability"),
+            F.expr("avg(int(truth = clase)) AS true_share"),
+        )
+    )
+
+
 def roc_auc(predictions: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """For each class, the share of (positive, negative) pairs that `probabilities` order rightly.
 
     Only rows with a `clase` and a finite score for every class count. Equal scores count half. No
     pair is formed: rows are counted by score, and each score meets the negatives below it.
     """
-    is_finite = "forall(probabilities, p -> coalesce(abs(p) < double('inf'), false))"
-    used = predictions.where(f"clase IS NOT NULL AND size(probabilities) = {len(classes)}")
-    scores = used.where(is_finite).selectExpr(
-        *by, "clase AS truth", "posexplode(probabilities) AS (code, score)"
-    )
     counts = (
-        scores.withColumn("clase", constant(list(classes), "array<string>")[F.col("code")])
+        _score_of_each_class(predictions, classes, by)
         .groupBy(*by, "clase", "score")
         .agg(F.expr("count_if(truth = clase) AS own"), F.expr("count_if(truth != clase) AS other"))
     )

@@ -7,6 +7,7 @@ from landloom.functions.values import category_or_placeholder, finite, with_expr
 from landloom.operators import encoding, spectral
 from landloom.operators.clusters import CLUSTER_COLUMNS, LocationClusters
 from landloom.operators.components import Components
+from landloom.operators.drift import drift
 from landloom.operators.statistics import Statistics, clip, exact_means, profile
 from landloom.plans.geography import ContainingAreas, NearestFeatures
 from landloom.plans.postal import RECODED
@@ -123,6 +124,13 @@ def profile_plot_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train.union(test)
 
 
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How unlike the labelled plots the unlabelled ones are in each numeric column, worst first."""
+    tables = Tables(spark, sf_dir)
+    shifts = drift(tables["plots"], tables["new_plots"], NUMERIC_COLUMNS)
+    return shifts.orderBy(shifts["stability_index"].desc(), "column_name")
+
+
 def distinct_category_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The values of the categorical columns, with their rows in each dataset."""
     plots = Tables(spark, sf_dir).all_plots(*CATEGORY_COLUMNS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.operators.metrics import CLASS_METRICS, F_BETAS, class_scores, roc_auc
+from landloom.operators.metrics import CLASS_METRICS, F_BETAS, calibration, class_scores, roc_auc
 from landloom.schema import LAND_USES
 from landloom.sources.tables import Tables
 
@@ -40,3 +40,8 @@ def run_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 def class_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each run's probabilities separate each land use from all others."""
     return roc_auc(Tables(spark, sf_dir)["predictions"], LAND_USES, by=["run_name"])
+
+
+def class_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each land use is the true one, in ten bands of the probability a run gives it."""
+    return calibration(Tables(spark, sf_dir)["predictions"], LAND_USES, by=["run_name"])

@@ -1,15 +1,7 @@
-WITH scores AS (
-    SELECT run_name, clase AS truth, unnest(probabilities) AS score,
-        unnest(['AGRICULTURE', 'INDUSTRIAL', 'OFFICE', 'OTHER', 'PUBLIC', 'RESIDENTIAL', 'RETAIL'])
-            AS scored
-    FROM predictions
-    WHERE clase IS NOT NULL AND len(probabilities) = 7
-        AND len([p FOR p IN probabilities IF isfinite(p)]) = 7
-),
-ranked AS (
+WITH ranked AS (
     SELECT *, rank() OVER (PARTITION BY run_name, scored ORDER BY score)
         + (count(*) OVER (PARTITION BY run_name, scored, score) - 1) / 2 AS middle_rank
-    FROM scores
+    FROM {class_probabilities}
 )
 SELECT run_name, scored AS clase,
     count(*) FILTER (truth = scored) AS positives,

@@ -29,6 +29,7 @@ KEYS = {
     geography.bus_stop_counts: "id",
     reports.class_report: "run_name clase",
     reports.class_roc_auc: "run_name clase",
+    reports.class_calibration: "run_name clase band_no",
     reports.run_leaderboard: "run_name",
     streams.stream_upsert_plots: "id",
     streams.stream_daily_class_mix: "export_day clase",
