@@ -32,7 +32,8 @@ def test_the_plots_gaps_are_near_the_exact_ones(spark, inputs, expected):
 def test_shifts_and_new_gaps_are_flagged(spark):
     rows = spark.range(1000).selectExpr("id AS same", "id AS moved", "1D AS gappy", "5D AS lower")
     changed = rows.selectExpr("same", "moved + 500", "if(same < 500, 1, double('nan'))", "4D")
-    found = {row[0]: row for row in drift(rows, changed.toDF(*rows.columns), rows.columns).collect()}
+    shifts = drift(rows, changed.toDF(*rows.columns), rows.columns)
+    found = {row.column_name: row for row in shifts.collect()}
     assert found["same"][1:] == (0, 0, 0, 0, False)
     assert found["moved"].largest_gap == pytest.approx(0.5) and found["moved"].has_drifted
     assert found["lower"].largest_gap == 1 and found["lower"].has_drifted
