@@ -184,15 +184,24 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each document, with all its columns, as often as the plan says.
 
-    Rows that agree in id, source and text are one document, which gets the copies of them all.
+    Rows that agree in id, source and text, nulls included, are one document, which gets the copies
+    of them all. They are merged before the shuffle, and many copies are made by many tasks. Texts
+    and other columns pass unchanged, whatever their names, and an empty table stays empty.
     """
-    key = [F.xxhash64("doc_id").alias("id"), "fingerprint"]
-    wanted = plan.where("copies > 0").groupBy(*key).agg(F.sum("copies").alias("copies"))
+    hashed_id, key = F.xxhash64("doc_id").alias("id"), ["id", "fingerprint"]
+    planned = plan.groupBy(hashed_id, "fingerprint")
+    most_equal_rows = planned.count().agg(F.max("count")).first()[0] or 0
+    wanted = planned.agg(F.sum("copies").alias("count")).where("count > 0")
     row = F.struct(*map(quoted, documents.columns)).alias("row")
-    rows = documents.select(key[0], _fingerprint(), row)
-    found = rows.join(wanted.hint("shuffle_hash"), ["id", "fingerprint"])
-    distinct = found.dropDuplicates(["id", "fingerprint"])
-    return distinct.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    rows = documents.select(hashed_id, _fingerprint(), row)
+    if most_equal_rows > 1:
+        rows = rows.dropDuplicates(key)
+    portions = _in_portions(rows.join(wanted.hint("shuffle_hash"), key))
+    if most_equal_rows > LOT_DOCUMENTS:
+        # Portions are small until they are copied, so Spark must not merge their partitions.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        portions = portions.repartition(tasks, "fingerprint", "portion_no")
+    return portions.selectExpr("row", "explode(sequence(1, portion))").select("row.*")
 
 
 def round_rates(rates: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -239,17 +248,28 @@ def _standardised(rows: DataFrame, traits: int) -> DataFrame:
     return rows.withColumn("traits", F.array(*scaled))
 
 
+def _in_portions(rows: DataFrame) -> DataFrame:
+    """Cut each row's positive `count` into a row per `portion` of at most one lot."""
+    starts = f"posexplode(sequence(0, count - 1, {LOT_DOCUMENTS})) AS (portion_no, start)"
+    portion = f"least(count - start, {LOT_DOCUMENTS}) AS portion"
+    return rows.selectExpr("*", starts).selectExpr("*", portion)
+
+
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
+    """Round lot by lot. Equal rows hash alike, so they are counted and dealt out in portions."""
     columns = ["doc_id", "source", "size", "source_size", "target", "rate", "fingerprint"]
-    lots = rated.withColumn("rate", F.round("rate", 6)).selectExpr(
+    equal_rows = rated.withColumn("rate", F.round("rate", 6)).groupBy(*columns, "place", "lots")
+    lots = _in_portions(equal_rows.count()).selectExpr(
         *columns,
         "place",
-        "pmod(fingerprint, lots) AS lot",
-        f"shiftrightunsigned(xxhash64(fingerprint, {seed}), 11) / {2**53} AS draw",
+        "portion",
+        "(pmod(fingerprint, lots) + portion_no) % lots AS lot",
+        f"shiftrightunsigned(xxhash64(fingerprint, {seed} ^ portion_no), 11) / {2**53} AS draw",
     )
 
     def round_lot(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by("fingerprint")
+        lot = lot.sort_by([(name, "ascending") for name in ("fingerprint", "draw", "rate")])
+        lot = lot.take(np.repeat(np.arange(len(lot)), lot["portion"].to_numpy()))
         copies = round_rates(*(lot[name].to_numpy() for name in ("rate", "size", "draw")))
         return lot.select(columns).append_column("copies", pa.array(copies))
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from landloom.llm import queries
+from landloom.llm import mixing, queries
 from landloom.llm.mixing import apply_mix, capped_targets, plan_mix, round_rates
 from tests.llm.corpus import ODD_TEXTS, table, words
 
@@ -63,6 +63,25 @@ def test_odd_rows_are_planned_and_repeated(spark):
     assert Counter(row[:3] for row in mixed.collect()) == Counter(rows[:8] * 3)
 
 
+def test_a_much_repeated_row_is_shared_among_lots_and_tasks(spark, monkeypatch):
+    def round_a_small_lot(rates, sizes, draws):
+        assert len(rates) < 100
+        return np.floor(rates + draws).astype(np.int64)
+
+    monkeypatch.setattr(mixing, "LOT_DOCUMENTS", 20)
+    rows = [(None, "a b c", "hot")] * 1000 + [(n, "w " * (1 + n % 5), "rest") for n in range(2000)]
+    documents, weights = table(spark, rows, SCHEMA), {"hot": 1, "rest": 1}
+    plan = plan_mix(documents, weights, traits=())
+    hot = plan.where("source = 'hot'").selectExpr("count(*)", "sum(copies)", "max(copies)")
+    assert hot.first() == (1000, 1500, 2)
+    mixed = apply_mix(documents, plan).selectExpr("source", "spark_partition_id()").collect()
+    by_task = Counter(task for source, task in mixed if source == "hot")
+    assert by_task.total() == 1500 and max(by_task.values()) < 500
+
+    monkeypatch.setattr(mixing, "round_rates", round_a_small_lot)
+    assert plan_mix(documents, weights, traits=()).count() == len(rows)
+
+
 def test_without_traits_a_source_has_one_rate(spark):
     rows = [(n, "w " * (1 + n), "ab"[n % 2]) for n in range(40)]
     plan = plan_mix(table(spark, rows, SCHEMA), {"a": 3, "b": 1}, share=0.5, traits=()).collect()
