@@ -209,14 +209,15 @@ def fit_toxicity_model(
     """Learn from the whole texts of at most `most_labelled` rows of `labels` (doc_id, toxic).
 
     The rows are drawn by a hash of their id. Labels other than 0 and 1 are ignored; of two labels
-    for one id the higher counts. Without any label, the seeds and the prior weights remain.
+    for one id the higher counts. Repeated rows, copies and near copies count once. Without any
+    label, the seeds and the prior weights remain.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     by_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = smallest_draws(by_id, by_id.count(), most_labelled, F.xxhash64("doc_id"))
     with ScratchTables(documents.sparkSession) as scratch:
         texts = documents.select("doc_id", "text")
-        sample = scratch.store(texts.join(F.broadcast(drawn), "doc_id"))
+        sample = scratch.store(texts.join(F.broadcast(drawn), "doc_id").distinct())
         sample = sample.join(F.broadcast(scratch.store(_originals(sample))), "doc_id", "left_semi")
         partial = map_batches(sample, _count_words, "word string, toxic long, total long")
         counts = partial.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("toxic", "total")))

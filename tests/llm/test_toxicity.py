@@ -80,6 +80,15 @@ def test_terms_are_learned_but_not_from_copies_or_ordinary_neighbours(spark):
     assert [score >= queries.TOXIC_FROM for score in found] == [True, True, False, False]
 
 
+def test_a_repeated_row_does_not_make_its_ordinary_words_abusive(spark):
+    rows = [(n, f"{prose(n, 40)} {'snarg blorfin' * (n % 8 == 0)}") for n in range(160)]
+    labels = table(spark, [(n, int(n % 8 == 0)) for n, _ in rows], LABELS)
+    once, often = (fit_toxicity_model(table(spark, rows + rows[:1] * n), labels) for n in (0, 20))
+    assert often.lexicon == once.lexicon
+    np.testing.assert_allclose(often.weights, once.weights)
+    assert scores(spark, often, [prose(0, 40)])[0] < queries.TOXIC_FROM
+
+
 def test_repeated_rows_tie_and_empty_tables_stay_empty(spark, unfitted):
     found = score_toxicity(table(spark, [(None, "moron"), (None, "moron")]), unfitted).collect()
     assert len(found) == 2 and found[0] == found[1]
