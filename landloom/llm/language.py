@@ -130,7 +130,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     A text that is null or has no letter is `und` with score 0, as are all texts if no language was
     learned. Texts count in full, however long. A tie goes to the language with more training text.
-    Every row is judged by its text alone; an empty table gives an empty result.
+    Every row is judged by its text alone, be it repeated or without an id. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     masks = documents.sparkSession.sparkContext.broadcast(filters.masks)
     false_rates, names = filters.false_positive_rates(), [*filters.languages, UNDETERMINED]

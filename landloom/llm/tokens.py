@@ -82,7 +82,8 @@ def token_pieces(
     A piece has `doc_id`, `piece` from 0, its `start` and `length` in ids, and the `ids` as
     little-endian unsigned 32-bit numbers. Only a text's last piece may be shorter. A null or empty
     text is one piece with just the end id. Every row is cut by itself, be it repeated or without an
-    id; other columns are ignored. The tokenizer file is read here and shipped to the executors.
+    id; other columns are ignored, and an empty table has no pieces. The tokenizer file is read
+    here and shipped to the executors.
     """
     definition = Tokenizer.from_file(tokenizer_file or default_tokenizer()).to_str()
     shipped = documents.sparkSession.sparkContext.broadcast({"definition": definition})
