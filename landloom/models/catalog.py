@@ -10,6 +10,7 @@ from landloom.models.boosting import BoostedTrees
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
 from landloom.models.logistic import Logistic
 from landloom.models.search import Choice, Range
+from landloom.models.spark_ml import DistributedForest
 from landloom.models.stacking import Stack
 from landloom.operators.sampling import FOLDS
 
@@ -37,6 +38,8 @@ BASE_MODELS = {
     "extra_trees": ExtraTrees(),
     "balanced_forest": BalancedForest(),
 }
+# These have no bound on their labelled rows. A custom stack may take them as base models.
+DISTRIBUTED_MODELS = {"distributed_forest": DistributedForest(), "logistic": Logistic()}
 
 
 def _final(rounds: int, rate: float, leaves: int, features: float, rows: float) -> BoostedTrees:
@@ -48,7 +51,7 @@ FINAL_MODELS = {"boosted": _final(161, 0.0083, 51, 0.91, 0.98), "logistic": Logi
 
 
 def _base(*names: str) -> tuple[Learner, ...]:
-    return tuple(choose(BASE_MODELS, name, "base model") for name in names)
+    return tuple(choose(BASE_MODELS | DISTRIBUTED_MODELS, name, "base model") for name in names)
 
 
 def _unweighted(learner: Learner) -> Learner:
@@ -68,7 +71,7 @@ STACKS = {
     ),
 }
 
-MODELS = BASE_MODELS | {"logistic": Logistic(), "bagged_boosting": BaggedBoosting()} | STACKS
+MODELS = BASE_MODELS | DISTRIBUTED_MODELS | {"bagged_boosting": BaggedBoosting()} | STACKS
 
 _SHARE = Range(0.1, 1.0)
 _FOREST_SPACE = {

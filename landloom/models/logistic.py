@@ -3,36 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landloom.models.base import Classifier, Learner
+from landloom.models.base import Learner
 from landloom.models.examples import Examples
+from landloom.models.spark_ml import COLUMNS, SparkModel
 from landloom.schema import KEPT_PERCENT
-from landloom.storage import Folder
 
 
-@dataclass(frozen=True)
-class LogisticModel(Classifier):
+class LogisticModel(SparkModel):
     """A fitted Spark ML logistic regression."""
 
-    model: LogisticRegressionModel
-    classes: int
-
-    def predict(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
-        """Add the class probabilities."""
-        probabilities = F.slice(vector_to_array("_probability"), 1, self.classes)
-        scored = self.model.transform(rows).withColumn(output, probabilities)
-        return scored.drop("_probability", "_class")
-
-    def _write(self, folder: Folder) -> dict:
-        self.model.write().overwrite().save(folder.path_of("coefficients"))
-        return {"classes": self.classes}
-
-    @classmethod
-    def _read(cls, folder: Folder, saved: dict) -> "LogisticModel":
-        return cls(LogisticRegressionModel.load(folder.path_of("coefficients")), **saved)
+    kind = LogisticRegressionModel
 
 
 @dataclass(frozen=True)
@@ -49,11 +30,8 @@ class Logistic(Learner):
         """Train the model."""
         kept = examples.thinned(self.kept_percent, self.seed)
         model = LogisticRegression(
+            **COLUMNS,
             family="multinomial",
-            weightCol="weight",
-            probabilityCol="_probability",
-            predictionCol="_class",
-            rawPredictionCol="",
             regParam=self.l2_penalty / kept.size,
             standardization=False,
             maxIter=self.iterations,

@@ -63,6 +63,13 @@ def balanced_forest_classifier(
     return _single_model(Tables(spark, sf_dir), output, "balanced_forest", settings)
 
 
+def distributed_forest_classifier(
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
+) -> DataFrame:
+    """Holdout predictions of a forest that the cluster grows on any number of labelled plots."""
+    return _single_model(Tables(spark, sf_dir), output, "distributed_forest", settings)
+
+
 def logistic_classifier(
     spark: SparkSession, sf_dir: str, output: str | None = None, settings: dict | None = None
 ) -> DataFrame:

@@ -55,6 +55,7 @@ def assert_good_holdout(result: pd.DataFrame, plain: Expected) -> None:
         modelling.extra_trees_classifier,
         modelling.boosted_trees_classifier,
         modelling.balanced_forest_classifier,
+        modelling.distributed_forest_classifier,
         modelling.logistic_classifier,
     ],
 )

@@ -17,6 +17,7 @@ from landloom.models.folds import folds_of_examples
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
 from landloom.models.logistic import Logistic
 from landloom.models.search import Choice, Range, search
+from landloom.models.spark_ml import DistributedForest
 from landloom.models.stacking import Stack, out_of_fold_votes
 from landloom.models.trees import LEAF
 from landloom.operators.encoding import Labels
@@ -33,6 +34,7 @@ LEARNERS = {
     "balanced": BalancedForest(trees=10, depth=5),
     "boosted": BOOSTING,
     "bagged": BaggedBoosting(bags=2, feature_share=0.75, boosting=BOOSTING),
+    "distributed": DistributedForest(trees=10, depth=5, feature_share=0.5),
     "logistic": Logistic(iterations=15),
     "stack": Stack((FOREST,), BOOSTING, folds=2, passthrough=True),
 }
@@ -153,6 +155,16 @@ def test_forests_grow_finer_with_more_rows_up_to_their_bound(spark):
     assert leaves[1] > 3 * leaves[0]
 
 
+def test_a_distributed_stack_gathers_no_sample(spark, monkeypatch):
+    monkeypatch.delattr(Examples, "sample")
+    stack = catalog.custom_stack(["distributed_forest"], "logistic", {"iterations": 15}, folds=2)
+    model = catalog.with_settings(stack, {"base": {"trees": 10, "depth": 5}}).fit(blobs(spark, 1))
+    shares, truth = probabilities(model, blobs(spark, 2))
+    assert (shares.argmax(axis=1) == truth).mean() > 0.9
+    with pytest.raises(ValueError, match="at most 30 levels"):
+        DistributedForest(depth=31)
+
+
 def test_votes_come_from_models_that_never_saw_the_row(spark):
     random = np.random.default_rng(5)
     noise = examples_of(spark, random.normal(size=(300, 4)), random.choice(CLASSES[1::2], 300))
@@ -167,7 +179,7 @@ def test_votes_come_from_models_that_never_saw_the_row(spark):
     assert (np.stack(votes.vote_0).argmax(axis=1) == votes.clase.map(CLASSES.index)).mean() < 0.62
 
 
-@pytest.mark.parametrize("name", ["extra", "boosted", "logistic"])
+@pytest.mark.parametrize("name", ["extra", "boosted", "distributed", "logistic"])
 def test_a_single_class_is_always_predicted(spark, name):
     examples = examples_of(spark, np.ones((3, 2)), np.array(["RESIDENTIAL"] * 3))
     examples = replace(examples, labels=Labels({"RESIDENTIAL": 3}))
