@@ -32,6 +32,11 @@ class SiteIndex:
         sites = positions.groupBy("layer", "x", "y").agg(F.expr("count(*) AS weight"))
         self._sites, self._layers = Items.store(sites, limits), layers
 
+    @property
+    def reads_once(self) -> bool:
+        """Whether points are counted where they lie, without being measured and shuffled."""
+        return self._sites.shared is not None
+
     def count_near(self, points: DataFrame, km: float) -> DataFrame:
         """Add `counts`, the exact number of each layer's targets within `km` of each point.
 

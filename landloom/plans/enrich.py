@@ -131,18 +131,21 @@ class Enrichment:
         )
         return self._counts.columns
 
+    def _nearby(self, plots: DataFrame) -> DataFrame:
+        """Nearest features, counts and cluster, one after the other on the same narrow rows."""
+        counted = self._counts.added_to(self._nearest.of(plots, "lon", "lat"), materialize_columns)
+        return self._state.clusters.assign(counted).drop("lon", "lat")
+
     def write(self, plots: DataFrame, mode: str) -> DataFrame:
         """Write the table `enriched_<mode>`, with reports on what it lacks, and return it."""
         spark, output = self._tables.spark, self._output
-        areas, nearest, counts = run_concurrently(
+        areas, nearby = run_concurrently(
             spark,
             lambda: materialize_columns(self._areas.of(plots).drop("matches")),
-            lambda: self._nearest.of(plots, "lon", "lat"),
-            lambda: self._counts.of(plots),
+            lambda: self._nearby(plots),
         )
         # The features meet as narrow rows, so the plots' own columns are shuffled only once.
-        clustered = self._state.clusters.assign(nearest).drop("lon", "lat")
-        features = self._census.attach(areas).join(clustered, "id").join(counts, "id")
+        features = self._census.attach(areas).join(nearby, "id")
         added = dict.fromkeys([*GEO_FEATURES, *FIGURES, *self._state.columns.values()])
         enriched = plots.join(features, "id").selectExpr(*plots.columns, *added)
         by_code = areas.groupBy("postal_code").agg(F.expr("count(*) AS plots"))

@@ -246,6 +246,14 @@ class AmenityCounts:
         }
         return _found(self._index.count_near(_positions(points, kept), AMENITY_KM), kept, columns)
 
+    def added_to(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the counts to the rows of another look-up, which spares a join by id.
+
+        Rows that would have to be computed more than once go through `store` first.
+        """
+        kept = [name for name in rows.columns if name != "id"]
+        return self.of(rows if self._index.reads_once else store(rows), *kept)
+
     def with_layer_arrays(self, counted: DataFrame) -> DataFrame:
         """Add the arrays `layers` and `counts`, which list the layers' columns side by side."""
         counts = f"cast(array({', '.join(self.columns.values())}) AS array<bigint>) AS counts"

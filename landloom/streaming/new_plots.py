@@ -1,13 +1,11 @@
 """Streams over unlabelled plots."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.models.land_use import LandUseModel
 from landloom.plans.geography import AmenityCounts, ContainingAreas, NearestFeatures
-from landloom.session import map_concurrently, run_concurrently
+from landloom.session import run_concurrently
 from landloom.sources.map_layers import MapLayers
 from landloom.sources.tables import Tables
 from landloom.storage import Folder, ScratchTables
@@ -33,7 +31,7 @@ def start_enrichment(
     The map layers are parsed and indexed once, before the first batch.
     """
     spark, layers = tables.spark, MapLayers(tables)
-    look_ups = run_concurrently(
+    areas, counts, nearest = run_concurrently(
         spark,
         lambda: ContainingAreas(layers, ["postal", "metropolitan", "air"]),
         lambda: AmenityCounts(layers.bus_stops(), layers.anchors("pois")),
@@ -43,8 +41,8 @@ def start_enrichment(
     def store(batch: DataFrame, batch_no: int) -> None:
         with ScratchTables(spark) as scratch:
             points = scratch.store(batch.select("id", "lon", "lat").repartition("id"))
-            found = map_concurrently(spark, lambda each: each.of(points), look_ups)
-            enriched = reduce(lambda rows, features: rows.join(features, "id"), found, batch)
+            nearby = counts.added_to(nearest.of(points, "lon", "lat"), scratch.store)
+            enriched = batch.join(areas.of(points).join(nearby.drop("lon", "lat"), "id"), "id")
             enriched = enriched.selectExpr(*batch.columns, *STREAMED_FEATURES)
             append_batch(output, "enriched", enriched, batch_no)
 
