@@ -1,5 +1,6 @@
 """Spans that may be personal data, and the labelers that vote on them."""
 
+import ipaddress
 import re
 import zlib
 from collections.abc import Callable
@@ -63,6 +64,14 @@ def _is_ip(value: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return True
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)[::-1]
     luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
@@ -102,6 +111,25 @@ _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 _ASSIGNED = rf"(?i:{_any_of(CUES['secret'])})[\"']? ?[:=] ?[\"']?"
 _TITLED = rf"\b{_any_of(TITLES)}\.? ({_CAPITALISED}(?: {_CAPITALISED})?)"
 _NAMED = rf"\b({_any_of(GIVEN_NAMES)}(?: {_CAPITALISED}){{1,2}})"
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"{_HEX}{{1,4}}"
+_IPV6 = "|".join(
+    [
+        f"(?:{_GROUP}:){{7}}{_GROUP}",
+        f"(?:{_GROUP}:){{2,6}}(?::{_GROUP}){{1,5}}",
+        f"{_GROUP}:(?::{_GROUP}){{2,6}}",
+    ]
+)
+_HARDWARE_ADDRESS = f"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}"
+# Credentials that show by their form: cloud and code-hosting keys, web tokens and private keys.
+_CREDENTIAL = "|".join(
+    [
+        "AKIA[0-9A-Z]{16}",
+        "gh[opsu]_[A-Za-z0-9]{36}",
+        r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
+    ]
+)
 
 # The last alternative of the first two skips a hopeless run at once, not one character at a time.
 FINDERS = (
@@ -110,11 +138,14 @@ FINDERS = (
     Finder("card", _DIGIT, r"([0-9](?:[ -]?[0-9])++)", _is_card),
     Finder("phone", _DIGIT, r"(\+[0-9][ ().0-9-]+[0-9])", _is_phone),
     Finder("email", _AT, rf"\b([\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}})"),
+    Finder("ip", _IPV6, rf"(?<![\w:])({_IPV6})(?!:?\w)"),
     Finder("phone", _DIGIT, r"(?<![\w.-])(\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{3,4})(?![.-]?\w)"),
     Finder("iban", _DIGIT, r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     Finder("identifier", _DIGIT, r"\b([0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,2}[0-9]{6,12}[A-Z]?)\b"),
+    Finder("identifier", _HARDWARE_ADDRESS, rf"(?<![\w:])({_HARDWARE_ADDRESS})(?!:?\w)"),
     Finder("birth_date", _DIGIT, r"\b((?:[0-9]{1,2}[./]){2}[0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"),
     Finder("secret", _ASSIGNED, rf"{_ASSIGNED}([^\s\"',;]{{6,}})"),
+    Finder("secret", _CREDENTIAL, rf"(?<![\w-])({_CREDENTIAL})(?!\w)"),
     Finder(
         "address",
         _DIGIT,
@@ -161,11 +192,14 @@ def find_candidates(texts: pa.Array) -> dict[int, list[Candidate]]:
 def _checked_form(span: Candidate) -> int:
     if span.kind == "iban":
         return 1 if _is_iban(span.value) else -1
+    if span.kind == "ip" and not span.is_certain:
+        return 1 if _is_ipv6(span.value) else -1
     return int(span.is_certain)
 
 
 def _customary_form(span: Candidate) -> int:
     customary = r"\(\d{3}\) \d{3}-\d{4}|\d{3}-\d{2,3}-\d{4}|\d{8}[A-Z]"
+    customary += f"|{_HARDWARE_ADDRESS}|{_CREDENTIAL}"
     return int(span.kind in ("email", "address") or bool(re.fullmatch(customary, span.value)))
 
 

@@ -29,12 +29,19 @@ REDACTED = {
     "born 01/02/1990, passport X1234567": "born [BIRTH_DATE], passport [IDENTIFIER]",
     "use password=tr0ub4dor here": "use password=[SECRET] here",
     "to DE89 3704 0044 0532 0130 00 at 12 Elm Street": "to [IBAN] at [ADDRESS]",
+    "from 2001:db8::8a2e:370:7334, 2001:db8:0:1:2:3:4:5.": "from [IP], [IP].",
+    "device 00:00:5E:00:53:AF joined": "device [IDENTIFIER] joined",
+    f"with AKIA{'MADEUP12' * 2} or ghp_{'madeup123' * 4}": "with [SECRET] or [SECRET]",
+    "sent eyJmadeup12345.eyJmadeup67890.madeup_sign twice": "sent [SECRET] twice",
+    "a\n-----BEGIN EC PRIVATE KEY-----\nmadeup123\n-----END EC PRIVATE KEY-----": "a\n[SECRET]",
 }
 CLEAN = [
     "published 2020-01-02 under order 12345678",
     "the John Smith Museum has 1250000 visitors",
     "1.2.3.256 and 4111 1111 1111 1112 and +12 34",
     "the secret: patience",
+    "login at 12:30:45 calls face::add on ::1, or on 1:2:3:4:5::6:7:8:9 and ff:ff:ff:ff:ff:ff",
+    f"AKIA{'X' * 16} " + "eyJ-" * 20_000 + " " + "ab:" * 20_000,
     "1" * 70_000 + "@" + "a" * 70_000,
     prose(0, 20_000),
     *ODD_TEXTS,
