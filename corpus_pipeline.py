@@ -16,28 +16,48 @@ from landloom.storage import ScratchTables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the current quality policy keeps. Null, empty and very short texts go."""
+    """Keep what the current quality policy keeps.
+
+    Null, empty and very short texts go; long ones are judged in full, and one exactly at a limit
+    stays. Repeated rows are judged one by one. Other columns pass unread, null or not.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, and one of repeated rows."""
+    """Keep the smallest id of each group of copies and near copies.
+
+    Of rows that share an id, the one with the smallest text stays. Null and empty texts copy
+    nothing, long ones are compared in full, and rows without an id all stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and bring `n_chars` up to date. Null texts stay null."""
+    """Replace personal data by markers and bring `n_chars` up to date.
+
+    Every row stays, repeated or without an id. A null text stays null, with a null `n_chars`, and
+    an empty one empty. Long texts are searched in full; overlapping spans share one marker.
+    """
     redacted = redact_personal_data(docs, fit_span_classifier(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweight the sources, null being one. A document comes 0 to 3 times, with its own id."""
+    """Reweight the sources, null being one. A row comes 0 to 3 times, with its own id.
+
+    Null and empty texts weigh nothing, and long ones are taken whole or not at all. Repeated rows
+    each count, and hashes break ties, so reruns agree.
+    """
     return apply_mix(docs, plan_mix(docs, source_weights))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a sequence of 4096 tokens."""
+    """Give every piece of every row, copies included, its place in a sequence of 4096 tokens.
+
+    A null or empty text is just the end token, and only a text beyond one sequence is cut. Pieces
+    of equal length go in table order. A null id stays null; other columns are dropped.
+    """
     return packed_checksums(docs)
 
 
