@@ -1,5 +1,6 @@
 """The learners, stacks and the search, on small made-up examples."""
 
+import tracemalloc
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -59,6 +60,15 @@ def probabilities(model: Classifier, examples: Examples) -> tuple[np.ndarray, np
     return np.stack(scored.probabilities), scored.clase.map(CLASSES.index).to_numpy()
 
 
+def peak_megabytes(action) -> float:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_a_learner_generalizes_and_survives_saving(spark, output, name):
     model, unseen = LEARNERS[name].fit(blobs(spark, 1)), blobs(spark, 2)
@@ -155,6 +165,21 @@ def test_forests_grow_finer_with_more_rows_up_to_their_bound(spark):
     assert leaves[1] > 3 * leaves[0]
 
 
+def test_a_large_forest_is_grown_saved_and_applied_without_being_gathered(spark, output):
+    noise = np.random.default_rng(6)
+    examples = examples_of(spark, noise.normal(size=(5000, 4)), noise.choice(CLASSES[1::2], 5000))
+
+    def grow_save_and_apply() -> None:
+        model = ExtraTrees(trees=400).fit(examples)
+        model.save(output)
+        shares, truth = probabilities(Classifier.load(output), examples)
+        np.testing.assert_array_equal(probabilities(model, examples)[0], shares)
+        assert (shares.argmax(axis=1) == truth).mean() > 0.9
+        assert model.summary()["trees"] == 400 and model.summary()["mean_leaves"] > 1000
+
+    assert peak_megabytes(grow_save_and_apply) < 25
+
+
 def test_a_distributed_stack_gathers_no_sample(spark, monkeypatch):
     monkeypatch.delattr(Examples, "sample")
     stack = catalog.custom_stack(["distributed_forest"], "logistic", {"iterations": 15}, folds=2)
