@@ -23,6 +23,7 @@ from landloom.models.stacking import Stack, out_of_fold_votes
 from landloom.models.trees import LEAF
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import confusion_matrix, macro_scores
+from landloom.storage import Folder, shared_folder
 from tests.compare import rows_of
 
 CLASSES = ["ABSENT", "OFFICE", "RESIDENTIAL", "RETAIL"]
@@ -180,6 +181,17 @@ def test_a_large_forest_is_grown_saved_and_applied_without_being_gathered(spark,
     assert peak_megabytes(grow_save_and_apply) < 25
 
 
+def stored_tables(spark) -> list[str]:
+    return Folder(spark, shared_folder(spark)).names("tables-*/*")
+
+
+def test_a_trial_neither_gathers_its_forest_nor_leaves_it_behind(spark):
+    fold, *_ = folds_of_examples(blobs(spark, 1, separation=0))
+    before, forest = stored_tables(spark), RandomForest(trees=2000, kept_percent=100)
+    assert peak_megabytes(lambda: fold.scores(forest)) < 15
+    assert stored_tables(spark) == before
+
+
 def test_a_distributed_stack_gathers_no_sample(spark, monkeypatch):
     monkeypatch.delattr(Examples, "sample")
     stack = catalog.custom_stack(["distributed_forest"], "logistic", {"iterations": 15}, folds=2)
