@@ -192,6 +192,16 @@ def test_a_trial_neither_gathers_its_forest_nor_leaves_it_behind(spark):
     assert stored_tables(spark) == before
 
 
+def test_features_are_cut_into_levels_without_gathering_their_values(spark):
+    values = np.random.default_rng(7).integers(200, size=(12_000, 100)).astype(float)
+    values[:, 3] = 1
+    examples = examples_of(spark, values, np.resize(CLASSES[1:], len(values)))
+    assert peak_megabytes(lambda: FOREST.sample_of(examples)) < 12
+    sample, by_id = FOREST.sample_of(examples), np.argsort(np.arange(len(values)).astype(str))
+    assert sample.used == [place for place in range(100) if place != 3]
+    np.testing.assert_array_equal(sample.shipped.value[0], values[by_id].T[sample.used])
+
+
 def test_a_distributed_stack_gathers_no_sample(spark, monkeypatch):
     monkeypatch.delattr(Examples, "sample")
     stack = catalog.custom_stack(["distributed_forest"], "logistic", {"iterations": 15}, folds=2)
