@@ -192,6 +192,13 @@ def test_a_trial_neither_gathers_its_forest_nor_leaves_it_behind(spark):
     assert stored_tables(spark) == before
 
 
+def test_out_of_fold_votes_neither_gather_their_forests_nor_leave_them_behind(spark):
+    folds = folds_of_examples(blobs(spark, 1, separation=0), 2)
+    before, forest = stored_tables(spark), RandomForest(trees=2000, kept_percent=100)
+    assert peak_megabytes(lambda: out_of_fold_votes(folds, [forest]).count()) < 20
+    assert stored_tables(spark) == before
+
+
 def test_features_are_cut_into_levels_without_gathering_their_values(spark):
     values = np.random.default_rng(7).integers(200, size=(12_000, 100)).astype(float)
     values[:, 3] = 1
