@@ -1,5 +1,6 @@
 """The learners, stacks and the search, on small made-up examples."""
 
+import pickle
 import tracemalloc
 from dataclasses import dataclass, replace
 
@@ -206,7 +207,18 @@ def test_features_are_cut_into_levels_without_gathering_their_values(spark):
     assert peak_megabytes(lambda: FOREST.sample_of(examples)) < 12
     sample, by_id = FOREST.sample_of(examples), np.argsort(np.arange(len(values)).astype(str))
     assert sample.used == [place for place in range(100) if place != 3]
-    np.testing.assert_array_equal(sample.shipped.value[0], values[by_id].T[sample.used])
+    np.testing.assert_array_equal(sample.shipped.value[0].codes, values[by_id].T[sample.used])
+
+
+def test_a_one_hot_code_takes_a_few_bytes_per_row(spark):
+    codes = np.arange(6000) % 600
+    vectors = [Vectors.sparse(601, {0: n % 7, 1 + code: 1}) for n, code in enumerate(codes)]
+    rows = [(f"{n:04}", "OFFICE", vector) for n, vector in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, ["id", "clase", "features"])
+    levels, _ = FOREST.sample_of(Examples.store(frame, Labels.fit(frame))).shipped.value
+    assert len(pickle.dumps(levels)) < 8 * len(rows)
+    wanted = np.vstack([np.arange(6000) % 7, np.eye(600)[:, codes]])
+    np.testing.assert_array_equal(levels.table(np.arange(6000)), wanted)
 
 
 def test_a_distributed_stack_gathers_no_sample(spark, monkeypatch):
