@@ -221,6 +221,16 @@ def test_a_one_hot_code_takes_a_few_bytes_per_row(spark):
     np.testing.assert_array_equal(levels.table(np.arange(6000)), wanted)
 
 
+def test_spare_tasks_grow_parts_of_a_distributed_forest(spark, output):
+    examples, unseen = blobs(spark, 1), blobs(spark, 2)
+    model = LEARNERS["distributed"].fit(replace(examples, rows=examples.rows.repartition(3, "id")))
+    assert [member.model.getNumTrees for member in model.members] == model.weights == [4, 3, 3]
+    shares, truth = probabilities(model, unseen)
+    assert (shares.argmax(axis=1) == truth).mean() > 0.9 and model.summary()["mean_leaves"] > 2
+    model.save(output)
+    np.testing.assert_array_equal(probabilities(Classifier.load(output), unseen)[0], shares)
+
+
 def test_a_distributed_stack_gathers_no_sample(spark, monkeypatch):
     monkeypatch.delattr(Examples, "sample")
     stack = catalog.custom_stack(["distributed_forest"], "logistic", {"iterations": 15}, folds=2)
