@@ -10,13 +10,14 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
-from landloom.models import catalog
+from landloom.models import catalog, growing
 from landloom.models.bagging import BaggedBoosting
 from landloom.models.base import Classifier
 from landloom.models.boosting import BoostedTrees
 from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
+from landloom.models.levels import Levels
 from landloom.models.logistic import Logistic
 from landloom.models.search import Choice, Range, search
 from landloom.models.spark_ml import DistributedForest
@@ -136,6 +137,33 @@ def test_every_boosting_setting_takes_effect(spark):
     assert list(BOOSTING.fit_in_stages(training, 3))[-1].losses == plain.losses
 
 
+@pytest.mark.parametrize("feature_share", [0.5, 1.0])
+def test_large_nodes_get_the_same_splits_without_being_sorted(monkeypatch, feature_share):
+    random = np.random.default_rng(8)
+    codes = 3 * random.integers(80, size=(6, 8000), dtype=np.uint8)
+    weights = random.uniform(0.5, 2, (8000, 1))
+    targets = weights * (codes[:3].T // 70 + codes[3:].T // 150)
+    grower = growing.Grower(3, feature_share, min_leaf_rows=300, min_leaf_weight=500, l2_penalty=9)
+
+    def splits() -> list:
+        levels, random = Levels.of(codes), np.random.default_rng(1)
+        tree = grower.grow(levels, [np.arange(8000)], targets, weights, random)
+        return list(zip(tree.feature, tree.threshold))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(growing, "_TALLIED_ROWS", 10_000)
+        by_sorting = splits()
+    monkeypatch.delattr(growing.Grower, "_search")
+    assert splits() == by_sorting and len(by_sorting) > 7
+
+
+def test_rounds_that_were_measured_can_be_skipped(spark):
+    examples = blobs(spark, 3, separation=1)
+    model, rows = BOOSTING.fit(examples), examples.rows.withColumn("label", examples.labels.code())
+    later = model.outcomes_by_round(rows).where("round_no > 5")
+    assert sorted(model.outcomes_by_round(rows, 5).collect()) == sorted(later.collect())
+
+
 def test_boosting_on_too_few_rows_to_validate_still_stops_early(spark):
     examples = examples_of(spark, np.eye(4), np.array(["OFFICE", "RETAIL"] * 2))
     assert replace(BOOSTING, rounds=3000, patience=4).fit(examples).summary()["rounds_run"] == 5
