@@ -132,3 +132,18 @@ def test_plots_keep_their_rows_when_all_layers_are_empty(spark, test_data, tmp_p
     assert len(result) == Tables(spark, inputs)["new_plots"].count()
     (only_row,) = result[FIXED_FEATURES].dropna(axis=1, how="all").drop_duplicates().values
     assert list(only_row) == [0, 0, "ruido_No_Registrado", "no_registrada", "No_Registrada"]
+
+
+def test_derived_features_go_through_no_join(prepared, output, monkeypatch):
+    train, test = (prepared.read_table(f"enriched_{mode}") for mode in ("train", "test"))
+    joined, join = set(), type(train).join
+
+    def recording_join(left, right, *arguments, **options):
+        joined.update(left.columns, right.columns)
+        return join(left, right, *arguments, **options)
+
+    monkeypatch.setattr(type(train), "join", recording_join)
+    derived = {"pca1", "mean_nir", "x_rot_90"}
+    for matrix in prepare_training(train, output), prepare_scoring(test, output):
+        assert derived <= set(matrix.columns)
+    assert "year_residual" in joined and not derived & joined
