@@ -1,5 +1,7 @@
 """The enrichment and the feature matrices, run the way a user would: first train, then test."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from landloom import storage
 from landloom.functions.values import ABSENT
 from landloom.operators import blocks, containment
+from landloom.operators.statistics import Statistics
 from landloom.plans.enrich import GEO_FEATURES, STATE, enrich
 from landloom.plans.matrix import prepare_scoring, prepare_training, training_matrix
 from landloom.queries import preparation
@@ -134,6 +137,22 @@ def test_plots_keep_their_rows_when_all_layers_are_empty(spark, test_data, tmp_p
     assert list(only_row) == [0, 0, "ruido_No_Registrado", "no_registrada", "No_Registrada"]
 
 
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_statistics_of_whole_batches_equal_those_of_single_values(spark, size):
+    rows = spark.range(size, numPartitions=4).selectExpr(
+        "2e9 + id AS far_from_zero",
+        "0.1D AS constant",
+        "double(NULL) AS absent",
+        "if(id < 600, NULL, sin(id)) AS late",
+        "array(double('nan'), double('-inf'), id)[int(id % 3)] AS odd",
+        "id % 5 = 0 AS flag",
+    )
+    found = Statistics.fit_wide(rows, rows.columns)
+    for name, summary in Statistics.fit(rows, rows.columns).items():
+        for value, wanted in zip(astuple(found[name]), astuple(summary)):
+            assert value == (None if wanted is None else pytest.approx(wanted, rel=1e-9))
+
+
 def test_derived_features_go_through_no_join(prepared, output, monkeypatch):
     train, test = (prepared.read_table(f"enriched_{mode}") for mode in ("train", "test"))
     joined, join = set(), type(train).join

@@ -138,6 +138,26 @@ def test_weighted_medians_in_rectangles(size):
         np.testing.assert_equal(median, pd.Series(values.repeat(weights * inside)).median())
 
 
+def test_the_two_middles_of_a_box_share_their_counts(monkeypatch):
+    random = np.random.default_rng(1)
+    (x, y, values), ones = random.random((3, 4000)), np.ones(4000, np.int64)
+    values[::7] = np.nan
+    west, south = random.random((2, 1000)) / 2
+    east, north = west + 0.5, south + 0.5
+    counted, weigh = [], rectangles._weigh
+
+    def recording_weigh(across, up, weights):
+        counted.append(across.spans.shape[1])
+        return weigh(across, up, weights)
+
+    monkeypatch.setattr(rectangles, "_weigh", recording_weigh)
+    found = rectangles.median_inside(x, y, ones, values, west, east, south, north)
+    assert max(counted) == len(west)
+    for n, median in enumerate(found):
+        inside = (west[n] <= x) & (x <= east[n]) & (south[n] <= y) & (y <= north[n])
+        assert median == np.nanmedian(values[inside])
+
+
 def test_containment_partly_by_shuffle_with_polygons_of_all_sizes(spark, monkeypatch):
     for module in (storage, containment):
         monkeypatch.setattr(module, "BROADCAST_BYTES", 1500)
