@@ -17,6 +17,7 @@ from landloom.models.boosting import BoostedTrees
 from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
 from landloom.models.forests import BalancedForest, ExtraTrees, RandomForest
+from landloom.models.land_use import TrainingSet
 from landloom.models.levels import Levels
 from landloom.models.logistic import Logistic
 from landloom.models.search import Choice, Range, search
@@ -25,6 +26,8 @@ from landloom.models.stacking import Stack, out_of_fold_votes
 from landloom.models.trees import LEAF
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import confusion_matrix, macro_scores
+from landloom.plans import insights
+from landloom.schema import GEO_CATEGORIES
 from landloom.storage import Folder, shared_folder
 from tests.compare import rows_of
 
@@ -238,6 +241,41 @@ def test_features_are_cut_into_levels_without_gathering_their_values(spark):
     np.testing.assert_array_equal(sample.shipped.value[0].codes, values[by_id].T[sample.used])
 
 
+def small_matrix(spark):
+    return spark.range(900, numPartitions=3).selectExpr(
+        "string(id) AS id",
+        "if(id % 3 = 0, 'OFFICE', 'RETAIL') AS clase",
+        "int(id % 3 > 0) AS label_code",
+        "sin(id) + id % 3 AS area",
+        *[f"string(id % {size}) AS {name}" for size, name in enumerate(GEO_CATEGORIES, 4)],
+    )
+
+
+@pytest.fixture
+def stored_vectors(spark, monkeypatch) -> list[int]:
+    """The number of rows in each table of feature vectors that gets stored."""
+    frame = type(spark.range(0))
+    sizes, checkpoint = [], frame.checkpoint
+
+    def recording_checkpoint(rows):
+        stored = checkpoint(rows)
+        if "features" in rows.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", recording_checkpoint)
+    return sizes
+
+
+def test_importances_store_only_the_vectors_that_are_learned_from(spark, stored_vectors):
+    matrix, learner = small_matrix(spark), replace(BOOSTING, fit_rows=200)
+    ranking = rows_of(insights.feature_importances(matrix, learner))
+    assert stored_vectors == [200]
+    use = learner.fit(TrainingSet.of(matrix, "target").examples).feature_use()
+    gains = np.sort([gain for _, gain in use.values()])
+    np.testing.assert_allclose(np.sort(ranking.gain_share), gains / gains.sum())
+
+
 def test_a_one_hot_code_takes_a_few_bytes_per_row(spark):
     codes = np.arange(6000) % 600
     vectors = [Vectors.sparse(601, {0: n % 7, 1 + code: 1}) for n, code in enumerate(codes)]
