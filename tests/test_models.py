@@ -26,7 +26,8 @@ from landloom.models.stacking import Stack, out_of_fold_votes
 from landloom.models.trees import LEAF
 from landloom.operators.encoding import Labels
 from landloom.operators.metrics import confusion_matrix, macro_scores
-from landloom.plans import insights
+from landloom.plans import evaluate, insights
+from landloom.queries import modelling
 from landloom.schema import GEO_CATEGORIES
 from landloom.storage import Folder, shared_folder
 from tests.compare import rows_of
@@ -276,6 +277,17 @@ def test_importances_store_only_the_vectors_that_are_learned_from(spark, stored_
     np.testing.assert_allclose(np.sort(ranking.gain_share), gains / gains.sum())
 
 
+def test_a_bag_stores_only_its_draw_and_scores_every_held_out_row(
+    spark, output, stored_vectors, monkeypatch
+):
+    matrix = output.write_table("training_matrix", small_matrix(spark))
+    monkeypatch.setattr(evaluate, "training_matrix", lambda *_: matrix)
+    settings = {"bags": 2, "rounds": 3, "fit_rows": 200}
+    result = modelling.evaluate_bagged_boosting(spark, output.path, output.path, settings=settings)
+    assert stored_vectors == [200]
+    assert (result.count(), result.where("predicted IS NOT NULL").count()) == (900, 135)
+
+
 def test_a_one_hot_code_takes_a_few_bytes_per_row(spark):
     codes = np.arange(6000) % 600
     vectors = [Vectors.sparse(601, {0: n % 7, 1 + code: 1}) for n, code in enumerate(codes)]
