@@ -232,6 +232,18 @@ def test_out_of_fold_votes_neither_gather_their_forests_nor_leave_them_behind(sp
     assert stored_tables(spark) == before
 
 
+@pytest.fixture(scope="module")
+def noisy(spark) -> Examples:
+    """Examples without any pattern, on which trees grow large."""
+    noise = np.random.default_rng(8)
+    return examples_of(spark, noise.normal(size=(5000, 4)), noise.choice(CLASSES[1::2], 5000))
+
+
+def test_a_random_forest_is_grown_and_saved_without_being_gathered(noisy, output):
+    assert peak_megabytes(lambda: RandomForest(trees=400).fit(noisy).save(output)) < 20
+    assert Classifier.load(output).summary()["trees"] == 400
+
+
 def test_features_are_cut_into_levels_without_gathering_their_values(spark):
     values = np.random.default_rng(7).integers(200, size=(12_000, 100)).astype(float)
     values[:, 3] = 1
