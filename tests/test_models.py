@@ -244,6 +244,22 @@ def test_a_random_forest_is_grown_and_saved_without_being_gathered(noisy, output
     assert Classifier.load(output).summary()["trees"] == 400
 
 
+def test_a_saved_forest_scores_a_stream_without_being_gathered(spark, noisy, output):
+    model = RandomForest(trees=400).fit(noisy)
+    model.save(output / "model")
+    arrived = output.write_table("arrived", noisy.rows.limit(100))
+
+    def load_and_score() -> None:
+        stream = spark.readStream.schema(arrived.schema).parquet(output.path_of("arrived"))
+        scored = Classifier.load(output / "model").predict(stream).drop("features")
+        writer = scored.writeStream.option("checkpointLocation", output.path_of("progress"))
+        writer.trigger(availableNow=True).start(output.path_of("scored")).awaitTermination()
+
+    assert peak_megabytes(load_and_score) < 25
+    streamed = spark.read.parquet(output.path_of("scored")).collect()
+    assert sorted(streamed) == sorted(model.predict(arrived).drop("features").collect())
+
+
 def test_features_are_cut_into_levels_without_gathering_their_values(spark):
     values = np.random.default_rng(7).integers(200, size=(12_000, 100)).astype(float)
     values[:, 3] = 1
