@@ -260,6 +260,15 @@ def test_a_saved_forest_scores_a_stream_without_being_gathered(spark, noisy, out
     assert sorted(streamed) == sorted(model.predict(arrived).drop("features").collect())
 
 
+def test_a_stack_is_fitted_saved_and_applied_without_gathering_its_forests(noisy, output):
+    def fit_save_and_apply() -> None:
+        Stack((RandomForest(trees=400),), BOOSTING, folds=2).fit(noisy).save(output)
+        shares, _ = probabilities(Classifier.load(output), noisy)
+        assert shares.shape == (noisy.size, len(CLASSES))
+
+    assert peak_megabytes(fit_save_and_apply) < 35
+
+
 def test_features_are_cut_into_levels_without_gathering_their_values(spark):
     values = np.random.default_rng(7).integers(200, size=(12_000, 100)).astype(float)
     values[:, 3] = 1
