@@ -10,7 +10,7 @@ from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
 from landloom.models.stacking import BaseLayer, Stack, out_of_fold_votes
 from landloom.operators.encoding import Labels
-from tests.test_models import BOOSTING, peak_megabytes, probabilities, stored_tables
+from tests.test_models import BOOSTING, FOREST, peak_megabytes, probabilities, stored_tables
 
 DEEP = replace(BOOSTING, rounds=50, learning_rate=0.01, leaves=1 << 24, min_leaf_rows=1)
 
@@ -47,3 +47,14 @@ def test_the_bags_of_a_fold_are_removed_once_they_have_voted(spark, narrow):
     folds, before = folds_of_examples(narrow, 2), stored_tables(spark)
     votes = out_of_fold_votes(folds, [BaggedBoosting(bags=2, boosting=BOOSTING)])
     assert stored_tables(spark) == before and votes.count() == narrow.size
+
+
+@pytest.fixture
+def wide(spark) -> Examples:
+    """Examples whose levels take 6 MB."""
+    return noise(spark, 40_000, 150)
+
+
+def test_folds_are_scored_without_gathering_their_samples(wide):
+    folds = folds_of_examples(wide)
+    assert peak_megabytes(lambda: [fold.scores(FOREST) for fold in folds]) < 6
