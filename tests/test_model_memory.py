@@ -58,3 +58,9 @@ def wide(spark) -> Examples:
 def test_folds_are_scored_without_gathering_their_samples(wide):
     folds = folds_of_examples(wide)
     assert peak_megabytes(lambda: [fold.scores(FOREST) for fold in folds]) < 6
+
+
+def test_a_trial_draws_its_rows_in_its_task(spark):
+    examples = noise(spark, 200_000, 1)
+    BOOSTING.sample_of(examples)
+    assert peak_megabytes(lambda: replace(BOOSTING, rounds=1).fit(examples)) < 3
