@@ -6,9 +6,11 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from landloom.models.bagging import BaggedBoosting
+from landloom.models.base import Classifier
 from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
 from landloom.models.stacking import BaseLayer, Stack, out_of_fold_votes
+from landloom.models.trees import to_bytes
 from landloom.operators.encoding import Labels
 from tests.test_models import BOOSTING, FOREST, peak_megabytes, probabilities, stored_tables
 
@@ -64,3 +66,25 @@ def test_a_trial_draws_its_rows_in_its_task(spark):
     examples = noise(spark, 200_000, 1)
     BOOSTING.sample_of(examples)
     assert peak_megabytes(lambda: replace(BOOSTING, rounds=1).fit(examples)) < 3
+
+
+def test_boosted_trees_are_saved_loaded_and_applied_without_being_gathered(narrow, output):
+    model = DEEP.fit(narrow)
+
+    def save_load_and_apply() -> None:
+        model.save(output / "model")
+        scored = Classifier.load(output / "model").predict(narrow.rows)
+        output.write_table("scored", scored.drop("features"))
+
+    assert peak_megabytes(save_load_and_apply) < 2
+    wanted = model.predict(narrow.rows).drop("features")
+    assert sorted(output.read_table("scored").collect()) == sorted(wanted.collect())
+
+
+def test_boosted_trees_that_were_saved_as_one_archive_still_load(narrow, output):
+    model = BOOSTING.fit(narrow)
+    saved = {"used": model.used, "is_present": model.is_present, "losses": model.losses}
+    output.write_file("trees.npz", to_bytes(model.trees))
+    output.write_document("classifier", {"kind": [".boosting", "BoostedModel"]} | saved)
+    shares, _ = probabilities(Classifier.load(output), narrow)
+    np.testing.assert_array_equal(shares, probabilities(model, narrow)[0])
