@@ -88,3 +88,11 @@ def test_boosted_trees_that_were_saved_as_one_archive_still_load(narrow, output)
     output.write_document("classifier", {"kind": [".boosting", "BoostedModel"]} | saved)
     shares, _ = probabilities(Classifier.load(output), narrow)
     np.testing.assert_array_equal(shares, probabilities(model, narrow)[0])
+
+
+def test_a_stack_is_summed_up_without_gathering_its_final_model(narrow):
+    def fit_and_sum_up() -> None:
+        summary = Stack((FOREST,), DEEP, folds=2, passthrough=True).fit(narrow).summary()
+        assert summary["rounds_kept"] == 50 and summary["most_leaves"] > 500
+
+    assert peak_megabytes(fit_and_sum_up) < 3
