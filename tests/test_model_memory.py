@@ -96,3 +96,14 @@ def test_a_stack_is_summed_up_without_gathering_its_final_model(narrow):
         assert summary["rounds_kept"] == 50 and summary["most_leaves"] > 500
 
     assert peak_megabytes(fit_and_sum_up) < 3
+
+
+def test_a_stack_of_bags_is_fitted_saved_and_applied_without_being_gathered(narrow, output):
+    stack = Stack((BaggedBoosting(2, 1.0, DEEP),), BOOSTING, folds=2)
+
+    def fit_save_and_apply() -> None:
+        model = stack.fit(narrow)
+        model.save(output)
+        assert model.predict(narrow.rows).where("size(probabilities) = 2").count() == narrow.size
+
+    assert peak_megabytes(fit_save_and_apply) < 4
