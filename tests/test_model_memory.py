@@ -1,5 +1,6 @@
 """Samples and trees stay with the tasks. All examples are made up for these tests."""
 
+import gc
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from landloom.models.bagging import BaggedBoosting
 from landloom.models.base import Classifier
 from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
+from landloom.models.logistic import Logistic
 from landloom.models.stacking import BaseLayer, Stack, out_of_fold_votes
 from landloom.models.trees import to_bytes
 from landloom.operators.encoding import Labels
@@ -107,3 +109,17 @@ def test_a_stack_of_bags_is_fitted_saved_and_applied_without_being_gathered(narr
         assert model.predict(narrow.rows).where("size(probabilities) = 2").count() == narrow.size
 
     assert peak_megabytes(fit_save_and_apply) < 4
+
+
+def test_what_earlier_phases_left_behind_is_freed_when_a_stack_is_fitted(spark, narrow):
+    gc.disable()
+    try:
+        leftovers = [spark._jvm.java.util.ArrayList()]
+        leftovers.append(leftovers)
+        watched = spark._jvm.java.lang.ref.WeakReference(leftovers[0])
+        del leftovers
+        for _ in range(2):
+            BaseLayer.fit(narrow, [Stack((Logistic(iterations=2),), BOOSTING, folds=2)])
+        assert watched.get() is None
+    finally:
+        gc.enable()
