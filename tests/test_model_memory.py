@@ -123,3 +123,8 @@ def test_what_earlier_phases_left_behind_is_freed_when_a_stack_is_fitted(spark,
         assert watched.get() is None
     finally:
         gc.enable()
+
+
+def test_a_forest_is_fitted_and_saved_without_gathering_its_sample(wide, output):
+    assert peak_megabytes(lambda: FOREST.fit(wide).save(output)) < 6
+    assert Classifier.load(output).summary()["trees"] == FOREST.trees
