@@ -128,3 +128,18 @@ def test_what_earlier_phases_left_behind_is_freed_when_a_stack_is_fitted(spark,
 def test_a_forest_is_fitted_and_saved_without_gathering_its_sample(wide, output):
     assert peak_megabytes(lambda: FOREST.fit(wide).save(output)) < 6
     assert Classifier.load(output).summary()["trees"] == FOREST.trees
+
+
+def test_a_forest_is_trained_for_a_stream_without_gathering_its_sample(spark, wide, output):
+    arrived = output.write_table("arrived", wide.rows.limit(100))
+
+    def train_and_score() -> None:
+        FOREST.fit(wide).save(output / "model")
+        stream = spark.readStream.schema(arrived.schema).parquet(output.path_of("arrived"))
+        scored = Classifier.load(output / "model").predict(stream).drop("features")
+        writer = scored.writeStream.option("checkpointLocation", output.path_of("progress"))
+        writer.trigger(availableNow=True).start(output.path_of("scored")).awaitTermination()
+
+    assert peak_megabytes(train_and_score) < 6
+    wanted = Classifier.load(output / "model").predict(arrived).drop("features").collect()
+    assert sorted(spark.read.parquet(output.path_of("scored")).collect()) == sorted(wanted)
