@@ -1,20 +1,24 @@
 """Samples and trees stay with the tasks. All examples are made up for these tests."""
 
 import gc
+import uuid
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from landloom import storage
 from landloom.models.bagging import BaggedBoosting
 from landloom.models.base import Classifier
 from landloom.models.examples import Examples
 from landloom.models.folds import folds_of_examples
+from landloom.models.forests import RandomForest
 from landloom.models.logistic import Logistic
 from landloom.models.stacking import BaseLayer, Stack, out_of_fold_votes
 from landloom.models.trees import to_bytes
 from landloom.operators.encoding import Labels
+from landloom.storage import Folder
 from tests.test_models import BOOSTING, FOREST, peak_megabytes, probabilities, stored_tables
 
 DEEP = replace(BOOSTING, rounds=50, learning_rate=0.01, leaves=1 << 24, min_leaf_rows=1)
@@ -144,3 +148,28 @@ def test_a_forest_is_trained_for_a_stream_without_gathering_its_sample(spark, wi
     assert peak_megabytes(train_and_score) < 6
     wanted = Classifier.load(output / "model").predict(arrived).drop("features").collect()
     assert sorted(spark.read.parquet(output.path_of("scored")).collect()) == sorted(wanted)
+
+
+@pytest.fixture
+def remote(spark, tmp_path) -> Folder:
+    """A folder that only Spark can open."""
+    store = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{store}.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return Folder(spark, f"viewfs://{store}/shared")
+
+
+def test_a_forest_in_a_folder_that_only_spark_opens_is_not_gathered(narrow, remote, monkeypatch):
+    forest = RandomForest(trees=600, depth=60)
+    wanted = forest.fit(narrow).predict(narrow.rows).drop("features").collect()
+    monkeypatch.setattr(storage, "shared_folder", lambda _: remote.path)
+    model = forest.fit(narrow)
+    assert model.table.size > storage.CARRIED_BYTES
+
+    def apply() -> None:
+        remote.write_table("scored", model.predict(narrow.rows).drop("features"))
+
+    assert peak_megabytes(apply) < 2
+    model.release()
+    assert not remote.names("tables-*/*") and len(remote.names("fetched-*/*")) == 1
+    assert sorted(remote.read_table("scored").collect()) == sorted(wanted)
