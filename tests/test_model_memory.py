@@ -1,14 +1,18 @@
 """Samples and trees stay with the tasks. All examples are made up for these tests."""
 
 import gc
+import re
+import time
 import uuid
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
 from landloom import storage
+from landloom.models import boosting
 from landloom.models.bagging import BaggedBoosting
 from landloom.models.base import Classifier
 from landloom.models.examples import Examples
@@ -18,6 +22,7 @@ from landloom.models.logistic import Logistic
 from landloom.models.stacking import BaseLayer, Stack, out_of_fold_votes
 from landloom.models.trees import to_bytes
 from landloom.operators.encoding import Labels
+from landloom.session import CONCURRENT_ACTIONS, free_finished_work
 from landloom.storage import Folder
 from tests.test_models import BOOSTING, FOREST, peak_megabytes, probabilities, stored_tables
 
@@ -173,3 +178,43 @@ def test_a_forest_in_a_folder_that_only_spark_opens_is_not_gathered(narrow, remo
     model.release()
     assert not remote.names("tables-*/*") and len(remote.names("fetched-*/*")) == 1
     assert sorted(remote.read_table("scored").collect()) == sorted(wanted)
+
+
+def test_a_stack_submits_no_more_fits_than_the_cores_can_take(spark, narrow, monkeypatch):
+    submitted, counts = [], []
+
+    def counted_table(*arguments) -> storage.OwnTable:
+        submitted.append(None)
+        counts.append(len(submitted))
+        time.sleep(1)
+        table = storage.OwnTable(*arguments)
+        submitted.pop()
+        return table
+
+    monkeypatch.setattr(boosting, "OwnTable", counted_table)
+    BaseLayer.fit(narrow, [Stack((BaggedBoosting(8, 1.0, BOOSTING),), BOOSTING)])
+    assert len(counts) == 32
+    assert 1 < max(counts) <= max(spark.sparkContext.defaultParallelism, CONCURRENT_ACTIONS)
+
+
+def test_memory_that_was_freed_outside_the_heap_goes_back_to_the_system(spark):
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/status")
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100_000
+
+    def resident_megabytes() -> float:
+        free_finished_work(spark)
+        return int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1]) / 1000
+
+    resident_megabytes()
+    blocks = [native.allocateMemory(size) for _ in range(4000)]
+    for block in blocks:
+        native.setMemory(block, 1, size)
+    filled = resident_megabytes()
+    # Blocks that stay in use keep the allocator from shrinking by itself.
+    in_use = set(blocks[::50])
+    for block in set(blocks) - in_use:
+        native.freeMemory(block)
+    returned = filled - resident_megabytes()
+    for block in in_use:
+        native.freeMemory(block)
+    assert returned > 200
