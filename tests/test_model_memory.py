@@ -218,3 +218,12 @@ def test_memory_that_was_freed_outside_the_heap_goes_back_to_the_system(spark):
     for block in in_use:
         native.freeMemory(block)
     assert returned > 200
+
+
+def test_a_sample_is_put_in_order_without_gathering_its_ids(narrow):
+    rows = narrow.rows.selectExpr("rpad(id, 2000, ' ') AS id", "clase", "features")
+    long_ids = Examples.store(rows, narrow.labels)
+    assert peak_megabytes(lambda: FOREST.sample_of(long_ids)) < 2
+    levels, labels = FOREST.sample_of(long_ids).shipped.value
+    assert labels.tolist() == [number % 2 for number in sorted(range(narrow.size), key=str)]
+    np.testing.assert_array_equal(levels.codes, FOREST.sample_of(narrow).shipped.value[0].codes)
