@@ -6,6 +6,7 @@ import time
 import uuid
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -22,6 +23,8 @@ from landloom.models.logistic import Logistic
 from landloom.models.stacking import BaseLayer, Stack, out_of_fold_votes
 from landloom.models.trees import to_bytes
 from landloom.operators.encoding import Labels
+from landloom.plans import classify, matrix
+from landloom.plans.enrich import Enrichment
 from landloom.session import CONCURRENT_ACTIONS, free_finished_work
 from landloom.storage import Folder
 from tests.test_models import BOOSTING, FOREST, peak_megabytes, probabilities, stored_tables
@@ -220,6 +223,34 @@ def test_memory_that_was_freed_outside_the_heap_goes_back_to_the_system(spark):
     assert returned > 200
 
 
+def test_the_wide_phases_of_a_classification_take_turns(spark, output, monkeypatch):
+    events = []
+
+    def phase(name: str) -> None:
+        events.append(name)
+        time.sleep(0.2)
+        events.append(name)
+
+    class NoTables(SimpleNamespace):
+        __getitem__ = spread = version = lambda *_: None
+
+    class Recorded(Enrichment):
+        def __init__(self, tables, *_):
+            self._tables = tables
+
+        def write(self, _, mode: str) -> None:
+            phase(mode)
+
+    model = SimpleNamespace(save=lambda _: phase("save"))
+    monkeypatch.setattr(matrix, "Enrichment", Recorded)
+    monkeypatch.setattr(matrix, "prepare_training", lambda *_: None)
+    monkeypatch.setattr(matrix, "prepare_scoring", lambda *_: None)
+    monkeypatch.setattr(classify, "train", lambda *_: model)
+    monkeypatch.setattr(classify, "submit", lambda *_: phase("submit"))
+    classify.classify(NoTables(spark=spark), FOREST, output, "run", False)
+    assert events == ["train", "train", "test", "test", "save", "save", "submit", "submit"]
+
+
 def test_a_sample_is_put_in_order_without_gathering_its_ids(narrow):
     rows = narrow.rows.selectExpr("rpad(id, 2000, ' ') AS id", "clase", "features")
     long_ids = Examples.store(rows, narrow.labels)
